@@ -25,6 +25,10 @@ def duration_micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def interval(duration: timedelta) -> Column:
+    return F.expr(_MICROSECOND) * duration_micros(duration)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.expr(_MICROSECOND))
 
@@ -50,6 +54,11 @@ def iso_date(date: Column) -> Column:
     return date.cast("string")
 
 
+def iso_month(time: Column) -> Column:
+    """A time's month as ``yyyy-MM`` text; null stays null."""
+    return F.substring_index(iso_date(time.cast("date")), "-", 2)
+
+
 def iso_time(time: Column) -> Column:
     """A zoneless time as ``yyyy-MM-ddTHH:mm:ss.ffffff`` text; null stays null."""
     text, dot = F.translate(time.cast("string"), " ", "T"), F.lit(".")
@@ -60,3 +69,8 @@ def iso_time(time: Column) -> Column:
 def within(time: Column, start: datetime, end: datetime) -> Column:
     """Whether the time lies from ``start`` up to but excluding ``end``."""
     return (time >= time_literal(start)) & (time < time_literal(end))
+
+
+def at_most_after(later: Column, limit: timedelta, earlier: Column) -> Column:
+    """Whether ``later`` comes no more than ``limit`` after ``earlier``; false if one is null."""
+    return (micros_between(earlier, later) <= duration_micros(limit)).eqNullSafe(True)

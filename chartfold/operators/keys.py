@@ -12,10 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class DuplicateKeyError(ValueError):
-    """Rows that must be unique share a key."""
-
-
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on like-named columns, with null matching null. The key is taken from ``left``."""
     aliases = {name: f"_other_{name}" for name in key}
@@ -60,11 +56,3 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], position: str) -> DataFr
 def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """The keys that more than one row holds, with their row count ``n`` and any ``measures``."""
     return rows.groupBy(*key).agg(F.count("*").alias("n"), *measures).where("n > 1")
-
-
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise ``DuplicateKeyError``, naming one offending key, unless all keys are distinct."""
-    example = repeated_keys(rows, key).first()
-    if example:
-        values = ", ".join(f"{name}={example[name]!r}" for name in key)
-        raise DuplicateKeyError(f"{example['n']} rows share the key {values}")

@@ -36,7 +36,9 @@ def project(node: Node, rows: DataFrame) -> DataFrame:
 
 def group_to_array(rows: DataFrame, key: str, element: Column, name: str) -> DataFrame:
     """One row per key, null included, with the sorted array of its rows' elements."""
-    return rows.groupBy(key).agg(F.sort_array(F.collect_list(element)).alias(name))
+    # ``collect_list`` skips nulls, but not a struct that holds one.
+    wrapped = F.collect_list(F.struct(element.alias("element")))
+    return rows.groupBy(key).agg(F.sort_array(wrapped["element"]).alias(name))
 
 
 def nest(tree: Node, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -68,6 +68,11 @@ class Node:
     def tables(self) -> list[str]:
         return [node.table for node in self.walk()]
 
+    @property
+    def id_column(self) -> str:
+        """The column of the first field, by which reports name a row. It need not be unique."""
+        return self.fields[0].column
+
     def lineage(self, name: str) -> list[Node]:
         """The levels from this one down to the level called ``name``."""
         if name == self.name:

@@ -130,7 +130,25 @@ STANDALONE_ADMISSIONS = replace(
     fields=(ADMISSIONS.fields[0], Field("patientId", "patient_id"), *ADMISSIONS.fields[1:]),
 )
 
-SOURCE_TABLES = [*PATIENTS.tables, DICTIONARY.table]
+SOURCE_TABLES = (*PATIENTS.tables, DICTIONARY.table)
+
+# The column under which reports count the elements of each nested level.
+COUNT_NAMES = {
+    "admissions": "admissions",
+    "icuStays": "icu_stays",
+    "notes": "notes",
+    "diagnoses": "diagnoses",
+}
+
+# The fields that hold a time, and the kind of event that each marks.
+TIME_FIELDS = {
+    "admitTime": "admit",
+    "dischargeTime": "discharge",
+    "icuInTime": "icu_in",
+    "icuOutTime": "icu_out",
+    "noteTime": "note",
+    "assignedTime": "diagnosis",
+}
 
 # The paths by which documents are looked up. Only the dictionary's must be unique.
 PATIENT_ID = "patientId"
@@ -138,5 +156,6 @@ ADMISSION_ID = "admissions.admissionId"
 ADMIT_TIME = "admissions.admitTime"
 ICD_CODE = "admissions.diagnoses.icdCode"
 NOTE_TIME = "admissions.notes.noteTime"
-PATIENT_PATHS = (PATIENT_ID, ADMISSION_ID, ADMIT_TIME, ICD_CODE, NOTE_TIME)
+NESTED_PATHS = (ADMISSION_ID, ADMIT_TIME, ICD_CODE, NOTE_TIME)
+PATIENT_PATHS = (PATIENT_ID, *NESTED_PATHS)
 DICTIONARY_KEY = ("icdCode", "icdVersion")

@@ -15,10 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from chartfold.filesystem import FileSystem
 from chartfold.functions.nested import narrow_schema
 from chartfold.operators.keys import join_on, lacking_key, union_all
-from chartfold.workspace import concurrently, new_folder
+from chartfold.workspace import for_each, new_folder
 
 # Readers open every patch of a dataset, so at this many they are merged into one.
 MAX_PATCHES = 8
@@ -43,9 +42,10 @@ class ConcurrentUpdateError(RuntimeError):
 class Dataset:
     """Where a dataset's rows lie: one full load, and the patches that upserts laid over it."""
 
-    schema: dict
-    file_format: str
     folder: str
+    file_format: str
+    schema: dict | None = None
+    options: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
@@ -102,15 +102,20 @@ class Update(Snapshot):
         options: Mapping[str, str] | None = None,
     ) -> None:
         """Make ``rows`` the whole content of a dataset."""
+        folder, options = self._new_folder(name), dict(options or {})
+        writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
+        writer.save(f"{self.root}/{folder}")
+        self.datasets[name] = Dataset(folder, file_format, rows.schema.jsonValue(), options)
+
+    def replace_files(self, name: str, file_format: str, write: Callable[[str], None]) -> None:
+        """Replace something that is not a table, such as a model. ``write`` gets a new path."""
         folder = self._new_folder(name)
-        writer = rows.write.format(file_format).options(**(options or {}))
-        writer.partitionBy(*partition_by).save(f"{self.root}/{folder}")
-        self.datasets[name] = Dataset(rows.schema.jsonValue(), file_format, folder)
+        write(f"{self.root}/{folder}")
+        self.datasets[name] = Dataset(folder, file_format)
 
     def replace_all(self, datasets: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace several datasets, writing them side by side."""
-        writes = (partial(self.replace, *item, file_format) for item in datasets.items())
-        concurrently(self.spark, writes)
+        for_each(self.spark, datasets, lambda name: self.replace(name, datasets[name], file_format))
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
@@ -143,7 +148,12 @@ class Update(Snapshot):
         """Rewrite a dataset with its patches applied, so that reading it needs no join."""
         dataset = self._dataset(name)
         if dataset.patches:
-            self.replace(name, self.read(name).sortWithinPartitions(*dataset.key))
+            rows = self.read(name).sortWithinPartitions(*dataset.key)
+            self.replace(name, rows, options=dataset.options)
+
+    def withdraw(self, name: str) -> None:
+        """Leave a dataset out of the new version, if there is one by that name."""
+        self.datasets.pop(name, None)
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.version}-{uuid.uuid4().hex}"
@@ -183,7 +193,9 @@ class Store:
             self.spark, self.root, base.version + 1, dict(base.datasets), dict(base.batches)
         )
         yield update
-        if (update.datasets, update.batches) != (base.datasets, base.batches):
+        if (update.datasets, update.batches) == (base.datasets, base.batches):
+            update.version = base.version
+        else:
             self._publish(update)
 
     def publish(self, datasets: Mapping[str, DataFrame], file_format: str = "parquet") -> Snapshot:

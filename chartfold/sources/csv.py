@@ -7,12 +7,11 @@ quotes and is therefore read by a single task; deliver a large table as many fil
 
 import uuid
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartfold.sources.files import Tables
-from chartfold.workspace import concurrently
+from chartfold.workspace import for_each
 
 _DIALECT = {
     "header": "true",
@@ -41,7 +40,7 @@ def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
     def write(name: str) -> None:
         tables[name].write.options(**_DIALECT, **_WRITING).csv(f"{folder}/{name}")
 
-    concurrently(spark, (partial(write, name) for name in tables))
+    for_each(spark, tables, write)
 
 
 def read_csv_tables(

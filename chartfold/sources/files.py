@@ -1,11 +1,10 @@
 """Source tables in columnar files."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartfold.workspace import concurrently
+from chartfold.workspace import for_each
 
 Tables = Mapping[str, DataFrame]
 
@@ -27,8 +26,9 @@ def read_tables(
     spark: SparkSession, source: Source, names: Iterable[str], file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Several tables by name. Their files are listed and their schemas read side by side."""
-    readers = {name: partial(read_table, spark, source, name, file_format) for name in names}
-    return dict(zip(readers, concurrently(spark, readers.values())))
+    if isinstance(source, Mapping):
+        return {name: source[name] for name in names}
+    return for_each(spark, names, lambda name: read_table(spark, source, name, file_format))
 
 
 def write_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str, DataFrame]:
@@ -39,4 +39,4 @@ def write_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str,
         tables[name].write.parquet(path)
         return spark.read.schema(tables[name].schema).parquet(path)
 
-    return dict(zip(tables, concurrently(spark, (partial(write, name) for name in tables))))
+    return for_each(spark, tables, write)

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -47,9 +48,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a scan, and huge where it knows nothing."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from; huge for inputs of unknown size."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
 def send_with_tasks(module_name: str) -> None:
@@ -57,7 +59,7 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 
     Every action ends before the first failure is raised; none is left running unobserved.
@@ -65,3 +67,9 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
+    """Run ``action`` concurrently for each name, and return its results by name."""
+    actions = {name: partial(action, name) for name in names}
+    return dict(zip(actions, concurrently(spark, *actions.values())))

@@ -1,77 +1,54 @@
-"""Items that occur together. The input is always distinct ``(basket, item)`` rows."""
+"""Items that occur together. The input is always distinct ``(basket, item)`` rows.
+
+Rare items are dropped first, since they are in no frequent set. No basket is then longer than the
+list of frequent items, and equal baskets are handled as one with a ``weight``.
+"""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.operators.keys import having_key, join_on
+from chartfold.operators.keys import having_key, join_on, union_all
 from chartfold.workspace import materialize
 
 _TILE_SIDE = 128
 
 
 def co_occurrences(items: DataFrame, min_baskets: int) -> DataFrame:
-    """Item pairs that at least ``min_baskets`` share, with their counts and lift.
-
-    Rare items are dropped first, since they are in no frequent pair, and equal baskets are counted
-    as one with a weight. What remains of a basket is cut into tiles of bounded size that are dealt
-    over the cluster. A tile's cells feed a map-side count, so only counters are shuffled.
-    """
+    """Item pairs that at least ``min_baskets`` share, with their own and their items' counts."""
     items = materialize(items)
-    baskets = _count_baskets(items)
+    total = _count_baskets(items)
     supports = materialize(_supports(items, min_baskets))
-    weighted = _frequent_baskets(items, supports, 2).groupBy("items").count()
-
-    tiles = (
-        weighted.withColumn("top", F.expr(f"explode(sequence(1, size(items), {_TILE_SIDE}))"))
-        .withColumn("left", F.expr(f"explode(sequence(top, size(items), {_TILE_SIDE}))"))
-        .select(
-            "count",
-            F.slice("items", F.col("top"), _TILE_SIDE).alias("down"),
-            F.slice("items", F.col("left"), _TILE_SIDE).alias("across"),
-        )
-        .repartition(_parallelism(items), "down", "across")
-    )
-    pairs = (
-        tiles.withColumn("item_a", F.explode("down"))
-        .withColumn("item_b", F.explode("across"))
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("count").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
+    pairs = _frequent_pairs(_weighted_baskets(items, supports), min_baskets)
     for side in ("a", "b"):
         pairs = join_on(pairs, supports.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", F.col("baskets") * float(baskets) / by_chance)
+    return pairs.withColumn("lift", F.col("baskets") * float(total) / by_chance)
 
 
-def frequent_sets(
-    items: DataFrame, min_baskets: int, min_share: Fraction, min_size: int
-) -> DataFrame:
-    """``(items, baskets, support)`` for each frequent set of at least ``min_size`` items.
+def frequent_sets(items: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
+    """``(items, baskets, support)`` for each frequent set of two or more items.
 
     A set is frequent if at least ``min_baskets``, and at least ``min_share`` of all baskets, hold
-    all of it. Parallel FP-growth finds the sets without listing any basket's subsets.
+    all of it. Sets grow by one item per step. For each frequent ``prefix``, a basket keeps only the
+    later items that are still frequent together with it, so the baskets shrink quickly. Unlike
+    Spark ML's FP-growth, no task holds a tree, which a common item or a long basket would burst.
     """
     items = materialize(items)
     total = _count_baskets(items)
     needed = max(min_baskets, math.ceil(total * min_share))
-    baskets = materialize(_frequent_baskets(items, _supports(items, needed), min_size))
-    candidates = baskets.count()
-    if candidates < needed:
-        found = baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    else:
-        # FP-growth takes a share and rounds up; half a basket less is safe from rounding errors.
-        miner = FPGrowth(minSupport=(needed - 0.5) / candidates, numPartitions=_parallelism(items))
-        found = miner.fit(baskets).freqItemsets
-    return found.where(F.size("items") >= min_size).select(
-        F.sort_array("items").alias("items"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / total).alias("support"),
+    baskets = _weighted_baskets(items, _supports(items, needed))
+    baskets = materialize(baskets.withColumn("prefix", F.slice("items", 1, 0)))
+    found = []
+    while not (found and baskets.isEmpty()):
+        found.append(materialize(_frequent_pairs(baskets, needed, "prefix")))
+        baskets = materialize(_grow_prefixes(baskets, found[-1]))
+    return union_all(found).select(
+        F.concat("prefix", F.array("item_a", "item_b")).alias("items"),
+        "baskets",
+        (F.col("baskets") / total).alias("support"),
     )
 
 
@@ -83,13 +60,56 @@ def _supports(items: DataFrame, min_baskets: int) -> DataFrame:
     return items.groupBy("item").count().where(F.col("count") >= min_baskets)
 
 
-def _frequent_baskets(items: DataFrame, supports: DataFrame, min_size: int) -> DataFrame:
-    """Each basket's frequent items, sorted. None is longer than the list of frequent items."""
-    baskets = having_key(items, supports, ["item"]).groupBy("basket")
-    collected = baskets.agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return collected.select("items").where(F.size("items") >= min_size)
+def _weighted_baskets(items: DataFrame, supports: DataFrame) -> DataFrame:
+    return (
+        having_key(items, supports, ["item"])
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where("size(items) > 1")
+        .groupBy("items")
+        .agg(F.count("*").alias("weight"))
+    )
+
+
+def _frequent_pairs(baskets: DataFrame, min_baskets: int, *within: str) -> DataFrame:
+    """Sum the baskets' co-occurrence matrices, and keep the cells that reach ``min_baskets``.
+
+    A matrix is cut into tiles of bounded size that are dealt over the cluster. A tile's cells go
+    straight into a map-side count, so only counters are shuffled. The number of tasks is fixed
+    because tiles are small rows that cause much work, which Spark would otherwise coalesce.
+    """
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        baskets.selectExpr("*", f"explode(sequence(1, size(items), {_TILE_SIDE})) AS row")
+        .selectExpr("*", f"explode(sequence(row, size(items), {_TILE_SIDE})) AS column")
+        .selectExpr(
+            *within,
+            "weight",
+            f"slice(items, row, {_TILE_SIDE}) AS down",
+            f"slice(items, column, {_TILE_SIDE}) AS across",
+        )
+        .repartition(tasks, *within, "down", "across")
+        .selectExpr("*", "explode(down) AS item_a")
+        .selectExpr("*", "explode(across) AS item_b")
+        .where("item_a < item_b")
+        .groupBy(*within, "item_a", "item_b")
+        .agg(F.sum("weight").alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )
 
 
-def _parallelism(rows: DataFrame) -> int:
-    """A fixed number of tasks, for small rows that cause much work and must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _grow_prefixes(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Move each item of a basket into the prefix, keeping the items that it is frequent with."""
+    key = ["prefix", "item_a"]
+    partners = pairs.groupBy(*key).agg(F.sort_array(F.collect_list("item_b")).alias("partners"))
+    choices = baskets.selectExpr("*", "posexplode(items) AS (position, item_a)")
+    choices = choices.selectExpr(*key, "weight", "slice(items, position + 2, size(items)) AS later")
+    return (
+        join_on(choices.where("size(later) > 1"), partners.where("size(partners) > 1"), key)
+        .groupBy(
+            F.array_append("prefix", F.col("item_a")).alias("prefix"),
+            F.array_intersect("partners", "later").alias("items"),
+        )
+        .agg(F.sum("weight").alias("weight"))
+        .where("size(items) > 1")
+    )

@@ -66,8 +66,9 @@ def _candidates(sets: DataFrame, threshold: Fraction, min_size: int, max_bucket:
     crowded = sets.withColumns({"bucket": F.lit(0).cast("long"), "position": F.lit(0)})
     settled = []
     for depth in range(1, deepest + 1):
+        positions = F.expr(f"explode(sequence(position + 1, {spare} + {depth}))")
         entries = materialize(
-            crowded.withColumn("next", F.expr(f"explode(sequence(position + 1, {spare} + {depth}))"))
+            crowded.withColumn("next", positions)
             .withColumn("bucket", F.expr("xxhash64(bucket, items[int(next) - 1])"))
             .selectExpr("bucket", "id", "size", "bits", "next AS position", f"{depth} AS depth")
         )
@@ -97,8 +98,8 @@ def _bucket_pairs(rows: DataFrame, bucket: str, identity: str, tile_side: int) -
     own = rows.withColumn("own", F.pmod(F.xxhash64(identity), sides))
     tiled = own.withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
     same_tile = f"a.{bucket} = b.{bucket} AND a.own = b.other AND a.other = b.own"
-    in_order = f"a.{identity} < b.{identity}"
-    return tiled.alias("a").join(tiled.alias("b").hint("merge"), F.expr(f"{same_tile} AND {in_order}"))
+    once = F.expr(f"{same_tile} AND a.{identity} < b.{identity}")
+    return tiled.alias("a").join(tiled.alias("b").hint("merge"), once)
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -150,7 +150,9 @@ def update_lookup_indexes(spark: SparkSession, source: Source) -> DataFrame:
             touched = tables["admission"].limit(0)
         affected = _tables_of(touched, update, tables)
         patients, entries = project(PATIENTS, affected["patients"]), _entries(affected)
-        changes = for_each(spark, entries, lambda at: patch_index(update, at, patients, entries[at]))
+        changes = for_each(
+            spark, entries, lambda path: patch_index(update, path, patients, entries[path])
+        )
     return entries_as_text(changes)
 
 

@@ -51,13 +51,15 @@ def build_documents(
 ) -> DataFrame:
     """Whole documents if none exceeds ``max_bytes``, and otherwise the layout with parts.
 
-    The default limit is the session's. Sizes are measured first, unless the whole source is too
-    small to hold an oversized document. ``in_parts`` asks for the layout with parts in any case.
+    Without ``max_bytes``, the session's limit applies. That one only protects tasks from running
+    out of memory, so a source far smaller than the limit is not even measured. ``in_parts`` asks
+    for the layout with parts in any case.
     """
     tables = conform(tree, tables)
     settings = tables[tree.table].sparkSession.conf
     limit = max_bytes or int(settings.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-    if in_parts or sum(input_bytes(tables[name]) for name in tree.tables) * _MAX_EXPANSION > limit:
+    is_large = sum(input_bytes(tables[name]) for name in tree.tables) * _MAX_EXPANSION > limit
+    if is_large or max_bytes or in_parts:
         oversized = oversized_keys(tree, tables, limit)
         if in_parts or not oversized.isEmpty():
             log.warning("%s: documents above %d bytes are built in parts", tree.name, limit)

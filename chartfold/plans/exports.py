@@ -135,28 +135,28 @@ def migrate_to_document_store(
     The database is ``database``, or the one in the connector's session settings. With neither,
     the same load is written to ``target`` as import files and index commands. Documents above the
     database's 16 MiB limit go in parts. Returns one row per index, with the load's
-    ``destination``: 'database', 'import files', or 'refused' if a dictionary key repeats.
+    ``destination``; ``published`` is false if a repeated dictionary key refused it.
     """
     tables = conform(PATIENTS, read_tables(spark, source, SOURCE_TABLES))
     dictionary = _dictionary_to_load(tables)
     collections = [dictionary, _patients_to_load(tables)]
     database = database or _configured_database(spark)
     if not has_unique_keys(dictionary.documents):
-        destination, loaded = "refused", {}
+        loaded = {}
     elif database:
-        destination, loaded = "database", replace_collections(database, collections)
+        loaded = replace_collections(database, collections)
     else:
         with Store(spark, target).update() as update:
             loaded = {each.name: _stage_import_files(update, each) for each in collections}
-        destination = "import files"
 
+    destination = "database" if database else "import files"
     report = [
-        (each.name, loaded.get(each.name, 0), index.name, index.unique, destination)
+        (each.name, loaded.get(each.name, 0), index.name, index.unique, destination, bool(loaded))
         for each in collections
         for index in each.indexes
     ]
     columns = "collection STRING, documents BIGINT, index_name STRING, is_unique BOOLEAN"
-    return spark.createDataFrame(report, f"{columns}, destination STRING")
+    return spark.createDataFrame(report, f"{columns}, destination STRING, published BOOLEAN")
 
 
 def _configured_database(spark: SparkSession) -> DocumentDatabase | None:

@@ -158,7 +158,7 @@ def sample_patients(
     draw = F.xxhash64(F.lit(seed), "patient_id") / 2.0**64 + 0.5
     patients = tables["patients"].where(F.col("patient_id").isNotNull() & (draw < fraction))
     with Store(spark, target).update() as update:
-        admissions = having_key(tables["admission"].where(draw < fraction), patients, ["patient_id"])
+        admissions = having_key(tables["admission"], patients, ["patient_id"])
         update.replace_all({"sample_patients": patients, "sample_admission": admissions})
         admissions = update.read("sample_admission")
         update.replace_all(

@@ -54,7 +54,7 @@ def diagnosis_outcomes(spark: SparkSession, source: Source) -> DataFrame:
         "admission_id", "icd_version", F.substring("icd_code", 1, 3).alias("category")
     )
 
-    # Two rows per case and one grouping replace four distinct counts, which would copy it four times.
+    # Four distinct counts would copy each case four times; a patient row and an admission row do.
     group = ["icd_version", "category", "age_band"]
     subjects = "stack(2, true, patient_id, is_deceased, false, admission_id, in_icu)"
     is_patient, flagged = F.col("is_patient"), F.col("flagged")
@@ -88,8 +88,8 @@ def frequent_diagnosis_sets(
 ) -> DataFrame:
     """Find all sets of three or more codes that are often assigned in the same admission."""
     codes = filled(read_table(spark, source, "diagnosis_icd"), "admission_id", "icd_code")
-    sets = frequent_sets(codes.distinct().toDF("basket", "item"), min_admissions, min_share, 3)
-    return sets.select(
+    sets = frequent_sets(codes.distinct().toDF("basket", "item"), min_admissions, min_share)
+    return sets.where("size(items) >= 3").select(
         F.array_join("items", "|").alias("codes"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("admissions"),

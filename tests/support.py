@@ -16,7 +16,9 @@ from chartfold.plans.records import SCHEMAS
 ALL_SCHEMAS = {
     **SCHEMAS,
     "customer": "c_custkey BIGINT, c_name STRING",
-    "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_orderdate TIMESTAMP_NTZ",
+    "orders": (
+        "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_orderdate TIMESTAMP_NTZ"
+    ),
     "lineitem": (
         "l_orderkey BIGINT, l_linenumber INT, l_partkey BIGINT, l_suppkey BIGINT, "
         "l_returnflag STRING, l_shipdate TIMESTAMP_NTZ"
@@ -28,6 +30,7 @@ AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.shuffle.partitions": "5",
 }
 
 _ARROW_TYPES = {

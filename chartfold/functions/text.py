@@ -1,5 +1,6 @@
 """Free text and category labels."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -27,9 +28,13 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
-def words(text: Column) -> Column:
-    """The longest runs of Unicode letters and digits, in order."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+def word_count(text: Column, word: str) -> Column:
+    """How often ``word`` occurs, in any ASCII case, with no Unicode letter or digit next to it."""
+    # Java looks behind by whole code points only if the pattern holds one beyond U+FFFF itself.
+    alphanumeric = "[\\p{L}\\p{N}\U00010000]"
+    escaped = re.escape(word)
+    pattern = f"(?i){escaped}(?<!{alphanumeric}{escaped})(?!{alphanumeric})"
+    return F.regexp_count(text, F.lit(pattern))
 
 
 def fingerprint(text: Column) -> Column:

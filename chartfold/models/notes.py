@@ -27,8 +27,8 @@ TOPICS = "note_topics"
 # The width of every text model, and so the most words that one admission can contribute.
 _VOCABULARY_SIZE = 2**14
 _WORDS_SHOWN_PER_TOPIC = 8
-# Words in a larger share of the admissions are the ward's routine phrases, not a topic.
-_MAX_TOPIC_WORD_SHARE = 0.1
+# A word in more than this share, and this number, of the notes is routine and tells nothing.
+_ROUTINE_SHARE, _ROUTINE_NOTES = 0.02, 100
 
 
 def note_type_model(
@@ -90,10 +90,10 @@ def note_topics(
     admissions = materialize(admission_words(read_table(spark, source, "note_events")))
     store = Store(spark, target)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", maxDF=_MAX_TOPIC_WORD_SHARE),
+        CountVectorizer(inputCol="words", outputCol="features"),
         LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=1.0, seed=1),
     ]
-    model = train(store, TOPIC_MODEL, stages, admissions)
+    model = train(store, TOPIC_MODEL, stages, admissions.where("size(words) > 0"))
 
     vectorizer, lda = model.stages
     vocabulary = vectorizer.vocabulary
@@ -112,19 +112,26 @@ def note_topics(
 
 
 def admission_words(notes: DataFrame) -> DataFrame:
-    """Per admission with any note text, the distinct vocabulary ``words`` in all its notes.
+    """Per admission with any note text, the distinct telling ``words`` in all its notes.
 
-    Words are deduplicated as rows before they are collected, so an admission with millions of
-    notes yields no more than the vocabulary: the words that occur in the most admissions.
+    The vocabulary is the most common words short of the ward's routine phrases. Its fixed size
+    bounds both the broadcast and the word set of an admission with millions of notes.
     """
     texts = filled(notes, "admission_id", "note_text")
-    word = F.explode_outer(F.array_distinct(_lower_case_words("note_text"))).alias("word")
-    mentions = materialize(texts.select("admission_id", word).distinct())
-    counts = mentions.groupBy("word").count().where("word IS NOT NULL")
-    vocabulary = counts.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE)
-    marked = mentions.join(F.broadcast(vocabulary), "word", "left")
-    known = F.collect_list(F.when(F.col("count").isNotNull(), F.col("word")))
-    return marked.groupBy("admission_id").agg(known.alias("words"))
+    words = F.posexplode_outer(F.array_distinct(_lower_case_words("note_text")))
+    mentions = texts.select("admission_id", words.alias("position", "word"))
+    routine = max(notes.count() * _ROUTINE_SHARE, _ROUTINE_NOTES)
+    telling = filled(mentions, "word").groupBy("word").count().where(F.col("count") <= routine)
+    vocabulary = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE)
+
+    # One row of every note is kept, so that an admission without a telling word stays.
+    is_telling = F.col("count").isNotNull()
+    return (
+        mentions.join(F.broadcast(vocabulary), "word", "left")
+        .where(is_telling | (F.coalesce("position", F.lit(0)) == 0))
+        .groupBy("admission_id")
+        .agg(F.collect_set(F.when(is_telling, F.col("word"))).alias("words"))
+    )
 
 
 def _lower_case_words(text: str) -> Column:

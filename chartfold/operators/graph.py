@@ -1,10 +1,10 @@
-"""Iterative graph algorithms on edge tables. Each step is written to the shared folder."""
+"""Iterative graph algorithms on edge tables. Progress is written to the shared folder."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.keys import join_on, union_all
@@ -14,6 +14,7 @@ send_with_tasks(__name__)
 
 # How many edges a task holds in memory at once.
 _EDGES_PER_CHUNK = 2_000_000
+_ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -93,32 +94,35 @@ def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``(node, score, in_weight)`` after so many iterations over ``(source, target, weight)``.
 
-    A score is the node's damped inflow plus a share that all nodes get alike. Scores add up to 1,
-    so that share is whatever the inflows leave over, the scores of dead ends included. The sum is
-    observed while the inflows are written, which makes an iteration one join and one grouping.
+    What a node does not pass along its edges (everything, at a dead end) spills evenly to all
+    nodes. One extra node, null, holds each node's share of the coming spill and has a link to
+    every node. An iteration is then a single join and grouping, with no separate total to compute.
     """
     edges = materialize(edges)
-    ends = [edges.selectExpr("target AS node", "weight"), edges.selectExpr("source AS node")]
-    in_weight = F.coalesce(F.sum("weight"), F.lit(0)).alias("in_weight")
-    nodes = union_all(ends).groupBy("node").agg(in_weight)
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, out, in)")
+    weights = F.sum("out").alias("out_weight"), F.sum("in").alias("in_weight")
+    nodes = materialize(ends.groupBy("node").agg(*weights))
     count = nodes.count()
-    if count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"), "in_weight")
-
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    passed_on = (damping * F.col("weight") / F.col("total")).alias("passed_on")
-    links = join_on(edges, totals, ["source"]).withColumnRenamed("source", "node")
-    links = materialize(links.select("node", "target", passed_on))
-
-    def with_score(rows: DataFrame) -> DataFrame:
-        score = F.coalesce("inflow", F.lit(0.0)) + share
-        return join_on(rows, inflows, ["node"], "left").withColumn("score", score)
-
-    inflows, share = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0), 1 / count
-    for _ in range(iterations):
-        arriving = with_score(links).groupBy(F.col("target").alias("node"))
-        summed = arriving.agg(F.sum(F.col("score") * F.col("passed_on")).alias("inflow"))
-        observed = Observation()
-        inflows = materialize(summed.observe(observed, F.sum("inflow").alias("total")))
-        share = (1 - observed.get["total"]) / count
-    return with_score(nodes).select("node", "score", "in_weight")
+    spilled = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
+    nodes = nodes.withColumn("spill", spilled / count)
+
+    def with_spill(flows: DataFrame, amount: str, *per: str) -> DataFrame:
+        """Add the flow into the extra node that the flows into the others will cause."""
+        spills = join_on(flows, nodes, ["node"]).groupBy(*per)
+        return union_all([flows, spills.agg(F.sum(F.col(amount) * F.col("spill")).alias(amount))])
+
+    along_edges = join_on(edges, nodes.withColumnRenamed("node", "source"), ["source"]).select(
+        "source",
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    from_extra_node = nodes.select("node", F.lit(1.0).alias("share"))
+    links = materialize(with_spill(union_all([along_edges, from_extra_node]), "share", "source"))
+
+    scores = with_spill(nodes.select("node", (F.lit(1.0) / max(count, 1)).alias("score")), "score")
+    for iteration in range(iterations):
+        if iteration % _ITERATIONS_PER_WRITE == 0:
+            scores = materialize(scores)
+        flows = join_on(links, scores.toDF("source", "score"), ["source"])
+        scores = flows.groupBy("node").agg(F.expr("sum(score * share) AS score"))
+    return join_on(nodes, scores, ["node"]).select("node", "score", "in_weight")

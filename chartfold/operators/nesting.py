@@ -12,8 +12,8 @@ partition of its root. However deep the tree, a row crosses at most two shuffles
 its parents' keys are few enough to broadcast. Orphans, which are often one huge null-link group,
 fall out of a join that Spark can split, before anything is collected.
 
-A document is one row, so it has to fit in a task. ``operators.parts`` builds the same content in
-pieces of bounded size where some do not.
+A document is one row, so it has to fit in a task. For hot keys whose document does not,
+``operators.salting`` and ``operators.parts`` build the same content in pieces.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from chartfold.functions.nested import or_empty
 from chartfold.operators.keys import join_on, union_all
 from chartfold.operators.tree import Node, conform
+from chartfold.workspace import materialize
 
 _DOCUMENT = "_document"
 
@@ -51,10 +52,14 @@ def key_column(node: Node) -> str:
     return f"_key_{node.name}"
 
 
-def address(tree: Node, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def address(
+    tree: Node, tables: Mapping[str, DataFrame], few_roots: bool = False
+) -> dict[str, DataFrame]:
     """Per level name, the source rows that reach a root, with the keys that lead there.
 
     A row comes once per distinct chain of ancestor keys, however often those ancestors repeat.
+    With ``few_roots``, the reached parents are written down at each level. Spark then knows that
+    they are few, and scans the large tables below them without shuffling those.
     """
     tables = conform(tree, tables)
     addressed = {tree.name: tables[tree.table]}
@@ -68,7 +73,8 @@ def address(tree: Node, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]
         how = "left_semi" if node is tree else "inner"
         for child in node.children:
             linked = tables[child.table].withColumn(key, F.col(child.link))
-            addressed[child.name] = join_on(linked, chains, [key], how)
+            found = join_on(linked, chains, [key], how)
+            addressed[child.name] = materialize(found) if few_roots and child.children else found
     return addressed
 
 

@@ -1,4 +1,4 @@
-"""Documents in parts of bounded size, for the hot keys whose document no task or store can hold.
+"""Documents in parts of strictly bounded size, for stores that limit the size of a document.
 
 A part looks like a document that holds a share of the descendants, plus two kinds of field.
 ``part`` numbers a document's parts from 1. Every level that has arrays gains ``continued``, which
@@ -8,7 +8,7 @@ children. Concatenating the arrays of continued elements gives the whole documen
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.bson_size import entry_bytes
@@ -40,9 +40,10 @@ def part_layout(tree: Node) -> Node:
 
 
 def oversized_keys(tree: Node, tables: Mapping[str, DataFrame], max_bytes: int) -> DataFrame:
-    """The root keys whose document takes more than ``max_bytes`` as BSON."""
-    too_large = with_stored_bytes(tree, tables).where(F.col("stored_bytes") > max_bytes)
-    return materialize(too_large.select(tree.key).distinct())
+    """The root keys whose document would not fit in one part of ``max_bytes``, as BSON."""
+    marked = {name: tables[name].withColumns(_in_one_part()) for name in tree.tables}
+    sized = with_stored_bytes(part_layout(tree), marked)
+    return materialize(sized.where(F.col("stored_bytes") > max_bytes).select(tree.key))
 
 
 def nest_in_parts(
@@ -55,17 +56,21 @@ def nest_in_parts(
     """
     roots = tables[tree.table]
     whole = address(tree, {**tables, tree.table: lacking_key(roots, oversized, [tree.key])})
-    split = address(tree, {**tables, tree.table: having_key(roots, oversized, [tree.key])})
-    placed = _place(tree, split, part_bytes)
-    in_one_part = {PART: F.lit(1).cast("long"), CONTINUED: F.lit(False)}
-    levels = {n: union_all([rows.withColumns(in_one_part), placed[n]]) for n, rows in whole.items()}
-    return fold(part_layout(tree), levels, apart_by=[PART])
+    giants = {**tables, tree.table: materialize(having_key(roots, oversized, [tree.key]))}
+    placed = _place(tree, address(tree, giants, few_roots=True), part_bytes)
+    for name, rows in whole.items():
+        placed[name] = union_all([rows.withColumns(_in_one_part()), placed[name]])
+    return fold(part_layout(tree), placed, apart_by=[PART])
+
+
+def _in_one_part() -> dict[str, Column]:
+    return {PART: F.lit(1).cast("long"), CONTINUED: F.lit(False)}
 
 
 def _place(tree: Node, addressed: Mapping[str, DataFrame], part_bytes: int) -> dict[str, DataFrame]:
     """Put each leaf row in one part, and each parent row in all parts that need it."""
     root_key, *inner_keys = (key_column(node) for node in tree.walk() if node.children)
-    units = _units(tree, addressed)
+    units = materialize(_units(tree, addressed))
     packed = pack(units, [root_key], [*inner_keys, "_depth", "_level"], "_bytes", part_bytes, PART)
     packed = materialize(packed)
 

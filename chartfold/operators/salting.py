@@ -1,0 +1,82 @@
+"""Spread the documents of hot keys over many parts, at almost no cost to the build.
+
+This gives the layout of ``operators.parts``, but rows are dealt out by hash and sizes are only
+estimated from a sample. So parts have about the wanted size rather than at most that size, and no
+row is sorted or crosses a shuffle more than in ``nest``.
+
+A hot key has a *span*: a root key's is its number of parts, and a lower key's is how many of its
+parent's parts it extends over. Every other key has a span of 1.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chartfold.operators.keys import having_key, join_on
+from chartfold.operators.nesting import address, fold, key_column
+from chartfold.operators.parts import CONTINUED, PART, part_layout
+from chartfold.operators.sizing import estimate_bytes
+from chartfold.operators.tree import Node
+from chartfold.workspace import materialize
+
+# How much of a key at the threshold is sampled: enough that a few long texts do not mislead.
+_SAMPLED_BYTES = 8 * 1024 * 1024
+# Below the root, a key is left in one piece until it would fill this many parts.
+_PARTS_IN_ONE_PIECE = 4
+
+
+def hot_spans(
+    node: Node, tables: Mapping[str, DataFrame], threshold: int, part_bytes: int
+) -> DataFrame:
+    """The ``span`` of each key of ``node`` that has about ``threshold`` bytes or more below it."""
+    sizes = estimate_bytes(node, tables, min(1.0, _SAMPLED_BYTES / threshold))
+    hot = materialize(sizes.where(F.col("stored_bytes") > threshold))
+    if not hot.isEmpty():
+        # A heap of orphans is no document.
+        existing = having_key(tables[node.table], hot, [node.key])
+        hot = materialize(having_key(hot, existing, [node.key]))
+    return hot.select(node.key, F.ceil(F.col("stored_bytes") / part_bytes).alias("span"))
+
+
+def nest_salted(
+    tree: Node, tables: Mapping[str, DataFrame], root_spans: DataFrame, part_bytes: int
+) -> DataFrame:
+    """Like ``nest``, but the root keys in ``root_spans`` get that many parts each."""
+    spans, salted = {tree.name: root_spans}, dict(tables)
+    for node in tree.walk():
+        if not node.children:
+            salted[node.table] = _with_salt(tables[node.table])
+        elif node is not tree:
+            spans[node.name] = hot_spans(node, tables, _PARTS_IN_ONE_PIECE * part_bytes, part_bytes)
+    addressed = address(tree, salted)
+    placed = {name: _place(rows, tree.lineage(name), spans) for name, rows in addressed.items()}
+    return fold(part_layout(tree), placed, apart_by=[PART])
+
+
+def _with_salt(rows: DataFrame) -> DataFrame:
+    """A hash that a retried task repeats. In Parquet files it also tells exact copies apart."""
+    try:
+        position = rows.metadataColumn("_metadata")["row_index"]
+        return rows.withColumn("_salt", F.xxhash64(position, rows.columns[0]))
+    except AnalysisException:
+        return rows.withColumn("_salt", F.xxhash64(*rows.columns))
+
+
+def _place(rows: DataFrame, lineage: list[Node], spans: Mapping[str, DataFrame]) -> DataFrame:
+    """Put each leaf row in one part of its parent's span, and each parent row in all of its own."""
+    parents, widths = [node for node in lineage if node.children], []
+    for node in parents:
+        key, span = key_column(node), f"_span_{node.name}"
+        rows = join_on(rows, spans[node.name].toDF(key, span), [key], "left")
+        width = F.coalesce(span, F.lit(1))
+        widths.append(F.least(width, widths[-1]) if widths else width)
+
+    if lineage[-1].children:
+        rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), widths[-1] - 1)))
+        rows = rows.withColumn(CONTINUED, F.col("_salt") > 0)
+    place = F.pmod("_salt", widths[-1])
+    for node, outer_width in reversed(list(zip(parents[1:], widths))):
+        place = F.pmod(place + F.hash(F.col(key_column(node)).cast("string")), outer_width)
+    return rows.withColumn(PART, place + 1)

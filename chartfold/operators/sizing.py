@@ -19,6 +19,23 @@ def with_stored_bytes(tree: Node, tables: Mapping[str, DataFrame]) -> DataFrame:
     return _measure(tree, conform(tree, tables))
 
 
+def estimate_bytes(tree: Node, tables: Mapping[str, DataFrame], fraction: float) -> DataFrame:
+    """Roughly the ``stored_bytes`` below each root key, from a ``fraction`` of the rows.
+
+    This is enough to find the giants, and shuffles next to nothing.
+    """
+    shares = []
+    for child in tree.children:
+        rows = tables[child.table]
+        scaled = childless_bytes(child, rows) / fraction
+        shares.append(rows.sample(fraction, seed=0).select(child.link, scaled))
+        if child.children:
+            below = join_on(rows, estimate_bytes(child, tables, fraction), [child.key])
+            shares.append(below.select(child.link, "stored_bytes"))
+    by_key = union_all(share.toDF(tree.key, "stored_bytes") for share in shares).groupBy(tree.key)
+    return by_key.agg(F.sum("stored_bytes").alias("stored_bytes"))
+
+
 def childless_bytes(node: Node, rows: DataFrame) -> Column:
     """The BSON size of a row's element while all its arrays are empty."""
     element = node.element()

@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.functions.bson_size import MAX_DOCUMENT_BYTES
 from chartfold.functions.json_text import to_json
 from chartfold.operators.indexes import VALUE, index_changes, index_entries, sorted_index
 from chartfold.operators.keys import having_key, join_on, repeated_keys
 from chartfold.operators.nesting import nest, project
-from chartfold.operators.parts import CONTINUED, PART, has_parts, nest_in_parts, oversized_keys
+from chartfold.operators.parts import CONTINUED, PART, has_parts
+from chartfold.operators.salting import hot_spans, nest_salted
 from chartfold.operators.tree import Node, conform
 from chartfold.operators.unnesting import counting_paths, element_count, unnest, unnest_paths
 from chartfold.plans.records import (
@@ -38,6 +38,7 @@ APPLIED_CHANGES = "applied_changes"
 
 # Documents take about six times the space of their Parquet source; this leaves a wide margin.
 _MAX_EXPANSION = 16
+_PARTS_AT_THE_LIMIT = 128
 
 # Files are sorted by patient id, and a Bloom filter rules out the row groups that lack an id.
 _PATIENT_FILE_OPTIONS = {
@@ -46,24 +47,21 @@ _PATIENT_FILE_OPTIONS = {
 }
 
 
-def build_documents(
-    tree: Node, tables: Tables, max_bytes: int | None = None, in_parts: bool = False
-) -> DataFrame:
-    """Whole documents if none exceeds ``max_bytes``, and otherwise the layout with parts.
+def build_documents(tree: Node, tables: Tables, in_parts: bool = False) -> DataFrame:
+    """Whole documents, or the layout with parts if a hot key's document would not fit in a task.
 
-    Without ``max_bytes``, the session's limit applies. That one only protects tasks from running
-    out of memory, so a source far smaller than the limit is not even measured. ``in_parts`` asks
-    for the layout with parts in any case.
+    A source far smaller than the session's limit is not even sampled for hot keys. ``in_parts``
+    asks for the layout with parts in any case.
     """
     tables = conform(tree, tables)
     settings = tables[tree.table].sparkSession.conf
-    limit = max_bytes or int(settings.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-    is_large = sum(input_bytes(tables[name]) for name in tree.tables) * _MAX_EXPANSION > limit
-    if is_large or max_bytes or in_parts:
-        oversized = oversized_keys(tree, tables, limit)
-        if in_parts or not oversized.isEmpty():
+    limit = int(settings.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    if in_parts or sum(input_bytes(tables[name]) for name in tree.tables) * _MAX_EXPANSION > limit:
+        part_bytes = limit // _PARTS_AT_THE_LIMIT
+        spans = hot_spans(tree, tables, limit, part_bytes)
+        if in_parts or not spans.isEmpty():
             log.warning("%s: documents above %d bytes are built in parts", tree.name, limit)
-            return nest_in_parts(tree, tables, oversized, min(limit, MAX_DOCUMENT_BYTES))
+            return nest_salted(tree, tables, spans, part_bytes)
     return nest(tree, tables)
 
 

@@ -9,9 +9,9 @@ from chartfold.filesystem import FileSystem
 from chartfold.functions.bson_size import MAX_DOCUMENT_BYTES
 from chartfold.functions.json_text import to_json
 from chartfold.operators.keys import union_all
-from chartfold.operators.nesting import project
+from chartfold.operators.nesting import nest, project
 from chartfold.operators.ordering import number_rows
-from chartfold.operators.parts import PART, has_parts
+from chartfold.operators.parts import PART, nest_in_parts, oversized_keys
 from chartfold.operators.tree import Field, conform
 from chartfold.plans.collection import (
     as_json,
@@ -39,8 +39,8 @@ from chartfold.sinks.json_lines import stage_extended_json, stage_json_lines
 from chartfold.sinks.store import Store, Update
 from chartfold.sources.files import Source, Tables, read_table, read_tables
 
-# Room for what is added to a document after it was measured: its part marks and a wider ``_id``.
-_LATE_FIELD_BYTES = 128
+# Room for the ``_id``, which is added to a document after it was measured.
+_ID_BYTES = 64
 
 
 def write_flat_documents(
@@ -174,8 +174,13 @@ def _patients_to_load(tables: Tables) -> Collection:
     """Patient ids may repeat, so a document's ``_id`` is the number of its source row."""
     tree = PATIENTS.with_field(PATIENTS.name, Field("row", "_row"))
     tables = {**tables, "patients": number_rows(tables["patients"], "_row")}
-    documents = build_documents(tree, tables, max_bytes=MAX_DOCUMENT_BYTES - _LATE_FIELD_BYTES)
-    identity = F.struct("row", PART) if has_parts(documents) else F.col("row")
+    max_bytes = MAX_DOCUMENT_BYTES - _ID_BYTES
+    oversized = oversized_keys(tree, tables, max_bytes)
+    if oversized.isEmpty():
+        documents, identity = nest(tree, tables), F.col("row")
+    else:
+        documents = nest_in_parts(tree, tables, oversized, max_bytes)
+        identity = F.struct("row", PART)
     identified = documents.select(identity.alias("_id"), "*").drop("row")
     return Collection(PATIENTS.name, identified, [Index([path]) for path in PATIENT_PATHS])
 

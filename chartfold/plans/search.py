@@ -1,13 +1,12 @@
 """Searches beyond a single indexed value: cohorts, words in notes and paged patient lists."""
 
-import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.functions.text import ascii_upper, words
+from chartfold.functions.text import word_count
 from chartfold.functions.times import within
 from chartfold.operators.duplicates import with_fingerprints
 from chartfold.operators.keys import filled, having_key, join_on
@@ -87,18 +86,14 @@ def note_text_search(
 ) -> DataFrame:
     """Find the patients with a note that holds all ``terms`` as whole words, in any ASCII case.
 
-    Notes flagged as errors are ignored and identical rows count once. A cheap substring test runs
-    first, so few notes are split into words, and no text is shuffled.
+    Notes flagged as errors are ignored and identical rows count once. No text is shuffled.
     """
     tables = read_tables(spark, source, ["patients", "admission", "note_events"])
-    notes = tables["note_events"].where("has_error IS NOT TRUE")
-    for term in terms:
-        notes = notes.where(F.col("note_text").rlike(f"(?i){re.escape(term)}"))
-
-    wanted = F.array_distinct(F.array(*(ascii_upper(F.lit(term)) for term in terms)))
-    found = F.filter(words(ascii_upper(F.col("note_text"))), lambda w: F.array_contains(wanted, w))
-    matches = notes.where(F.size(F.array_distinct(found)) == F.size(wanted))
-    matches = with_fingerprints(matches.withColumn("mentions", F.size(found))).distinct()
+    counts = [word_count(F.col("note_text"), term) for term in terms]
+    matches = tables["note_events"].where("has_error IS NOT TRUE")
+    for count in counts:
+        matches = matches.where(count > 0)
+    matches = with_fingerprints(matches.withColumn("mentions", sum(counts))).distinct()
     return (
         join_on(matches, admission_owners(tables), ["admission_id"])
         .groupBy("patient_id")

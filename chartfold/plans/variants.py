@@ -8,7 +8,7 @@ from chartfold.functions.text import text_bytes
 from chartfold.operators.duplicates import keep_first_per_key
 from chartfold.operators.keys import having_key, join_on, union_all
 from chartfold.operators.packing import pack
-from chartfold.operators.parts import PART
+from chartfold.operators.parts import PART, nest_in_parts, oversized_keys
 from chartfold.operators.tree import Field, conform
 from chartfold.plans.collection import (
     arrays_as_json,
@@ -98,11 +98,13 @@ def split_documents(
 ) -> DataFrame:
     """Store the patient documents in parts of at most ``max_bytes``, and describe each part.
 
-    This suits stores and message queues with a size limit. Summed over a document's parts, the
-    element counts are those of the whole document.
+    This suits stores and message queues with a size limit. Only a note that is too large by itself
+    makes a larger part, as no text is cut. Summed over a document's parts, the element counts are
+    those of the whole document.
     """
     tables = read_tables(spark, source, PATIENTS.tables)
-    documents = build_documents(PATIENTS, tables, max_bytes, in_parts=True)
+    oversized = oversized_keys(PATIENTS, tables, max_bytes)
+    documents = nest_in_parts(PATIENTS, tables, oversized, max_bytes)
     parts = Store(spark, target).publish({SPLIT: documents}).read(SPLIT)
     return parts.select(
         PATIENT_ID,

@@ -69,8 +69,10 @@ def test_files_can_be_bounded_in_documents(spark, odd_source, target):
 
 
 def test_collections_are_swapped_in_only_after_all_are_indexed(spark, odd_tables):
+    # One admission's notes are lengthened to 25 MiB, more than a document may hold.
     notes = odd_tables["note_events"].where("admission_id = 100")
-    tables = {**odd_tables, "note_events": notes.withColumn("note_text", F.repeat("note_text", 80))}
+    notes = notes.withColumn("note_text", F.repeat("note_text", 160))
+    tables = {**odd_tables, "note_events": notes}
     database = RecordingDatabase()
     report = migrate_to_document_store(spark, tables, database=database)
 

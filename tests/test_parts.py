@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.audits import sql as audits_sql
@@ -11,6 +12,7 @@ from chartfold.audits.reconciliation import reconcile_documents
 from chartfold.audits.sizes import document_size_audit
 from chartfold.functions.bson_size import array_bytes
 from chartfold.operators.nesting import nest
+from chartfold.operators.salting import hot_spans, nest_salted
 from chartfold.plans import sql
 from chartfold.plans.changes import incremental_patient_documents
 from chartfold.plans.collection import MAX_BYTES_SETTING, as_json
@@ -19,14 +21,15 @@ from chartfold.plans.lookups import lookup_icd_code
 from chartfold.plans.migration import migrate
 from chartfold.plans.records import PATIENTS
 from chartfold.plans.search import lookup_cohort
-from chartfold.plans.variants import release_documents, split_documents
+from chartfold.plans.variants import SPLIT, release_documents, split_documents
 from chartfold.reports import sql as reports_sql
 from chartfold.reports.patients import patient_summary
 from chartfold.sinks.store import Store
+from chartfold.sources.files import read_tables
 from chartfold.streaming.documents import add_notes
 from tests import bson
 from tests.odd_rows import HOT_PATIENT
-from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, bag, query, settings
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, bag, query, settings, write_source
 
 LIMIT = 300_000
 
@@ -39,6 +42,19 @@ def in_parts(spark, odd_source) -> Store:
     return store
 
 
+@pytest.fixture(scope="module")
+def salted(in_parts) -> DataFrame:
+    return in_parts.read("patients")
+
+
+@pytest.fixture(scope="module")
+def packed(spark, odd_source) -> DataFrame:
+    store = Store(spark)
+    with settings(spark, AS_ON_A_CLUSTER):
+        split_documents(spark, odd_source, store.root, LIMIT)
+    return store.read(SPLIT)
+
+
 @pytest.fixture
 def own_copy(spark, in_parts) -> Store:
     store = Store(spark)
@@ -85,9 +101,33 @@ def test_the_audit_flags_documents_over_the_limit(spark, odd_tables):
     assert HOT_PATIENT in {patient for patient, _, too_large in audit if too_large}
 
 
-def test_no_part_exceeds_the_limit(in_parts):
-    parts = [row.asDict(recursive=True) for row in in_parts.read("patients").collect()]
-    assert max(len(bson.encode(part)) for part in parts) <= LIMIT
+def test_no_packed_part_exceeds_the_limit(packed):
+    assert max(len(bson.encode(row.asDict(recursive=True))) for row in packed.collect()) <= LIMIT
+
+
+def test_salting_spreads_a_group_of_copies_evenly(spark, tmp_path):
+    # The note is made up for the test.
+    tables = {
+        "patients": [(n, None, None, None, None) for n in (1, 2)],
+        "admission": [(n, n, *[None] * 6) for n in (1, 2)],
+        "note_events": [(n, n, *[None] * 5, "stable") for n in [1] * 20_000 + [2] + [3] * 20_000],
+    }
+    source = read_tables(spark, write_source(tmp_path, tables), PATIENTS.tables)
+    spans = hot_spans(PATIENTS, source, threshold=1_000_000, part_bytes=100_000)
+    assert [row.patient_id for row in spans.collect()] == [1]
+    parts = nest_salted(PATIENTS, source, spans, 100_000)
+    sizes = parts.selectExpr("patientId", "size(flatten(admissions.notes)) AS notes").toPandas()
+    assert sizes.groupby("patientId").notes.sum().to_dict() == {1: 20_000, 2: 1}
+    assert sizes.notes.max() < 1500
+
+
+@pytest.mark.parametrize("layout", ["packed", "salted"])
+def test_parts_are_numbered_and_lose_nothing(request, odd_source, layout):
+    documents = request.getfixturevalue(layout)
+    whole = query(odd_source, sql.WHOLE_DOCUMENTS).fetchall()
+    assert contents(as_json(documents).collect()) == contents(whole)
+
+    parts = [row.asDict(recursive=True) for row in documents.collect()]
     assert any(admission["continued"] for part in parts for admission in part["admissions"])
 
     numbers = defaultdict(set)

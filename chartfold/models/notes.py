@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.text import clean_label
 from chartfold.functions.times import time_literal
-from chartfold.models.training import train
+from chartfold.models.training import train, with_prediction
 from chartfold.operators.keys import filled
 from chartfold.plans.links import principal_codes
 from chartfold.sinks.store import Store
@@ -95,22 +96,24 @@ def note_topics(
     ]
     model = train(store, TOPIC_MODEL, stages, admissions.where("size(words) > 0"))
 
-    vectorizer, lda = model.stages
-    vocabulary = vectorizer.vocabulary
-    described = [
-        (row["topic"], " ".join(vocabulary[index] for index in row["termIndices"]))
-        for row in lda.describeTopics(_WORDS_SHOWN_PER_TOPIC).take(topics)
-    ]
+    described = list(enumerate(_leading_words(model) if model else [""] * topics))
     descriptions = spark.createDataFrame(described, "topic INT, top_words STRING")
-    descriptions = store.publish({TOPICS: descriptions}).read(TOPICS)
+    descriptions = store.publish({TOPICS: descriptions.coalesce(1)}).read(TOPICS)
 
-    mix = F.col("mix")
-    mixes = model.transform(admissions).withColumn("mix", vector_to_array("topicDistribution"))
-    shares = F.when(F.array_max(mix) > 0, mix).otherwise(F.array_repeat(F.lit(1 / topics), topics))
-    rows = mixes.select("admission_id", F.posexplode(shares).alias("topic", "share"))
+    mix, even = vector_to_array("topicDistribution"), F.lit([1 / topics] * topics)
+    mix = F.when(F.size("words") > 0, mix).otherwise(even)
+    mixes = with_prediction(admissions, model, "mix", mix, untrained=even)
+    rows = mixes.select("admission_id", F.posexplode_outer("mix").alias("topic", "share"))
     return rows.join(descriptions, "topic").select("admission_id", "topic", "share", "top_words")
 
 
+def _leading_words(model: PipelineModel) -> list[str]:
+    """Per topic, the words that weigh most in it."""
+    vectorizer, lda = model.stages
+    words, weights = np.array(vectorizer.vocabulary), lda.topicsMatrix().toArray()
+    return [" ".join(words[np.argsort(-topic)[:_WORDS_SHOWN_PER_TOPIC]]) for topic in weights.T]
+
+
 def admission_words(notes: DataFrame) -> DataFrame:
     """Per admission with any note text, the distinct telling ``words`` in all its notes.
 
@@ -144,8 +147,10 @@ def _classifier(label: str, bayes: NaiveBayes) -> list:
     return [StringIndexer(inputCol=label, outputCol="label"), hasher.setBinary(True), bayes]
 
 
-def _predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+def _predict(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
     """Score rows whose own label may be null or new; the indexer only names the predictions."""
+    if model is None:
+        return rows.withColumn(name, F.lit(None).cast("string"))
     indexer, *scoring = model.stages
     namer = IndexToString(inputCol="prediction", outputCol=name, labels=indexer.labels)
     return PipelineModel([*scoring, namer]).transform(rows)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.models.training import train
+from chartfold.models.training import train, with_prediction
 from chartfold.plans.links import patient_codes
 from chartfold.sinks.store import Store
 from chartfold.sources.files import Source, read_tables
@@ -35,8 +35,9 @@ def patient_segments(
     profiles = profiles.withColumn("features", array_to_vector(F.array(*_GROUPS)))
 
     store = Store(spark, target)
-    means = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=5e-3, seed=1)
-    members = train(store, SEGMENT_MODEL, [means], profiles).transform(profiles)
+    means = KMeans(k=segments, maxIter=30, tol=5e-3, seed=1)
+    model = train(store, SEGMENT_MODEL, [means], profiles)
+    members = with_prediction(profiles, model, "segment", F.col("prediction"), untrained=0)
     described = members.groupBy("segment").agg(
         F.count("*").alias("patients"), *(F.avg(group).alias(group) for group in _GROUPS)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.text import label_or_unknown
 from chartfold.functions.times import DAY_MICROS, micros_between, time_literal, within
-from chartfold.models.training import train
+from chartfold.models.training import train, with_prediction
 from chartfold.operators.keys import join_on
 from chartfold.operators.ordering import OrderedGroups, preceding
 from chartfold.plans.links import IS_COMPLETED, STAY
@@ -65,8 +65,9 @@ def readmission_model(
         ],
         examples.withColumn("label", F.col("readmitted").cast("double")),
     )
-    scored = model.transform(stays.where(within(F.col("discharge_time"), score_from, score_until)))
-    return scored.select(*STAY, "readmitted", vector_to_array("probability")[1].alias("risk"))
+    later = stays.where(within(F.col("discharge_time"), score_from, score_until))
+    scored = with_prediction(later, model, "risk", vector_to_array("probability")[1], untrained=0.5)
+    return scored.select(*STAY, "readmitted", "risk")
 
 
 def length_of_stay_model(
@@ -89,9 +90,10 @@ def length_of_stay_model(
         [_hasher(_AT_ADMISSION), LinearRegression(solver="normal", regParam=0.01)],
         examples.withColumn("label", F.log1p("actual_days")),
     )
-    scored = model.transform(stays.where(F.col("admit_time") >= time_literal(cutoff)))
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return scored.select(*STAY, "actual_days", predicted.alias("predicted_days"))
+    later = stays.where(F.col("admit_time") >= time_literal(cutoff))
+    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    scored = with_prediction(later, model, "predicted_days", days, untrained=0.0)
+    return scored.select(*STAY, "actual_days", "predicted_days")
 
 
 def admission_features(tables: Tables) -> DataFrame:

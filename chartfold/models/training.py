@@ -1,26 +1,28 @@
 """Train a model, publish it, and score with the published copy."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chartfold.sinks.store import Store
 
-
-class NoTrainingDataError(ValueError):
-    """No row qualifies for training."""
+log = logging.getLogger(__name__)
 
 
 def train(
     store: Store, name: str, stages: Sequence[Estimator | Transformer], examples: DataFrame
-) -> PipelineModel:
+) -> PipelineModel | None:
     """Fit a pipeline, publish it under ``name``, and return it as loaded back from there.
 
     Scoring with the loaded copy proves that the stored model is the one that gave the results.
+    Without any example there is no model: nothing is published and None is returned.
     """
     if examples.isEmpty():
-        raise NoTrainingDataError(f"there are no examples to train {name} on")
+        log.warning("there are no examples to train %s on; its predictions are constant", name)
+        return None
     model = Pipeline(stages=list(stages)).fit(examples)
     with store.update() as update:
         update.replace_files(name, "spark-ml", model.save)
@@ -29,3 +31,12 @@ def train(
 
 def load_model(store: Store, name: str) -> PipelineModel:
     return PipelineModel.load(store.snapshot().folder(name))
+
+
+def with_prediction(
+    rows: DataFrame, model: Transformer | None, name: str, value: Column, untrained: object
+) -> DataFrame:
+    """Add ``value``, an expression over the model's output, or the constant ``untrained``."""
+    if model is None:
+        return rows.withColumn(name, F.lit(untrained))
+    return model.transform(rows).select(*rows.columns, value.alias(name))

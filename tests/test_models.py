@@ -7,7 +7,6 @@ import pytest
 from chartfold.models.notes import diagnosis_coding_model, note_topics, note_type_model
 from chartfold.models.segments import SEGMENTS, patient_segments
 from chartfold.models.stays import discharge_features, length_of_stay_model, readmission_model
-from chartfold.models.training import NoTrainingDataError
 from chartfold.reports.sql import COMPLETED_STAYS, READMISSIONS
 from chartfold.sinks.store import Store
 from tests.support import assert_matches_sql, bag, query, write_source
@@ -127,6 +126,17 @@ def test_topics_recover_planted_themes(spark, tmp_path):
         assert set(row.top_words.split()[:4]) == set(texts[row.admission_id].split())
 
 
-def test_training_without_examples_says_so(spark, empty_source):
-    with pytest.raises(NoTrainingDataError, match="length_of_stay_model"):
-        length_of_stay_model(spark, empty_source)
+@pytest.mark.parametrize(
+    "job",
+    [
+        readmission_model,
+        length_of_stay_model,
+        note_type_model,
+        diagnosis_coding_model,
+        note_topics,
+        patient_segments,
+    ],
+)
+def test_training_without_examples_says_so(spark, empty_source, caplog, job):
+    assert job(spark, empty_source).collect() == []
+    assert "no examples" in caplog.text

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from chartfold.functions.bson_size import MAX_DOCUMENT_BYTES
 from chartfold.functions.sketches import distinct_sketch
 from chartfold.functions.text import text_bytes
+from chartfold.operators.indexes import VALUE
 from chartfold.operators.keys import filled, union_all
+from chartfold.operators.ordering import OrderedGroups, preceding
 from chartfold.operators.sizing import with_stored_bytes
-from chartfold.plans.links import with_patient
-from chartfold.plans.records import PATIENT_ID, PATIENTS
+from chartfold.plans.links import nested_entries, with_patient
+from chartfold.plans.records import INDEXED_LEVELS, PATIENT_ID, PATIENTS
 from chartfold.sources.files import Source, read_tables
 from chartfold.workspace import materialize
 
@@ -27,6 +29,52 @@ def document_size_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def shard_ranges(spark: SparkSession, source: Source, shards: int = 16) -> DataFrame:
+    """Cut the patient ids into consecutive ranges that hold about equally many stored bytes.
+
+    Splitting a sharded collection at these ids before a bulk load spreads the load evenly from
+    its first document on. An id is never cut, so a giant document leaves later shards empty.
+    """
+    sized = with_stored_bytes(PATIENTS, read_tables(spark, source, PATIENTS.tables))
+    total = F.sum("stored_bytes").alias("stored_bytes")
+    ids = sized.groupBy("patient_id").agg(F.count("*").alias("documents"), total)
+    ordered = OrderedGroups.of(ids.withColumn("all", F.lit(True)), ["all"], ["patient_id"])
+    all_bytes = ordered.rows.agg(total).first()["stored_bytes"] or 1
+    shard = F.expr(f"CAST(before AS DECIMAL(19, 0)) * {shards} div {all_bytes} + 1")
+    return (
+        ordered.with_running(before=preceding(F.sum, "stored_bytes"))
+        .rows.groupBy(shard.alias("shard"))
+        .agg(
+            F.min("patient_id").alias("first_id"),
+            F.max("patient_id").alias("last_id"),
+            F.sum("documents").alias("documents"),
+            total,
+        )
+    )
+
+
+def index_cost_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Weigh each nested index before it is built: its size, and its worst read and write.
+
+    ``most_patients`` is the largest result of a lookup of one value, and ``most_values`` the most
+    entries that the write of one document has to maintain.
+    """
+
+    def costs(path: str, entries: DataFrame) -> DataFrame:
+        groups = entries.groupingSets([[VALUE], [PATIENT_ID]], VALUE, PATIENT_ID)
+        sizes = groups.agg(F.count("*").alias("n"), (F.grouping(VALUE) == 0).alias("by_value"))
+        return sizes.select(
+            F.lit(path).alias("index_path"),
+            F.expr("coalesce(sum(n) FILTER (WHERE by_value), 0) AS entries"),
+            F.expr("count_if(by_value) AS distinct_values"),
+            F.expr("max(n) FILTER (WHERE by_value) AS most_patients"),
+            F.expr("max(n) FILTER (WHERE NOT by_value) AS most_values"),
+        )
+
+    indexes = nested_entries(read_tables(spark, source, INDEXED_LEVELS.tables))
+    return union_all(costs(*index) for index in indexes.items()).where("entries > 0")
+
+
 def approx_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate percentiles of note text size per note, admission and patient; 100 is exact."""
     admission, notes = read_tables(spark, source, ["admission", "note_events"]).values()

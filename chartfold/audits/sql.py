@@ -1,7 +1,7 @@
 """What the audits return, stated independently in DuckDB SQL for the tests."""
 
 from chartfold.plans.records import PATIENTS, SCHEMAS, SOURCE_TABLES
-from chartfold.plans.sql import STORED_COPIES
+from chartfold.plans.sql import INDEX_ENTRIES, STORED_COPIES
 
 
 def _columns(table: str) -> dict[str, str]:
@@ -144,3 +144,29 @@ SELECT note_id, admission_id, icu_stay_id, note_time,
     ORDER BY icu_in_time DESC, s.icu_stay_id LIMIT 1) AS stay_by_time
 FROM note_events n
 """
+
+INDEX_COSTS = f"""
+SELECT index_path, count(*) AS entries, count(DISTINCT index_value) AS distinct_values,
+  max(with_value) AS most_patients, max(of_patient) AS most_values
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY index_path, index_value) AS with_value,
+    count(*) OVER (PARTITION BY index_path, patientId) AS of_patient
+  FROM ({INDEX_ENTRIES}) WHERE index_path != 'patientId'
+)
+GROUP BY index_path
+"""
+
+RELEASE_RISK = """
+WITH released AS (
+  SELECT DISTINCT patient_id, unnest(['day', 'month', 'year', 'decade']) AS birth_precision,
+    if(NOT dob_privacy, date_trunc(birth_precision, date_of_birth), NULL) AS born,
+    nullif(lower(trim(gender, ' ')), '') AS sex, nullif(lower(trim(life_status, ' ')), '') AS status
+  FROM patients WHERE patient_id IS NOT NULL
+)
+SELECT birth_precision, count(*) AS patients, count(*) FILTER (alike = 1) AS unique_patients,
+  count(*) FILTER (alike < 5) AS at_risk
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY birth_precision, born, sex, status) AS alike FROM released
+)
+GROUP BY birth_precision
+"""

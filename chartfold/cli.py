@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartfold.audits import integrity, profiles, reconciliation, sizes
+from chartfold.audits import integrity, privacy, profiles, reconciliation, sizes
 from chartfold.models import notes as note_models
 from chartfold.models import segments
 from chartfold.models import stays as stay_models
@@ -28,7 +28,7 @@ REFUSED = 3
 
 _JOB_MODULES = (
     *(migration, steps, orders, exports, lookups, search, variants, changes),
-    *(profiles, sizes, integrity, reconciliation),
+    *(profiles, sizes, integrity, privacy, reconciliation),
     *(patients, stays, intensive_care, contacts, diagnoses),
     *(stay_models, note_models, segments),
 )

@@ -36,6 +36,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def delete_folder(self, folder: str) -> None:
+        self._hadoop.delete(self._path(folder), True)
+
     def rename_if_absent(self, path: str, new_path: str) -> bool:
         """Give a file a name that is not yet taken, and say whether that succeeded."""
         return not self.exists(new_path) and self._hadoop.rename(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,17 +111,17 @@ class OrderedGroups:
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Number all rows from 0 without gaps, in no particular order and without a shuffle.
+    """Number all rows from 0 without gaps, in no particular order and without shuffling them.
 
-    The numbering is written down, so a retried task gives its rows the same numbers. Only one
-    count per partition goes through the window and is broadcast.
+    Positions within partitions are written down, so a retried task gives its rows the same
+    numbers. All that is collected is one count per partition.
     """
     marked = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    marked = marked.withColumn(SLICE, F.shiftright(name, _POSITION_BITS))
-    offset = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
-    offsets = marked.groupBy(SLICE).count().select(SLICE, offset.alias("_offset"))
-    number = F.col("_offset") + F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
-    return marked.join(F.broadcast(offsets), SLICE).withColumn(name, number).drop(SLICE, "_offset")
+    partition = F.shiftright(name, _POSITION_BITS).cast("int")
+    counts = dict(marked.groupBy(partition).count().collect())
+    offsets = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)
+    offset = F.expr(f"array({', '.join(map(str, offsets))})")[partition]
+    return marked.withColumn(name, offset + F.col(name).bitwiseAND(2**_POSITION_BITS - 1))
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ A hot key has a *span*: a root key's is its number of parts, and a lower key's i
 parent's parts it extends over. Every other key has a span of 1.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -15,42 +16,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.keys import having_key, join_on
-from chartfold.operators.nesting import address, fold, key_column
+from chartfold.operators.nesting import address, fold, key_column, nest
 from chartfold.operators.parts import CONTINUED, PART, part_layout
 from chartfold.operators.sizing import estimate_bytes
-from chartfold.operators.tree import Node
+from chartfold.operators.tree import Node, conform
 from chartfold.workspace import materialize
 
-# How much of a key at the threshold is sampled: enough that a few long texts do not mislead.
+log = logging.getLogger(__name__)
+
+# How much of a document at the limit is sampled: enough that a few long texts do not mislead.
 _SAMPLED_BYTES = 8 * 1024 * 1024
-# Below the root, a key is left in one piece until it would fill this many parts.
+# A document at the limit is spread over this many parts.
+_PARTS_AT_THE_LIMIT = 128
+# Below the root, a key is left in one piece until it would fill more than this many parts.
 _PARTS_IN_ONE_PIECE = 4
 
 
-def hot_spans(
-    node: Node, tables: Mapping[str, DataFrame], threshold: int, part_bytes: int
+def nest_salted(
+    tree: Node, tables: Mapping[str, DataFrame], limit: int, in_parts: bool = False
 ) -> DataFrame:
-    """The ``span`` of each key of ``node`` that has about ``threshold`` bytes or more below it."""
-    sizes = estimate_bytes(node, tables, min(1.0, _SAMPLED_BYTES / threshold))
-    hot = materialize(sizes.where(F.col("stored_bytes") > threshold))
-    if not hot.isEmpty():
-        # A heap of orphans is no document.
-        existing = having_key(tables[node.table], hot, [node.key])
-        hot = materialize(having_key(hot, existing, [node.key]))
-    return hot.select(node.key, F.ceil(F.col("stored_bytes") / part_bytes).alias("span"))
+    """``nest``, with every document above about ``limit`` bytes spread over small parts.
 
+    If there is no such document, the result is exactly that of ``nest``, unless ``in_parts`` asks
+    for the layout with parts in any case.
+    """
+    tables = conform(tree, tables)
+    sizes = estimate_bytes(tree, tables, min(1.0, _SAMPLED_BYTES / limit))
 
-def nest_salted(
-    tree: Node, tables: Mapping[str, DataFrame], root_spans: DataFrame, part_bytes: int
-) -> DataFrame:
-    """Like ``nest``, but the root keys in ``root_spans`` get that many parts each."""
-    spans, salted = {tree.name: root_spans}, dict(tables)
+    def hot_spans(node: Node, more_than: int) -> DataFrame:
+        span = F.ceil(F.col("stored_bytes") * _PARTS_AT_THE_LIMIT / limit).alias("span")
+        return sizes[node.name].select(node.key, span).where(F.col("span") > more_than)
+
+    hot_roots = hot_spans(tree, _PARTS_AT_THE_LIMIT)
+    if not in_parts:
+        # A hot key without a root row is only a heap of orphans.
+        if hot_roots.isEmpty() or having_key(tables[tree.table], hot_roots, [tree.key]).isEmpty():
+            return nest(tree, tables)
+        log.warning("%s: documents above about %d bytes are built in parts", tree.name, limit)
+
+    spans = {tree.name: materialize(hot_roots)}
     for node in tree.walk():
         if not node.children:
-            salted[node.table] = _with_salt(tables[node.table])
+            tables[node.table] = _with_salt(tables[node.table])
         elif node is not tree:
-            spans[node.name] = hot_spans(node, tables, _PARTS_IN_ONE_PIECE * part_bytes, part_bytes)
-    addressed = address(tree, salted)
+            spans[node.name] = materialize(hot_spans(node, _PARTS_IN_ONE_PIECE))
+    addressed = address(tree, tables)
     placed = {name: _place(rows, tree.lineage(name), spans) for name, rows in addressed.items()}
     return fold(part_layout(tree), placed, apart_by=[PART])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartfold.functions.bson_size import FRAME_BYTES, array_bytes, entry_bytes, value_bytes
 from chartfold.operators.keys import join_on, union_all
 from chartfold.operators.tree import Node, conform
+from chartfold.workspace import materialize
 
 
 def with_stored_bytes(tree: Node, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -19,21 +20,26 @@ def with_stored_bytes(tree: Node, tables: Mapping[str, DataFrame]) -> DataFrame:
     return _measure(tree, conform(tree, tables))
 
 
-def estimate_bytes(tree: Node, tables: Mapping[str, DataFrame], fraction: float) -> DataFrame:
-    """Roughly the ``stored_bytes`` below each root key, from a ``fraction`` of the rows.
+def estimate_bytes(
+    tree: Node, tables: Mapping[str, DataFrame], fraction: float
+) -> dict[str, DataFrame]:
+    """Per level with children, roughly the ``stored_bytes`` below each of its keys.
 
-    This is enough to find the giants, and shuffles next to nothing.
+    One scan that keeps a ``fraction`` of the rows is enough to find the giants. Keys below which
+    nothing was drawn are left out.
     """
-    shares = []
+    estimates, shares = {}, []
     for child in tree.children:
         rows = tables[child.table]
         scaled = childless_bytes(child, rows) / fraction
         shares.append(rows.sample(fraction, seed=0).select(child.link, scaled))
         if child.children:
-            below = join_on(rows, estimate_bytes(child, tables, fraction), [child.key])
+            estimates |= estimate_bytes(child, tables, fraction)
+            below = join_on(rows, estimates[child.name], [child.key])
             shares.append(below.select(child.link, "stored_bytes"))
     by_key = union_all(share.toDF(tree.key, "stored_bytes") for share in shares).groupBy(tree.key)
-    return by_key.agg(F.sum("stored_bytes").alias("stored_bytes"))
+    estimates[tree.name] = materialize(by_key.agg(F.sum("stored_bytes").alias("stored_bytes")))
+    return estimates
 
 
 def childless_bytes(node: Node, rows: DataFrame) -> Column:

@@ -6,12 +6,15 @@ remembers the last change it applied per admission, deletes included. So a log c
 arrive in pieces and out of order, with the same result.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.operators.indexes import VALUE, sorted_index
+from chartfold.functions.times import time_literal
+from chartfold.operators.indexes import sorted_index
 from chartfold.operators.keys import having_key, join_on, lacking_key, latest_per_key, union_all
-from chartfold.operators.nesting import address, key_column, project
+from chartfold.operators.nesting import project
 from chartfold.operators.ordering import OrderedGroups, following, preceding
 from chartfold.operators.parts import has_parts
 from chartfold.operators.tree import Node
@@ -27,13 +30,13 @@ from chartfold.plans.collection import (
     stored_rows,
     upsert_patients,
 )
+from chartfold.plans.links import nested_entries
 from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.records import (
     ADMISSIONS,
     DICTIONARY,
     DICTIONARY_KEY,
-    ICU_STAYS,
-    NESTED_PATHS,
+    INDEXED_LEVELS,
     PATIENT_ID,
     PATIENTS,
     STANDALONE_ADMISSIONS,
@@ -48,9 +51,15 @@ _COLUMNS = [field.column for field in STANDALONE_ADMISSIONS.fields]
 _ID = ["admission_id"]
 _IS_DELETE = "op = 'D'"
 
-# Patients with bare admissions, and patients with every level that has an index.
+# Patients with bare admissions.
 _ADMISSION_LISTS = PATIENTS.without(*(child.name for child in ADMISSIONS.children))
-_INDEXED_LEVELS = PATIENTS.without(ICU_STAYS.name)
+
+
+def changed_admissions(admission: DataFrame, changes: DataFrame) -> DataFrame:
+    """The admission table after the changes, computed without storing anything."""
+    winners = latest_per_key(changes, _ID, "change_id").where(f"NOT {_IS_DELETE}")
+    merged = union_all([lacking_key(admission, changes, _ID), winners])
+    return merged.select(*_COLUMNS, "change_id")
 
 
 def stage_admissions(update: Update, admission: DataFrame) -> None:
@@ -137,11 +146,11 @@ def update_lookup_indexes(spark: SparkSession, source: Source) -> DataFrame:
     The indexes are stored and patched in a target of their own, straight from the flat tables and
     without building a document. ``refresh_patients`` patches a collection's indexes the same way.
     """
-    tables = read_tables(spark, source, [*_INDEXED_LEVELS.tables, "admission_changes"])
+    tables = read_tables(spark, source, [*INDEXED_LEVELS.tables, "admission_changes"])
     store = Store(spark)
     with store.update() as update:
-        indexes = {index_name(path): sorted_index(rows) for path, rows in _entries(tables).items()}
-        update.replace_all(indexes)
+        entries = nested_entries(tables)
+        update.replace_all({index_name(path): sorted_index(entries[path]) for path in entries})
         stage_admissions(update, tables["admission"])
 
     with store.update() as update:
@@ -149,33 +158,21 @@ def update_lookup_indexes(spark: SparkSession, source: Source) -> DataFrame:
         if touched is None:
             touched = tables["admission"].limit(0)
         affected = _tables_of(touched, update, tables)
-        patients, entries = project(PATIENTS, affected["patients"]), _entries(affected)
+        patients, entries = project(PATIENTS, affected["patients"]), nested_entries(affected)
         changes = for_each(
             spark, entries, lambda path: patch_index(update, path, patients, entries[path])
         )
     return entries_as_text(changes)
 
 
-def _entries(tables: Tables) -> dict[str, DataFrame]:
-    """Per nested path, the index entries that documents built from ``tables`` would have."""
-    addressed, entries = address(_INDEXED_LEVELS, tables), {}
-    for path in NESTED_PATHS:
-        *_, level, field = path.split(".")
-        value = _INDEXED_LEVELS.lineage(level)[-1].element()[field]
-        rows = addressed[level].select(value, key_column(PATIENTS)).toDF(VALUE, PATIENT_ID)
-        entries[path] = rows.where(F.col(VALUE).isNotNull())
-    return entries
-
-
 def document_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Preview the change log: which admissions it adds to, removes from or changes in a document.
 
     Both generations are stored, in a target of their own, and compared from there.
     """
     tables = read_tables(spark, source, ["patients", "admission", "admission_changes"])
-    winners = latest_per_key(tables["admission_changes"], _ID, "change_id")
-    untouched = lacking_key(tables["admission"], tables["admission_changes"], _ID)
-    changed = {**tables, "admission": union_all([untouched, winners.where(f"NOT {_IS_DELETE}")])}
+    admission = changed_admissions(tables["admission"], tables["admission_changes"])
+    changed = {**tables, "admission": admission}
     store = Store(spark)
     old = store.publish({PATIENTS.name: build_documents(_ADMISSION_LISTS, tables)})
     new = store.publish({PATIENTS.name: build_documents(_ADMISSION_LISTS, changed)})
@@ -228,6 +225,14 @@ def admission_history(spark: SparkSession, source: Source, target: str | None =
     return Store(spark, target).publish({HISTORY: versions}).read(HISTORY)
 
 
+def admissions_as_of(
+    spark: SparkSession, source: Source, moment: datetime = datetime(2025, 1, 16)
+) -> DataFrame:
+    """Show the admission table as it stood at ``moment``, with the changes committed by then."""
+    admission, changes = read_tables(spark, source, ["admission", "admission_changes"]).values()
+    return changed_admissions(admission, changes.where(F.col("changed_at") <= time_literal(moment)))
+
+
 def upsert_dictionary(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Upsert each key's latest revision into the stored dictionary, and tell every ``outcome``."""
     revisions = read_table(spark, source, "icd_revisions")

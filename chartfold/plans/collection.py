@@ -11,8 +11,8 @@ from chartfold.operators.indexes import VALUE, index_changes, index_entries, sor
 from chartfold.operators.keys import having_key, join_on, repeated_keys
 from chartfold.operators.nesting import nest, project
 from chartfold.operators.parts import CONTINUED, PART, has_parts
-from chartfold.operators.salting import hot_spans, nest_salted
-from chartfold.operators.tree import Node, conform
+from chartfold.operators.salting import nest_salted
+from chartfold.operators.tree import Node
 from chartfold.operators.unnesting import counting_paths, element_count, unnest, unnest_paths
 from chartfold.plans.records import (
     COUNT_NAMES,
@@ -38,7 +38,6 @@ APPLIED_CHANGES = "applied_changes"
 
 # Documents take about six times the space of their Parquet source; this leaves a wide margin.
 _MAX_EXPANSION = 16
-_PARTS_AT_THE_LIMIT = 128
 
 # Files are sorted by patient id, and a Bloom filter rules out the row groups that lack an id.
 _PATIENT_FILE_OPTIONS = {
@@ -53,15 +52,10 @@ def build_documents(tree: Node, tables: Tables, in_parts: bool = False) -> DataF
     A source far smaller than the session's limit is not even sampled for hot keys. ``in_parts``
     asks for the layout with parts in any case.
     """
-    tables = conform(tree, tables)
     settings = tables[tree.table].sparkSession.conf
     limit = int(settings.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
     if in_parts or sum(input_bytes(tables[name]) for name in tree.tables) * _MAX_EXPANSION > limit:
-        part_bytes = limit // _PARTS_AT_THE_LIMIT
-        spans = hot_spans(tree, tables, limit, part_bytes)
-        if in_parts or not spans.isEmpty():
-            log.warning("%s: documents above %d bytes are built in parts", tree.name, limit)
-            return nest_salted(tree, tables, spans, part_bytes)
+        return nest_salted(tree, tables, limit, in_parts)
     return nest(tree, tables)
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartfold.operators.indexes import VALUE
 from chartfold.operators.keys import filled, having_key, join_on
+from chartfold.operators.nesting import address, key_column
+from chartfold.plans.records import INDEXED_LEVELS, NESTED_PATHS, PATIENT_ID
 from chartfold.sources.files import Tables
 
 STAY = ("patient_id", "admission_id", "admit_time", "discharge_time")
@@ -20,6 +23,17 @@ def admission_owners(tables: Tables) -> DataFrame:
     return having_key(admissions, tables["patients"], ["patient_id"]).distinct()
 
 
+def nested_entries(tables: Tables) -> dict[str, DataFrame]:
+    """Per nested path, the index entries that documents would have, without building those."""
+    addressed, entries = address(INDEXED_LEVELS, tables), {}
+    for path in NESTED_PATHS:
+        *_, level, field = path.split(".")
+        value = INDEXED_LEVELS.lineage(level)[-1].element()[field]
+        rows = addressed[level].select(value, key_column(INDEXED_LEVELS)).toDF(VALUE, PATIENT_ID)
+        entries[path] = rows.where(F.col(VALUE).isNotNull()).distinct()
+    return entries
+
+
 def with_patient(rows: DataFrame, admission: DataFrame) -> DataFrame:
     """Each row once per ``patient_id`` given for its admission. Null ids match nothing."""
     owners = filled(admission, "admission_id", "patient_id").distinct()

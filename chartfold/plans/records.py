@@ -159,3 +159,4 @@ NOTE_TIME = "admissions.notes.noteTime"
 NESTED_PATHS = (ADMISSION_ID, ADMIT_TIME, ICD_CODE, NOTE_TIME)
 PATIENT_PATHS = (PATIENT_ID, *NESTED_PATHS)
 DICTIONARY_KEY = ("icdCode", "icdVersion")
+INDEXED_LEVELS = PATIENTS.without(ICU_STAYS.name)

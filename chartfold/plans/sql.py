@@ -150,10 +150,11 @@ SELECT admission_id, count(*) AS n,
 FROM (SELECT * REPLACE ({_ISO_TIME.format("assigned_time")} AS assigned_time) FROM diagnosis_icd) d
 GROUP BY admission_id
 """
-ADMISSION_IDS_BY_PATIENT = f"""{_NESTED}
-SELECT patientId AS patient_id, to_json([a.admissionId FOR a IN admissions])::VARCHAR
-  AS admission_ids
-FROM charts
+CARE_UNITS_BY_ADMISSION = """
+SELECT admission_id, to_json(coalesce(
+  (SELECT list(DISTINCT first_careunit ORDER BY first_careunit NULLS FIRST) FROM icu_stays
+    WHERE admission_id IS NOT DISTINCT FROM a.admission_id), []))::VARCHAR AS care_units
+FROM admission a
 """
 ISO_DATES = """
 SELECT 'dateOfBirth' AS field, strftime(date_of_birth, '%Y-%m-%d') AS iso_date FROM patients
@@ -395,6 +396,9 @@ UNION ALL BY NAME
 SELECT * EXCLUDE (changed_at, op) FROM admission_changes
 QUALIFY row_number() OVER (PARTITION BY admission_id ORDER BY change_id DESC) = 1 AND op != 'D'
 """
+ADMISSIONS_AS_OF = MERGED_ADMISSIONS.replace(
+    "admission_changes", "(FROM admission_changes WHERE changed_at <= '2025-01-16')"
+)
 DOCUMENTS_AFTER_CHANGES = nested_sql(admission=f"({MERGED_ADMISSIONS})") + CHARTS_AS_JSON
 INDEX_CHANGES = f"""
 WITH earlier AS ({_nested_entries("admission")}),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartfold.functions.json_text import to_json
 from chartfold.functions.nested import or_empty
 from chartfold.functions.times import epoch_micros, floor_time
-from chartfold.operators.keys import having_key, join_on, union_all
+from chartfold.operators.keys import join_on, union_all
 from chartfold.operators.nesting import group_to_array, project
 from chartfold.operators.tree import Node, conform
 from chartfold.plans.collection import arrays_as_json, build_documents
@@ -102,13 +102,13 @@ def diagnoses_by_admission(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def admission_ids_by_patient(spark: SparkSession, source: Source) -> DataFrame:
-    """List each patient's admission ids; a patient who was never admitted gets ``[]``."""
-    patients, admissions = read_tables(spark, source, ["patients", "admission"]).values()
-    linked = having_key(admissions, patients, ["patient_id"])
-    groups = group_to_array(linked, "patient_id", F.col("admission_id"), "ids")
-    listed = join_on(patients, groups, ["patient_id"], "left")
-    return listed.select("patient_id", to_json(or_empty(F.col("ids"))).alias("admission_ids"))
+def care_units_by_admission(spark: SparkSession, source: Source) -> DataFrame:
+    """List the kinds of intensive care that each admission entered; most get ``[]``, never null."""
+    admission, icu_stays = read_tables(spark, source, ["admission", "icu_stays"]).values()
+    entered = icu_stays.select("admission_id", "first_careunit").distinct()
+    groups = group_to_array(entered, "admission_id", F.col("first_careunit"), "units")
+    listed = join_on(admission, groups, ["admission_id"], "left")
+    return listed.select("admission_id", to_json(or_empty(F.col("units"))).alias("care_units"))
 
 
 def iso_dates(spark: SparkSession, source: Source) -> DataFrame:

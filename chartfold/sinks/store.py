@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -25,11 +26,13 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chartfold.filesystem import FileSystem
 from chartfold.functions.nested import narrow_schema
-from chartfold.operators.keys import join_on, lacking_key, union_all
+from chartfold.operators.keys import join_on, union_all
 from chartfold.workspace import for_each, new_folder
 
 # Readers open every patch of a dataset, so at this many they are merged into one.
 MAX_PATCHES = 8
+# Up to this many patched keys are broadcast, so that a read does not shuffle the full load.
+MAX_BROADCAST_KEYS = 2_000_000
 
 _REMOVED = "_removed"
 
@@ -48,6 +51,7 @@ class Dataset:
     options: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    patch_rows: int = 0
 
 
 @dataclass
@@ -76,9 +80,11 @@ class Snapshot:
         rows = self.spark.read.load(self.folder(name), dataset.file_format, schema)
         if not dataset.patches:
             return rows
-        patch = _merge_patches(self._patches(dataset, schema), dataset.key)
-        current = patch.where(~F.col(_REMOVED)).drop(_REMOVED)
-        return lacking_key(rows, patch, dataset.key).unionByName(current)
+        patches = self._patches(dataset, schema)
+        keys = union_all(patches).select(*dataset.key)
+        keys = F.broadcast(keys) if dataset.patch_rows <= MAX_BROADCAST_KEYS else keys.distinct()
+        current = _merge_patches(patches, dataset.key).where(~F.col(_REMOVED)).drop(_REMOVED)
+        return join_on(rows, keys, dataset.key, "left_anti").unionByName(current)
 
     def _dataset(self, name: str) -> Dataset:
         if name not in self:
@@ -135,14 +141,21 @@ class Update(Snapshot):
         if dataset.patches and dataset.key != list(key):
             raise ValueError(f"{name} is already keyed by {', '.join(dataset.key)}")
 
-        patch, earlier = rows.withColumn(_REMOVED, F.lit(False)), dataset.patches
+        patch = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             patch = union_all([patch, removed.select(*key, F.lit(True).alias(_REMOVED))])
-        if len(earlier) >= MAX_PATCHES:
-            patch, earlier = _merge_patches([*self._patches(dataset, schema), patch], key), []
+        if len(dataset.patches) >= MAX_PATCHES:
+            patch = _merge_patches([*self._patches(dataset, schema), patch], key)
+            dataset = replace(dataset, patches=[], patch_rows=0)
         folder = self._new_folder(name)
         patch.write.parquet(f"{self.root}/{folder}")
-        self.datasets[name] = replace(dataset, key=list(key), patches=[*earlier, folder])
+        written = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").count()
+        self.datasets[name] = replace(
+            dataset,
+            key=list(key),
+            patches=[*dataset.patches, folder],
+            patch_rows=dataset.patch_rows + written,
+        )
 
     def compact(self, name: str) -> None:
         """Rewrite a dataset with its patches applied, so that reading it needs no join."""
@@ -167,15 +180,21 @@ class Store:
         self.root = (root or new_folder(spark, "target")).rstrip("/")
         self._files = FileSystem(spark, self.root)
 
-    def versions(self) -> list[int]:
-        """The published versions, oldest first."""
-        names = self._files.names_in(f"{self.root}/_versions")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def latest_version(self) -> int:
+        """0 for a new target. Versions have no gaps, so a long history need not be listed."""
+
+        def is_unpublished(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_unpublished)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A published version, by default the newest. Later updates do not change what it reads."""
         if version is None:
-            version = max(self.versions(), default=0)
+            version = self.latest_version()
         if version == 0:
             return Snapshot(self.spark, self.root)
         manifest = json.loads(self._files.read_text(self._manifest_path(version)))
@@ -208,14 +227,13 @@ class Store:
         """The folders that neither the last ``keep_versions`` nor a run under way can need."""
         if keep_versions < 1:
             raise ValueError("the newest version is always kept")
-        kept = self.versions()[-keep_versions:]
+        newest = self.snapshot()
         used = {
             folder
-            for version in kept
+            for version in range(newest.version + 1)[-keep_versions:]
             for dataset in self.snapshot(version).datasets.values()
             for folder in (dataset.folder, *dataset.patches)
         }
-        newest = self.snapshot(max(kept, default=0))
         return [
             f"{self.root}/{name}/{folder}"
             for name in newest.datasets

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartfold.functions.nested import or_empty
+from chartfold.operators.indexes import fetch
 from chartfold.operators.keys import having_key, join_on, union_all
 from chartfold.operators.parts import CONTINUED, PART, has_parts
 from chartfold.plans.changes import refresh_patients
@@ -67,7 +68,7 @@ def add_notes(update: Update, notes: DataFrame) -> None:
         .groupBy(*row_key)
         .agg(F.collect_list(F.struct("link", "notes")).alias("arrivals"))
     )
-    touched = join_on(having_key(documents, arrivals, [PATIENT_ID]), arrivals, row_key, "left")
+    touched = join_on(fetch(documents, arrivals, PATIENT_ID), arrivals, row_key, "left")
     merged = touched.withColumn("admissions", F.transform("admissions", with_arrivals))
     upsert_patients(update, merged.drop("arrivals"))
 

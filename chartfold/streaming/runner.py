@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chartfold.plans.records import SCHEMAS
 from chartfold.sinks.store import Store, Update
-from chartfold.workspace import materialize
+from chartfold.workspace import materialize, scratch_scope
 
 # Arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "5 minutes"}``.
 Trigger = Mapping[str, object]
@@ -43,10 +43,10 @@ def start_updates(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Landing the batch computes it once, also on a replay, as stateful operators require. In
-        # the target's session, joins with it then know its size and can adapt to skew.
-        batch = materialize(batch, store.spark)
-        with store.update() as update:
+        with scratch_scope(store.spark), store.update() as update:
+            # Landing the batch computes it once, also on a replay, as stateful operators require.
+            # In the target's session, joins with it then know its size and can adapt to skew.
+            batch = materialize(batch, store.spark)
             if number > update.batches.get(name, -1):
                 apply(update, batch)
                 update.batches[name] = number

@@ -3,16 +3,22 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chartfold.filesystem import FileSystem
+
 T = TypeVar("T")
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,9 +51,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
+    _scratch_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` itself made inside it.
+
+    This keeps a long-running stream from filling the shared folder.
+    """
+    made = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in made:
+            FileSystem(spark, path).delete_folder(path)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` are read from; huge for inputs of unknown size."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -64,8 +87,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Every action ends before the first failure is raised; none is left running unobserved.
     """
+    as_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, as_this_job(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -19,7 +19,7 @@ def test_a_log_may_arrive_in_pieces_newest_first(spark, odd_source, odd_tables,
         merged = merge_admission_changes(spark, tables, target)
     assert_matches_sql(merged, odd_source, sql.MERGED_ADMISSIONS)
     # The initial table and two pieces; the replay of the whole log published nothing.
-    assert Store(spark, target).versions() == [1, 2, 3]
+    assert Store(spark, target).latest_version() == 3
 
 
 def test_a_refresh_rewrites_only_touched_documents_and_entries(spark, sample_source, target):
@@ -27,7 +27,7 @@ def test_a_refresh_rewrites_only_touched_documents_and_entries(spark, sample_sou
     migrate(spark, sample_source, target)
     for _ in range(2):
         documents = incremental_patient_documents(spark, sample_source, target)
-    assert store.versions() == [1, 2]
+    assert store.latest_version() == 2
     assert_matches_sql(documents, sample_source, sql.DOCUMENTS_AFTER_CHANGES)
 
     (patch,) = store.snapshot().datasets["patients"].patches

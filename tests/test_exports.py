@@ -55,7 +55,7 @@ def test_a_lossy_json_export_is_not_published(spark, odd_source, target, monkeyp
     monkeypatch.setitem(json_text.LOSSLESS_OPTIONS, "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
     with pytest.raises(LossyExportError, match="patients"):
         documents_to_json(spark, odd_source, target)
-    assert Store(spark, target).versions() == []
+    assert Store(spark, target).latest_version() == 0
 
 
 def test_empty_collections_export_as_no_lines(spark, empty_source):

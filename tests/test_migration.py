@@ -45,7 +45,7 @@ def test_a_stopped_run_leaves_the_earlier_output_and_can_be_restarted(
     assert all(store.read(name).isEmpty() for name in DATASETS)
 
     migrate(spark, odd_source, target)
-    assert store.versions() == [1, 2]
+    assert store.latest_version() == 2
     assert not any(store.read(name).isEmpty() for name in DATASETS)
     assert_matches_sql(as_json(store.read("patients")), odd_source, sql.WHOLE_DOCUMENTS)
 

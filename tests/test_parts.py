@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from chartfold.audits import sql as audits_sql
 from chartfold.audits.reconciliation import reconcile_documents
-from chartfold.audits.sizes import document_size_audit
+from chartfold.audits.sizes import document_size_audit, shard_ranges
 from chartfold.functions.bson_size import array_bytes
 from chartfold.operators.nesting import nest
-from chartfold.operators.salting import hot_spans, nest_salted
+from chartfold.operators.parts import has_parts
+from chartfold.operators.salting import nest_salted
 from chartfold.plans import sql
 from chartfold.plans.changes import incremental_patient_documents
 from chartfold.plans.collection import MAX_BYTES_SETTING, as_json
@@ -101,6 +102,22 @@ def test_the_audit_flags_documents_over_the_limit(spark, odd_tables):
     assert HOT_PATIENT in {patient for patient, _, too_large in audit if too_large}
 
 
+def test_shard_ranges_cut_the_ids_by_their_share_of_the_bytes(cluster, odd_tables):
+    sizes = defaultdict(list)
+    for patient, size, _ in document_size_audit(cluster, odd_tables).collect():
+        sizes[patient].append(size)
+    shards, before, total = defaultdict(list), 0, sum(map(sum, sizes.values()))
+    for patient in sorted(sizes, key=lambda patient: patient or 0):
+        shards[before * 16 // total + 1] += [(patient, size) for size in sizes[patient]]
+        before += sum(sizes[patient])
+
+    expected = Counter()
+    for shard, members in shards.items():
+        ids = [patient for patient, _ in members if patient] or [None]
+        expected[shard, ids[0], ids[-1], len(members), sum(size for _, size in members)] = 1
+    assert bag(shard_ranges(cluster, odd_tables)) == expected
+
+
 def test_no_packed_part_exceeds_the_limit(packed):
     assert max(len(bson.encode(row.asDict(recursive=True))) for row in packed.collect()) <= LIMIT
 
@@ -113,12 +130,13 @@ def test_salting_spreads_a_group_of_copies_evenly(spark, tmp_path):
         "note_events": [(n, n, *[None] * 5, "stable") for n in [1] * 20_000 + [2] + [3] * 20_000],
     }
     source = read_tables(spark, write_source(tmp_path, tables), PATIENTS.tables)
-    spans = hot_spans(PATIENTS, source, threshold=1_000_000, part_bytes=100_000)
-    assert [row.patient_id for row in spans.collect()] == [1]
-    parts = nest_salted(PATIENTS, source, spans, 100_000)
+    parts = nest_salted(PATIENTS, source, limit=1_000_000)
     sizes = parts.selectExpr("patientId", "size(flatten(admissions.notes)) AS notes").toPandas()
     assert sizes.groupby("patientId").notes.sum().to_dict() == {1: 20_000, 2: 1}
-    assert sizes.notes.max() < 1500
+    assert sizes.notes.max() < 150
+
+    orphaned = {**source, "patients": source["patients"].where("patient_id = 2")}
+    assert not has_parts(nest_salted(PATIENTS, orphaned, limit=1_000_000))
 
 
 @pytest.mark.parametrize("layout", ["packed", "salted"])

@@ -1,4 +1,5 @@
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from chartfold.plans.records import SOURCE_TABLES
 from chartfold.sources.csv import write_csv_tables
 from chartfold.sources.files import read_table
 from chartfold.sources.jdbc import Database, read_database_table
-from chartfold.workspace import concurrently, materialize, shared_folder
+from chartfold.workspace import concurrently, materialize, scratch_scope, shared_folder
 from tests.support import bag
 
 HEADER = "patient_id,date_of_birth,dob_privacy,gender,life_status\n"
@@ -83,6 +84,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_the_tables_made_inside_it(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = concurrently(spark, lambda: materialize(earlier))
+    assert not any(Path(file.removeprefix("file:")).exists() for file in inner.inputFiles())
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -31,7 +31,7 @@ def test_a_failed_update_publishes_none_of_its_writes(store, rows):
     with pytest.raises(Exception, match="disk full"):
         store.publish({"a": rows((2, "new")), "b": broken})
     assert bag(store.read("a")) == bag(store.read("b")) == {(1, "old"): 1}
-    assert store.versions() == [1]
+    assert store.latest_version() == 1
 
 
 def test_the_slower_of_two_concurrent_updates_is_refused(store, rows):
@@ -41,7 +41,8 @@ def test_the_slower_of_two_concurrent_updates_is_refused(store, rows):
     assert bag(store.read("notes")) == {(1, "faster"): 1}
 
 
-def test_upserts_replace_remove_and_revive_keys(store, rows, monkeypatch):
+def test_upserts_replace_remove_and_revive_keys(cluster, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_KEYS", 3)
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     store.publish({"notes": rows((1, "a"), (1, "a"), (2, "b"), (None, "c"), (4, "d"), (4, "d"))})
     untouched = {(4, "d"): 2}
@@ -54,6 +55,7 @@ def test_upserts_replace_remove_and_revive_keys(store, rows, monkeypatch):
         with store.update() as update:
             update.upsert("notes", written, ["id"], removed)
         assert bag(store.read("notes")) == expected | untouched
+        assert ("Broadcast" in plan_of(store.read("notes"))) == (update.version == 2)
     assert len(store.snapshot().datasets["notes"].patches) == 1
     assert store.snapshot().folder("notes") == store.snapshot(1).folder("notes")
 
@@ -82,6 +84,13 @@ def test_unused_folders_are_listed_but_never_deleted(store, rows):
     assert Path(first).exists()
 
 
+def test_the_latest_version_is_found_in_a_long_history(store):
+    for number in range(20):
+        assert store.latest_version() == number
+        with store.update() as update:
+            update.batches["notes"] = number
+
+
 def test_reading_what_was_never_published_says_so(store):
     with pytest.raises(KeyError, match="no dataset notes"):
         store.read("notes")

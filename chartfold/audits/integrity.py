@@ -35,7 +35,12 @@ _TIME_RULES = {
 
 
 def orphan_quarantine(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store every source row that would reach no document, whole and with the ``reason``."""
+    """Store every source row that would reach no document, whole and with the ``reason``.
+
+    A migration loses these rows silently. The reason is 'orphan_parent' if the row's parent exists
+    but is itself lost, 'null_link' if the link is null and no parent has a null key, and otherwise
+    'unknown_parent'. Each table gets a quarantine ``orphans_<table>``.
+    """
     tables = read_tables(spark, source, PATIENTS.tables)
     marked = {PATIENTS.table: tables[PATIENTS.table].withColumn("reached", F.lit(True))}
     quarantines = {}
@@ -63,7 +68,11 @@ def orphan_quarantine(spark: SparkSession, source: Source, target: str | None =
 
 
 def time_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """List the records whose times contradict each other or those of their parent."""
+    """List the records whose times contradict each other or those of their parent.
+
+    There is one row per record id and ``problem``. Diagnoses may be coded after discharge. A null
+    time or a missing parent breaks no rule.
+    """
     tables = read_tables(spark, source, PATIENTS.tables)
     births = tables["patients"].groupBy("patient_id").agg(F.max("date_of_birth").alias("born"))
     periods = (
@@ -88,6 +97,15 @@ def time_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
 def diagnosis_code_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Check every assigned code against the dictionary, and count the rows of each ``status``.
 
+    A diagnosis gets the first status that applies:
+
+    * 'incomplete': it lacks its code or version.
+    * 'valid': the dictionary has that code and version, for the day on which it was assigned.
+    * 'out_of_period': it has them, but not for that day.
+    * 'misspelled': it has the code in upper case and without spaces and dots.
+    * 'other_version': it has the code under another version only.
+    * 'unknown': none of these.
+
     Diagnoses are first counted per code and day, so the lookups run on a small table.
     """
     diagnoses, entries = read_tables(spark, source, ["diagnosis_icd", "d_diagnosis_icd"]).values()
@@ -123,8 +141,10 @@ def diagnosis_code_audit(spark: SparkSession, source: Source) -> DataFrame:
 def note_icu_links(spark: SparkSession, source: Source) -> DataFrame:
     """Verify each note's ICU stay id, and find by time the stay during which it was written.
 
-    Where several stays of the admission cover the note, the one that began last wins, and then
-    the smallest id.
+    ``link_status`` is 'none' without an ICU stay id, 'ok' if that stay is of the note's admission,
+    'other_admission' if it is not, and 'unknown' if there is no such stay. Where several stays of
+    the admission cover the note's time, ``stay_by_time`` is the one that began last, and then the
+    smallest id.
     """
     notes, stays = read_tables(spark, source, ["note_events", "icu_stays"]).values()
     link, moment = ["icu_stay_id", "admission_id"], ["admission_id", "note_time"]

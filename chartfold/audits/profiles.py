@@ -21,7 +21,11 @@ _TRACKED_VALUES = 10_000
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every source column: rows, nulls, distinct values, blank texts, the longest text."""
+    """Profile every source column: rows, nulls, distinct values, blank texts, the longest text.
+
+    All counts are exact. A text is blank if it holds nothing but spaces, tabs and line breaks.
+    ``n_blank`` and ``max_bytes`` are null for columns that are not text.
+    """
     return union_all(
         profile_columns(rows).select(F.lit(name).alias("source_table"), "*")
         for name, rows in read_tables(spark, source, SOURCE_TABLES).items()
@@ -29,7 +33,11 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """List the ids that repeat and would multiply documents, telling copies from conflicts."""
+    """List the ids that repeat and would multiply documents, telling copies from conflicts.
+
+    If ``variants`` is 1, the id's ``n`` rows are exact copies. Otherwise ``differing_columns``
+    names the columns in which its rows disagree. Null ids form one group.
+    """
     tables = read_tables(spark, source, PATIENTS.tables)
     return union_all(
         describe_repeats(tables[node.table], node.id_column)
@@ -40,7 +48,11 @@ def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def link_fanout(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how long each embedded array would get: how many parent rows have each length."""
+    """Show how long each embedded array would get: how many parent rows have each length.
+
+    Use it to decide what can be embedded safely. ``cumulative_share`` is the fraction of parents
+    with at most that length. Repeated and orphaned parents count too.
+    """
     tables = read_tables(spark, source, PATIENTS.tables)
 
     def lengths(parent: Node, child: Node) -> DataFrame:

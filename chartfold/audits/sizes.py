@@ -21,7 +21,10 @@ _RANK_ACCURACY = 2000
 
 
 def document_size_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute each patient document's exact BSON size, and flag those over the 16 MiB limit."""
+    """Compute each patient document's exact BSON size, and flag those over the 16 MiB limit.
+
+    A document database would reject those, so run this before a load. No document is built.
+    """
     return with_stored_bytes(PATIENTS, read_tables(spark, source, PATIENTS.tables)).select(
         F.col(PATIENTS.key).alias(PATIENT_ID),
         "stored_bytes",
@@ -76,7 +79,11 @@ def index_cost_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate percentiles of note text size per note, admission and patient; 100 is exact."""
+    """Estimate percentiles of note text size per note, admission and patient; 100 is exact.
+
+    ``n`` is the exact number of values at each ``grain``. Admissions and patients without notes are
+    left out.
+    """
     admission, notes = read_tables(spark, source, ["admission", "note_events"]).values()
     size, total = text_bytes(F.col("note_text")).alias("size"), F.sum("size").alias("size")
     per_note = materialize(notes.select("admission_id", size))

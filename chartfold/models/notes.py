@@ -18,7 +18,7 @@ from chartfold.operators.keys import filled
 from chartfold.plans.links import principal_codes
 from chartfold.sinks.store import Store
 from chartfold.sources.files import Source, read_table, read_tables
-from chartfold.workspace import materialize
+from chartfold.workspace import materialize, spread
 
 NOTE_TYPE_MODEL = "note_type_model"
 CODING_MODEL = "diagnosis_coding_model"
@@ -88,23 +88,23 @@ def note_topics(
     Online LDA runs on the admissions' word sets. The model and each topic's leading words are
     stored. An admission's shares add up to 1; they are equal if its notes have no telling word.
     """
-    admissions = materialize(admission_words(read_table(spark, source, "note_events")))
+    admissions = admission_words(read_table(spark, source, "note_events"))
+    admissions = materialize(spread(admissions, "admission_id"))
     store = Store(spark, target)
     stages = [
         CountVectorizer(inputCol="words", outputCol="features"),
         LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=1.0, seed=1),
     ]
     model = train(store, TOPIC_MODEL, stages, admissions.where("size(words) > 0"))
-
-    described = list(enumerate(_leading_words(model) if model else [""] * topics))
-    descriptions = spark.createDataFrame(described, "topic INT, top_words STRING")
-    descriptions = store.publish({TOPICS: descriptions.coalesce(1)}).read(TOPICS)
+    top_words = _leading_words(model) if model else [""] * topics
+    descriptions = spark.tvf.posexplode(F.lit(top_words)).toDF("topic", "top_words")
+    store.publish({TOPICS: descriptions})
 
     mix, even = vector_to_array("topicDistribution"), F.lit([1 / topics] * topics)
     mix = F.when(F.size("words") > 0, mix).otherwise(even)
     mixes = with_prediction(admissions, model, "mix", mix, untrained=even)
     rows = mixes.select("admission_id", F.posexplode_outer("mix").alias("topic", "share"))
-    return rows.join(descriptions, "topic").select("admission_id", "topic", "share", "top_words")
+    return rows.withColumn("top_words", F.lit(top_words)[F.col("topic")])
 
 
 def _leading_words(model: PipelineModel) -> list[str]:

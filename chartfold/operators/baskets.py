@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.keys import having_key, join_on, union_all
-from chartfold.workspace import materialize
+from chartfold.workspace import materialize, spread
 
 _TILE_SIDE = 128
 
@@ -75,11 +75,9 @@ def _frequent_pairs(baskets: DataFrame, min_baskets: int, *within: str) -> DataF
     """Sum the baskets' co-occurrence matrices, and keep the cells that reach ``min_baskets``.
 
     A matrix is cut into tiles of bounded size that are dealt over the cluster. A tile's cells go
-    straight into a map-side count, so only counters are shuffled. The number of tasks is fixed
-    because tiles are small rows that cause much work, which Spark would otherwise coalesce.
+    straight into a map-side count, so only counters are shuffled.
     """
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    tiles = (
         baskets.selectExpr("*", f"explode(sequence(1, size(items), {_TILE_SIDE})) AS row")
         .selectExpr("*", f"explode(sequence(row, size(items), {_TILE_SIDE})) AS column")
         .selectExpr(
@@ -88,7 +86,9 @@ def _frequent_pairs(baskets: DataFrame, min_baskets: int, *within: str) -> DataF
             f"slice(items, row, {_TILE_SIDE}) AS down",
             f"slice(items, column, {_TILE_SIDE}) AS across",
         )
-        .repartition(tasks, *within, "down", "across")
+    )
+    return (
+        spread(tiles, *within, "down", "across")
         .selectExpr("*", "explode(down) AS item_a")
         .selectExpr("*", "explode(across) AS item_b")
         .where("item_a < item_b")

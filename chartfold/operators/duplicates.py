@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chartfold.functions.text import fingerprint
-from chartfold.operators.keys import having_key, join_on, lacking_key, repeated_keys, union_all
-from chartfold.workspace import materialize
+from chartfold.operators.keys import first_per_key, having_key, join_on, repeated_keys, union_all
 
 
 def with_fingerprints(rows: DataFrame) -> DataFrame:
@@ -32,30 +31,27 @@ def _varies(column: str) -> Column:
     return is_sometimes_null | (F.min(column) != F.max(column))
 
 
-def keep_first_per_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split a table into one row per non-null key, and the rows that lose.
-
-    The winner sorts first by all columns in order, nulls last. A loser comes with the ``reason``
-    'null_id', 'exact_copy' or 'conflict', and with the number of ``copies`` it stands for. Only
-    the rows of repeated keys are compared, after their exact copies have been counted.
-    """
+def winning_rows(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-null key: the one that sorts first by all columns in order, nulls last."""
     identified = rows.where(F.col(key).isNotNull())
-    repeated = materialize(repeated_keys(identified, [key]))
-    contested = having_key(identified, repeated, [key])
-    variants = materialize(contested.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    return first_per_key(identified, [key], *map(F.asc_nulls_last, rows.columns))
+
 
-    rank = F.struct(*(F.struct(F.isnull(name), name).alias(name) for name in rows.columns))
-    firsts = variants.groupBy(key).agg(F.min(rank).alias("_first"))
-    judged, wins = join_on(variants, firsts, [key]), rank == F.col("_first")
+def losing_rows(rows: DataFrame, key: str) -> DataFrame:
+    """What ``winning_rows`` leaves out, with the ``reason`` 'null_id', 'exact_copy' or 'conflict'.
 
-    winners = judged.where(wins).select(*rows.columns)
-    losers = judged.select(
+    Exact copies are counted before anything else is done with them, and ``copies`` says how many
+    source rows a result row stands for.
+    """
+    has_key = F.col(key).isNotNull()
+    contested = having_key(rows, repeated_keys(rows.where(has_key), [key]), [key])
+    variants = contested.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    winners = winning_rows(variants, key).select(key, F.struct(*rows.columns).alias("_winner"))
+    wins = F.struct(*rows.columns) == F.col("_winner")
+    losers = join_on(variants, winners, [key]).select(
         *rows.columns,
         F.when(wins, "exact_copy").otherwise("conflict").alias("reason"),
         (F.col("copies") - wins.cast("long")).alias("copies"),
     )
-    unidentified = rows.where(F.col(key).isNull()).selectExpr("*", "'null_id' reason", "1L copies")
-    return (
-        union_all([lacking_key(identified, repeated, [key]), winners]),
-        union_all([losers.where("copies > 0"), unidentified]),
-    )
+    unidentified = rows.where(~has_key).selectExpr("*", "'null_id' AS reason", "1L AS copies")
+    return union_all([losers.where("copies > 0"), unidentified])

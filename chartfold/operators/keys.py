@@ -8,7 +8,7 @@ these joins are also the ones to use where nulls have already been filtered out.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,13 +43,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
-    """Each key's row with the highest ``position``.
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
+    """Each key's first row in ``order``.
 
     Spark applies the limit of one row per key before the shuffle too, so a hot key is harmless.
     """
-    columns = ", ".join(f"`{name}`" for name in key)
-    place = F.expr(f"row_number() OVER (PARTITION BY {columns} ORDER BY `{position}` DESC)")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

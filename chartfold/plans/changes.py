@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.times import time_literal
 from chartfold.operators.indexes import sorted_index
-from chartfold.operators.keys import having_key, join_on, lacking_key, latest_per_key, union_all
+from chartfold.operators.keys import first_per_key, having_key, join_on, lacking_key, union_all
 from chartfold.operators.nesting import project
 from chartfold.operators.ordering import OrderedGroups, following, preceding
 from chartfold.operators.parts import has_parts
@@ -30,7 +30,7 @@ from chartfold.plans.collection import (
     stored_rows,
     upsert_patients,
 )
-from chartfold.plans.links import nested_entries
+from chartfold.plans.links import CODE, nested_entries
 from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.records import (
     ADMISSIONS,
@@ -57,7 +57,7 @@ _ADMISSION_LISTS = PATIENTS.without(*(child.name for child in ADMISSIONS.childre
 
 def changed_admissions(admission: DataFrame, changes: DataFrame) -> DataFrame:
     """The admission table after the changes, computed without storing anything."""
-    winners = latest_per_key(changes, _ID, "change_id").where(f"NOT {_IS_DELETE}")
+    winners = first_per_key(changes, _ID, F.desc("change_id")).where(f"NOT {_IS_DELETE}")
     merged = union_all([lacking_key(admission, changes, _ID), winners])
     return merged.select(*_COLUMNS, "change_id")
 
@@ -74,7 +74,7 @@ def merge_changes(update: Update, changes: DataFrame) -> DataFrame | None:
 
     Returns the ids of the patients who lost or gained an admission, or None if nothing was new.
     """
-    fresh = latest_per_key(changes, _ID, "change_id")
+    fresh = first_per_key(changes, _ID, F.desc("change_id"))
     if APPLIED_CHANGES in update:
         applied = having_key(update.read(APPLIED_CHANGES), changes, _ID).toDF(*_ID, "applied")
         fresh = join_on(fresh, applied, _ID, "left").where("applied IS NULL OR change_id > applied")
@@ -103,23 +103,29 @@ def refresh_patients(update: Update, tables: Tables, changes: DataFrame) -> None
 
 
 def _tables_of(touched: DataFrame, update: Update, tables: Tables) -> Tables:
-    """The source cut down to some patients, with their admissions as now stored.
+    """The source cut down to some patients, with the admissions and notes stored since its load.
 
-    Both are written down so that Spark knows their size. When they are small it broadcasts them,
-    and the large child tables are scanned but not shuffled.
+    Patients and admissions are written down so that Spark knows their size. When they are small it
+    broadcasts them, and the large child tables are scanned but not shuffled.
     """
     patients, admission = concurrently(
         update.spark,
         lambda: materialize(having_key(tables["patients"], touched, ["patient_id"])),
         lambda: materialize(having_key(update.read(MERGED_ADMISSIONS), touched, ["patient_id"])),
     )
-    return {**tables, "patients": patients, "admission": admission}
+    notes = tables["note_events"]
+    if ADDED_NOTES in update:
+        notes = union_all([notes, update.read(ADDED_NOTES)])
+    return {**tables, "patients": patients, "admission": admission, "note_events": notes}
 
 
 def merge_admission_changes(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Merge the change log into the stored admission table and return the merged table."""
+    """Merge the change log into the stored admission table and return the merged table.
+
+    ``change_id`` is the change that wrote a row, and null for rows that no change has touched.
+    """
     tables = read_tables(spark, source, ["admission", "admission_changes"])
     store = Store(spark, target)
     with store.update() as update:
@@ -132,7 +138,11 @@ def merge_admission_changes(
 def incremental_patient_documents(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Bring the stored patient documents up to date from the change log, without a full refresh."""
+    """Bring the stored patient documents up to date from the change log, without a full refresh.
+
+    The result equals a full build over the changed table: a moved admission takes its children
+    along, and an inserted one adopts former orphans. Stored indexes are patched too.
+    """
     tables = read_tables(spark, source, [*PATIENTS.tables, "admission_changes"])
     store = Store(spark, ensure_patients(spark, tables, target).root)
     with store.update() as update:
@@ -207,7 +217,11 @@ def admission_differences(old: Snapshot, new: Snapshot, tree: Node = PATIENTS) -
 
 
 def admission_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store the change log as versions of each admission, each valid until the next change."""
+    """Store the change log as versions of each admission, each valid until the next change.
+
+    Inserts and updates open a version, and a delete only closes the one before. To read a record as
+    of some time, take the version from ``valid_from`` up to ``valid_to``.
+    """
     changes = read_table(spark, source, "admission_changes").distinct()
     opens_version = ~F.expr(_IS_DELETE)
     ordered = OrderedGroups.of(changes, _ID, ["change_id"]).with_running(
@@ -234,9 +248,13 @@ def admissions_as_of(
 
 
 def upsert_dictionary(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Upsert each key's latest revision into the stored dictionary, and tell every ``outcome``."""
+    """Upsert each key's latest revision into the stored dictionary, and tell every ``outcome``.
+
+    A document is 'kept' without a revision, 'inserted' under a new key, 'unchanged' if the revision
+    only repeated what was stored, and otherwise 'updated'.
+    """
     revisions = read_table(spark, source, "icd_revisions")
-    latest = latest_per_key(revisions, ["icd_code", "icd_version"], "revision_id")
+    latest = first_per_key(revisions, CODE, F.desc("revision_id"))
     winners = project(DICTIONARY, latest)
     before = ensure_dictionary(spark, source, target)
     with Store(spark, before.root).update() as update:

@@ -32,9 +32,10 @@ log = logging.getLogger(__name__)
 MAX_BYTES_SETTING = "spark.chartfold.maxDocumentBytes"
 DEFAULT_MAX_BYTES = 2**30
 
-# What incremental jobs keep beside the patients: the merged table, and the changes applied to it.
+# What incremental jobs keep beside the patients until the next full load.
 MERGED_ADMISSIONS = "admission"
 APPLIED_CHANGES = "applied_changes"
+ADDED_NOTES = "added_notes"
 
 # Documents take about six times the space of their Parquet source; this leaves a wide margin.
 _MAX_EXPANSION = 16
@@ -93,7 +94,7 @@ def ensure_dictionary(spark: SparkSession, source: Source, target: str | None =
 def stage_patients(update: Update, documents: DataFrame) -> None:
     """Replace the patients, and withdraw everything that was derived from the earlier ones."""
     update.replace(PATIENTS.name, documents, options=_PATIENT_FILE_OPTIONS)
-    for name in (MERGED_ADMISSIONS, APPLIED_CHANGES, *map(index_name, PATIENT_PATHS)):
+    for name in (MERGED_ADMISSIONS, APPLIED_CHANGES, ADDED_NOTES, *map(index_name, PATIENT_PATHS)):
         update.withdraw(name)
 
 

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,14 +150,19 @@ def migrate_to_document_store(
         with Store(spark, target).update() as update:
             loaded = {each.name: _stage_import_files(update, each) for each in collections}
 
-    destination = "database" if database else "import files"
     report = [
-        (each.name, loaded.get(each.name, 0), index.name, index.unique, destination, bool(loaded))
-        for each in collections
-        for index in each.indexes
+        {
+            "collection": collection.name,
+            "documents": loaded.get(collection.name, 0),
+            "index_name": index.name,
+            "is_unique": index.unique,
+            "destination": "database" if database else "import files",
+            "published": bool(loaded),
+        }
+        for collection in collections
+        for index in collection.indexes
     ]
-    columns = "collection STRING, documents BIGINT, index_name STRING, is_unique BOOLEAN"
-    return spark.createDataFrame(report, f"{columns}, destination STRING, published BOOLEAN")
+    return spark.createDataFrame(pa.Table.from_pylist(report))
 
 
 def _configured_database(spark: SparkSession) -> DocumentDatabase | None:

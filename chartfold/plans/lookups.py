@@ -74,7 +74,11 @@ def entries_as_text(indexes: Mapping[str, DataFrame]) -> DataFrame:
 def build_lookup_indexes(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Store both collections with all six access paths, and list the patients' index entries."""
+    """Store both collections with all six access paths, and list the patients' index entries.
+
+    The entries are derived from the stored documents, and replace all earlier ones. Null values and
+    empty arrays give none.
+    """
     tables = read_tables(spark, source, SOURCE_TABLES)
     with Store(spark, target).update() as update:
         stage_dictionary(update, project(DICTIONARY, tables[DICTIONARY.table]))

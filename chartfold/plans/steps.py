@@ -92,7 +92,11 @@ def embed_admissions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def diagnoses_by_admission(spark: SparkSession, source: Source) -> DataFrame:
-    """Group whole diagnosis rows by admission id, keeping repeats, orphans and the null group."""
+    """Group whole diagnosis rows by admission id, keeping repeats, orphans and the null group.
+
+    Each group is one result row, and so has to fit in a task. ``embed_diagnoses`` has no such
+    limit.
+    """
     rows = read_table(spark, source, DIAGNOSES.table)
     groups = group_to_array(rows, DIAGNOSES.link, F.struct(*rows.columns), "members")
     return groups.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.bson_size import value_bytes
 from chartfold.functions.text import text_bytes
-from chartfold.operators.duplicates import keep_first_per_key
+from chartfold.operators.duplicates import losing_rows, winning_rows
 from chartfold.operators.keys import having_key, join_on, union_all
 from chartfold.operators.packing import pack
 from chartfold.operators.parts import PART, nest_in_parts, oversized_keys
@@ -31,7 +31,6 @@ from chartfold.plans.records import (
 )
 from chartfold.sinks.store import Store
 from chartfold.sources.files import Source, read_table, read_tables
-from chartfold.workspace import for_each
 
 DEDUPLICATED = "patients_deduplicated"
 TITLED = "patients_titled"
@@ -54,12 +53,16 @@ def admission_documents(
 def deduplicated_documents(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Store patient documents built from one row per id, and quarantine the rows that lose."""
+    """Store patient documents built from one row per id, and quarantine the rows that lose.
+
+    Repeated source rows then multiply neither documents nor elements. Of the rows that share an
+    id, the one that sorts first wins; rows without an id always lose.
+    """
     tables = conform(PATIENTS, read_tables(spark, source, PATIENTS.tables))
     ids = {node.table: node.id_column for node in PATIENTS.walk()}
-    judged = for_each(spark, ids, lambda name: keep_first_per_key(tables[name], ids[name]))
-    documents = build_documents(PATIENTS, {name: kept for name, (kept, _) in judged.items()})
-    losers = {f"duplicates_{name}": lost for name, (_, lost) in judged.items()}
+    winners = {name: winning_rows(tables[name], key) for name, key in ids.items()}
+    losers = {f"duplicates_{name}": losing_rows(tables[name], key) for name, key in ids.items()}
+    documents = build_documents(PATIENTS, winners)
     published = Store(spark, target).publish({DEDUPLICATED: documents, **losers})
     return as_json(published.read(DEDUPLICATED))
 

@@ -17,7 +17,11 @@ _OLDEST_AGE_BAND = 90
 
 
 def top_diagnoses(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """Rank each quarter's most common principal diagnoses, with their dictionary titles."""
+    """Rank each quarter's most common principal diagnoses, with their dictionary titles.
+
+    A principal diagnosis is one in first place. It counts once per admission, in the quarter in
+    which that began.
+    """
     names = ["admission", "diagnosis_icd", "d_diagnosis_icd"]
     admission, diagnoses, dictionary = read_tables(spark, source, names).values()
     quarter = F.trunc(F.col("admit_time").cast("date"), "quarter").alias("quarter_start")
@@ -36,7 +40,11 @@ def top_diagnoses(spark: SparkSession, source: Source, places: int = 10) -> Data
 
 
 def diagnosis_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Report patients, intensive care use and deaths per diagnosis category and age band."""
+    """Report patients, intensive care use and deaths per diagnosis category and age band.
+
+    A category is a code's first three characters, and a band ten years of age at admission; it is
+    null if the age is unknown or negative. Patients and admissions count once per group.
+    """
     names = ["patients", "admission", "icu_stays", "diagnosis_icd"]
     patients, admission, icu_stays, diagnoses = read_tables(spark, source, names).values()
     is_deceased = clean_label(F.col("life_status")).eqNullSafe("deceased")
@@ -74,7 +82,10 @@ def diagnosis_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def diagnosis_pairs(spark: SparkSession, source: Source, min_patients: int = 5) -> DataFrame:
-    """Find the pairs of codes that at least ``min_patients`` have both of, with their lift."""
+    """Find the pairs of codes that at least ``min_patients`` have both of, with their lift.
+
+    Lift is how much more often patients have both codes than they would by chance.
+    """
     codes = patient_codes(*read_tables(spark, source, ["admission", "diagnosis_icd"]).values())
     pairs = co_occurrences(codes.toDF("basket", "item"), min_patients)
     return pairs.toDF("code_a", "code_b", "patients", "patients_a", "patients_b", "lift")

@@ -49,7 +49,11 @@ def icu_daily_census(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def icu_unit_transfers(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the flow from first to last care unit, and the returns to an ICU within 48 hours."""
+    """Show the flow from first to last care unit, and the returns to an ICU within 48 hours.
+
+    ``share`` is a flow's part of all stays with its first unit. A stay counts as a return if
+    another stay of the same admission begins up to 48 hours after it ended.
+    """
     icu_stays = read_table(spark, source, "icu_stays")
     stays = icu_stays.distinct().select(
         "admission_id",

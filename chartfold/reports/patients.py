@@ -62,7 +62,11 @@ def patient_summary(spark: SparkSession, source: Source, target: str | None = No
 
 
 def patient_timeline(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge everything in a patient's record into one numbered timeline, with the gaps."""
+    """Merge everything in a patient's record into one numbered timeline, with the gaps.
+
+    Events are the distinct times of admissions, discharges, ICU stays, notes and diagnoses that
+    reach the patient's document. Ties are ordered by ``kind`` and then by record id.
+    """
     addressed = address(PATIENTS, read_tables(spark, source, PATIENTS.tables))
 
     def events_of(node: Node) -> DataFrame:

@@ -20,7 +20,11 @@ MONTHLY_SUMMARIES = "monthly_patient_sketches"
 
 
 def readmissions(spark: SparkSession, source: Source, within_days: int = 30) -> DataFrame:
-    """Find each completed stay's next admission, and whether it came ``within_days``."""
+    """Find each completed stay's next admission, and whether it came ``within_days``.
+
+    The next admission is the patient's earliest other one that begins at or after the discharge,
+    completed or not. One that overlaps the stay is therefore never the next.
+    """
     admission = read_table(spark, source, "admission")
     stays = with_next_start(
         completed_stays(admission),
@@ -38,7 +42,11 @@ def readmissions(spark: SparkSession, source: Source, within_days: int = 30) ->
 
 
 def care_episodes(spark: SparkSession, source: Source, max_gap_hours: int = 24) -> DataFrame:
-    """Join a patient's overlapping or back-to-back stays into numbered episodes of care."""
+    """Join a patient's overlapping or back-to-back stays into numbered episodes of care.
+
+    A stay opens a new episode if it begins more than ``max_gap_hours`` after all earlier ones have
+    ended, so a long stay bridges the short ones inside it.
+    """
     stays = completed_stays(read_table(spark, source, "admission"))
     max_gap = timedelta(hours=max_gap_hours)
     return (

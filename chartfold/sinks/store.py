@@ -43,9 +43,9 @@ class ConcurrentUpdateError(RuntimeError):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where a dataset's rows lie: one full load, and the patches that upserts laid over it."""
+    """Where a dataset's rows lie: a full load and its appends, and the patches of upserts."""
 
-    folder: str
+    folders: list[str]
     file_format: str
     schema: dict | None = None
     options: dict[str, str] = field(default_factory=dict)
@@ -69,7 +69,7 @@ class Snapshot:
 
     def folder(self, name: str) -> str:
         """Where the files of a dataset's last full load lie."""
-        return f"{self.root}/{self._dataset(name).folder}"
+        return f"{self.root}/{self._dataset(name).folders[0]}"
 
     def read(self, name: str, paths: Iterable[str] | None = None) -> DataFrame:
         """A dataset's rows; with ``paths``, only those nested fields are read from the files."""
@@ -77,7 +77,8 @@ class Snapshot:
         schema = StructType.fromJson(dataset.schema)
         if paths is not None:
             schema = narrow_schema(schema, [*paths, *dataset.key])
-        rows = self.spark.read.load(self.folder(name), dataset.file_format, schema)
+        folders = [f"{self.root}/{folder}" for folder in dataset.folders]
+        rows = self.spark.read.load(folders, dataset.file_format, schema)
         if not dataset.patches:
             return rows
         patches = self._patches(dataset, schema)
@@ -111,18 +112,28 @@ class Update(Snapshot):
         folder, options = self._new_folder(name), dict(options or {})
         writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
         writer.save(f"{self.root}/{folder}")
-        self.datasets[name] = Dataset(folder, file_format, rows.schema.jsonValue(), options)
+        self.datasets[name] = Dataset([folder], file_format, rows.schema.jsonValue(), options)
 
     def replace_files(self, name: str, file_format: str, write: Callable[[str], None]) -> None:
         """Replace something that is not a table, such as a model. ``write`` gets a new path."""
         folder = self._new_folder(name)
         write(f"{self.root}/{folder}")
-        self.datasets[name] = Dataset(folder, file_format)
+        self.datasets[name] = Dataset([folder], file_format)
 
     def replace_all(self, datasets: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace several datasets, writing them side by side."""
         for_each(self.spark, datasets, lambda name: self.replace(name, datasets[name], file_format))
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a dataset, which is created if it does not exist yet."""
+        earlier = self.datasets.get(name)
+        if earlier and earlier.patches:
+            raise ValueError(f"{name} has upserts; compact it before appending")
+        self.replace(name, rows)
+        if earlier:
+            folders = earlier.folders + self.datasets[name].folders
+            self.datasets[name] = replace(earlier, folders=folders)
+
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> None:
@@ -158,11 +169,12 @@ class Update(Snapshot):
         )
 
     def compact(self, name: str) -> None:
-        """Rewrite a dataset with its patches applied, so that reading it needs no join."""
-        dataset = self._dataset(name)
+        """Rewrite a dataset into one folder with its patches applied, so reads need no join."""
+        dataset, rows = self._dataset(name), self.read(name)
         if dataset.patches:
-            rows = self.read(name).sortWithinPartitions(*dataset.key)
-            self.replace(name, rows, options=dataset.options)
+            self.replace(name, rows.sortWithinPartitions(*dataset.key), options=dataset.options)
+        elif len(dataset.folders) > 1:
+            self.replace(name, rows)
 
     def withdraw(self, name: str) -> None:
         """Leave a dataset out of the new version, if there is one by that name."""
@@ -232,7 +244,7 @@ class Store:
             folder
             for version in range(newest.version + 1)[-keep_versions:]
             for dataset in self.snapshot(version).datasets.values()
-            for folder in (dataset.folder, *dataset.patches)
+            for folder in dataset.folders + dataset.patches
         }
         return [
             f"{self.root}/{name}/{folder}"

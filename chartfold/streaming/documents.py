@@ -9,7 +9,7 @@ from chartfold.operators.indexes import fetch
 from chartfold.operators.keys import having_key, join_on, union_all
 from chartfold.operators.parts import CONTINUED, PART, has_parts
 from chartfold.plans.changes import refresh_patients
-from chartfold.plans.collection import read_for_counting, upsert_patients
+from chartfold.plans.collection import ADDED_NOTES, read_for_counting, upsert_patients
 from chartfold.plans.links import admission_owners
 from chartfold.plans.records import NOTES, PATIENT_ID, PATIENTS
 from chartfold.sinks.store import Store, Update
@@ -43,8 +43,10 @@ def follow_notes(notes: DataFrame, store: Store, trigger: Trigger = CATCH_UP) ->
 def add_notes(update: Update, notes: DataFrame) -> None:
     """Merge notes into the stored documents that hold their admission, and rewrite only those.
 
-    Notes whose admission is in no document are dropped before any are collected.
+    Notes whose admission is in no document drop out before any are collected. All notes are also
+    kept as rows, so that a document which an admission change rebuilds still gets them.
     """
+    update.append(ADDED_NOTES, notes)
     documents = update.read(PATIENTS.name)
     in_parts = has_parts(documents)
     row_key = [PATIENT_ID, PART] if in_parts else [PATIENT_ID]
@@ -80,7 +82,11 @@ def assemble_admissions(
     store: Store,
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
-    """Assemble admissions from three streams; children that come first are ``waiting``."""
+    """Assemble admissions from three streams; children that come first are ``waiting``.
+
+    The stored table has one row per admission id seen in any stream, with its number of rows in
+    each and its distinct diagnosis codes. Those are bounded by the dictionary, however hot the id.
+    """
     arrivals = union_all(
         [
             admission.selectExpr("admission_id", "'admission_rows' AS kind"),

@@ -77,6 +77,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows over all shuffle partitions. Spark would coalesce small rows that cost much."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def send_with_tasks(module_name: str) -> None:
     """Pickle a module's functions by value, so that executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -9,6 +9,7 @@ from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.migration import migrate
 from chartfold.plans.records import PATIENT_PATHS
 from chartfold.sinks.store import Store
+from chartfold.streaming.documents import add_notes
 from tests.support import assert_matches_sql, bag, query
 
 
@@ -42,6 +43,17 @@ def test_a_refresh_rewrites_only_touched_documents_and_entries(spark, sample_sou
     assert_matches_sql(entries, sample_source, rebuilt)
 
 
+def test_a_refresh_keeps_the_notes_added_since_the_load(spark, odd_source, odd_tables, target):
+    notes, store = odd_tables["note_events"], Store(spark, target)
+    loaded = {**odd_tables, "note_events": notes.where("has_error IS NULL")}
+    load_patients(spark, loaded, target)
+    for later in ("has_error", "NOT has_error"):
+        with store.update() as update:
+            add_notes(update, notes.where(later))
+    documents = incremental_patient_documents(spark, loaded, target)
+    assert_matches_sql(documents, odd_source, sql.DOCUMENTS_AFTER_CHANGES)
+
+
 def test_a_full_load_forgets_the_changes_applied_before_it(spark, odd_source, target):
     merge_admission_changes(spark, odd_source, target)
     assert APPLIED_CHANGES not in load_patients(spark, odd_source, target)

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from chartfold.audits.integrity import orphan_quarantine
-from chartfold.operators.duplicates import keep_first_per_key
+from chartfold.operators.duplicates import losing_rows, winning_rows
 from chartfold.operators.nesting import address
 from chartfold.plans.records import ADMISSIONS, PATIENTS
 from chartfold.plans.variants import NOTE_OVERFLOW, note_overflow_buckets, sample_patients
@@ -26,9 +26,9 @@ def test_every_row_reaches_a_document_or_the_quarantine(spark, odd_tables, targe
 
 
 def test_winners_and_losers_add_up_to_the_table(cluster, odd_tables):
-    kept, lost = keep_first_per_key(odd_tables["icu_stays"], "icu_stay_id")
-    winners, everything = bag(kept), bag(kept)
-    for *row, reason, copies in lost.collect():
+    winners = bag(winning_rows(odd_tables["icu_stays"], "icu_stay_id"))
+    everything = winners.copy()
+    for *row, reason, copies in losing_rows(odd_tables["icu_stays"], "icu_stay_id").collect():
         everything[tuple(row)] += copies
         if row[0] is None:
             assert reason == "null_id"

@@ -65,6 +65,16 @@ def test_upserts_replace_remove_and_revive_keys(cluster, store, rows, monkeypatc
     assert "Join" not in plan_of(store.read("notes"))
 
 
+def test_appends_keep_repeated_rows(store, rows):
+    for _ in range(3):
+        with store.update() as update:
+            update.append("notes", rows((1, "a")))
+    assert bag(store.read("notes")) == {(1, "a"): 3}
+    with store.update() as update:
+        update.compact("notes")
+    assert bag(store.spark.read.parquet(update.folder("notes"))) == {(1, "a"): 3}
+
+
 def test_an_upsert_must_keep_schema_and_key(store, rows):
     with store.update() as update:
         update.upsert("notes", rows((1, "a")), ["id"])

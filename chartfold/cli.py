@@ -1,4 +1,4 @@
-"""Run any batch job from the command line: ``python -m chartfold JOB --source FOLDER``."""
+"""Run any job from the command line: ``python -m chartfold JOB --source FOLDER``."""
 
 import argparse
 import inspect
@@ -21,13 +21,15 @@ from chartfold.reports import contacts, diagnoses, intensive_care, patients, sta
 from chartfold.session import build_session
 from chartfold.sources.files import Source
 from chartfold.sources.jdbc import Database
+from chartfold.streaming import jobs as streams
+from chartfold.streaming.runner import Feeds
 
 Job = Callable[..., DataFrame]
 
 REFUSED = 3
 
 _JOB_MODULES = (
-    *(migration, steps, orders, exports, lookups, search, variants, changes),
+    *(migration, steps, orders, exports, lookups, search, variants, changes, streams),
     *(profiles, sizes, integrity, privacy, reconciliation),
     *(patients, stays, intensive_care, contacts, diagnoses),
     *(stay_models, note_models, segments),
@@ -37,7 +39,7 @@ _PARSERS = {str: str, int: int, float: float, Fraction: Fraction, datetime: date
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function that turns ``(spark, source, ...)`` into a DataFrame, by name."""
+    """Every public function of the job modules that takes a session and returns a DataFrame."""
     return {
         name: member
         for module in _JOB_MODULES
@@ -54,8 +56,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"chartfold {arguments.job}")
 
     job = jobs()[arguments.job]
-    options = {each.name: getattr(arguments, each.name) for each in _options(job)}
-    result = job(spark, _open_source(spark, arguments), **options)
+    parameters = inspect.signature(job).parameters
+    options = {name: value for name, value in vars(arguments).items() if name in parameters}
+    if "source" in parameters:
+        options["source"] = _open_source(spark, arguments)
+    if "feeds" in parameters:
+        options["feeds"] = Feeds(arguments.feeds, arguments.files_per_batch, arguments.every)
+
+    result = job(spark, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -68,47 +76,50 @@ def _is_job(function: Job) -> bool:
     signature = inspect.signature(function)
     return (
         not function.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "source"]
+        and "spark" in signature.parameters
         and signature.return_annotation is DataFrame
     )
 
 
-def _options(job: Job) -> list[inspect.Parameter]:
-    """The job's parameters that can be given as text."""
-    return [
-        parameter
-        for parameter in inspect.signature(job).parameters.values()
-        if parameter.name == "target" or isinstance(parameter.default, (*_PARSERS, tuple))
-    ]
-
-
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    source = common.add_mutually_exclusive_group(required=True)
-    source.add_argument("--source", help="folder with one <table>.parquet per table")
-    source.add_argument("--csv", help="folder with one subfolder of CSV files per table")
-    source.add_argument("--jdbc", type=Path, help="JSON file with url, options and slices")
-    common.add_argument("--tables", nargs="+", default=SOURCE_TABLES, help="for --csv and --jdbc")
-    common.add_argument("--output", help="new folder for the whole result; else a preview is shown")
-
     parser = argparse.ArgumentParser(prog="chartfold", description="Run a chartfold job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
-            name, parents=[common], help=purpose.splitlines()[0], description=purpose
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        for option in _options(job):
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=_PARSERS.get(type(option.default), str),
-                nargs="+" if isinstance(option.default, tuple) else None,
-                default=option.default,
-                help="default: %(default)s",
-            )
+        for parameter in inspect.signature(job).parameters.values():
+            _add_options(command, parameter)
+        command.add_argument("--output", help="new folder for the whole result")
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Offer a job's parameter on the command line, if it can be given as text."""
+    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    if parameter.name == "source":
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument(flag, help="folder with one <table>.parquet per table")
+        source.add_argument("--csv", help="folder with one subfolder of CSV files per table")
+        source.add_argument("--jdbc", type=Path, help="JSON file with url, options and slices")
+        command.add_argument("--tables", nargs="+", default=SOURCE_TABLES, help="for --csv, --jdbc")
+    elif parameter.name == "feeds":
+        command.add_argument(flag, required=True, help="folder with one subfolder per table")
+        command.add_argument("--files-per-batch", type=int, default=Feeds.files_per_batch)
+        command.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+    elif parameter.name == "target":
+        command.add_argument(flag, required=default is parameter.empty, help="folder to publish to")
+    elif isinstance(default, tuple):
+        command.add_argument(flag, nargs="+", default=default, help=f"default: {default}")
+    elif type(default) in _PARSERS:
+        parse = _PARSERS[type(default)]
+        command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+
+
 def _open_source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     if arguments.csv:
         return migration.csv_source(spark, arguments.csv, arguments.tables)

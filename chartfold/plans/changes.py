@@ -19,6 +19,7 @@ from chartfold.operators.ordering import OrderedGroups, following, preceding
 from chartfold.operators.parts import has_parts
 from chartfold.operators.tree import Node
 from chartfold.plans.collection import (
+    ADDED_NOTES,
     APPLIED_CHANGES,
     MERGED_ADMISSIONS,
     as_json,

@@ -4,6 +4,7 @@ Source rows arrive up to months late and must all count, so no stream here sets
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,26 @@ Trigger = Mapping[str, object]
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
 
-def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+@dataclass(frozen=True)
+class Feeds:
+    """Parquet files that keep landing below ``folder``, in one subfolder per table.
+
+    With ``every``, such as "5 minutes", a job keeps looking for more; without, it catches up.
+    """
+
+    folder: str
+    files_per_batch: int = 1000
+    every: str | None = None
+
+    @property
+    def trigger(self) -> Trigger:
+        return {"processingTime": self.every} if self.every else CATCH_UP
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """One table's feed as a stream with its declared schema."""
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
+        return reader.parquet(f"{self.folder}/{table}")
 
 
 def start_updates(

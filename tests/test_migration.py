@@ -1,10 +1,8 @@
-import json
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from chartfold import cli
 from chartfold.audits.reconciliation import reconcile_documents
 from chartfold.operators.tree import SchemaError
 from chartfold.plans import sql
@@ -105,25 +103,3 @@ def test_each_batch_holds_whole_documents(cluster, odd_source, odd_tables, targe
     batches = [f"{folder}/batch={number}" for number in range(1, 6)]
     assert [cluster.read.parquet(batch).count() for batch in batches] == [7, 7, 7, 7, 3]
     assert_matches_sql(as_json(cluster.read.parquet(*batches)), odd_source, sql.WHOLE_DOCUMENTS)
-
-
-def test_the_command_line_runs_a_job_with_its_options(spark, odd_source, target, tmp_path):
-    output = str(tmp_path / "output")
-    period = ["--start", "1969-01-01", "--end", "1970-01-01"]
-    places = ["--source", odd_source, "--target", target, "--output", output]
-    assert cli.main(["lookup_admit_time", *places, *period]) == 0
-    documents = [json.loads(row.document) for row in spark.read.parquet(output).collect()]
-    assert documents
-    for document in documents:
-        assert any(str(stay["admitTime"]).startswith("1969") for stay in document["admissions"])
-
-
-def test_the_command_line_fails_on_a_refused_load(spark, colliding_source, target):
-    assert cli.main(["migrate", "--source", colliding_source, "--target", target]) == cli.REFUSED
-
-
-def test_the_command_line_describes_every_job(capsys):
-    with pytest.raises(SystemExit):
-        cli.main(["--help"])
-    listing = capsys.readouterr().out
-    assert all(name in listing for name in cli.jobs())

@@ -15,7 +15,7 @@ from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.records import NOTE_TIME
 from chartfold.sinks.store import Store
 from chartfold.streaming import documents, first_notes, notes
-from chartfold.streaming.runner import read_feed
+from chartfold.streaming.runner import Feeds
 from tests.odd_rows import odd_rows
 from tests.support import assert_matches_sql, bag, write_table
 
@@ -47,8 +47,8 @@ def replay(cluster, tmp_path, monkeypatch) -> Callable:
             for table in tables:
                 for n in numbers:
                     write_table(tmp_path / table / f"{n}.parquet", table, ROWS[table][n::3])
-            feeds = (read_feed(cluster, str(tmp_path / table), table, 1) for table in tables)
-            job(*feeds).awaitTermination()
+            feeds = Feeds(str(tmp_path), files_per_batch=1)
+            job(*(feeds.read(cluster, table) for table in tables)).awaitTermination()
 
         with pytest.raises(StreamingQueryException, match="staged crash"):
             deliver(0, 1)

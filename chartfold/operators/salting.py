@@ -25,9 +25,9 @@ from chartfold.workspace import materialize
 log = logging.getLogger(__name__)
 
 # How much of a document at the limit is sampled: enough that a few long texts do not mislead.
-_SAMPLED_BYTES = 8 * 1024 * 1024
+_SAMPLED_BYTES = 4 * 1024 * 1024
 # A document at the limit is spread over this many parts.
-_PARTS_AT_THE_LIMIT = 128
+_PARTS_AT_THE_LIMIT = 32
 # Below the root, a key is left in one piece until it would fill more than this many parts.
 _PARTS_IN_ONE_PIECE = 4
 

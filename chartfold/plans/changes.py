@@ -28,6 +28,7 @@ from chartfold.plans.collection import (
     ensure_patients,
     index_name,
     patch_index,
+    rewrite_patients,
     stored_rows,
     upsert_patients,
 )
@@ -98,26 +99,50 @@ def refresh_patients(update: Update, tables: Tables, changes: DataFrame) -> None
     stage_admissions(update, tables["admission"])
     touched = merge_changes(update, changes)
     if touched is not None:
-        in_parts = has_parts(update.read(PATIENTS.name))
-        affected = _tables_of(touched, update, tables)
-        upsert_patients(update, build_documents(PATIENTS, affected, in_parts=in_parts))
+        _rebuild_documents(update, _current_tables(update, tables), touched)
 
 
-def _tables_of(touched: DataFrame, update: Update, tables: Tables) -> Tables:
-    """The source cut down to some patients, with the admissions and notes stored since its load.
+def add_notes(update: Update, tables: Tables, notes: DataFrame) -> None:
+    """Add notes that came after ``tables`` were loaded to the documents that hold their admission.
+
+    The notes are also kept as rows, so one that comes before its admission is adopted later.
+    """
+    update.append(ADDED_NOTES, notes)
+    current = _current_tables(update, tables)
+    _rebuild_documents(update, current, having_key(current["admission"], notes, _ID))
+
+
+def _current_tables(snapshot: Snapshot, tables: Tables) -> Tables:
+    """The source with the admission changes and the notes that were stored since its load."""
+    current = dict(tables)
+    if MERGED_ADMISSIONS in snapshot:
+        current["admission"] = snapshot.read(MERGED_ADMISSIONS)
+    if ADDED_NOTES in snapshot:
+        current["note_events"] = union_all([tables["note_events"], snapshot.read(ADDED_NOTES)])
+    return current
+
+
+def _rebuild_documents(update: Update, tables: Tables, touched: DataFrame) -> None:
+    in_parts = has_parts(update.read(PATIENTS.name))
+    documents = build_documents(PATIENTS, _tables_of(touched, tables), in_parts)
+    if has_parts(documents) == in_parts:
+        upsert_patients(update, documents)
+    else:
+        # The first document to outgrow the limit changes the layout of the whole collection.
+        rewrite_patients(update, build_documents(PATIENTS, tables, in_parts=True))
+
+
+def _tables_of(touched: DataFrame, tables: Tables) -> Tables:
+    """The source cut down to some patients.
 
     Patients and admissions are written down so that Spark knows their size. When they are small it
     broadcasts them, and the large child tables are scanned but not shuffled.
     """
-    patients, admission = concurrently(
-        update.spark,
-        lambda: materialize(having_key(tables["patients"], touched, ["patient_id"])),
-        lambda: materialize(having_key(update.read(MERGED_ADMISSIONS), touched, ["patient_id"])),
-    )
-    notes = tables["note_events"]
-    if ADDED_NOTES in update:
-        notes = union_all([notes, update.read(ADDED_NOTES)])
-    return {**tables, "patients": patients, "admission": admission, "note_events": notes}
+
+    def cut_down(name: str) -> DataFrame:
+        return materialize(having_key(tables[name], touched, ["patient_id"]))
+
+    return {**tables, **for_each(touched.sparkSession, ["patients", "admission"], cut_down)}
 
 
 def merge_admission_changes(
@@ -168,7 +193,7 @@ def update_lookup_indexes(spark: SparkSession, source: Source) -> DataFrame:
         touched = merge_changes(update, tables["admission_changes"])
         if touched is None:
             touched = tables["admission"].limit(0)
-        affected = _tables_of(touched, update, tables)
+        affected = _tables_of(touched, _current_tables(update, tables))
         patients, entries = project(PATIENTS, affected["patients"]), nested_entries(affected)
         changes = for_each(
             spark, entries, lambda path: patch_index(update, path, patients, entries[path])

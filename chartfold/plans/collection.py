@@ -28,9 +28,9 @@ from chartfold.workspace import for_each, input_bytes, materialize
 
 log = logging.getLogger(__name__)
 
-# A document above this size is stored in parts. Spark cannot hold a row of 2 GiB at all.
+# A document above this size is stored in parts. A task holds many copies of the row it builds.
 MAX_BYTES_SETTING = "spark.chartfold.maxDocumentBytes"
-DEFAULT_MAX_BYTES = 2**30
+DEFAULT_MAX_BYTES = 256 * 1024 * 1024
 
 # What incremental jobs keep beside the patients until the next full load.
 MERGED_ADMISSIONS = "admission"
@@ -92,10 +92,16 @@ def ensure_dictionary(spark: SparkSession, source: Source, target: str | None =
 
 
 def stage_patients(update: Update, documents: DataFrame) -> None:
-    """Replace the patients, and withdraw everything that was derived from the earlier ones."""
-    update.replace(PATIENTS.name, documents, options=_PATIENT_FILE_OPTIONS)
+    """Start afresh with these patients, without the earlier ones' indexes and increments."""
     for name in (MERGED_ADMISSIONS, APPLIED_CHANGES, ADDED_NOTES, *map(index_name, PATIENT_PATHS)):
         update.withdraw(name)
+    rewrite_patients(update, documents)
+
+
+def rewrite_patients(update: Update, documents: DataFrame) -> None:
+    """Replace the patients and rebuild the indexes that the target has."""
+    update.replace(PATIENTS.name, documents, options=_PATIENT_FILE_OPTIONS)
+    stage_indexes(update, _indexed_paths(update))
 
 
 def has_unique_keys(dictionary: DataFrame) -> bool:

@@ -18,9 +18,10 @@ def stage_json_lines(update: Update, name: str, documents: DataFrame) -> None:
     shuffle and the documents are computed once.
     """
     written = Observation()
-    update.replace(name, _with_line(documents).observe(written, *_checks()).select("value"), "text")
+    lines = _hashed_lines(documents).observe(written, *_checks())
+    update.replace(name, lines.select("value"), "text")
     reader = update.spark.read.schema(documents.schema).options(**LOSSLESS_OPTIONS, mode="FAILFAST")
-    parsed = _with_line(reader.json(update.folder(name))).agg(*_checks()).first().asDict()
+    parsed = _hashed_lines(reader.json(update.folder(name))).agg(*_checks()).first().asDict()
     if parsed != written.get:
         raise LossyExportError(f"{name}: wrote {written.get} but read back {parsed}")
 
@@ -31,11 +32,12 @@ def stage_extended_json(update: Update, name: str, documents: DataFrame) -> None
     update.replace(name, documents.select(line.alias("value")), "text")
 
 
-def _with_line(documents: DataFrame) -> DataFrame:
-    return documents.select(F.struct("*").alias("typed"), to_json(F.struct("*")).alias("value"))
+def _hashed_lines(documents: DataFrame) -> DataFrame:
+    # The hash of typed values skips nulls, and the text alone would hide what it fails to encode.
+    lines = documents.select("*", to_json(F.struct("*")).alias("_line"))
+    return lines.select(F.col("_line").alias("value"), F.xxhash64(*lines.columns).alias("hash"))
 
 
 def _checks() -> list[Column]:
-    # The hash of typed values skips nulls, and the text alone would hide what it fails to encode.
-    checksum = F.sum(F.xxhash64("typed", "value").cast("decimal(38, 0)"))
+    checksum = F.sum(F.col("hash").cast("decimal(38, 0)"))
     return [F.count("*").alias("documents"), checksum.alias("checksum")]

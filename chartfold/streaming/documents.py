@@ -1,17 +1,13 @@
 """Streams that keep the patients collection, and tables on the way to it, current."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartfold.functions.nested import or_empty
-from chartfold.operators.indexes import fetch
 from chartfold.operators.keys import having_key, join_on, union_all
-from chartfold.operators.parts import CONTINUED, PART, has_parts
-from chartfold.plans.changes import refresh_patients
-from chartfold.plans.collection import ADDED_NOTES, read_for_counting, upsert_patients
+from chartfold.plans.changes import add_notes, refresh_patients
 from chartfold.plans.links import admission_owners
-from chartfold.plans.records import NOTES, PATIENT_ID, PATIENTS
+from chartfold.plans.records import PATIENT_ID
 from chartfold.sinks.store import Store, Update
 from chartfold.sources.files import Tables
 from chartfold.streaming.runner import CATCH_UP, Trigger, start_updates, start_upserts
@@ -35,44 +31,19 @@ def follow_admission_changes(
     return start_updates(changes, store, "admission_changes", apply, trigger)
 
 
-def follow_notes(notes: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Add each arriving note, exactly once, to its admission in the stored patient documents."""
-    return start_updates(notes, store, "notes_into_documents", add_notes, trigger)
+def follow_notes(
+    notes: DataFrame, tables: Tables, store: Store, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """Add each arriving note, exactly once, to its admission in the stored patient documents.
 
+    ``tables`` is the source from which the collection in ``store`` was built. A batch rewrites
+    only the documents that gain a note.
+    """
 
-def add_notes(update: Update, notes: DataFrame) -> None:
-    """Merge notes into the stored documents that hold their admission, and rewrite only those.
+    def apply(update: Update, batch: DataFrame) -> None:
+        add_notes(update, tables, batch)
 
-    Notes whose admission is in no document drop out before any are collected. All notes are also
-    kept as rows, so that a document which an admission change rebuilds still gets them.
-    """
-    update.append(ADDED_NOTES, notes)
-    documents = update.read(PATIENTS.name)
-    in_parts = has_parts(documents)
-    row_key = [PATIENT_ID, PART] if in_parts else [PATIENT_ID]
-
-    def takes_notes(admission: Column) -> Column:
-        return ~admission[CONTINUED] if in_parts else F.lit(True)
-
-    def with_arrivals(admission: Column) -> Column:
-        own = F.filter("arrivals", lambda new: new["link"].eqNullSafe(admission["admissionId"]))
-        added = or_empty(F.when(takes_notes(admission), F.flatten(own["notes"])))
-        return admission.withField("notes", F.sort_array(F.concat(admission["notes"], added)))
-
-    held = F.explode(F.filter("admissions", takes_notes)["admissionId"]).alias("link")
-    linked = notes.select(F.col(NOTES.link).alias("link"), NOTES.element().alias("note"))
-    homes = having_key(read_for_counting(update).select(*row_key, held), linked, ["link"])
-    arrivals = materialize(
-        join_on(linked, homes.distinct(), ["link"])
-        .repartition(*row_key)
-        .groupBy(*row_key, "link")
-        .agg(F.collect_list("note").alias("notes"))
-        .groupBy(*row_key)
-        .agg(F.collect_list(F.struct("link", "notes")).alias("arrivals"))
-    )
-    touched = join_on(fetch(documents, arrivals, PATIENT_ID), arrivals, row_key, "left")
-    merged = touched.withColumn("admissions", F.transform("admissions", with_arrivals))
-    upsert_patients(update, merged.drop("arrivals"))
+    return start_updates(notes, store, "notes_into_documents", apply, trigger)
 
 
 def assemble_admissions(

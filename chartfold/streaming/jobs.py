@@ -28,9 +28,10 @@ def stream_notes_into_documents(
     spark: SparkSession, feeds: Feeds, target: str, source: Source
 ) -> DataFrame:
     """Add the notes that have arrived since the load to their admissions in the collection."""
-    store = Store(spark, ensure_patients(spark, source, target).root)
+    tables, store = read_tables(spark, source, PATIENTS.tables), Store(spark, target)
+    ensure_patients(spark, tables, target)
     arrivals = feeds.read(spark, "note_events")
-    documents.follow_notes(arrivals, store, feeds.trigger).awaitTermination()
+    documents.follow_notes(arrivals, tables, store, feeds.trigger).awaitTermination()
     return as_json(store.read(PATIENTS.name))
 
 

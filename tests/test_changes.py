@@ -1,5 +1,6 @@
 from chartfold.plans import sql
 from chartfold.plans.changes import (
+    add_notes,
     incremental_patient_documents,
     merge_admission_changes,
     upsert_dictionary,
@@ -9,7 +10,6 @@ from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.migration import migrate
 from chartfold.plans.records import PATIENT_PATHS
 from chartfold.sinks.store import Store
-from chartfold.streaming.documents import add_notes
 from tests.support import assert_matches_sql, bag, query
 
 
@@ -49,7 +49,7 @@ def test_a_refresh_keeps_the_notes_added_since_the_load(spark, odd_source, odd_t
     load_patients(spark, loaded, target)
     for later in ("has_error", "NOT has_error"):
         with store.update() as update:
-            add_notes(update, notes.where(later))
+            add_notes(update, loaded, notes.where(later))
     documents = incremental_patient_documents(spark, loaded, target)
     assert_matches_sql(documents, odd_source, sql.DOCUMENTS_AFTER_CHANGES)
 

@@ -15,8 +15,8 @@ from chartfold.operators.nesting import nest
 from chartfold.operators.parts import has_parts
 from chartfold.operators.salting import nest_salted
 from chartfold.plans import sql
-from chartfold.plans.changes import incremental_patient_documents
-from chartfold.plans.collection import MAX_BYTES_SETTING, as_json
+from chartfold.plans.changes import add_notes, incremental_patient_documents
+from chartfold.plans.collection import MAX_BYTES_SETTING, as_json, load_patients
 from chartfold.plans.exports import unnest_documents
 from chartfold.plans.lookups import lookup_icd_code
 from chartfold.plans.migration import migrate
@@ -27,7 +27,6 @@ from chartfold.reports import sql as reports_sql
 from chartfold.reports.patients import patient_summary
 from chartfold.sinks.store import Store
 from chartfold.sources.files import read_tables
-from chartfold.streaming.documents import add_notes
 from tests import bson
 from tests.odd_rows import HOT_PATIENT
 from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, bag, query, settings, write_source
@@ -197,7 +196,18 @@ def test_parts_hold_what_whole_documents_do(spark, odd_source, own_copy, job, ex
 
 def test_a_note_is_added_to_one_part_of_its_admission(odd_source, odd_tables, own_copy):
     with own_copy.update() as update:
-        add_notes(update, odd_tables["note_events"])
+        add_notes(update, odd_tables, odd_tables["note_events"])
     doubled = sql.nested_sql(note_events="(FROM note_events UNION ALL FROM note_events)")
     expected = query(odd_source, doubled + sql.CHARTS_AS_JSON).fetchall()
     assert contents(as_json(own_copy.read("patients")).collect()) == contents(expected)
+
+
+def test_a_document_that_outgrows_the_limit_is_split(spark, odd_source, odd_tables, target):
+    notes, store = odd_tables["note_events"], Store(spark, target)
+    loaded = {**odd_tables, "note_events": notes.where("false")}
+    assert not has_parts(load_patients(spark, loaded, target).read("patients"))
+    with settings(spark, {MAX_BYTES_SETTING: str(LIMIT)}), store.update() as update:
+        add_notes(update, loaded, notes)
+    assert has_parts(store.read("patients"))
+    expected = query(odd_source, sql.WHOLE_DOCUMENTS).fetchall()
+    assert contents(as_json(store.read("patients")).collect()) == contents(expected)

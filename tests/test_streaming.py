@@ -69,7 +69,7 @@ def test_admission_changes_end_in_a_full_build(replay, store, odd_source, odd_ta
 def test_notes_enter_documents_and_their_index_once(replay, store, odd_source, odd_tables):
     without_notes = {**odd_tables, "note_events": odd_tables["note_events"].where("false")}
     ensure_patients(store.spark, without_notes, store.root, [NOTE_TIME])
-    replay(partial(documents.follow_notes, store=store), "note_events")
+    replay(partial(documents.follow_notes, tables=without_notes, store=store), "note_events")
     assert_matches_sql(as_json(store.read("patients")), odd_source, sql.WHOLE_DOCUMENTS)
     entries = entries_as_text({NOTE_TIME: store.read(index_name(NOTE_TIME))})
     expected = f"FROM ({sql.INDEX_ENTRIES}) WHERE index_path = '{NOTE_TIME}'"

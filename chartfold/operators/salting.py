@@ -1,11 +1,12 @@
-"""Spread the documents of hot keys over many parts, at almost no cost to the build.
+"""Spread the documents of hot keys over many parts, and so over many tasks.
 
 This gives the layout of ``operators.parts``, but rows are dealt out by hash and sizes are only
 estimated from a sample. So parts have about the wanted size rather than at most that size, and no
 row is sorted or crosses a shuffle more than in ``nest``.
 
 A hot key has a *span*: a root key's is its number of parts, and a lower key's is how many of its
-parent's parts it extends over. Every other key has a span of 1.
+parent's parts it extends over. Every other key has a span of 1. Parent rows that share a key stay
+together, because each of them gets all its children.
 """
 
 import logging

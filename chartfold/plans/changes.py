@@ -20,7 +20,6 @@ from chartfold.operators.parts import has_parts
 from chartfold.operators.tree import Node
 from chartfold.plans.collection import (
     ADDED_NOTES,
-    APPLIED_CHANGES,
     MERGED_ADMISSIONS,
     as_json,
     build_documents,
@@ -47,6 +46,7 @@ from chartfold.sinks.store import Snapshot, Store, Update
 from chartfold.sources.files import Source, Tables, read_table, read_tables
 from chartfold.workspace import concurrently, for_each, materialize
 
+ADMISSION_TABLE = "admission"
 HISTORY = "admission_history"
 
 _COLUMNS = [field.column for field in STANDALONE_ADMISSIONS.fields]
@@ -64,36 +64,44 @@ def changed_admissions(admission: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select(*_COLUMNS, "change_id")
 
 
-def stage_admissions(update: Update, admission: DataFrame) -> None:
+def stage_admissions(update: Update, admission: DataFrame, name: str = MERGED_ADMISSIONS) -> None:
     """Store the table that changes are merged into, unless the target has it already."""
-    if MERGED_ADMISSIONS not in update:
+    if name not in update:
         unchanged = admission.select(*_COLUMNS, F.lit(None).cast("long").alias("change_id"))
-        update.replace(MERGED_ADMISSIONS, unchanged)
+        update.replace(name, unchanged)
+        update.withdraw(_ledger_of(name))
 
 
-def merge_changes(update: Update, changes: DataFrame) -> DataFrame | None:
+def merge_changes(
+    update: Update, changes: DataFrame, name: str = MERGED_ADMISSIONS
+) -> DataFrame | None:
     """Merge changes into the stored admissions.
 
     Returns the ids of the patients who lost or gained an admission, or None if nothing was new.
     """
-    fresh = first_per_key(changes, _ID, F.desc("change_id"))
-    if APPLIED_CHANGES in update:
-        applied = having_key(update.read(APPLIED_CHANGES), changes, _ID).toDF(*_ID, "applied")
+    fresh, ledger = first_per_key(changes, _ID, F.desc("change_id")), _ledger_of(name)
+    if ledger in update:
+        applied = having_key(update.read(ledger), changes, _ID).toDF(*_ID, "applied")
         fresh = join_on(fresh, applied, _ID, "left").where("applied IS NULL OR change_id > applied")
     fresh = materialize(fresh)
     if fresh.isEmpty():
         return None
 
-    replaced = having_key(update.read(MERGED_ADMISSIONS), fresh, _ID)
+    replaced = having_key(update.read(name), fresh, _ID)
     written = fresh.where(f"NOT {_IS_DELETE}").select(*_COLUMNS, "change_id")
     concurrently(
         update.spark,
-        lambda: update.upsert(MERGED_ADMISSIONS, written, _ID, removed=fresh.where(_IS_DELETE)),
-        lambda: update.upsert(APPLIED_CHANGES, fresh.select(*_ID, "change_id"), _ID),
+        lambda: update.upsert(name, written, _ID, removed=fresh.where(_IS_DELETE)),
+        lambda: update.upsert(ledger, fresh.select(*_ID, "change_id"), _ID),
     )
     return union_all([replaced, written]).select("patient_id")
 
 
+def _ledger_of(name: str) -> str:
+    """The dataset that holds the last change applied to each admission of the table ``name``."""
+    return f"{name}_applied_changes"
+
+
 def refresh_patients(update: Update, tables: Tables, changes: DataFrame) -> None:
     """Merge changes, and rebuild the documents of just the old and new patients they touch."""
     stage_admissions(update, tables["admission"])
@@ -151,14 +159,15 @@ def merge_admission_changes(
     """Merge the change log into the stored admission table and return the merged table.
 
     ``change_id`` is the change that wrote a row, and null for rows that no change has touched.
+    A patients collection in the same target keeps its own track of the log.
     """
     tables = read_tables(spark, source, ["admission", "admission_changes"])
     store = Store(spark, target)
     with store.update() as update:
-        stage_admissions(update, tables["admission"])
+        stage_admissions(update, tables["admission"], ADMISSION_TABLE)
     with store.update() as update:
-        merge_changes(update, tables["admission_changes"])
-    return store.read(MERGED_ADMISSIONS)
+        merge_changes(update, tables["admission_changes"], ADMISSION_TABLE)
+    return store.read(ADMISSION_TABLE)
 
 
 def incremental_patient_documents(

@@ -33,9 +33,8 @@ MAX_BYTES_SETTING = "spark.chartfold.maxDocumentBytes"
 DEFAULT_MAX_BYTES = 256 * 1024 * 1024
 
 # What incremental jobs keep beside the patients until the next full load.
-MERGED_ADMISSIONS = "admission"
-APPLIED_CHANGES = "applied_changes"
-ADDED_NOTES = "added_notes"
+MERGED_ADMISSIONS = "patients_merged_admissions"
+ADDED_NOTES = "patients_added_notes"
 
 # Documents take about six times the space of their Parquet source; this leaves a wide margin.
 _MAX_EXPANSION = 16
@@ -93,7 +92,7 @@ def ensure_dictionary(spark: SparkSession, source: Source, target: str | None =
 
 def stage_patients(update: Update, documents: DataFrame) -> None:
     """Start afresh with these patients, without the earlier ones' indexes and increments."""
-    for name in (MERGED_ADMISSIONS, APPLIED_CHANGES, ADDED_NOTES, *map(index_name, PATIENT_PATHS)):
+    for name in (MERGED_ADMISSIONS, ADDED_NOTES, *map(index_name, PATIENT_PATHS)):
         update.withdraw(name)
     rewrite_patients(update, documents)
 

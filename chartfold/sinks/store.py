@@ -81,10 +81,11 @@ class Snapshot:
         rows = self.spark.read.load(folders, dataset.file_format, schema)
         if not dataset.patches:
             return rows
-        patches = self._patches(dataset, schema)
+        patches, are_few = self._patches(dataset, schema), dataset.patch_rows <= MAX_BROADCAST_KEYS
         keys = union_all(patches).select(*dataset.key)
-        keys = F.broadcast(keys) if dataset.patch_rows <= MAX_BROADCAST_KEYS else keys.distinct()
-        current = _merge_patches(patches, dataset.key).where(~F.col(_REMOVED)).drop(_REMOVED)
+        keys = F.broadcast(keys) if are_few else keys.distinct()
+        merged = _merge_patches(patches, dataset.key, are_few)
+        current = merged.where(~F.col(_REMOVED)).drop(_REMOVED)
         return join_on(rows, keys, dataset.key, "left_anti").unionByName(current)
 
     def _dataset(self, name: str) -> Dataset:
@@ -264,10 +265,13 @@ class Store:
         return f"{self.root}/_versions/{version:010d}.json"
 
 
-def _merge_patches(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+def _merge_patches(
+    patches: Sequence[DataFrame], key: Sequence[str], keys_are_few: bool = False
+) -> DataFrame:
     """One patch with the effect of several: per key, the rows of the last that names it."""
     if len(patches) == 1:
         return patches[0]
     rows = union_all(patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
     last = rows.groupBy(*key).agg(F.max("_patch").alias("_last"))
-    return join_on(rows, last, key).where("_patch = _last").drop("_patch", "_last")
+    marked = join_on(rows, F.broadcast(last) if keys_are_few else last, key)
+    return marked.where("_patch = _last").drop("_patch", "_last")

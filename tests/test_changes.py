@@ -1,3 +1,5 @@
+import pytest
+
 from chartfold.plans import sql
 from chartfold.plans.changes import (
     add_notes,
@@ -5,7 +7,7 @@ from chartfold.plans.changes import (
     merge_admission_changes,
     upsert_dictionary,
 )
-from chartfold.plans.collection import APPLIED_CHANGES, index_name, load_patients
+from chartfold.plans.collection import index_name, load_patients
 from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.migration import migrate
 from chartfold.plans.records import PATIENT_PATHS
@@ -54,9 +56,16 @@ def test_a_refresh_keeps_the_notes_added_since_the_load(spark, odd_source, odd_t
     assert_matches_sql(documents, odd_source, sql.DOCUMENTS_AFTER_CHANGES)
 
 
-def test_a_full_load_forgets_the_changes_applied_before_it(spark, odd_source, target):
-    merge_admission_changes(spark, odd_source, target)
-    assert APPLIED_CHANGES not in load_patients(spark, odd_source, target)
+@pytest.mark.parametrize(
+    "earlier_jobs",
+    [(incremental_patient_documents, load_patients), (load_patients, merge_admission_changes)],
+    ids=["undone by a full load", "merged into the table only"],
+)
+def test_changes_that_the_documents_lack_are_applied(spark, odd_source, target, earlier_jobs):
+    for job in earlier_jobs:
+        job(spark, odd_source, target)
+    documents = incremental_patient_documents(spark, odd_source, target)
+    assert_matches_sql(documents, odd_source, sql.DOCUMENTS_AFTER_CHANGES)
 
 
 def test_a_dictionary_release_can_be_applied_again(spark, odd_source, target):

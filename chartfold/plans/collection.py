@@ -24,7 +24,7 @@ from chartfold.plans.records import (
 )
 from chartfold.sinks.store import Snapshot, Store, Update
 from chartfold.sources.files import Source, Tables, read_table, read_tables
-from chartfold.workspace import for_each, input_bytes, materialize
+from chartfold.workspace import concurrently, for_each, input_bytes, materialize
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,15 @@ def ensure_dictionary(spark: SparkSession, source: Source, target: str | None =
     return update
 
 
+def stage_collections(update: Update, tables: Tables) -> None:
+    """Replace the dictionary and the patients, side by side."""
+    concurrently(
+        update.spark,
+        lambda: stage_dictionary(update, project(DICTIONARY, tables[DICTIONARY.table])),
+        lambda: stage_patients(update, build_documents(PATIENTS, tables)),
+    )
+
+
 def stage_patients(update: Update, documents: DataFrame) -> None:
     """Start afresh with these patients, without the earlier ones' indexes and increments."""
     for name in (MERGED_ADMISSIONS, ADDED_NOTES, *map(index_name, PATIENT_PATHS)):

@@ -39,6 +39,7 @@ from chartfold.sinks.document_database import (
 from chartfold.sinks.json_lines import stage_extended_json, stage_json_lines
 from chartfold.sinks.store import Store, Update
 from chartfold.sources.files import Source, Tables, read_table, read_tables
+from chartfold.workspace import for_each
 
 # Room for the ``_id``, which is added to a document after it was measured.
 _ID_BYTES = 64
@@ -79,13 +80,15 @@ def documents_to_json(spark: SparkSession, source: Source, target: str | None =
         DICTIONARY.name: project(DICTIONARY, tables[DICTIONARY.table]),
         PATIENTS.name: build_documents(PATIENTS, tables),
     }
+
+    def export(name: str) -> DataFrame:
+        stage_json_lines(update, f"{name}_json", collections[name])
+        lines = update.read(f"{name}_json")
+        return lines.select(F.lit(name), "value").toDF("collection", "document")
+
     with Store(spark, target).update() as update:
-        for name, documents in collections.items():
-            stage_json_lines(update, f"{name}_json", documents)
-    return union_all(
-        update.read(f"{name}_json").select(F.lit(name), "value").toDF("collection", "document")
-        for name in collections
-    )
+        exported = for_each(spark, collections, export)
+    return union_all(exported.values())
 
 
 def export_extended_json(

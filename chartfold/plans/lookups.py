@@ -20,13 +20,11 @@ from chartfold.operators.nesting import project
 from chartfold.operators.parts import has_parts
 from chartfold.plans.collection import (
     as_json,
-    build_documents,
     ensure_dictionary,
     ensure_patients,
     index_name,
-    stage_dictionary,
+    stage_collections,
     stage_indexes,
-    stage_patients,
 )
 from chartfold.plans.records import (
     ADMISSION_ID,
@@ -81,8 +79,7 @@ def build_lookup_indexes(
     """
     tables = read_tables(spark, source, SOURCE_TABLES)
     with Store(spark, target).update() as update:
-        stage_dictionary(update, project(DICTIONARY, tables[DICTIONARY.table]))
-        stage_patients(update, build_documents(PATIENTS, tables))
+        stage_collections(update, tables)
         stage_indexes(update, PATIENT_PATHS)
     return entries_as_text({path: update.read(index_name(path)) for path in PATIENT_PATHS})
 

@@ -33,7 +33,7 @@ def test_a_stopped_run_leaves_the_earlier_output_and_can_be_restarted(
     spark, empty_source, odd_source, target
 ):
     def stop(step: str) -> None:
-        if step == "patients":
+        if step == "collections":
             raise InterruptedError
 
     store = Store(spark, target)

@@ -15,7 +15,6 @@ from chartfold.workspace import materialize
 MUST_OVERLAP = timedelta(microseconds=-1)
 
 _END_OF_TIME = 2**63 - 1
-_ROSTER_SIZE = 256
 
 
 def number_runs(
@@ -105,33 +104,3 @@ def best_covering(points: DataFrame, intervals: DataFrame, key: str, time: str)
     )
     hits = probes.join(blocks, [key, "level", "block"])
     return hits.groupBy(key, time).agg(F.max("value").alias("value"))
-
-
-def overlapping_owners(
-    intervals: DataFrame, key: str, start: str, end: str, owner: str
-) -> DataFrame:
-    """One ``(owner, other)`` row for each two distinct intervals of a key that overlap in time.
-
-    With intervals ranked by start, one overlaps exactly the ranks after its own that start before
-    it ends. It reads those from rosters of a fixed size, so every pair that is produced is a real
-    overlap, and a crowded key is spread over as many tasks as it has rosters.
-    """
-    ends = F.expr(f"stack(2, `{start}`, 1L, `{end}`, 0L) AS (at, opens)")
-    edges = intervals.select(key, start, end, owner, ends)
-    groups = OrderedGroups.of(edges, [key], ["at", "opens", owner, end])
-    ranked = materialize(
-        groups.with_running(started=preceding(F.sum, "opens"))
-        .rows.groupBy(key, start, end, owner)
-        .agg(F.min("started").alias("rank"), (F.max("started") - 1).alias("last"))
-        .drop(start, end)
-    )
-    rosters = ranked.groupBy(key, F.expr(f"rank div {_ROSTER_SIZE}").alias("roster")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", owner)))[owner].alias("owners")
-    )
-    wanted = F.expr(f"explode(sequence((rank + 1) div {_ROSTER_SIZE}, last div {_ROSTER_SIZE}))")
-    base = F.col("roster") * _ROSTER_SIZE
-    low = F.greatest(F.col("rank") + 1 - base, F.lit(0))
-    high = F.least(F.col("last") + 1 - base, F.lit(_ROSTER_SIZE))
-    others = F.slice("owners", (low + 1).cast("int"), (high - low).cast("int"))
-    readers = ranked.where("last > rank").withColumn("roster", wanted)
-    return readers.join(rosters, [key, "roster"]).select(owner, F.explode(others).alias("other"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.operators.graph import connected_components
-from chartfold.operators.intervals import MUST_OVERLAP, number_runs, overlapping_owners
+from chartfold.operators.intervals import MUST_OVERLAP, number_runs
 from chartfold.operators.keys import filled, having_key, join_on, union_all
+from chartfold.operators.overlaps import overlap_counts
 from chartfold.plans.links import with_patient
 from chartfold.reports.intensive_care import OCCUPIES_A_WARD
 from chartfold.sources.files import Source, Tables, read_tables
@@ -88,11 +89,8 @@ def _cluster_members(spells: DataFrame) -> DataFrame:
 
 
 def _contact_counts(spells: DataFrame) -> DataFrame:
-    overlaps = overlapping_owners(spells, "ward", "entered", "exited", "patient_id")
-    ends = F.least("patient_id", "other").alias("a"), F.greatest("patient_id", "other").alias("b")
-    contacts = overlaps.where("patient_id != other").select(*ends).distinct()
-    both_ends = contacts.select(F.explode(F.array("a", "b")).alias("patient_id"))
-    return both_ends.groupBy("patient_id").agg(F.count("*").alias("contacts"))
+    counts = overlap_counts(spells.toDF("owner", "key", "start", "end"))
+    return materialize(counts.toDF("patient_id", "contacts"))
 
 
 def _reached_by(carriers: DataFrame, spells: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chartfold.operators import baskets, graph, intervals, ordering
+from chartfold.operators import baskets, graph, intervals, ordering, overlaps
 from chartfold.operators.ordering import SLICE, OrderedGroups, following, preceding
 from chartfold.operators.packing import pack
 from chartfold.operators.similarity import similar_sets
@@ -111,17 +111,30 @@ def test_the_best_covering_interval_is_found_among_many(cluster, rng):
     assert bag(found) == expected
 
 
-def test_each_overlap_is_produced_once_and_nothing_else(cluster, rng, monkeypatch):
-    monkeypatch.setattr(intervals, "_ROSTER_SIZE", 4)
-    starts = [(key or 0, rng.randrange(100)) for key in skewed_keys(rng, 200)]
-    spans = [(k, hour(s), hour(s + rng.choice([1, 2, 30])), n) for n, (k, s) in enumerate(starts)]
-    rows = cluster.createDataFrame(spans, "key INT, s TIMESTAMP_NTZ, e TIMESTAMP_NTZ, owner INT")
-    found = intervals.overlapping_owners(rows, "key", "s", "e", "owner").collect()
-    assert sorted(tuple(sorted(pair)) for pair in found) == [
-        (a[3], b[3])
+@pytest.mark.parametrize(("owners", "min_crowd"), [(400, 1000), (150, 1000), (150, 3)])
+def test_overlap_counts_equal_a_comparison_of_all_pairs(
+    cluster, rng, monkeypatch, owners, min_crowd
+):
+    monkeypatch.setattr(overlaps, "_ROSTER_SIZE", 4)
+    spans = set()
+    for n, key in enumerate(skewed_keys(rng, 400)):
+        start = rng.randrange(100)
+        spans.add((n % owners, key or 0, start, start + rng.choice([1, 2, 30])))
+    meetings = {
+        frozenset([a[0], b[0]])
         for a, b in combinations(spans, 2)
-        if a[0] == b[0] and max(a[1], b[1]) < min(a[2], b[2])
-    ]
+        if a[0] != b[0] and a[1] == b[1] and max(a[2], b[2]) < min(a[3], b[3])
+    }
+    rows = cluster.createDataFrame(sorted(spans), "owner INT, key INT, start INT, end INT")
+    found = Counter(dict(overlaps.overlap_counts(rows, min_crowd).collect()))
+    assert found == Counter(owner for pair in meetings for owner in pair)
+
+
+def test_a_crowd_is_counted_without_listing_its_billions_of_pairs(spark):
+    ids = spark.range(100_000)
+    crowd = ids.selectExpr("id AS owner", "1 AS key", "-id AS start", "id + 1 AS end")
+    counts = overlaps.overlap_counts(crowd).groupBy("others").count()
+    assert bag(counts) == {(99_999, 100_000): 1}
 
 
 def test_components_follow_long_chains_and_hubs(cluster, rng):

@@ -64,7 +64,7 @@ def index_cost_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
 
     def costs(path: str, entries: DataFrame) -> DataFrame:
-        groups = entries.groupingSets([[VALUE], [PATIENT_ID]], VALUE, PATIENT_ID)
+        groups = entries.distinct().groupingSets([[VALUE], [PATIENT_ID]], VALUE, PATIENT_ID)
         sizes = groups.agg(F.count("*").alias("n"), (F.grouping(VALUE) == 0).alias("by_value"))
         return sizes.select(
             F.lit(path).alias("index_path"),

@@ -28,9 +28,10 @@ from chartfold.workspace import concurrently, for_each, input_bytes, materialize
 
 log = logging.getLogger(__name__)
 
-# A document above this size is stored in parts. A task holds many copies of the row it builds.
+# A document above this size is stored in parts. A task holds many copies of the row it builds,
+# so the default is a fortieth of a 16 GB executor.
 MAX_BYTES_SETTING = "spark.chartfold.maxDocumentBytes"
-DEFAULT_MAX_BYTES = 256 * 1024 * 1024
+DEFAULT_MAX_BYTES = 400 * 1024 * 1024
 
 # What incremental jobs keep beside the patients until the next full load.
 MERGED_ADMISSIONS = "patients_merged_admissions"

@@ -24,13 +24,13 @@ def admission_owners(tables: Tables) -> DataFrame:
 
 
 def nested_entries(tables: Tables) -> dict[str, DataFrame]:
-    """Per nested path, the index entries that documents would have, without building those."""
+    """Per nested path, the index entries that documents would have; entries may repeat."""
     addressed, entries = address(INDEXED_LEVELS, tables), {}
     for path in NESTED_PATHS:
         *_, level, field = path.split(".")
         value = INDEXED_LEVELS.lineage(level)[-1].element()[field]
         rows = addressed[level].select(value, key_column(INDEXED_LEVELS)).toDF(VALUE, PATIENT_ID)
-        entries[path] = rows.where(F.col(VALUE).isNotNull()).distinct()
+        entries[path] = rows.where(F.col(VALUE).isNotNull())
     return entries
 
 

@@ -1,4 +1,5 @@
 import uuid
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -64,8 +65,17 @@ def test_database_slices_hold_every_row_once(cluster, odd_tables, database):
 def test_database_slices_cope_with_odd_bounds(spark, database, ids):
     rows = spark.createDataFrame([(each,) for each in ids], "ID LONG").coalesce(1)
     rows.write.jdbc(database.url, "ids", properties=database.options)
-    read = read_database_table(spark, database, "ids")
-    assert (read.columns, bag(read)) == (["id"], bag(rows))
+    for balanced in (False, True):
+        read = read_database_table(spark, replace(database, balanced=balanced), "ids")
+        assert (read.columns, bag(read)) == (["id"], bag(rows))
+
+
+def test_balanced_slices_are_equally_full_despite_an_outlier(spark, database):
+    rows = spark.range(300, numPartitions=1).selectExpr(f"if(id = 0, {2**62}, id) AS id")
+    rows.write.jdbc(database.url, "ids", properties=database.options)
+    read = read_database_table(spark, replace(database, balanced=True), "ids")
+    assert bag(read) == bag(rows)
+    assert list(bag(read.selectExpr("spark_partition_id()")).values()) == [100, 100, 100]
 
 
 def test_connection_settings_stay_out_of_logs():

@@ -5,21 +5,20 @@ estimated from a sample. So parts have about the wanted size rather than at most
 row is sorted or crosses a shuffle more than in ``nest``.
 
 A hot key has a *span*: a root key's is its number of parts, and a lower key's is how many of its
-parent's parts it extends over. Every other key has a span of 1. Parent rows that share a key stay
-together, because each of them gets all its children.
+parent's parts it extends over. Every other key has a span of 1.
 """
 
 import logging
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.keys import having_key, join_on
 from chartfold.operators.nesting import address, fold, key_column, nest
 from chartfold.operators.parts import CONTINUED, PART, part_layout
-from chartfold.operators.sizing import estimate_bytes
+from chartfold.operators.sizing import estimate_bytes, sampled_bytes
 from chartfold.operators.tree import Node, conform
 from chartfold.workspace import materialize
 
@@ -41,31 +40,60 @@ def nest_salted(
     If there is no such document, the result is exactly that of ``nest``, unless ``in_parts`` asks
     for the layout with parts in any case.
     """
-    tables = conform(tree, tables)
-    sizes = estimate_bytes(tree, tables, min(1.0, _SAMPLED_BYTES / limit))
+    tables, fraction = conform(tree, tables), min(1.0, _SAMPLED_BYTES / limit)
+    sizes = estimate_bytes(tree, tables, fraction)
 
-    def hot_spans(node: Node, more_than: int) -> DataFrame:
+    def hot(sized: DataFrame, key: str, more_parts_than: int = _PARTS_IN_ONE_PIECE) -> DataFrame:
         span = F.ceil(F.col("stored_bytes") * _PARTS_AT_THE_LIMIT / limit).alias("span")
-        return sizes[node.name].select(node.key, span).where(F.col("span") > more_than)
+        return sized.select(key, span).where(F.col("span") > more_parts_than)
 
-    hot_roots = hot_spans(tree, _PARTS_AT_THE_LIMIT)
+    hot_roots = hot(sizes[tree.name], tree.key, _PARTS_AT_THE_LIMIT)
     if not in_parts:
         # A hot key without a root row is only a heap of orphans.
         if hot_roots.isEmpty() or having_key(tables[tree.table], hot_roots, [tree.key]).isEmpty():
             return nest(tree, tables)
         log.warning("%s: documents above about %d bytes are built in parts", tree.name, limit)
 
+    _, *descendants = tree.walk()
+    salted = tables | {node.table: _with_salt(tables[node.table]) for node in descendants}
     spans = {tree.name: materialize(hot_roots)}
-    for node in tree.walk():
-        if not node.children:
-            tables[node.table] = _with_salt(tables[node.table])
-        elif node is not tree:
-            spans[node.name] = materialize(hot_spans(node, _PARTS_IN_ONE_PIECE))
-    addressed = address(tree, tables)
+    for node in (level for level in descendants if level.children):
+        spans[node.name] = materialize(hot(sizes[node.name], node.key))
+        own = sampled_bytes(node, tables[node.table], fraction, node.key).groupBy(node.key)
+        repeated = materialize(hot(own.agg(F.sum("stored_bytes").alias("stored_bytes")), node.key))
+        if not repeated.isEmpty():
+            tree = tree.linked_by(node.name, _divide_keys(node, repeated, salted, spans))
+
+    addressed = address(tree, salted)
     placed = {name: _place(rows, tree.lineage(name), spans) for name, rows in addressed.items()}
     return fold(part_layout(tree), placed, apart_by=[PART])
 
 
+def _divide_keys(
+    node: Node, repeated: DataFrame, tables: dict[str, DataFrame], spans: dict[str, DataFrame]
+) -> str:
+    """Divide the keys that a great many parent rows share, in ``tables`` and ``spans``.
+
+    Each parent row takes one of its key's divisions, and each child is copied into all of them.
+    Returns the new column, which links them by key and division.
+    """
+    column, key_type = f"_divided_{node.name}", tables[node.table].schema[node.key].dataType
+
+    def divided(rows: DataFrame, key: str, division: Column) -> DataFrame:
+        counted = join_on(rows, repeated.toDF(key, "_divisions"), [key], "left")
+        numbered = counted.fillna({"_divisions": 1}).withColumn(column, division)
+        pair = F.struct(F.col(key).cast(key_type).alias("key"), F.col(column).alias("division"))
+        return numbered.withColumn(column, pair).drop("_divisions")
+
+    every_division = F.expr("explode(sequence(0, _divisions - 1))")
+    tables[node.table] = divided(tables[node.table], node.key, F.pmod("_salt", "_divisions"))
+    for child in node.children:
+        tables[child.table] = divided(tables[child.table], child.link, every_division)
+    divided_spans = divided(spans[node.name], node.key, every_division)
+    spans[node.name] = materialize(divided_spans.select(column, "span"))
+    return column
+
+
 def _with_salt(rows: DataFrame) -> DataFrame:
     """A hash that a retried task repeats. In Parquet files it also tells exact copies apart."""
     try:

@@ -104,6 +104,13 @@ class Node:
             return replace(self, fields=(*self.fields, field))
         return replace(self, children=tuple(c.with_field(name, field) for c in self.children))
 
+    def linked_by(self, name: str, column: str) -> Node:
+        """The same tree, with the named level and its children matched on another column."""
+        if name == self.name:
+            children = tuple(replace(child, link=column) for child in self.children)
+            return replace(self, key=column, children=children)
+        return replace(self, children=tuple(c.linked_by(name, column) for c in self.children))
+
     def element(self) -> Column:
         """A source row's fields as one struct, without the arrays of its children."""
         return F.struct(*(field.value() for field in self.fields))
@@ -150,4 +157,5 @@ def _check_types(node: Node, tables: Mapping[str, DataFrame]) -> None:
 
 def _comparable(key: DataType, link: DataType) -> bool:
     """Spark would cast text to a number and so link '01' to 1; only numbers may differ in type."""
-    return key == link or (isinstance(key, NumericType) and isinstance(link, NumericType))
+    are_numbers = isinstance(key, NumericType) and isinstance(link, NumericType)
+    return are_numbers or key.simpleString() == link.simpleString()

@@ -138,6 +138,22 @@ def test_salting_spreads_a_group_of_copies_evenly(spark, tmp_path):
     assert not has_parts(nest_salted(PATIENTS, orphaned, limit=1_000_000))
 
 
+def test_salting_spreads_copies_of_a_parent_each_with_all_its_children(cluster, tmp_path):
+    admission_ids = [7] * 3000 + [None] * 2000 + [8]
+    tables = {
+        "patients": [(n, None, None, None, None) for n in (1, 2)],
+        "admission": [(key, 1, *[None] * 6) for key in admission_ids] + [(7, 2, *[None] * 6)],
+        "note_events": [(n, key, *[None] * 6) for n, key in enumerate([7, 7, None, 8])],
+        "diagnosis_icd": [(n, 8, *[None] * 5) for n in range(2000)],
+    }
+    source = write_source(tmp_path, tables)
+    parts = nest_salted(PATIENTS, read_tables(cluster, source, PATIENTS.tables), limit=500_000)
+    found = as_json(parts).collect()
+    assert contents(found) == contents(query(source, sql.WHOLE_DOCUMENTS).fetchall())
+    sizes = [len(row.document) for row in found]
+    assert max(sizes) < sum(sizes) / 15
+
+
 @pytest.mark.parametrize("layout", ["packed", "salted"])
 def test_parts_are_numbered_and_lose_nothing(request, odd_source, layout):
     documents = request.getfixturevalue(layout)

@@ -81,23 +81,32 @@ def allot(
     return unpack_row(join_on(sized, cuts, ["source"]).withColumn("taken", taken), *ALLOTMENT)
 
 
-def mix(docs: DataFrame, weights: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The mix itself, measured in words: a row each time a document is taken, with its ``epoch``.
+def mix(
+    docs: DataFrame,
+    weights: DataFrame,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    epoch: str | None = "epoch",
+    **budget,
+) -> DataFrame:
+    """The mix itself, measured in words: a row for each time that a document is taken.
 
-    Options are those of ``allot``. The document at a source's cut is shortened in the last epoch,
-    and documents without words are never taken. Other columns stay, but ``epoch`` is replaced.
+    ``budget`` takes the options of ``allot``. The document at a source's cut is shortened in the
+    last epoch, and documents without words are never taken. The column named by ``epoch``, if any,
+    is added or replaced, and counts from 0. The others stay as they are.
     """
-    key, source = options.pop("key", "doc_id"), options.pop("source", "source")
-    named = {"doc_id": key, "source": source, "text": text}
+    named = {"doc_id": key, "source": source}
     packed = docs.select(whole_row(docs), *(F.col(old).alias(new) for new, old in named.items()))
-    allotted = allot(packed, weights, word_count("text"), **options)
-
-    # A filter on ``taken`` would be pushed below the join and count the words once more.
-    passes = F.expr("CAST((taken + size - 1) DIV greatest(size, 1) AS INT)")
-    repeated = allotted.select("*", F.posexplode(F.array_repeat(F.lit(0), passes)).alias("epoch", "_"))
-    left = F.col("taken") - F.col("epoch") * F.col("size")
-    shortened = F.when(left < F.col("size"), first_words("text", left)).otherwise(F.col("text"))
-    return unpack_row(repeated.withColumn("row", F.col("row").withField(text, shortened)), "epoch")
+    content = F.col("row")[text]
+    allotted = allot(packed, weights, word_count(content), **budget)
+
+    times = F.expr("array_repeat(0, CAST((taken + size - 1) DIV greatest(size, 1) AS INT))")
+    repeated = allotted.select("*", F.posexplode(times).alias("turn", "unused"))
+    left = F.col("taken") - F.col("turn") * F.col("size")
+    taken = F.when(left < F.col("size"), first_words(content, left)).otherwise(content)
+    row = F.col("row").withField(text, taken)
+    return unpack_row(repeated.withColumn("row", row.withField(epoch, F.col("turn")) if epoch else row))
 
 
 def _in_one_order(rows: DataFrame, *order: str) -> OrderedGroups:

@@ -11,6 +11,8 @@ from pyspark.sql.types import DataType
 
 from chartfold.workspace import materialize
 
+BatchMaker = Callable[[Iterable[tuple]], pa.RecordBatch]
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,7 +20,8 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def utf8(text: Column | str) -> Column:
     """A text's UTF-8 bytes. Null counts as empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
 def whole_row(rows: DataFrame) -> Column:
@@ -50,10 +53,10 @@ def with_text_result(
     rows: DataFrame, name: str, kind: str, compute: Callable[[bytes], object], text: Column | str
 ) -> DataFrame:
     """Add or replace a column of type ``kind``, computed from each text's UTF-8 bytes."""
-    arrow_type = to_arrow_type(DataType.fromDDL(kind))
+    result_type = arrow_type(kind)
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([compute(text) for text in texts.to_pylist()], arrow_type)
+        return pa.array([compute(text) for text in texts.to_pylist()], result_type)
 
     return with_batch_result(rows, name, kind, compute_batch, utf8(text))
 
@@ -72,6 +75,21 @@ def flat_map_batches(
     return rows.mapInArrow(compute_partition, schema)
 
 
+def arrow_type(kind: str) -> pa.DataType:
+    """The Arrow form of a Spark SQL type. It needs the session, so call it outside of tasks."""
+    return to_arrow_type(DataType.fromDDL(kind))
+
+
+def batch_maker(schema: str) -> BatchMaker:
+    """A function that turns tuples into an Arrow batch of this Spark SQL schema."""
+    fields = pa.schema(arrow_type(schema))
+
+    def make(rows: Iterable[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows)) or [()] * len(fields), schema=fields)
+
+    return make
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Working on a text takes many times its size, so Spark's default of 64 MB is too much.
 

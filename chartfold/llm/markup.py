@@ -11,7 +11,7 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
 )
-_HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
+_HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 
 
 def visible_text(html: Column) -> Column:

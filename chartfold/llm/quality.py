@@ -33,12 +33,13 @@ _FIRST_PRIOR = 0.5
 _ROWS_PER_STEP = 512
 _FEWEST_STEPS = 200
 _STEP_SIZE = 0.05
-_WEIGHT_DECAY = 1e-4
+_WEIGHT_DECAY = np.append(np.full(len(FEATURES), 1e-3), 0)
 # Margins are counted in bins of this width, up to this far from zero.
 _BIN_WIDTH, _WIDEST_MARGIN = 0.1, 50.0
 # The chance with which the bounds behind the estimate of the prior may fail.
 _PRIOR_RISK = 0.1
-_LEAST_SPREAD = 0.05
+# Keeps a measure that hardly varies from turning a harmless oddity into an outlier.
+_LEAST_SPREAD = 0.1
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,6 @@
 """Measures of a whole text that tell prose from junk, whatever its language."""
 
 import math
-import operator
 import string
 
 import numpy as np
@@ -39,14 +38,15 @@ def measure(text: bytes) -> np.ndarray | None:
     if not words:
         return None
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    phrases = max(len(words) - 2, 0)
+    hashes = np.fromiter(map(hash, words), np.int64, len(words))
+    phrases = np.sort(hashes[:-2] + 31 * hashes[1:-1] + 31**2 * hashes[2:])
     lines = list(filter(None, text.splitlines()))
     shares = [
         *np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE / len(text),
         np.count_nonzero(lengths <= _SHORT_WORD) / len(words),
         np.count_nonzero(lengths >= _LONG_WORD) / len(words),
-        sum(map(operator.eq, words, words[1:])) / len(words),
-        (phrases - len(set(zip(words, words[1:], words[2:])))) / len(words),
+        np.count_nonzero(hashes[1:] == hashes[:-1]) / len(words),
+        np.count_nonzero(phrases[1:] == phrases[:-1]) / len(words),
         1 - len(set(lines)) / len(lines),
         1 / math.sqrt(len(words)),
     ]

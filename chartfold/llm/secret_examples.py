@@ -68,7 +68,9 @@ _HARMLESS = (
     "{upper:1}{lower:3-9}{upper:1}{lower:3-9}{upper:1}{lower:3-9}{digits:0-2}",
     "{upper:3-9}_{upper:3-9}_{upper:3-9}",
     "{lower:3-9}_{lower:3-9}_{digits:1-4}",
-    "{lower:3-7}{digits:1-3}",
+    "{lower:3-9}{digits:1-4}",
+    "{upper:1}{lower:3-8}{digits:1-4}",
+    "{upper:1-6}{digits:1-4}",
     "{upper:0-1}{lower:12-30}",
 )
 _PLACEHOLDERS = ("null", "None", "true", "required", "${{{upper:4-9}}}", "********", "{lower:3-8}")

@@ -26,6 +26,7 @@ RULES = {
     "access": _Rule("AKIA[A-Z0-9]+", 0, 18),
     "hex": _Rule("[0-9a-f]{16,}", 0, 16),
 }
+ANY_RULE = "|".join(rule.pattern for rule in RULES.values())
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from chartfold.llm.crf import BEGIN, IMPOSSIBLE, INSIDE, OUTSIDE, ChainModel, vi
 from chartfold.llm.sampling import draw_examples
 from chartfold.llm.secret_examples import Example, training_examples
 from chartfold.llm.secret_features import FEATURE_COUNT, Tokens
-from chartfold.llm.secret_patterns import RULES, Span, pattern_spans
+from chartfold.llm.secret_patterns import ANY_RULE, Span, pattern_spans
 from chartfold.llm.tasks import arrow_type, utf8, with_batch_result
 
 TAGGED = "tagged"
@@ -32,7 +33,7 @@ def fit_secret_tagger(docs: DataFrame, text: str = "text", examples: int = 4000)
     skipped, and without any text the tagger learns from generated settings alone.
     """
     content = F.make_valid_utf8("text")
-    match = F.regexp_instr(content, F.lit("|".join(rule.pattern for rule in RULES.values())))
+    match = F.regexp_instr(content, F.lit(ANY_RULE))
     anywhere = F.pmod(F.hash("text"), F.greatest(F.length("text") - _PASSAGE_LENGTH, F.lit(1)))
     start = F.when(match > 0, match - _PASSAGE_LENGTH // 4).otherwise(anywhere)
     passage = F.substring(content, F.greatest(start, F.lit(1)), _PASSAGE_LENGTH)
@@ -68,7 +69,10 @@ def find_secrets(
 
     def scan(texts: pa.Array) -> pa.Array:
         contents = texts.to_pylist()
-        return pa.array(map(_all_spans, contents, tagged_spans(contents, tagger)), kind, size=len(texts))
+        # Arrow's matcher is many times faster than Python's, and rules out most texts.
+        may_match = pc.match_substring_regex(texts, ANY_RULE).to_pylist()
+        matched = (pattern_spans(c.decode()) if may else [] for c, may in zip(contents, may_match))
+        return pa.array(list(map(_combined, matched, tagged_spans(contents, tagger))), kind)
 
     return with_batch_result(docs, output, _SPANS, scan, utf8(F.make_valid_utf8(text)))
 
@@ -114,9 +118,9 @@ def tagged_spans(texts: Sequence[bytes], tagger: ChainModel) -> list[list[Span]]
     return spans
 
 
-def _all_spans(text: bytes, tagged: list[Span]) -> list[Span]:
+def _combined(matched: list[Span], tagged: list[Span]) -> list[Span]:
     spans, covered_until = [], 0
-    for span in sorted(pattern_spans(text.decode()) + tagged, key=lambda span: span.start):
+    for span in sorted(matched + tagged, key=lambda span: span.start):
         if span.kind != TAGGED or span.end > covered_until:
             spans.append(span)
             covered_until = max(covered_until, span.end)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
+from chartfold.llm.sieve import join_few
 from chartfold.llm.tasks import settle, unpack_row, utf8, whole_row, with_text_result
 from chartfold.operators.keys import join_on
 from chartfold.operators.ordering import number_copies
@@ -67,9 +68,9 @@ def drop_duplicates(
     rows = rows.select("row", "fingerprint")
     repeated = _repeated_fingerprints(settle(rows.select("fingerprint")), bits)
 
-    suspects = join_on(rows, repeated, ["fingerprint"], "left_semi")
+    suspects = join_few(rows, repeated, "fingerprint", "left_semi")
     kept = suspects.groupBy(_folded(row_text)).agg(F.max_by("row", F.struct(row_key)).alias("row"))
-    singles = join_on(rows, repeated, ["fingerprint"], "left_anti")
+    singles = join_few(rows, repeated, "fingerprint", "left_anti")
     return unpack_row(singles).unionByName(settle(unpack_row(kept)))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from chartfold.llm.minimizers import Minimizers
 from chartfold.llm.shared_keys import entries_marked_shared
+from chartfold.llm.sieve import join_few, may_match
 from chartfold.llm.suffix_sort import SuffixSorter
 from chartfold.llm.tasks import (
     BatchMaker,
@@ -80,7 +81,7 @@ def remove_repeated_spans(
 
     content = utf8(F.col("row")[text])
     rows = docs.select(whole_row(docs)).withColumn("id", _digest(content))
-    rows = join_on(rows, spans, ["id"], "left")
+    rows = join_few(rows, spans, "id", "left")
     cut = partial(_cut_out, kind=arrow_type(_REMOVAL))
     rows = with_batch_result(rows, "removal", _REMOVAL, cut, content, "spans.start", "spans.stop")
     return unpack_row(rows.select("row", "removal.*"), "removed_spans", "kept_bytes")
@@ -139,7 +140,7 @@ def _distinct_segments(texts: DataFrame, pieces: DataFrame) -> DataFrame:
             for row, key, segment, size, copies, offset in zip(rows, *fields)
         )
 
-    sources = texts.select("id", "bytes").dropDuplicates(["id"])
+    sources = may_match(texts.select("id", "bytes"), pieces, "id").dropDuplicates(["id"])
     return flat_map_batches(sources.join(requests, "id"), _SEGMENTS, fetch)
 
 

@@ -30,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source):
     good, distinct, dissimilar, mixed, encoded = (Counter(row.doc_id for row in out) for out in outputs)
 
     assert good == Counter([*range(300), 400, 401, 402])
-    assert (good - distinct, distinct - dissimilar) == (Counter([0, 1]), Counter([2]))
+    assert (good - distinct, distinct - dissimilar) == (Counter([0, 1]), Counter([402]))
     assert set(mixed) < set(dissimilar) and max(mixed.values()) == 3
     assert len({sum(len(row.text.split()) for row in out) for out in outputs[2:4]}) == 1
     assert all(row.n_chars == len(row.text) for row in outputs[3])

@@ -8,9 +8,10 @@ import sys
 from dataclasses import dataclass
 from pathlib import Path
 
-from tokenizers import Regex, pre_tokenizers
+import numpy as np
+from tokenizers import Regex, decoders
 
-# The bytes that stand for themselves in a vocabulary file. The others take the code points from 256.
+# The bytes that stand for themselves in a vocabulary file. Others take the code points from 256.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # How byte-level tokenizers cut text into pieces, with the letters, numbers and spaces left open.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -113,10 +114,10 @@ def _piece_pattern() -> str:
     Regular expression engines follow different versions of Unicode, and would cut the newest
     scripts differently.
     """
-    characters = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
 
     def ranges(name: str) -> str:
-        runs = pre_tokenizers.Split(Regex(f"[^{name}]+"), "removed").pre_tokenize_str(characters)
-        return "".join(f"{run[0]}-{run[-1]}" for run, _ in runs)
+        runs = decoders.Replace(Regex(f"[^{name}]+"), "\0").decode([characters]).split("\0")
+        return "".join(f"{run[0]}-{run[-1]}" for run in runs if run)
 
     return _PIECE.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s"))

@@ -39,7 +39,7 @@ def encode(
     column that is already named ``output`` is replaced.
     """
     valid = utf8(F.make_valid_utf8(text))
-    return with_batch_result(rows, output, "ARRAY<INT>", _BatchEncoder(vocabulary), valid)
+    return with_batch_result(rows, output, "ARRAY<INT>", BatchEncoder(vocabulary), valid)
 
 
 def decode(
@@ -119,7 +119,7 @@ class _TextEncoder:
         return b"".join(ids)
 
 
-class _BatchEncoder:
+class BatchEncoder:
     """Encodes each distinct word of a batch once.
 
     A space always starts a piece, unless more white space or an added token follows it. Cutting
@@ -129,7 +129,9 @@ class _BatchEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._reachable = vocabulary, vocabulary.reachable_tokens()
         self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_SPACE_STARTS, *(text.encode()[0] for text in vocabulary.added)]] = False
+        self._starts_word[
+            [*_SPACE_STARTS, *(text.encode()[0] for text in vocabulary.added)]
+        ] = False
         self._words = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:

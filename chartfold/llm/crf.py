@@ -20,7 +20,7 @@ _DAMPING = 4.0
 
 @dataclass(frozen=True)
 class ChainModel:
-    """``weights[feature]`` favour BEGIN and INSIDE over OUTSIDE; ``transitions[a, b]`` b after a."""
+    """``weights[feature]`` score BEGIN and INSIDE, and ``transitions[a, b]`` b after a."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -31,8 +31,8 @@ class ChainModel:
     ) -> ChainModel:
         """Maximise the conditional likelihood of ``tags`` with AdaGrad.
 
-        ``features[token]`` lists a token's feature numbers. The chain is cut into sequences of equal
-        length, each of which knows the true tag before it.
+        ``features[token]`` lists a token's feature numbers. The chain is cut into sequences of
+        equal length, each of which knows the true tag before it.
         """
         weights = np.zeros((feature_count, len(TAGS) - 1))
         transitions = np.zeros((len(TAGS), len(TAGS)))
@@ -57,7 +57,9 @@ class ChainModel:
                 for tag in (BEGIN, INSIDE):
                     slope = np.bincount(places, np.repeat(errors[..., tag], active.shape[2]))
                     weight_power[used, tag - 1] += slope**2
-                    weights[used, tag - 1] -= _STEP_SIZE * slope / np.sqrt(weight_power[used, tag - 1])
+                    weights[used, tag - 1] -= _STEP_SIZE * slope / np.sqrt(
+                        weight_power[used, tag - 1]
+                    )
         return cls(weights.astype(np.float32), transitions.astype(np.float32))
 
     def scores(self, templates: Iterable[np.ndarray]) -> np.ndarray:
@@ -70,7 +72,7 @@ def marginals(
 ) -> tuple[np.ndarray, np.ndarray]:
     """By forward-backward: the chance of each tag, and the expected count of each transition.
 
-    ``scores`` is indexed by position, sequence and tag. ``before`` is the tag ahead of each sequence.
+    ``scores`` is indexed by position, sequence and tag. Each sequence follows the tag ``before``.
     """
     potentials, moves = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(transitions)
     forward = [np.eye(len(TAGS))[before]]
@@ -120,7 +122,7 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def _best_ends(blocks: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The tags before the first block and at the end of each, from ``blocks[block, entry, exit]``."""
+    """The tags before the first block and after each, from ``blocks[block, entry, exit]``."""
     best, choices = start.astype(float), []
     for across in blocks:
         paths = best[:, None] + across

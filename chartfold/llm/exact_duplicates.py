@@ -83,7 +83,11 @@ def _with_fingerprint(texts: DataFrame, bits: int) -> DataFrame:
     if not 1 <= bits <= FINGERPRINT_BITS:
         raise ValueError(f"a fingerprint has 1 to {FINGERPRINT_BITS} bits")
     digested = with_text_result(
-        texts, "text_sha256", "STRING", lambda text: hashlib.sha256(text.lower()).hexdigest(), "text"
+        texts,
+        "text_sha256",
+        "STRING",
+        lambda text: hashlib.sha256(text.lower()).hexdigest(),
+        "text",
     )
     leading = F.conv(F.substring("text_sha256", 1, FINGERPRINT_BITS // 4), 16, 10).cast("long")
     return digested.withColumn("fingerprint", F.shiftright(leading, FINGERPRINT_BITS - bits))

@@ -39,7 +39,11 @@ def page_evidence(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
     """Add or replace ``text``, ``declared`` and ``host``, as ``identify_languages`` reads them."""
     markup = F.col(html)
     return pages.withColumns(
-        {"text": visible_text(markup), "declared": declared_language(markup), "host": host_of(F.col(url))}
+        {
+            "text": visible_text(markup),
+            "declared": declared_language(markup),
+            "host": host_of(F.col(url)),
+        }
     )
 
 
@@ -48,8 +52,8 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keep: Sequence[str
 
     Rows hold ``text``, ``declared`` and ``host``, any of which may be null. ``confidence`` is the
     posterior of ``language``, and ``text_language`` what the text alone says: ``und`` if it has no
-    letters. A row with no evidence at all is ``und`` with confidence 0, as is every row if the model
-    knows no language. Ties go to the first language by name, and a repeated row counts each time.
+    letters. A row with no evidence at all is ``und`` with confidence 0, as is every row if the
+    model knows no language. Ties go to the first language by name. A repeated row counts each time.
     """
     count = len(model.languages)
     evidence = rows.select(F.struct(*keep).alias("row"), "text", "declared", "host")
@@ -70,7 +74,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keep: Sequence[str
     cells = settle(cells.withColumns(_domain_and_suffix(F.col("host"))))
     contexts = cells.drop("votes")
     for level in (*_ADDRESS, "declared"):
-        contexts = join_on(contexts, cells.groupBy(level).agg(votes.alias(f"{level}_votes")), [level])
+        contexts = join_on(
+            contexts, cells.groupBy(level).agg(votes.alias(f"{level}_votes")), [level]
+        )
     totals = dict(cells.groupBy(F.col("declared").isNotNull()).agg(votes).collect())
     declaring, silent = (np.array(totals.get(flag, np.zeros(count))) for flag in (True, False))
 
@@ -79,7 +85,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keep: Sequence[str
         "verdict",
         _VERDICT,
         _Fusion(model.languages, declaring + silent, declaring),
-        F.struct("logs", "votes", "declared", "host", *(f"{n}_votes" for n in (*_ADDRESS, "declared"))),
+        F.struct(
+            "logs", "votes", "declared", "host", *(f"{n}_votes" for n in (*_ADDRESS, "declared"))
+        ),
     )
     return unpack_row(fused.select("row", "verdict.*"), *_VERDICT_NAMES)
 
@@ -87,7 +95,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keep: Sequence[str
 class _Fusion:
     """Turns a batch of pages, each with the summed votes of its contexts, into verdicts."""
 
-    def __init__(self, languages: Sequence[str], all_votes: np.ndarray, declaring_votes: np.ndarray):
+    def __init__(
+        self, languages: Sequence[str], all_votes: np.ndarray, declaring_votes: np.ndarray
+    ):
         self._languages, self._declaring_votes = np.array(languages), declaring_votes
         self._corpus_prior = (all_votes + 1) / (all_votes + 1).sum()
 
@@ -95,7 +105,8 @@ class _Fusion:
         logs, own = _matrix(pages, "logs"), _matrix(pages, "votes")
         has_text = own.any(axis=1)
         has_host, declares = (
-            pages.field(name).is_valid().to_numpy(zero_copy_only=False) for name in ("host", "declared")
+            pages.field(name).is_valid().to_numpy(zero_copy_only=False)
+            for name in ("host", "declared")
         )
         prior = np.where(has_host[:, None], self._address_prior(pages, own), self._corpus_prior)
         markup = np.where(declares[:, None], self._declaration_chance(pages, own), 1.0)
@@ -119,7 +130,9 @@ class _Fusion:
     def _declaration_chance(self, pages: pa.StructArray, own: np.ndarray) -> np.ndarray:
         """How often other pages of each language declare what this one does."""
         declared = pages.field("declared").to_numpy(zero_copy_only=False)
-        assumed = np.where(declared[:, None] == self._languages, _TRUST, (1 - _TRUST) / own.shape[1])
+        assumed = np.where(
+            declared[:, None] == self._languages, _TRUST, (1 - _TRUST) / own.shape[1]
+        )
         alike = np.maximum(_matrix(pages, "declared_votes") - own, 0)
         declaring = np.maximum(self._declaring_votes - own, 0)
         return (alike + _SMOOTHING_PAGES * assumed) / (declaring + _SMOOTHING_PAGES)

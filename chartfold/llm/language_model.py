@@ -39,7 +39,9 @@ class LanguageModel:
         return np.sum(sums, axis=0, dtype=float) / _GRAM if sums else None
 
 
-def fit_language_model(docs: DataFrame, language: str = "lang", text: str = "text") -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, language: str = "lang", text: str = "text"
+) -> LanguageModel:
     """Count the trigrams of all labelled texts. Rows without a label or letters teach nothing.
 
     More than ``MAX_LANGUAGES`` labels are refused, which bounds the size of the model.
@@ -83,4 +85,6 @@ def _count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for grams in _trigrams(text):
                 np.add.at(counts, grams, 1)
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"language": pa.repeat(language, len(seen)), "gram": seen, "n": counts[seen]})
+        yield pa.record_batch(
+            {"language": pa.repeat(language, len(seen)), "gram": seen, "n": counts[seen]}
+        )

@@ -1,4 +1,4 @@
-"""Dealing the suffixes of a text into buckets, so that equal ones meet and neighbours stay together.
+"""Dealing a text's suffixes into buckets, so that equal ones meet and neighbours stay together.
 
 A suffix's bucket is its minimizer (Roberts and others, 2004): the lowest hash among the shorter
 strings within its first ``length`` bytes. It depends on those bytes alone, and long runs of

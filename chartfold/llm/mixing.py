@@ -106,7 +106,9 @@ def mix(
     left = F.col("taken") - F.col("turn") * F.col("size")
     taken = F.when(left < F.col("size"), first_words(content, left)).otherwise(content)
     row = F.col("row").withField(text, taken)
-    return unpack_row(repeated.withColumn("row", row.withField(epoch, F.col("turn")) if epoch else row))
+    return unpack_row(
+        repeated.withColumn("row", row.withField(epoch, F.col("turn")) if epoch else row)
+    )
 
 
 def _in_one_order(rows: DataFrame, *order: str) -> OrderedGroups:
@@ -130,7 +132,9 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: int
         sources.withColumn("full_at", F.try_divide("room", "weight")), "full_at", "source"
     )
     usable = F.when(F.col("weight") > 0, F.col("room"))
-    levels = by_fullness.with_running(full=preceding(F.sum, usable), open=following(F.sum, "weight"))
+    levels = by_fullness.with_running(
+        full=preceding(F.sum, usable), open=following(F.sum, "weight")
+    )
 
     (tokens,) = by_fullness.rows.agg(F.sum("source_size")).first()
     supposed = F.try_divide(share * (tokens or 0) - F.col("full"), F.col("weight") + F.col("open"))
@@ -151,6 +155,8 @@ def _cuts(units: DataFrame, targets: DataFrame) -> DataFrame:
     cuts = (
         join_on(summed, budgets.select("source", "rest"), ["source"])
         .where("before <= rest AND rest < before + size * copies")
-        .selectExpr("source", "struct(draw, size) AS cut", "(rest - before) DIV copies AS cut_tokens")
+        .selectExpr(
+            "source", "struct(draw, size) AS cut", "(rest - before) DIV copies AS cut_tokens"
+        )
     )
     return join_on(budgets, cuts, ["source"], "left")

@@ -40,7 +40,7 @@ class Search:
     block_queries: int = 16384
 
     def __post_init__(self):
-        if self.k < 1 or not 0 < self.confidence < 1 or self.projections < 2 or self.projections % 2:
+        if min(self.k, self.projections) < 1 or not 0 < self.confidence < 1 or self.projections % 2:
             raise ValueError("need k >= 1, 0 < confidence < 1 and an even number of projections")
 
 
@@ -63,7 +63,9 @@ def nearest_neighbours(
     shards = max(math.ceil(candidates.count() / search.shard_rows), 1)
 
     def tiles(rows: DataFrame, block: Column, shard: Column):
-        placed = rows.select("*", F.size("vector").alias("length"), block.alias("block"), shard.alias("shard"))
+        placed = rows.select(
+            "*", F.size("vector").alias("length"), block.alias("block"), shard.alias("shard")
+        )
         return spread(placed, "length", "block", "shard").groupBy("length", "block", "shard")
 
     found = (
@@ -75,7 +77,9 @@ def nearest_neighbours(
         )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(
+        F.col("rank") <= search.k
+    )
 
 
 class ProjectedIndex:

@@ -174,7 +174,9 @@ def _estimate_prior(corpus: DataFrame, positives: np.ndarray, model: QualityMode
     last = round(2 * _WIDEST_MARGIN / _BIN_WIDTH)
 
     def bins(measures: np.ndarray) -> np.ndarray:
-        return np.clip((_WIDEST_MARGIN - model.margins(measures)) // _BIN_WIDTH, 0, last).astype(int)
+        return np.clip(
+            (_WIDEST_MARGIN - model.margins(measures)) // _BIN_WIDTH, 0, last
+        ).astype(int)
 
     binned = flat_map_batches(
         corpus, "bin BIGINT", lambda batch: [pa.record_batch({"bin": bins(_matrix(batch))})]

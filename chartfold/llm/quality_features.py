@@ -18,7 +18,9 @@ _BYTE_KINDS = {
     "symbols": b"#$%&*+/<=>@[\\]^_`{|}~",
     "controls": bytes([*range(0x09), *range(0x0E, 0x20), 0x7F]),
 }
-_KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float)
+_KIND_OF_BYTE = np.array(
+    [[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float
+)
 _SHORT_WORD, _LONG_WORD = 3, 24
 
 FEATURES = (

@@ -36,7 +36,7 @@ class QuotientFilter(NamedTuple):
 
     @classmethod
     def merge(cls, filters: Sequence[QuotientFilter]) -> QuotientFilter:
-        """Add up filters of any sizes. Nothing is lost: remainder bits just become quotient bits."""
+        """Add up filters of any sizes. Nothing is lost: remainder bits become quotient bits."""
         fingerprints, counts = map(np.concatenate, zip(*(each.entries() for each in filters)))
         # Each filter is in order already, and a stable sort merges such runs.
         order = np.argsort(fingerprints, kind="stable")

@@ -50,7 +50,9 @@ _NARROWING = 20
 # Small buckets are sorted together, in blocks of about this many bytes.
 _BLOCK_BYTES = 2**18
 
-_PIECES = "key BIGINT, segment BINARY, size INT, id BINARY, offset INT, copies BIGINT, recurs BOOLEAN"
+_PIECES = (
+    "key BIGINT, segment BINARY, size INT, id BINARY, offset INT, copies BIGINT, recurs BOOLEAN"
+)
 _SEGMENTS = "key BIGINT, id BINARY, size INT, copies BIGINT, bytes BINARY"
 _RUNS = "id BINARY, start INT, stop INT"
 _REMOVAL = "STRUCT<removed_spans: ARRAY<STRUCT<start: INT, stop: INT>>, kept_bytes: BINARY>"
@@ -92,7 +94,7 @@ def _digest(content: Column) -> Column:
 
 
 def _repeated_suffixes(texts: DataFrame, length: int, width: int, bucket_bytes: int) -> DataFrame:
-    """``(id, start, stop)``: the runs of positions in ``(id, copies, bytes)`` where a repeat starts."""
+    """``(id, start, stop)``: the runs of suffixes that repeat, in texts ``(id, copies, bytes)``."""
     cut = partial(_pieces, length=length, width=width, make=batch_maker(_PIECES))
     pieces = entries_marked_shared(texts.select("id", "copies", "bytes"), _PIECES, cut)
     pieces = settle(pieces.where("shared OR recurs OR copies > 1"))

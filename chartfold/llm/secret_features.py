@@ -26,7 +26,9 @@ _TRAITS = bytes(
     sum(trait for trait, members in _CHARACTERS_WITH_TRAIT.items() if byte in members)
     for byte in range(256)
 )
-_LENGTH_CLASS = np.searchsorted((2, 4, 8, 12, 16, 24, 40), np.arange(41), side="right").astype(np.int32)
+_LENGTH_CLASS = np.searchsorted(
+    (2, 4, 8, 12, 16, 24, 40), np.arange(41), side="right"
+).astype(np.int32)
 
 _WORD_BITS = 16
 _SHAPES = 128 * 8 * 4

@@ -21,7 +21,9 @@ class _Rule(NamedTuple):
 # A value assigned to a credential's name, a cloud access key id, and a long hexadecimal number.
 RULES = {
     "assign": _Rule(
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 1, 12
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        1,
+        12,
     ),
     "access": _Rule("AKIA[A-Z0-9]+", 0, 18),
     "hex": _Rule("[0-9a-f]{16,}", 0, 16),

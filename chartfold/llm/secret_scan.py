@@ -81,7 +81,9 @@ def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     """A text with one ``mark`` in place of each run of overlapping spans of ``find_secrets``."""
 
     def skip(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["end"] + 1).cast("int"), (span["start"] - state["end"]).cast("int"))
+        gap = F.substring(
+            text, (state["end"] + 1).cast("int"), (span["start"] - state["end"]).cast("int")
+        )
         added = F.when(span["start"] >= state["end"], F.concat(gap, F.lit(mark))).otherwise("")
         return F.struct(
             F.concat(state["text"], added).alias("text"),
@@ -90,7 +92,10 @@ def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
     return F.aggregate(
-        secrets, start, skip, lambda state: F.concat(state["text"], F.substr(text, state["end"] + 1))
+        secrets,
+        start,
+        skip,
+        lambda state: F.concat(state["text"], F.substr(text, state["end"] + 1)),
     )
 
 

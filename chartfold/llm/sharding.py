@@ -56,7 +56,9 @@ def number_slots(manifest: DataFrame, key: str = "doc_id", shard: str = "shard")
     identical rows take one slot each, so reruns agree. A shard is numbered by many tasks. All
     columns are shuffled, so leave the texts out.
     """
-    packed = manifest.select(F.col(shard).alias("shard"), F.col(key).alias("key"), whole_row(manifest))
+    packed = manifest.select(
+        F.col(shard).alias("shard"), F.col(key).alias("key"), whole_row(manifest)
+    )
     distinct = number_copies(packed, "copy").withColumn("tie", F.xxhash64(F.to_json("row")))
     ordered = OrderedGroups.of(distinct, ["shard"], ["key", "tie", "copy"])
     return unpack_row(ordered.with_running(slot=preceding(F.sum, F.lit(1))).rows, "slot")

@@ -20,7 +20,8 @@ WITH RECURSIVE texts AS (
     AS shingle
   FROM texts WHERE len(words) > 0
 ), sizes AS (
-  SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
+  SELECT doc_id, count(shingle) AS n_shingles
+  FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), overlaps_by_pair AS (
   SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common
   FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2

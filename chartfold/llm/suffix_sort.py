@@ -41,7 +41,7 @@ class SuffixSorter:
     def sorted_buckets(
         self, suffixes: np.ndarray, bucket_size: int = 2**13
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The suffix array in consecutive parts, and whether each entry differs from the one before.
+        """The suffix array in consecutive parts, and which entries differ from the one before.
 
         ``suffixes`` are positions that have at least ``depth`` bytes from there on. Splitters are
         drawn from their leading bytes, so equal suffixes are always in the same part.

@@ -28,7 +28,9 @@ ODD_TEXTS = [
 CLASHING = ("row", "key", "id", "bytes", "digest", "copy", "draw", "cut", "fingerprint", "a.b")
 
 
-def prose(seed: object, words: int, syllables: str = "ka lo mi ren sut a the of in or est un") -> str:
+def prose(
+    seed: object, words: int, syllables: str = "ka lo mi ren sut a the of in or est un"
+) -> str:
     chance, parts = random.Random(repr(seed)), syllables.split()
     made = ("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words))
     return " ".join(word + chance.choice([""] * 10 + [",", ".", ".\nSo"]) for word in made)
@@ -48,7 +50,9 @@ def odd_documents() -> list[tuple]:
     return rows + [(None, prose("twice", 150)), (None, prose("no id", 90)), (None, None)]
 
 
-def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id BIGINT, text STRING") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[tuple], schema: str = "doc_id BIGINT, text STRING"
+) -> DataFrame:
     """The rows in three partitions."""
     table = pa.Table.from_batches([batch_maker(schema)(rows)])
     return spark.createDataFrame(table, schema).repartition(3)

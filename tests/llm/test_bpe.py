@@ -19,7 +19,9 @@ from tests.llm import corpus
 from tests.support import plan_of
 
 FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\xa0", " ", "\x1c", "\x85", "'", "'s", "'ll", "'T"]
-FRAGMENTS += ["<|endoftext|>", "<|", "|>", "the", "a", "s", "aaa", "É", "é", "12", "½", ".", "!!", "家"]
+FRAGMENTS += [
+    "<|endoftext|>", "<|", "|>", "the", "a", "s", "aaa", "É", "é", "12", "½", ".", "!!", "家"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -100,8 +102,12 @@ def test_bytes_that_are_not_text_are_replaced(spark, vocabulary):
 
 def test_any_ids_decode_as_by_the_library(spark, vocabulary, library):
     chance = random.Random(0)
-    arrays = [[chance.randrange(chance.choice([256, 50_300])) for _ in range(9)] for _ in range(300)]
-    rows = corpus.frame(spark, [(ids,) for ids in (*arrays, [50256], [], None, [64, None, -1])], "ids ARRAY<INT>")
+    arrays = [
+        [chance.randrange(chance.choice([256, 50_300])) for _ in range(9)] for _ in range(300)
+    ]
+    rows = corpus.frame(
+        spark, [(ids,) for ids in (*arrays, [50256], [], None, [64, None, -1])], "ids ARRAY<INT>"
+    )
     for ids, text in bpe.decode(rows, vocabulary, "ids").collect():
         known = [token for token in ids or () if token is not None and token >= 0]
         assert text == library.decode(known, skip_special_tokens=False)

@@ -12,7 +12,9 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIG
 @pytest.fixture
 def source(spark, tmp_path) -> str:
     labels = [(n, 1) for n in range(0, 300, 2)] + [(None, 1), (1, None)]
-    corpus.frame(spark, labels, "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    corpus.frame(spark, labels, "doc_id BIGINT, quality INT").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     return str(tmp_path)
 
 
@@ -27,7 +29,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source):
         assert docs.dtypes == corpus.frame(spark, [], DOCUMENTS).dtypes
         docs = settle(stage(spark, docs, source))
         outputs.append(docs.collect())
-    good, distinct, dissimilar, mixed, encoded = (Counter(row.doc_id for row in out) for out in outputs)
+    good, distinct, dissimilar, mixed, encoded = (
+        Counter(row.doc_id for row in out) for out in outputs
+    )
 
     assert good == Counter([*range(300), 400, 401, 402])
     assert (good - distinct, distinct - dissimilar) == (Counter([0, 1]), Counter([402]))
@@ -40,7 +44,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, source, name, stage):
     rows = [(key, text, None, None, None) for key, text in corpus.odd_documents()]
-    docs = corpus.with_clashing_columns(corpus.frame(spark, rows, DOCUMENTS), "score", "size", "epoch")
+    docs = corpus.with_clashing_columns(
+        corpus.frame(spark, rows, DOCUMENTS), "score", "size", "epoch"
+    )
     result = settle(stage(spark, docs, source))
     assert not result.isEmpty()
     if name != corpus_pipeline.STAGES[-1][0]:

@@ -10,15 +10,21 @@ from chartfold.llm.language import identify_languages, page_evidence
 from chartfold.llm.language_model import LanguageModel, fit_language_model
 from tests.llm import corpus
 
-SYLLABLES = {"de": "ung sch ein ber lich ü der", "en": "the ing wh of ly and", "fr": "eau é le ment oi que"}
+SYLLABLES = {
+    "de": "ung sch ein ber lich ü der", "en": "the ing wh of ly and", "fr": "eau é le ment oi que"
+}
 LABELLED = "lang STRING, text STRING"
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
-    rows = [(name, corpus.prose(n, 200, parts)) for name, parts in SYLLABLES.items() for n in range(9)]
-    return fit_language_model(corpus.frame(spark, [*rows, (None, "text"), ("xx", None), ("xx", "12")], LABELLED))
+    rows = [
+        (name, corpus.prose(n, 200, parts)) for name, parts in SYLLABLES.items() for n in range(9)
+    ]
+    return fit_language_model(
+        corpus.frame(spark, [*rows, (None, "text"), ("xx", None), ("xx", "12")], LABELLED)
+    )
 
 
 def page(url: str | None, declared: str | None = None, written: str | None = None) -> tuple:
@@ -29,12 +35,16 @@ def page(url: str | None, declared: str | None = None, written: str | None = Non
 
 def test_markup_and_addresses_are_read(spark):
     def read(function, *values: str | None) -> tuple:
-        return spark.range(1).select(*(function(F.lit(value).cast("string")) for value in values)).first()
+        return spark.range(1).select(
+            *(function(F.lit(value).cast("string")) for value in values)
+        ).first()
 
     html = '<nav>a</nav><SCRIPT>x="</p>"</script><!-- <p>b -->c&amp;d<br>1 < 2<style>e'
     assert read(markup.visible_text, html)[0].split() == ["c", "d", "1", "<", "2"]
     meta = '<meta http-equiv="Content-Language" content="fr">'
-    assert read(markup.declared_language, "<HTML xml:lang='DE-at'>", meta, "<p lang=en>", None) == ("de", "fr", None, None)
+    assert read(
+        markup.declared_language, "<HTML xml:lang='DE-at'>", meta, "<p lang=en>", None
+    ) == ("de", "fr", None, None)
     urls = "HTTPS://me@WWW.Example.DE.:80/a@b", "example.org?q", "/path", "file:///x", None
     assert read(markup.host_of, *urls) == ("www.example.de", "example.org", None, None, None)
 
@@ -56,15 +66,23 @@ def test_each_kind_of_evidence_counts_as_far_as_it_has_proved_right(cluster, mod
         ((None, None), "und"),
     ]
     rows = [(n, *row) for n, row in enumerate([row for row, _ in cases] + known)]
-    found = sorted(identify_languages(page_evidence(corpus.frame(cluster, rows, PAGES)), model, ["page_id"]).collect())
+    found = sorted(
+        identify_languages(
+            page_evidence(corpus.frame(cluster, rows, PAGES)), model, ["page_id"]
+        ).collect()
+    )
     assert [row.language for row in found[: len(cases)]] == [language for _, language in cases]
-    assert all(row.language == row.text_language and row.confidence > 0.99 for row in found[len(cases) :])
+    assert all(
+        row.language == row.text_language and row.confidence > 0.99 for row in found[len(cases) :]
+    )
     assert 0.5 < found[0].confidence < 0.99 and found[0].text_language == "und"
 
 
 def test_every_odd_row_gets_a_verdict(spark, model):
     rows = [(key, text, text) for key, text in corpus.odd_documents()]
-    pages = page_evidence(corpus.with_clashing_columns(corpus.frame(spark, rows, PAGES), "host", "language"))
+    pages = page_evidence(
+        corpus.with_clashing_columns(corpus.frame(spark, rows, PAGES), "host", "language")
+    )
     found = identify_languages(pages, model, ["page_id", "row", "language"])
     assert found.columns == ["page_id", "row", "language", "confidence", "text_language"]
     assert Counter(row[:2] for row in found.collect()) == Counter((row[0], "mine") for row in rows)
@@ -72,7 +90,9 @@ def test_every_odd_row_gets_a_verdict(spark, model):
     assert identify_languages(pages.limit(0), model, ["page_id"]).collect() == []
 
     untrained = fit_language_model(corpus.frame(spark, [], LABELLED))
-    assert {row.language for row in identify_languages(pages, untrained, ["page_id"]).collect()} == {"und"}
+    assert {
+        row.language for row in identify_languages(pages, untrained, ["page_id"]).collect()
+    } == {"und"}
 
 
 def test_the_number_of_languages_is_bounded(spark, model, monkeypatch):
@@ -86,13 +106,21 @@ def test_a_few_words_of_held_out_documents_are_enough(spark, sample_source):
     docs = spark.read.parquet(f"{sample_source}/documents.parquet")
     model = fit_language_model(docs.where("doc_id % 4 != 0"))
     rows = docs.where("doc_id % 4 = 0").collect()
-    guesses = [model.languages[model.log_likelihoods(row.text[:80].encode()).argmax()] for row in rows]
+    guesses = [
+        model.languages[model.log_likelihoods(row.text[:80].encode()).argmax()] for row in rows
+    ]
     assert np.mean([guess == row.lang for guess, row in zip(guesses, rows)]) >= 0.95
 
 
 def test_the_job_covers_pages_and_documents(spark, sample_source):
-    expected = {(key, None): name for key, name in corpus.table_rows(sample_source, "documents", "doc_id", "lang")}
-    expected |= {(None, key): url.split("/")[3] for key, url in corpus.table_rows(sample_source, "pages", "page_id", "url")}
+    expected = {
+        (key, None): name
+        for key, name in corpus.table_rows(sample_source, "documents", "doc_id", "lang")
+    }
+    expected |= {
+        (None, key): url.split("/")[3]
+        for key, url in corpus.table_rows(sample_source, "pages", "page_id", "url")
+    }
     rows = languages(spark, sample_source).collect()
     assert Counter(row[:2] for row in rows) == Counter(list(expected))
     assert np.mean([row.language == expected[row[:2]] for row in rows]) >= 0.98

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from chartfold.llm.jobs import source_mix
 from chartfold.llm.mixing import allot, cycled_weights, first_words, mix, word_count
 from tests.llm import corpus
-from tests.support import bag, plan_of
+from tests.support import plan_of
 
 SIZED = "doc_id BIGINT, source STRING, tokens BIGINT"
 WEIGHTS = "source STRING, weight DOUBLE"
@@ -52,10 +52,23 @@ def test_weights_follow_code_points_with_null_last(cluster):
 
 @pytest.mark.parametrize("share", [0.3, 1.0, 5.0])
 def test_budgets_are_exact_and_the_excess_is_reshared(cluster, share):
-    counts = {"hot": 900, "middle": 200, "small": 40, "tiny": 2, None: 150, "unlisted": 30, "unwanted": 30}
+    counts = {
+        "hot": 900, "middle": 200, "small": 40, "tiny": 2, None: 150, "unlisted": 30, "unwanted": 30
+    }
     sources = [source for source, count in counts.items() for _ in range(count)]
-    rows = [(n, source, n * 37 % 101 or None) for n, source in enumerate(sources)] + [(None, "blank", 0)]
-    weights = {"hot": 1, "middle": 3, "small": 2, "tiny": 9, None: 1, "blank": 2, "unwanted": 0, "absent": 5}
+    rows = [
+        (n, source, n * 37 % 101 or None) for n, source in enumerate(sources)
+    ] + [(None, "blank", 0)]
+    weights = {
+        "hot": 1,
+        "middle": 3,
+        "small": 2,
+        "tiny": 9,
+        None: 1,
+        "blank": 2,
+        "unwanted": 0,
+        "absent": 5,
+    }
     docs = corpus.with_clashing_columns(corpus.frame(cluster, rows, SIZED), "taken", "size")
     table = corpus.frame(cluster, list(weights.items()), WEIGHTS)
     allotted = allot(docs, table, F.col("tokens"), share)
@@ -65,8 +78,12 @@ def test_budgets_are_exact_and_the_excess_is_reshared(cluster, share):
 
 def test_the_mix_holds_the_allotted_words_however_it_is_partitioned(spark):
     rows = [(key, text, "odd") for key, text in corpus.odd_documents()]
-    rows += [(n, corpus.prose(n, 300), None) for n in range(100, 130)] + [(7, "one two three", "copies")] * 900
-    docs = corpus.with_clashing_columns(corpus.frame(spark, rows, "doc_id BIGINT, text STRING, source STRING"))
+    rows += [
+        (n, corpus.prose(n, 300), None) for n in range(100, 130)
+    ] + [(7, "one two three", "copies")] * 900
+    docs = corpus.with_clashing_columns(
+        corpus.frame(spark, rows, "doc_id BIGINT, text STRING, source STRING")
+    )
     weights = cycled_weights(docs, (1, 2, 3))
     taken, words = Counter(), Counter()
     for row in allot(docs, weights, word_count("text")).collect():
@@ -81,7 +98,9 @@ def test_the_mix_holds_the_allotted_words_however_it_is_partitioned(spark):
 
 def test_a_cut_keeps_the_spacing_of_the_text(spark):
     cuts = (first_words(F.lit("\n a\xa0b \t 🙂c\r\nd "), F.lit(count)) for count in (1, 2, 3))
-    assert spark.range(1).select(*cuts).first() == ("\n a\xa0b", "\n a\xa0b \t 🙂c", "\n a\xa0b \t 🙂c\r\nd")
+    assert spark.range(1).select(*cuts).first() == (
+        "\n a\xa0b", "\n a\xa0b \t 🙂c", "\n a\xa0b \t 🙂c\r\nd"
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", None)]], ids=["no rows", "no tokens"])
@@ -95,6 +114,8 @@ def test_the_job_meets_every_target(spark, sample_source):
     docs = corpus.table_rows(sample_source, "documents", "doc_id", "source", "text")
     source_of, result = {row[0]: row[1] for row in docs}, source_mix(spark, sample_source)
     rows = result.collect()
-    assert {row.doc_id: row.size for row in rows} == {row[0]: len(row[2].encode().split()) for row in docs}
+    assert {row.doc_id: row.size for row in rows} == {
+        row[0]: len(row[2].encode().split()) for row in docs
+    }
     assert_meets_targets(rows, source_of, cycle_by_hand(source_of.values()))
     assert not re.search("Python|Arrow", plan_of(result))

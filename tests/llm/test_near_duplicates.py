@@ -68,7 +68,9 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, threshold):
 
 
 def test_one_row_of_each_group_stays_even_of_a_large_one(cluster, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_close_pairs", lambda *_: pytest.fail("compared all pairs"))
+    monkeypatch.setattr(
+        near_duplicates, "_close_pairs", lambda *_: pytest.fail("compared all pairs")
+    )
     odd, base = corpus.odd_documents(), corpus.prose("base", 150)
     copies = [(n, corpus.edited(base, n, 1)) for n in range(1000, 2500)]
     kept = drop_near_duplicates(corpus.with_clashing_columns(corpus.frame(cluster, odd + copies)))

@@ -27,18 +27,29 @@ def test_quantiles_agree_with_the_tables():
 
 def test_the_search_stops_early_among_clustered_vectors():
     random = np.random.default_rng(0)
-    vectors = np.repeat(random.standard_normal((100, 64)), 50, axis=0) + random.normal(0, 0.2, (5000, 64))
+    vectors = np.repeat(
+        random.standard_normal((100, 64)), 50, axis=0
+    ) + random.normal(0, 0.2, (5000, 64))
     index, hits = ProjectedIndex(np.arange(5000), vectors, Search()), 0
     for query in range(0, 5000, 100):
         ids, _, verified = index.nearest(query, vectors[query])
-        hits += len(set(ids) & set(np.linalg.norm(vectors - vectors[query], axis=1).argsort()[1:11]))
+        hits += len(
+            set(ids) & set(np.linalg.norm(vectors - vectors[query], axis=1).argsort()[1:11])
+        )
         assert verified < 500
     assert hits >= 0.95 * 500
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(cluster):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [*enumerate(unusable), (None, [1.0, 1.0]), (10, [3.0]), (11, [7.0]), (11, [8.0]), (12, [1.0] * 3)]
+    rows = [
+        *enumerate(unusable),
+        (None, [1.0, 1.0]),
+        (10, [3.0]),
+        (11, [7.0]),
+        (11, [8.0]),
+        (12, [1.0] * 3),
+    ]
     rows += [(n, [0.3, 0.7]) for n in range(100, 700)] * 2 + [(20, [3.3, 4.7])]
     vectors = corpus.with_clashing_columns(corpus.frame(cluster, rows, VECTORS), "score", "shard")
     queries = vectors.where("vec_id IS NULL OR vec_id < 100 OR vec_id = 101")
@@ -56,5 +67,7 @@ def test_the_job_finds_nearly_all_true_neighbours_with_exact_scores(spark, large
     found = sorted(similar_embeddings(spark, large_source).collect())
     hits = [row for row in found if (row.query_id, row.vec_id) in exact]
     assert len(found) == len(exact) and len(hits) >= 0.95 * len(exact)
-    assert all(row.score == pytest.approx(exact[row.query_id, row.vec_id], rel=1e-12) for row in hits)
+    assert all(
+        row.score == pytest.approx(exact[row.query_id, row.vec_id], rel=1e-12) for row in hits
+    )
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))

@@ -21,10 +21,15 @@ SPOILERS = [
 
 def test_the_gradient_is_that_of_the_risk_until_the_junk_loss_turns_negative():
     random = np.random.default_rng(0)
-    positives, unlabelled, weights = random.normal(1, 1, (50, 3)), random.normal(0, 1, (80, 3)), np.ones(3)
+    positives, unlabelled, weights = random.normal(
+        1, 1, (50, 3)
+    ), random.normal(0, 1, (80, 3)), np.ones(3)
 
     def slope(function) -> list[float]:
-        return [(function(weights + step) - function(weights - step)) / 2e-6 for step in np.eye(3) * 1e-6]
+        return [
+            (function(weights + step) - function(weights - step)) / 2e-6
+            for step in np.eye(3) * 1e-6
+        ]
 
     def score(inputs: np.ndarray, at: np.ndarray) -> float:
         return np.mean(1 / (1 + np.exp(-inputs @ at)))
@@ -77,4 +82,6 @@ def test_the_job_predicts_labels_that_it_never_saw(spark, large_source):
     held_out = {row.doc_id: row.predicted for row in rows if row.held_out}
     assert not any(key in held_out for (key,) in trusted_documents(spark, large_source).collect())
     for label in (0, 1):
-        assert np.mean([found == label for key, found in held_out.items() if labels.get(key) == label]) >= 0.95
+        assert np.mean(
+            [found == label for key, found in held_out.items() if labels.get(key) == label]
+        ) >= 0.95

@@ -75,7 +75,9 @@ def test_odd_rows_and_the_edges_of_the_rule(cluster):
 
     halves, inner = corpus.prose("halves", 200)[:600], corpus.prose("inner", 100)
     texts = [*framed("short", 399), *framed("exact", 400), halves, halves[:300], halves[300:]]
-    texts += [f"{inner}|{inner}", "y" * 400, "z" * 401, "abc" * 300, f"{'é' * 199}xè", f"{'é' * 199}xê"]
+    texts += [
+        f"{inner}|{inner}", "y" * 400, "z" * 401, "abc" * 300, f"{'é' * 199}xè", f"{'é' * 199}xê"
+    ]
     docs = corpus.frame(cluster, corpus.odd_documents() + list(enumerate(texts, 100)))
     rows = assert_removes_as_by_hand(corpus.with_clashing_columns(docs, "kept_bytes"), 400)
     assert all(row[name] == "mine" for row in rows for name in corpus.CLASHING)
@@ -83,7 +85,9 @@ def test_odd_rows_and_the_edges_of_the_rule(cluster):
 
 def test_crowded_buckets_are_split_without_losing_a_repeat(cluster):
     line, passage = corpus.prose("line", 14)[:90], corpus.prose("passage", 40)
-    texts = [f"{corpus.prose(n, 25)} {(line, passage)[n % 2]} {corpus.prose(-n, 25)}" for n in range(150)]
+    texts = [
+        f"{corpus.prose(n, 25)} {(line, passage)[n % 2]} {corpus.prose(-n, 25)}" for n in range(150)
+    ]
     docs = corpus.frame(cluster, list(enumerate(texts + texts[:2] * 20 + ["a" * 500])))
     assert_removes_as_by_hand(docs, 120, bucket_bytes=1000)
 
@@ -96,7 +100,13 @@ def test_the_job_digests_what_is_left(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     ids, texts = zip(*corpus.table_rows(source, "documents", "doc_id", "text"))
     expected = [
-        (key, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            key,
+            size := len(text.encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for key, text, (spans, kept) in zip(ids, texts, remove_by_hand(texts, 400))
     ]
     assert sorted(repeated_text(spark, source).collect()) == sorted(expected)

@@ -18,11 +18,14 @@ from chartfold.llm.secret_patterns import pattern_spans
 from chartfold.llm.secret_scan import find_secrets, fit_secret_tagger, redacted, tagged_spans
 from tests.llm import corpus
 
-FRAGMENTS = ["token", "API_KEY", "paſſwd", "Secret", "=", ": ", '"', " ", "é", "AKIA", "ABCDEFG", "0a1b2c3d"]
+FRAGMENTS = [
+    "token", "API_KEY", "paſſwd", "Secret", "=", ": ", '"', " ", "é", "AKIA", "ABCDEFG", "0a1b2c3d"
+]
 
 
 def spans_by_hand(text: str) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [(*m.span(2), "assign") for m in re.finditer(assign, text) if len(m[2]) >= 12]
     spans += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
@@ -31,7 +34,9 @@ def spans_by_hand(text: str) -> list[tuple]:
 
 def path_scores(scores: np.ndarray, transitions: np.ndarray) -> dict[tuple, float]:
     return {
-        path: scores[range(len(path)), path].sum() + transitions[(crf.OUTSIDE, *path[:-1]), path].sum()
+        path: scores[range(len(path)), path].sum() + transitions[
+            (crf.OUTSIDE, *path[:-1]), path
+        ].sum()
         for path in product(crf.TAGS, repeat=len(scores))
     }
 
@@ -45,7 +50,9 @@ def tagger(spark) -> crf.ChainModel:
 @pytest.mark.parametrize("tokens", range(1, 9))
 def test_viterbi_finds_the_best_of_all_paths(tokens):
     for seed in range(5):
-        scores, transitions = (np.random.default_rng([seed, n]).normal(0, 2, (n, 3)) for n in (tokens, 3))
+        scores, transitions = (
+            np.random.default_rng([seed, n]).normal(0, 2, (n, 3)) for n in (tokens, 3)
+        )
         paths = path_scores(scores, transitions)
         assert paths[tuple(crf.viterbi(scores, transitions))] == pytest.approx(max(paths.values()))
 
@@ -57,7 +64,9 @@ def test_marginals_sum_over_all_paths():
         chance = np.exp(score) / np.exp(list(paths.values())).sum()
         chances[range(5), path] += chance
         np.add.at(counts, ((crf.OUTSIDE, *path[:-1]), path), chance)
-    found_chances, found_counts = crf.marginals(scores[:, None], transitions, np.array([crf.OUTSIDE]))
+    found_chances, found_counts = crf.marginals(
+        scores[:, None], transitions, np.array([crf.OUTSIDE])
+    )
     assert np.allclose(found_chances[:, 0], chances) and np.allclose(found_counts, counts)
 
 
@@ -74,19 +83,36 @@ def test_the_tagger_finds_formats_it_never_saw_and_leaves_prose_alone(tagger):
         return "".join(chance.choices(string.ascii_letters + string.digits, k=size))
 
     frames = ["é家 {} 🙂", "X-Auth: Bearer {}", "MYSQL_PWD='{}'"]
-    secrets = [chance.choice([f"npm_{run(36)}", f"SG.{run(22)}.{run(43)}", run(28)]) for _ in range(300)]
-    texts = [f"{corpus.prose(-n, 40)} {frames[n % 3].format(s)} {corpus.prose(s, 40)}" for n, s in enumerate(secrets)]
+    secrets = [
+        chance.choice([f"npm_{run(36)}", f"SG.{run(22)}.{run(43)}", run(28)]) for _ in range(300)
+    ]
+    texts = [
+        f"{corpus.prose(-n, 40)} {frames[n % 3].format(s)} {corpus.prose(s, 40)}"
+        for n, s in enumerate(secrets)
+    ]
     found = tagged_spans([text.encode() for text in texts], tagger)
-    exact = [[text[s.start : s.end] for s in spans] == [secret] for text, spans, secret in zip(texts, found, secrets)]
+    exact = [
+        [text[s.start : s.end] for s in spans] == [secret]
+        for text, spans, secret in zip(texts, found, secrets)
+    ]
     assert np.mean(exact) >= 0.9
 
-    harmless = ["v2.14.3", "2024-03-01", "ana.7@mail.example.com", "10.2.33.4", "getElementById", "the password policy"]
+    harmless = [
+        "v2.14.3",
+        "2024-03-01",
+        "ana.7@mail.example.com",
+        "10.2.33.4",
+        "getElementById",
+        "the password policy",
+    ]
     clean = [f"{corpus.prose(-n, 200)} {harmless[n % 6]} so".encode() for n in range(300)]
     assert sum(map(len, tagged_spans(clean, tagger))) <= 3
 
 
 def test_context_decides_about_a_weak_password(tagger):
-    texts = [f"{corpus.prose(0, 30)} {name} = Winter2031 so".encode() for name in ("passphrase", "title")]
+    texts = [
+        f"{corpus.prose(0, 30)} {name} = Winter2031 so".encode() for name in ("passphrase", "title")
+    ]
     assert [len(spans) for spans in tagged_spans(texts, tagger)] == [1, 0]
 
 
@@ -97,8 +123,12 @@ def test_odd_rows_keep_all_pattern_spans_and_can_be_redacted(spark, tagger):
     rows = scanned.withColumn("safe", redacted(F.col("text"), F.col("secrets"), "#")).collect()
     assert len(rows) == docs.count()
     for row in rows:
-        assert [span for span in row.secrets if span.kind != "tagged"] == spans_by_hand(row.text or "")
-        assert row.safe == (f"{'é ' * 200_000}token = '#' and Bearer #, so" if row.doc_id == 99 else row.text)
+        assert [
+            span for span in row.secrets if span.kind != "tagged"
+        ] == spans_by_hand(row.text or "")
+        assert row.safe == (
+            f"{'é ' * 200_000}token = '#' and Bearer #, so" if row.doc_id == 99 else row.text
+        )
 
 
 def test_an_empty_table_gives_no_rows(spark):

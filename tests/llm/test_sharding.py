@@ -29,7 +29,11 @@ def test_shards_get_their_weights_share(keys):
 
 @pytest.mark.parametrize(
     ("after", "end", "shard", "share"),
-    [(5, "to", 4, 1 / 5), ({0: 1, 2: 1, 3: 1}, "from", 1, 1 / 4), ({0: 3, 1: 1, 2: 1, 3: 1}, "to", 0, 1 / 4)],
+    [
+        (5, "to", 4, 1 / 5),
+        ({0: 1, 2: 1, 3: 1}, "from", 1, 1 / 4),
+        ({0: 3, 1: 1, 2: 1, 3: 1}, "to", 0, 1 / 4),
+    ],
     ids=["added", "removed", "reweighted"],
 )
 def test_a_change_moves_only_the_rows_it_must(keys, after, end, shard, share):
@@ -51,7 +55,9 @@ def test_unusable_shards_are_refused(keys, shards):
 
 def test_slots_have_no_gaps_and_ignore_partitioning(cluster):
     rows = corpus.odd_documents() + [(7, "hot")] * 300 + [(n, None) for n in range(500)]
-    docs = assign_shards(corpus.with_clashing_columns(corpus.frame(cluster, rows), "slot", "shard"), 3)
+    docs = assign_shards(
+        corpus.with_clashing_columns(corpus.frame(cluster, rows), "slot", "shard"), 3
+    )
     placed = number_slots(docs)
     assert_gapless(placed.collect())
     assert bag(placed.select("doc_id", "text")) == Counter(rows)
@@ -69,7 +75,9 @@ def test_written_shards_hold_their_rows(spark, target):
 def test_the_manifest_describes_every_document(spark, sample_source):
     manifest = shard_manifest(spark, sample_source)
     rows, docs = manifest.collect(), corpus.table_rows(sample_source, "documents", "doc_id", "text")
-    expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for key, text in docs]
+    expected = [
+        (key, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for key, text in docs
+    ]
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert {row.shard for row in rows} == set(range(8))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {8}

@@ -1,4 +1,4 @@
-"""Models of what the notes say. Every note is read to its end."""
+"""Models of what the notes say. Every word of every note counts."""
 
 from datetime import datetime
 
@@ -6,15 +6,24 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    HashingTF,
+    IndexToString,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.functions.text import clean_label
 from chartfold.functions.times import time_literal
 from chartfold.models.training import train, with_prediction
-from chartfold.operators.keys import filled
+from chartfold.operators.keys import filled, having_key
 from chartfold.plans.links import principal_codes
 from chartfold.sinks.store import Store
 from chartfold.sources.files import Source, read_table, read_tables
@@ -25,11 +34,13 @@ CODING_MODEL = "diagnosis_coding_model"
 TOPIC_MODEL = "note_topic_model"
 TOPICS = "note_topics"
 
-# The width of every text model, and so the most words that one admission can contribute.
-_VOCABULARY_SIZE = 2**14
+# Words are hashed into this many slots. That bounds every text model, and an admission's word set.
+_SLOTS = 2**14
+_WORDS = r"regexp_extract_all(lower(note_text), r'\p{L}+', 0)"
+_SLOT = f"pmod(hash(word), {_SLOTS})"
 _WORDS_SHOWN_PER_TOPIC = 8
-# A word in more than this share, and this number, of the notes is routine and tells nothing.
-_ROUTINE_SHARE, _ROUTINE_NOTES = 0.02, 100
+# A word weighs half when it is in this share of the notes plus this number, and less beyond.
+_ROUTINE_SHARE, _ROUTINE_NOTES = 0.01, 50
 
 
 def note_type_model(
@@ -42,13 +53,17 @@ def note_type_model(
     notes = read_table(spark, source, "note_events").where("note_text IS NOT NULL").distinct()
     known_type = clean_label(F.col("note_type")).alias("known_type")
     notes = materialize(notes.select("note_id", "note_time", known_type, "note_text"))
-    notes = notes.withColumn("words", _lower_case_words("note_text"))
+    notes = notes.withColumn("words", F.expr(_WORDS))
     is_early = (F.col("note_time") < time_literal(cutoff)).eqNullSafe(True)
     is_example = is_early & F.col("known_type").isNotNull()
 
-    stages = _classifier("known_type", NaiveBayes(smoothing=0.1))
+    stages = [
+        StringIndexer(inputCol="known_type", outputCol="label"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_SLOTS, binary=True),
+        NaiveBayes(smoothing=0.1),
+    ]
     model = train(Store(spark, target), NOTE_TYPE_MODEL, stages, notes.where(is_example))
-    scored = _predict(model, notes.where(~is_example), "predicted_type")
+    scored = predict_label(model, notes.where(~is_example), "predicted_type")
     return scored.select("note_id", "note_time", "known_type", "predicted_type")
 
 
@@ -61,7 +76,8 @@ def diagnosis_coding_model(
     """Learn to suggest an admission's principal diagnosis category from the words in its notes.
 
     Trains on coded admissions before ``cutoff`` and scores all since. Complement naive Bayes
-    (Rennie et al., 2003) copes with hundreds of categories of very unequal size.
+    (Rennie et al., 2003) copes with hundreds of categories of very unequal size. The stored model
+    takes raw notes, and weighs their words by what the training notes alone have shown.
     """
     names = ["admission", "note_events", "diagnosis_icd"]
     admission, notes, diagnoses = read_tables(spark, source, names).values()
@@ -70,13 +86,18 @@ def diagnosis_coding_model(
     categories = principal_codes(diagnoses.where("icd_version = 10")).select(
         "admission_id", F.substring("icd_code", 1, 3).alias("known_category")
     )
-    cases = admission_words(notes).join(admitted, "admission_id")
+    collector = _word_collector()
+    cases = collector.transform(notes).join(admitted, "admission_id")
     cases = materialize(cases.join(categories, "admission_id", "left"))
 
-    stages = _classifier("known_category", NaiveBayes(modelType="complement"))
     examples = cases.where("is_early AND known_category IS NOT NULL")
-    model = train(Store(spark, target), CODING_MODEL, stages, examples)
-    scored = _predict(model, cases.where("NOT is_early"), "predicted_category")
+    stages = [
+        StringIndexer(inputCol="known_category", outputCol="label"),
+        *_word_weighting(having_key(notes, examples, ["admission_id"])),
+        NaiveBayes(modelType="complement"),
+    ]
+    model = train(Store(spark, target), CODING_MODEL, stages, examples, [collector])
+    scored = predict_label(_from_words(model), cases.where("NOT is_early"), "predicted_category")
     return scored.select("admission_id", "known_category", "predicted_category")
 
 
@@ -86,71 +107,77 @@ def note_topics(
     """Discover recurring topics in the notes, and give each admission the ``share`` of each.
 
     Online LDA runs on the admissions' word sets. The model and each topic's leading words are
-    stored. An admission's shares add up to 1; they are equal if its notes have no telling word.
+    stored. An admission's shares add up to 1; they are equal if its notes have no word.
     """
-    admissions = admission_words(read_table(spark, source, "note_events"))
-    admissions = materialize(spread(admissions, "admission_id"))
+    notes, collector = read_table(spark, source, "note_events"), _word_collector()
+    admissions = materialize(spread(collector.transform(notes), "admission_id"))
     store = Store(spark, target)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features"),
+        *_word_weighting(notes),
         LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=1.0, seed=1),
     ]
-    model = train(store, TOPIC_MODEL, stages, admissions.where("size(words) > 0"))
-    top_words = _leading_words(model) if model else [""] * topics
+    model = train(store, TOPIC_MODEL, stages, admissions.where("size(words) > 0"), [collector])
+    top_words = _leading_words(model, notes) if model else [""] * topics
     descriptions = spark.tvf.posexplode(F.lit(top_words)).toDF("topic", "top_words")
     store.publish({TOPICS: descriptions})
 
     mix, even = vector_to_array("topicDistribution"), F.lit([1 / topics] * topics)
     mix = F.when(F.size("words") > 0, mix).otherwise(even)
-    mixes = with_prediction(admissions, model, "mix", mix, untrained=even)
+    mixes = with_prediction(admissions, _from_words(model), "mix", mix, untrained=even)
     rows = mixes.select("admission_id", F.posexplode_outer("mix").alias("topic", "share"))
     return rows.withColumn("top_words", F.lit(top_words)[F.col("topic")])
 
 
-def _leading_words(model: PipelineModel) -> list[str]:
-    """Per topic, the words that weigh most in it."""
-    vectorizer, lda = model.stages
-    words, weights = np.array(vectorizer.vocabulary), lda.topicsMatrix().toArray()
-    return [" ".join(words[np.argsort(-topic)[:_WORDS_SHOWN_PER_TOPIC]]) for topic in weights.T]
-
+def predict_label(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
+    """Score rows whose own label may be absent, null or new, with a model of this module."""
+    if model is None:
+        return rows.withColumn(name, F.lit(None).cast("string"))
+    (indexer,) = (stage for stage in model.stages if isinstance(stage, StringIndexerModel))
+    namer = IndexToString(inputCol="prediction", outputCol=name, labels=indexer.labels)
+    return PipelineModel([*(s for s in model.stages if s is not indexer), namer]).transform(rows)
 
-def admission_words(notes: DataFrame) -> DataFrame:
-    """Per admission with any note text, the distinct telling ``words`` in all its notes.
 
-    The vocabulary is the most common words short of the ward's routine phrases. Its fixed size
-    bounds both the broadcast and the word set of an admission with millions of notes.
-    """
-    texts = filled(notes, "admission_id", "note_text")
-    words = F.posexplode_outer(F.array_distinct(_lower_case_words("note_text")))
-    mentions = texts.select("admission_id", words.alias("position", "word"))
-    routine = max(notes.count() * _ROUTINE_SHARE, _ROUTINE_NOTES)
-    telling = filled(mentions, "word").groupBy("word").count().where(F.col("count") <= routine)
-    vocabulary = telling.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE)
-
-    # One row of every note is kept, so that an admission without a telling word stays.
-    is_telling = F.col("count").isNotNull()
-    return (
-        mentions.join(F.broadcast(vocabulary), "word", "left")
-        .where(is_telling | (F.coalesce("position", F.lit(0)) == 0))
-        .groupBy("admission_id")
-        .agg(F.collect_set(F.when(is_telling, F.col("word"))).alias("words"))
+def _word_collector() -> SQLTransformer:
+    """Turns notes into one row per admission that has any text, with the slots of its ``words``."""
+    return SQLTransformer(
+        statement=f"""
+            SELECT admission_id, collect_set(string(if(word IS NULL, NULL, {_SLOT}))) AS words
+            FROM __THIS__ LATERAL VIEW OUTER explode(array_distinct({_WORDS})) mentions AS word
+            WHERE admission_id IS NOT NULL AND note_text IS NOT NULL GROUP BY admission_id"""
     )
 
 
-def _lower_case_words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+def _from_words(model: PipelineModel | None) -> PipelineModel | None:
+    """A stored model without its first stage, for admissions whose words are collected already."""
+    return model and PipelineModel(model.stages[1:])
 
 
-def _classifier(label: str, bayes: NaiveBayes) -> list:
-    """Stages that predict the text column ``label`` from which ``words`` occur."""
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_VOCABULARY_SIZE)
-    return [StringIndexer(inputCol=label, outputCol="label"), hasher.setBinary(True), bayes]
+def _mentions(notes: DataFrame) -> DataFrame:
+    """``(word, slot)`` once for each note that has the word."""
+    words = notes.selectExpr(f"explode(array_distinct({_WORDS})) AS word")
+    return words.selectExpr("word", f"{_SLOT} AS slot")
 
 
-def _predict(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
-    """Score rows whose own label may be null or new; the indexer only names the predictions."""
-    if model is None:
-        return rows.withColumn(name, F.lit(None).cast("string"))
-    indexer, *scoring = model.stages
-    namer = IndexToString(inputCol="prediction", outputCol=name, labels=indexer.labels)
-    return PipelineModel([*scoring, namer]).transform(rows)
+def _word_weighting(notes: DataFrame) -> list:
+    """Stages that make ``features`` in which the routine phrases in ``notes`` weigh little."""
+    counts = np.zeros(_SLOTS)
+    for slot, count in _mentions(notes).groupBy("slot").count().collect():
+        counts[slot] = count
+    weights = 1 / (1 + (counts / (notes.count() * _ROUTINE_SHARE + _ROUTINE_NOTES)) ** 2)
+    return [
+        CountVectorizerModel.from_vocabulary(list(map(str, range(_SLOTS))), "words", "present"),
+        ElementwiseProduct(
+            scalingVec=Vectors.dense(weights), inputCol="present", outputCol="features"
+        ),
+    ]
+
+
+def _leading_words(model: PipelineModel, notes: DataFrame) -> list[str]:
+    """Per topic, the most common word of each of the slots that weigh most in it."""
+    weights = model.stages[-1].topicsMatrix().toArray()
+    leading = np.argsort(-weights, axis=0)[:_WORDS_SHOWN_PER_TOPIC].T
+    counted = _mentions(notes).where(
+        F.col("slot").isin(leading.ravel().tolist())
+    ).groupBy("slot", "word").count()
+    words = dict(counted.groupBy("slot").agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [" ".join(words[slot] for slot in slots if slot in words) for slots in leading]

@@ -13,17 +13,22 @@ log = logging.getLogger(__name__)
 
 
 def train(
-    store: Store, name: str, stages: Sequence[Estimator | Transformer], examples: DataFrame
+    store: Store,
+    name: str,
+    stages: Sequence[Estimator | Transformer],
+    examples: DataFrame,
+    prepared_by: Sequence[Transformer] = (),
 ) -> PipelineModel | None:
     """Fit a pipeline, publish it under ``name``, and return it as loaded back from there.
 
     Scoring with the loaded copy proves that the stored model is the one that gave the results.
+    The steps that ``examples`` were ``prepared_by`` are stored too, ahead of the others.
     Without any example there is no model: nothing is published and None is returned.
     """
     if examples.isEmpty():
         log.warning("there are no examples to train %s on; its predictions are constant", name)
         return None
-    model = Pipeline(stages=list(stages)).fit(examples)
+    model = PipelineModel([*prepared_by, *Pipeline(stages=list(stages)).fit(examples).stages])
     with store.update() as update:
         update.replace_files(name, "spark-ml", model.save)
     return load_model(store, name)

@@ -1,12 +1,23 @@
 """Models are judged on held-out rows, and must score every odd row."""
 
+import string
+from datetime import datetime
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from chartfold.models.notes import diagnosis_coding_model, note_topics, note_type_model
+from chartfold.models.notes import (
+    CODING_MODEL,
+    diagnosis_coding_model,
+    note_topics,
+    note_type_model,
+    predict_label,
+)
 from chartfold.models.segments import SEGMENTS, patient_segments
 from chartfold.models.stays import discharge_features, length_of_stay_model, readmission_model
+from chartfold.models.training import load_model
 from chartfold.reports.sql import COMPLETED_STAYS, READMISSIONS
 from chartfold.sinks.store import Store
 from tests.support import assert_matches_sql, bag, query, write_source
@@ -88,6 +99,28 @@ def test_diagnosis_coding(spark, source, large_source):
         assert (known.predicted_category == known.known_category).mean() >= 0.6
 
 
+def test_the_stored_model_scores_raw_notes_by_their_rarest_words(spark, tmp_path, target):
+    # The notes are made up for the test: 17,576 words are more common than the two that matter.
+    filler = " ".join(map("".join, product(string.ascii_lowercase, repeat=3)))
+    texts = ["zymosis", "zygoma"] * 2 + [filler] * 3
+    tables = {
+        "admission": [(n, n, datetime(2023 + n // 2, 6, 1), *[None] * 5) for n in range(4)],
+        "note_events": [(n, n, *[None] * 5, text) for n, text in enumerate(texts)],
+        "diagnosis_icd": [
+            (n, n, code, 10, None, None, 1) for n, code in enumerate(["A100", "B200"])
+        ],
+    }
+    source = write_source(tmp_path, tables)
+    expected = {(2, "A10"): 1, (3, "B20"): 1}
+    assert bag(diagnosis_coding_model(spark, source, target).drop("known_category")) == expected
+
+    scored = spark.read.parquet(f"{source}/note_events.parquet").where("admission_id IN (2, 3)")
+    again = predict_label(load_model(Store(spark, target), CODING_MODEL), scored, "category")
+    assert bag(again.select("admission_id", "category")) == expected
+    shares = note_topics(spark, source, topics=2).where("admission_id = 2").select("share")
+    assert (0.5,) not in bag(shares)
+
+
 def test_patient_segments(spark, source, large_source, target):
     members = patient_segments(spark, source, target).toPandas().set_index("patient_id")
     pairs = """SELECT DISTINCT patient_id, icd_code FROM admission JOIN diagnosis_icd

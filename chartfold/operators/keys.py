@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,6 +21,18 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return joined.drop(*aliases.values())
 
 
+def plain_key(rows: DataFrame, key: str) -> dict[str, Column]:
+    """Columns that are never null, and equal exactly where ``key`` is, with null matching null.
+
+    Unlike a null-safe join, a join on these reuses the partitioning of a grouping by them.
+    """
+    value, kind = F.col(key), rows.schema[key].dataType
+    if isinstance(kind, NumericType | StringType):
+        return {"_key": F.coalesce(value, F.lit(0).cast(kind)), "_key_is_null": value.isNull()}
+    # This would do for every type, but Spark sorts plain values much faster.
+    return {"_key": F.struct(value.alias("key"))}
+
+
 def having_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, each once."""
     return join_on(rows, others.select(*key).distinct(), key, "left_semi")

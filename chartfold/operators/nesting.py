@@ -7,26 +7,30 @@ The rules are the same at every level:
 * Nothing is deduplicated: parents that share a key each get all its children.
 * Arrays ascend by their fields in order, so input order and partitioning never show.
 
-The plan first tells each row the keys of all its ancestors, and then sends it straight to the
-partition of its root. However deep the tree, a row crosses at most two shuffles, and only one if
-its parents' keys are few enough to broadcast. Orphans, which are often one huge null-link group,
-fall out of a join that Spark can split, before anything is collected.
+The plan works from the leaves up. All children of a level are collected together, on their own
+parent's key, so the branches of one large document are assembled by many tasks. Each level with
+children costs three shuffles, one of them of bare keys. Orphans are dropped before anything is
+collected, and those with a null link, which are often a huge group, before any shuffle.
 
-A document is one row, so it has to fit in a task. For hot keys whose document does not,
-``operators.salting`` and ``operators.parts`` build the same content in pieces.
+A document is always one whole row, whatever its size. One that no row can hold fails the job with
+its key. ``operators.parts`` builds the same content in pieces, for callers who ask for that.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from chartfold.functions.nested import or_empty
-from chartfold.operators.keys import join_on, union_all
+from chartfold.operators.keys import join_on, plain_key, union_all
 from chartfold.operators.tree import Node, conform
 from chartfold.workspace import materialize
 
-_DOCUMENT = "_document"
+# Spark keeps a row in one array of bytes.
+MAX_ROW_BYTES = 2**31 - 1
+
+_BYTES_PER_FIELD = 8
 
 
 def project(node: Node, rows: DataFrame) -> DataFrame:
@@ -43,8 +47,60 @@ def group_to_array(rows: DataFrame, key: str, element: Column, name: str) -> Dat
 
 
 def nest(tree: Node, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One document per row of the root table, ordered by root key within each partition."""
-    return fold(tree, address(tree, tables))
+    """One document per row of the root table, partitioned and ordered by its ``plain_key``."""
+    rows = _with_arrays(tree, conform(tree, tables))
+    return rows.select(*_entries(tree))
+
+
+def _entries(node: Node) -> list[Column]:
+    arrays = [F.col(f"_array_{child.name}").alias(child.name) for child in node.children]
+    return [*(field.value() for field in node.fields), *arrays]
+
+
+def _with_arrays(node: Node, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A level's rows with the finished arrays of their children, and the ``_bytes`` in those."""
+    parents = tables[node.table]
+    if not node.children:
+        return parents.withColumn("_bytes", F.lit(0).cast("long"))
+
+    key = plain_key(parents, node.key)
+    children = union_all(_elements(child, tables) for child in node.children)
+    if parents.where(F.col(node.key).isNull()).isEmpty():
+        children = children.where("_link IS NOT NULL")
+    # The generator keeps Spark from joining each kind of child apart and shuffling them all again.
+    link = F.struct(*(value.alias(name) for name, value in plain_key(children, "_link").items()))
+    children = children.select("*", F.inline(F.array(link)))
+    parents = parents.withColumns(key)
+    reached = children.join(parents.select(*key), list(key), "left_semi")
+
+    # A window spills where a collected list cannot, so sizes are checked before collecting.
+    measured = reached.withColumn("_bytes", F.sum("_bytes").over(Window.partitionBy(*key)))
+    too_large = F.format_string(
+        f"what belongs to {node.key} %s in {node.table} is too large for one row; "
+        "store these documents in parts",
+        F.col("_link").cast("string"),
+    )
+    fitting = measured.where(F.assert_true(F.col("_bytes") <= MAX_ROW_BYTES, too_large).isNull())
+    names = {f"_array_{child.name}": child.name for child in node.children}
+    arrays = fitting.groupBy(*key).agg(
+        F.max("_bytes").alias("_bytes"),
+        *(F.sort_array(F.collect_list(child)).alias(name) for name, child in names.items()),
+    )
+    joined = parents.join(arrays.hint("merge"), list(key), "left")
+    return joined.withColumns({name: or_empty(F.col(name)) for name in names}).fillna({"_bytes": 0})
+
+
+def _elements(node: Node, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each row's ``_link``, its finished element, and the ``_bytes`` that this takes at least."""
+    rows = _with_arrays(node, tables)
+    lengths = (
+        F.coalesce(F.octet_length(field.column), F.lit(0))
+        for field in node.fields
+        if isinstance(tables[node.table].schema[field.column].dataType, StringType | BinaryType)
+    )
+    size = sum(lengths, F.col("_bytes") + _BYTES_PER_FIELD * len(node.fields))
+    element = F.struct(*_entries(node)).alias(node.name)
+    return rows.select(F.col(node.link).alias("_link"), element, size.alias("_bytes"))
 
 
 def key_column(node: Node) -> str:
@@ -76,59 +132,3 @@ def address(
             found = join_on(linked, chains, [key], how)
             addressed[child.name] = materialize(found) if few_roots and child.children else found
     return addressed
-
-
-def fold(
-    tree: Node, addressed: Mapping[str, DataFrame], apart_by: Sequence[str] = ()
-) -> DataFrame:
-    """Assemble addressed rows. Rows that differ in ``apart_by`` never share a document."""
-    roots, fields = addressed[tree.name], [field.value() for field in tree.fields]
-    if not tree.children:
-        return roots.select(*fields)
-
-    # Structs with null members are equal under "=". A null-safe join would do the same, but would
-    # not recognise the partitioning of the arrays and would shuffle them once more.
-    document = F.struct(key_column(tree), *apart_by).alias(_DOCUMENT)
-    arrays = _fold_descendants(tree, addressed, document)
-    joined = roots.select(document, *fields).join(arrays.hint("merge"), _DOCUMENT, "left")
-    return joined.select(
-        *(field.name for field in tree.fields),
-        *(or_empty(F.sort_array(child.name)).alias(child.name) for child in tree.children),
-    )
-
-
-def _fold_descendants(
-    tree: Node, addressed: Mapping[str, DataFrame], document: Column
-) -> DataFrame:
-    """One row per document that has descendants, with one unsorted array per child of the root."""
-    levels = list(tree.walk())[1:]
-    parents = [node for node in levels if node.children]
-
-    def elements(node: Node) -> DataFrame:
-        keys = [key_column(level) for level in tree.lineage(node.name) if level in parents]
-        return addressed[node.name].select(document, *keys, node.element().alias(node.name))
-
-    def by_parents(rows: DataFrame) -> GroupedData:
-        # The plain root key comes first because Spark sorts fastest on a leading plain value.
-        root_key = F.col(_DOCUMENT)[key_column(tree)].alias(key_column(tree))
-        return rows.groupBy(root_key, *map(key_column, parents), _DOCUMENT)
-
-    # Every grouping below refines this one partitioning, so none of them shuffles.
-    rows = union_all(map(elements, levels)).repartition(_DOCUMENT)
-    rows = by_parents(rows).agg(*(F.collect_list(node.name).alias(node.name) for node in levels))
-    while parents:
-        parent = parents.pop()
-        levels = [node for node in levels if node not in parent.children]
-        rows = by_parents(rows.withColumn(parent.name, _with_children(parent))).agg(
-            *(F.flatten(F.collect_list(node.name)).alias(node.name) for node in levels)
-        )
-    return rows
-
-
-def _with_children(parent: Node) -> Column:
-    """The parent elements of one key, each followed by the arrays that were collected beside it."""
-    arrays = [F.sort_array(child.name).alias(child.name) for child in parent.children]
-    return F.transform(
-        parent.name,
-        lambda element: F.struct(*(element[f.name].alias(f.name) for f in parent.fields), *arrays),
-    )

@@ -3,7 +3,8 @@
 A part looks like a document that holds a share of the descendants, plus two kinds of field.
 ``part`` numbers a document's parts from 1. Every level that has arrays gains ``continued``, which
 is true where an element only repeats one of an earlier part in order to carry more of its
-children. Concatenating the arrays of continued elements gives the whole document back.
+children. Concatenating the arrays of continued elements gives the whole document back. Every
+document has these fields, even one in a single part, so the schema does not depend on the data.
 """
 
 from collections.abc import Mapping
@@ -12,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.bson_size import entry_bytes
+from chartfold.functions.nested import elements_at
 from chartfold.operators.keys import having_key, join_on, lacking_key, union_all
-from chartfold.operators.nesting import address, fold, key_column
+from chartfold.operators.nesting import address, key_column, nest
 from chartfold.operators.packing import pack
 from chartfold.operators.sizing import childless_bytes, with_stored_bytes
 from chartfold.operators.tree import Field, Node
-from chartfold.workspace import materialize
+from chartfold.workspace import for_each, materialize
 
 PART = "part"
 CONTINUED = "continued"
@@ -26,10 +28,6 @@ CONTINUED = "continued"
 _ITEM_BYTES = entry_bytes(str(2**31))
 
 
-def has_parts(documents: DataFrame) -> bool:
-    return {PART, CONTINUED} <= set(documents.columns)
-
-
 def part_layout(tree: Node) -> Node:
     """The tree with the fields that mark parts."""
     layout = tree.with_field(tree.name, Field(PART, PART))
@@ -60,7 +58,26 @@ def nest_in_parts(
     placed = _place(tree, address(tree, giants, few_roots=True), part_bytes)
     for name, rows in whole.items():
         placed[name] = union_all([rows.withColumns(_in_one_part()), placed[name]])
-    return fold(part_layout(tree), placed, apart_by=[PART])
+
+    # A row belongs to the parent that has all the same ancestors, and the same part.
+    layout, parents = part_layout(tree), {node.name: node for node in tree.walk() if node.children}
+    placed |= for_each(roots.sparkSession, parents, lambda name: materialize(placed[name]))
+    for node in parents.values():
+        link = f"_place_{node.name}"
+        layout = layout.linked_by(node.name, link)
+        for level in (node, *node.children):
+            placed[level.name] = placed[level.name].withColumn(
+                link, F.struct(*_chain(tree, node), PART)
+            )
+    return nest(layout, {node.table: placed[node.name] for node in tree.walk()})
+
+
+def begun_count(tree: Node, level: str) -> Column:
+    """How many elements of a nested ``level`` begin in a part, rather than continue."""
+    elements = elements_at(tree.path(level))
+    if tree.lineage(level)[-1].children:
+        elements = F.filter(elements, lambda element: ~element[CONTINUED])
+    return F.size(elements).cast("long")
 
 
 def _in_one_part() -> dict[str, Column]:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from chartfold.functions.bson_size import FRAME_BYTES, array_bytes, entry_bytes, value_bytes
 from chartfold.operators.keys import join_on, union_all
 from chartfold.operators.tree import Node, conform
-from chartfold.workspace import materialize
-
-_RELIABLE_DRAWS = 8
 
 
 def with_stored_bytes(tree: Node, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -22,37 +19,6 @@ def with_stored_bytes(tree: Node, tables: Mapping[str, DataFrame]) -> DataFrame:
     return _measure(tree, conform(tree, tables))
 
 
-def estimate_bytes(
-    tree: Node, tables: Mapping[str, DataFrame], fraction: float
-) -> dict[str, DataFrame]:
-    """Per level with children, roughly the ``stored_bytes`` below each of its keys.
-
-    One scan that keeps a ``fraction`` of the rows is enough to find the giants. Keys below which
-    nothing was drawn are left out.
-    """
-    estimates, shares = {}, []
-    for child in tree.children:
-        rows = tables[child.table]
-        shares.append(sampled_bytes(child, rows, fraction, child.link))
-        if child.children:
-            estimates |= estimate_bytes(child, tables, fraction)
-            parents = join_on(rows, estimates[child.name], [child.key])
-            copies = parents.groupBy(child.link, child.key, "stored_bytes", "drawn").count()
-            # Repeated parents multiply their children, but must not multiply one chance draw.
-            below = f"stored_bytes * if(drawn >= {_RELIABLE_DRAWS}, count, 1)"
-            shares.append(copies.select(child.link, F.expr(below), "drawn"))
-    everything = union_all(share.toDF(tree.key, "stored_bytes", "drawn") for share in shares)
-    totals = (F.sum(name).alias(name) for name in ("stored_bytes", "drawn"))
-    estimates[tree.name] = materialize(everything.groupBy(tree.key).agg(*totals))
-    return estimates
-
-
-def sampled_bytes(node: Node, rows: DataFrame, fraction: float, by: str) -> DataFrame:
-    """One ``drawn`` row per sampled row: its value of ``by``, and the bytes that it stands for."""
-    scaled = (childless_bytes(node, rows) / fraction).alias("stored_bytes")
-    return rows.sample(fraction, seed=0).select(by, scaled, F.lit(1).alias("drawn"))
-
-
 def childless_bytes(node: Node, rows: DataFrame) -> Column:
     """The BSON size of a row's element while all its arrays are empty."""
     element = node.element()

@@ -1,11 +1,11 @@
-"""Take documents apart again, and count what is in them. Both also work on documents in parts."""
+"""Take documents apart again, and count what is in them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.nested import elements_at
-from chartfold.operators.parts import CONTINUED, PART, has_parts
 from chartfold.operators.tree import Node
+from chartfold.workspace import materialize
 
 
 def unnest(tree: Node, documents: DataFrame, level: str) -> DataFrame:
@@ -13,49 +13,62 @@ def unnest(tree: Node, documents: DataFrame, level: str) -> DataFrame:
 
     The documents need to hold no more than ``unnest_paths``.
     """
-    *ancestors, node = tree.lineage(level)
-    rows = documents.select(F.struct("*").alias("element"))
-    for parent, child in zip(ancestors, [*ancestors[1:], node]):
-        rows = rows.select(
-            F.col("element")[parent.key_field()].alias("link"),
-            F.explode(F.col("element")[child.name]).alias("element"),
-        )
-    if node.children and has_parts(documents):
-        rows = rows.where(~F.col("element")[CONTINUED])
-    columns = {node.link: F.col("link")} if ancestors else {}
-    for field in node.fields:
-        value = F.col("element")[field.name]
-        columns[field.column] = value.cast("date") if field.date_as_text else value
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+    lineage, elements = tree.lineage(level), _root_elements(documents)
+    for parent, child in zip(lineage, lineage[1:]):
+        elements = _child_elements(elements, parent, child)
+    return _as_source_rows(elements, lineage[-1])
+
+
+def source_tables(tree: Node, documents: DataFrame) -> dict[str, DataFrame]:
+    """The tables from which ``nest`` builds just these documents, all those of some root keys.
+
+    Parents that share a key each hold all its children, so those are taken from only one of them.
+    """
+    elements = {tree.name: _root_elements(documents)}
+    for node in tree.walk():
+        if node.children:
+            keyed = elements[node.name].withColumn("key", F.col("element")[node.key_field()])
+            parents = keyed.dropDuplicates(["key"])
+            if len(node.children) > 1:
+                parents = materialize(parents)
+            elements |= {
+                child.name: _child_elements(parents, node, child) for child in node.children
+            }
+    return {node.table: _as_source_rows(elements[node.name], node) for node in tree.walk()}
 
 
-def unnest_paths(tree: Node, documents: DataFrame, level: str) -> list[str]:
+def unnest_paths(tree: Node, level: str) -> list[str]:
     """The document paths that ``unnest`` reads for ``level``."""
     *ancestors, node = tree.lineage(level)
     keys = [tree.path(ancestor.name, ancestor.key_field()) for ancestor in ancestors]
-    fields = [tree.path(level, field.name) for field in node.fields]
-    return keys + fields + _part_paths(tree, documents)
+    return keys + [tree.path(level, field.name) for field in node.fields]
 
 
-def element_count(tree: Node, documents: DataFrame, level: str) -> Column:
-    """How many elements of ``level`` begin in a row. A whole document is one of the root level."""
-    node = tree.lineage(level)[-1]
-    may_continue = bool(node.children) and has_parts(documents)
-    if node is tree:
-        return (~F.col(CONTINUED) if may_continue else F.lit(1)).cast("long")
-    elements = elements_at(tree.path(level))
-    if may_continue:
-        elements = F.filter(elements, lambda element: ~element[CONTINUED])
-    return F.size(elements).cast("long")
+def element_count(tree: Node, level: str) -> Column:
+    """How many elements of ``level`` a document has. It is itself the one of the root level."""
+    count = F.lit(1) if level == tree.name else F.size(elements_at(tree.path(level)))
+    return count.cast("long")
 
 
-def counting_paths(tree: Node, documents: DataFrame) -> list[str]:
+def counting_paths(tree: Node) -> list[str]:
     """The least that must be read to count every level: one field of each."""
-    firsts = [tree.path(node.name, node.fields[0].name) for node in tree.walk()]
-    return firsts + _part_paths(tree, documents)
+    return [tree.path(node.name, node.fields[0].name) for node in tree.walk()]
 
 
-def _part_paths(tree: Node, documents: DataFrame) -> list[str]:
-    if not has_parts(documents):
-        return []
-    return [PART, *(tree.path(node.name, CONTINUED) for node in tree.walk() if node.children)]
+def _root_elements(documents: DataFrame) -> DataFrame:
+    return documents.select(F.struct("*").alias("element"))
+
+
+def _child_elements(elements: DataFrame, parent: Node, child: Node) -> DataFrame:
+    return elements.select(
+        F.col("element")[parent.key_field()].alias("link"),
+        F.explode(F.col("element")[child.name]).alias("element"),
+    )
+
+
+def _as_source_rows(elements: DataFrame, node: Node) -> DataFrame:
+    columns = {node.link: F.col("link")} if "link" in elements.columns else {}
+    for field in node.fields:
+        value = F.col("element")[field.name]
+        columns[field.column] = value.cast("date") if field.date_as_text else value
+    return elements.select(*(value.alias(name) for name, value in columns.items()))

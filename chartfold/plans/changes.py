@@ -1,156 +1,57 @@
-"""Apply change feeds to what is stored, writing only what they touch.
+"""Jobs that apply the change feeds to what is stored, or show what they would do.
 
-In the admission change log, an admission's change with the highest ``change_id`` wins: a delete
-removes all its rows, and any other operation replaces them with the change's one row. The target
-remembers the last change it applied per admission, deletes included. So a log can be replayed, or
-arrive in pieces and out of order, with the same result.
+``plans.increments`` has the rules by which admission changes are merged.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.functions.times import time_literal
-from chartfold.operators.indexes import sorted_index
-from chartfold.operators.keys import first_per_key, having_key, join_on, lacking_key, union_all
-from chartfold.operators.nesting import project
+from chartfold.operators.keys import first_per_key, join_on, lacking_key, union_all
+from chartfold.operators.nesting import nest, project
 from chartfold.operators.ordering import OrderedGroups, following, preceding
-from chartfold.operators.parts import has_parts
 from chartfold.operators.tree import Node
-from chartfold.plans.collection import (
-    ADDED_NOTES,
-    MERGED_ADMISSIONS,
-    as_json,
-    build_documents,
-    ensure_dictionary,
-    ensure_patients,
-    index_name,
-    patch_index,
-    rewrite_patients,
-    stored_rows,
-    upsert_patients,
+from chartfold.plans.collection import as_json, ensure_dictionary, index_name, stored_rows
+from chartfold.plans.increments import (
+    ADMISSION_COLUMNS,
+    IS_DELETE,
+    apply_changes,
+    merge_changes,
+    prepare_increments,
+    stage_admissions,
 )
-from chartfold.plans.links import CODE, nested_entries
+from chartfold.plans.links import CODE
 from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.records import (
     ADMISSIONS,
     DICTIONARY,
     DICTIONARY_KEY,
-    INDEXED_LEVELS,
+    NESTED_PATHS,
     PATIENT_ID,
     PATIENTS,
-    STANDALONE_ADMISSIONS,
 )
-from chartfold.sinks.store import Snapshot, Store, Update
-from chartfold.sources.files import Source, Tables, read_table, read_tables
-from chartfold.workspace import concurrently, for_each, materialize
+from chartfold.sinks.store import Snapshot, Store
+from chartfold.sources.files import Source, read_table, read_tables
 
 ADMISSION_TABLE = "admission"
 HISTORY = "admission_history"
 
-_COLUMNS = [field.column for field in STANDALONE_ADMISSIONS.fields]
 _ID = ["admission_id"]
-_IS_DELETE = "op = 'D'"
 
-# Patients with bare admissions.
+# Patients with bare admissions, as they are before and after a change log.
 _ADMISSION_LISTS = PATIENTS.without(*(child.name for child in ADMISSIONS.children))
+_BEFORE_CHANGES = replace(_ADMISSION_LISTS, name="patients_before_changes")
+_AFTER_CHANGES = replace(_ADMISSION_LISTS, name="patients_after_changes")
 
 
 def changed_admissions(admission: DataFrame, changes: DataFrame) -> DataFrame:
     """The admission table after the changes, computed without storing anything."""
-    winners = first_per_key(changes, _ID, F.desc("change_id")).where(f"NOT {_IS_DELETE}")
+    winners = first_per_key(changes, _ID, F.desc("change_id")).where(f"NOT {IS_DELETE}")
     merged = union_all([lacking_key(admission, changes, _ID), winners])
-    return merged.select(*_COLUMNS, "change_id")
-
-
-def stage_admissions(update: Update, admission: DataFrame, name: str = MERGED_ADMISSIONS) -> None:
-    """Store the table that changes are merged into, unless the target has it already."""
-    if name not in update:
-        unchanged = admission.select(*_COLUMNS, F.lit(None).cast("long").alias("change_id"))
-        update.replace(name, unchanged)
-        update.withdraw(_ledger_of(name))
-
-
-def merge_changes(
-    update: Update, changes: DataFrame, name: str = MERGED_ADMISSIONS
-) -> DataFrame | None:
-    """Merge changes into the stored admissions.
-
-    Returns the ids of the patients who lost or gained an admission, or None if nothing was new.
-    """
-    fresh, ledger = first_per_key(changes, _ID, F.desc("change_id")), _ledger_of(name)
-    if ledger in update:
-        applied = having_key(update.read(ledger), changes, _ID).toDF(*_ID, "applied")
-        fresh = join_on(fresh, applied, _ID, "left").where("applied IS NULL OR change_id > applied")
-    fresh = materialize(fresh)
-    if fresh.isEmpty():
-        return None
-
-    replaced = having_key(update.read(name), fresh, _ID)
-    written = fresh.where(f"NOT {_IS_DELETE}").select(*_COLUMNS, "change_id")
-    concurrently(
-        update.spark,
-        lambda: update.upsert(name, written, _ID, removed=fresh.where(_IS_DELETE)),
-        lambda: update.upsert(ledger, fresh.select(*_ID, "change_id"), _ID),
-    )
-    return union_all([replaced, written]).select("patient_id")
-
-
-def _ledger_of(name: str) -> str:
-    """The dataset that holds the last change applied to each admission of the table ``name``."""
-    return f"{name}_applied_changes"
-
-
-def refresh_patients(update: Update, tables: Tables, changes: DataFrame) -> None:
-    """Merge changes, and rebuild the documents of just the old and new patients they touch."""
-    stage_admissions(update, tables["admission"])
-    touched = merge_changes(update, changes)
-    if touched is not None:
-        _rebuild_documents(update, _current_tables(update, tables), touched)
-
-
-def add_notes(update: Update, tables: Tables, notes: DataFrame) -> None:
-    """Add notes that came after ``tables`` were loaded to the documents that hold their admission.
-
-    The notes are also kept as rows, so one that comes before its admission is adopted later.
-    """
-    update.append(ADDED_NOTES, notes)
-    current = _current_tables(update, tables)
-    _rebuild_documents(update, current, having_key(current["admission"], notes, _ID))
-
-
-def _current_tables(snapshot: Snapshot, tables: Tables) -> Tables:
-    """The source with the admission changes and the notes that were stored since its load."""
-    current = dict(tables)
-    if MERGED_ADMISSIONS in snapshot:
-        current["admission"] = snapshot.read(MERGED_ADMISSIONS)
-    if ADDED_NOTES in snapshot:
-        current["note_events"] = union_all([tables["note_events"], snapshot.read(ADDED_NOTES)])
-    return current
-
-
-def _rebuild_documents(update: Update, tables: Tables, touched: DataFrame) -> None:
-    in_parts = has_parts(update.read(PATIENTS.name))
-    documents = build_documents(PATIENTS, _tables_of(touched, tables), in_parts)
-    if has_parts(documents) == in_parts:
-        upsert_patients(update, documents)
-    else:
-        # The first document to outgrow the limit changes the layout of the whole collection.
-        rewrite_patients(update, build_documents(PATIENTS, tables, in_parts=True))
-
-
-def _tables_of(touched: DataFrame, tables: Tables) -> Tables:
-    """The source cut down to some patients.
-
-    Patients and admissions are written down so that Spark knows their size. When they are small it
-    broadcasts them, and the large child tables are scanned but not shuffled.
-    """
-
-    def cut_down(name: str) -> DataFrame:
-        return materialize(having_key(tables[name], touched, ["patient_id"]))
-
-    return {**tables, **for_each(touched.sparkSession, ["patients", "admission"], cut_down)}
+    return merged.select(*ADMISSION_COLUMNS, "change_id")
 
 
 def merge_admission_changes(
@@ -178,71 +79,70 @@ def incremental_patient_documents(
     The result equals a full build over the changed table: a moved admission takes its children
     along, and an inserted one adopts former orphans. Stored indexes are patched too.
     """
-    tables = read_tables(spark, source, [*PATIENTS.tables, "admission_changes"])
-    store = Store(spark, ensure_patients(spark, tables, target).root)
+    store = prepare_increments(spark, source, target)
     with store.update() as update:
-        refresh_patients(update, tables, tables["admission_changes"])
+        apply_changes(update, read_table(spark, source, "admission_changes"))
     return as_json(store.read(PATIENTS.name))
 
 
-def update_lookup_indexes(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which entries the change log adds to and removes from the four nested indexes.
+def update_lookup_indexes(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Apply the change log, and list the entries that the four nested indexes gain and lose.
 
-    The indexes are stored and patched in a target of their own, straight from the flat tables and
-    without building a document. ``refresh_patients`` patches a collection's indexes the same way.
+    The documents change with their indexes, so that lookups stay true. Changes that the target has
+    seen before do nothing.
     """
-    tables = read_tables(spark, source, [*INDEXED_LEVELS.tables, "admission_changes"])
-    store = Store(spark)
+    store = prepare_increments(spark, source, target, NESTED_PATHS)
     with store.update() as update:
-        entries = nested_entries(tables)
-        update.replace_all({index_name(path): sorted_index(entries[path]) for path in entries})
-        stage_admissions(update, tables["admission"])
+        changes = apply_changes(update, read_table(spark, source, "admission_changes"))
 
-    with store.update() as update:
-        touched = merge_changes(update, tables["admission_changes"])
-        if touched is None:
-            touched = tables["admission"].limit(0)
-        affected = _tables_of(touched, _current_tables(update, tables))
-        patients, entries = project(PATIENTS, affected["patients"]), nested_entries(affected)
-        changes = for_each(
-            spark, entries, lambda path: patch_index(update, path, patients, entries[path])
-        )
-    return entries_as_text(changes)
-
-
-def document_diff(spark: SparkSession, source: Source) -> DataFrame:
+    def nothing(path: str) -> DataFrame:
+        return update.read(index_name(path)).withColumn("kind", F.lit("add")).limit(0)
+
+    return entries_as_text(
+        {path: changes[path] if changes else nothing(path) for path in NESTED_PATHS}
+    )
+
+
+def document_diff(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Preview the change log: which admissions it adds to, removes from or changes in a document.
 
-    Both generations are stored, in a target of their own, and compared from there.
+    The old generation is the target's patients collection, or else the source's. The new one is
+    stored beside it, with bare admissions, and the collection itself is left as it is.
     """
     tables = read_tables(spark, source, ["patients", "admission", "admission_changes"])
     admission = changed_admissions(tables["admission"], tables["admission_changes"])
-    changed = {**tables, "admission": admission}
-    store = Store(spark)
-    old = store.publish({PATIENTS.name: build_documents(_ADMISSION_LISTS, tables)})
-    new = store.publish({PATIENTS.name: build_documents(_ADMISSION_LISTS, changed)})
-    return admission_differences(old, new, _ADMISSION_LISTS)
+    store = Store(spark, target)
+    old = PATIENTS if PATIENTS.name in store.snapshot() else _BEFORE_CHANGES
+    generations = {_AFTER_CHANGES.name: nest(_AFTER_CHANGES, {**tables, "admission": admission})}
+    if old is _BEFORE_CHANGES:
+        generations[old.name] = nest(old, tables)
+    stored = store.publish(generations)
+    return admission_differences(stored, stored, old, _AFTER_CHANGES)
 
 
-def admission_differences(old: Snapshot, new: Snapshot, tree: Node = PATIENTS) -> DataFrame:
+def admission_differences(
+    old: Snapshot, new: Snapshot, old_tree: Node = PATIENTS, new_tree: Node = PATIENTS
+) -> DataFrame:
     """Compare two versions of a patients collection, per patient and admission id.
 
     Only the admissions' own fields are read and compared, with their copies counted.
     """
 
-    def variants(snapshot: Snapshot, copies: str) -> DataFrame:
+    def variants(snapshot: Snapshot, tree: Node, copies: str) -> DataFrame:
         # Documents that share an id hold the same admissions; count those of just one.
         documents = stored_rows(snapshot, tree.name, tree).groupBy("patient_id").count()
-        elements = stored_rows(snapshot, ADMISSIONS.name, tree).groupBy(*_COLUMNS).count()
+        elements = stored_rows(snapshot, ADMISSIONS.name, tree).groupBy(*ADMISSION_COLUMNS).count()
         joined = join_on(elements, documents.toDF("patient_id", "documents"), ["patient_id"])
-        return joined.select(*_COLUMNS, F.expr("count div documents").alias(copies))
+        return joined.select(*ADMISSION_COLUMNS, F.expr("count div documents").alias(copies))
 
-    sides = {"old_copies": old, "new_copies": new}
+    sides = {"old_copies": (old, old_tree), "new_copies": (new, new_tree)}
     totals = [F.coalesce(F.sum(copies), F.lit(0)).alias(copies) for copies in sides]
     kind = "CASE 0 WHEN old_copies THEN 'added' WHEN new_copies THEN 'removed' ELSE 'changed' END"
     return (
-        union_all(variants(snapshot, copies) for copies, snapshot in sides.items())
-        .groupBy(*_COLUMNS)
+        union_all(variants(*side, copies) for copies, side in sides.items())
+        .groupBy(*ADMISSION_COLUMNS)
         .agg(*totals)
         .groupBy(F.col("patient_id").alias(PATIENT_ID), F.col("admission_id").alias("admissionId"))
         .agg(F.bool_or(F.col("old_copies") != F.col("new_copies")).alias("differs"), *totals)
@@ -258,14 +158,14 @@ def admission_history(spark: SparkSession, source: Source, target: str | None =
     of some time, take the version from ``valid_from`` up to ``valid_to``.
     """
     changes = read_table(spark, source, "admission_changes").distinct()
-    opens_version = ~F.expr(_IS_DELETE)
+    opens_version = ~F.expr(IS_DELETE)
     ordered = OrderedGroups.of(changes, _ID, ["change_id"]).with_running(
         earlier=preceding(F.sum, opens_version.cast("long")),
         next=following(F.min, F.struct("change_id", "changed_at")),
     )
     versions = ordered.rows.where(opens_version).select(
         "change_id",
-        *_COLUMNS,
+        *ADMISSION_COLUMNS,
         (F.col("earlier") + 1).alias("version_no"),
         F.col("changed_at").alias("valid_from"),
         F.col("next.changed_at").alias("valid_to"),

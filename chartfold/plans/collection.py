@@ -1,17 +1,15 @@
-"""The stored collections: how they are built, written, indexed, patched and read."""
+"""The stored collections: how they are written, indexed, patched and read."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.functions.json_text import to_json
 from chartfold.operators.indexes import VALUE, index_changes, index_entries, sorted_index
-from chartfold.operators.keys import having_key, join_on, repeated_keys
+from chartfold.operators.keys import repeated_keys
 from chartfold.operators.nesting import nest, project
-from chartfold.operators.parts import CONTINUED, PART, has_parts
-from chartfold.operators.salting import nest_salted
 from chartfold.operators.tree import Node
 from chartfold.operators.unnesting import counting_paths, element_count, unnest, unnest_paths
 from chartfold.plans.records import (
@@ -24,20 +22,12 @@ from chartfold.plans.records import (
 )
 from chartfold.sinks.store import Snapshot, Store, Update
 from chartfold.sources.files import Source, Tables, read_table, read_tables
-from chartfold.workspace import concurrently, for_each, input_bytes, materialize
+from chartfold.workspace import concurrently, for_each, materialize
 
 log = logging.getLogger(__name__)
 
-# A document above this size is stored in parts. A task holds many copies of the row it builds.
-MAX_BYTES_SETTING = "spark.chartfold.maxDocumentBytes"
-DEFAULT_MAX_BYTES = 256 * 1024 * 1024
-
-# What incremental jobs keep beside the patients until the next full load.
-MERGED_ADMISSIONS = "patients_merged_admissions"
-ADDED_NOTES = "patients_added_notes"
-
-# Documents take about six times the space of their Parquet source; this leaves a wide margin.
-_MAX_EXPANSION = 16
+# What incremental jobs keep beside the patients, until the next full load, is named like this.
+INCREMENT_PREFIX = "patients_increment_"
 
 # Files are sorted by patient id, and a Bloom filter rules out the row groups that lack an id.
 _PATIENT_FILE_OPTIONS = {
@@ -46,25 +36,11 @@ _PATIENT_FILE_OPTIONS = {
 }
 
 
-def build_documents(tree: Node, tables: Tables, in_parts: bool = False) -> DataFrame:
-    """Whole documents, or the layout with parts if a hot key's document would not fit in a task.
-
-    A source far smaller than the session's limit is not even sampled for hot keys. ``in_parts``
-    asks for the layout with parts in any case.
-    """
-    settings = tables[tree.table].sparkSession.conf
-    limit = int(settings.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-    if in_parts or sum(input_bytes(tables[name]) for name in tree.tables) * _MAX_EXPANSION > limit:
-        return nest_salted(tree, tables, limit, in_parts)
-    return nest(tree, tables)
-
-
 def load_patients(spark: SparkSession, source: Source, target: str | None = None) -> Snapshot:
     """Replace the target's patients collection, and rebuild the indexes that it had."""
-    documents = build_documents(PATIENTS, read_tables(spark, source, PATIENTS.tables))
     with Store(spark, target).update() as update:
-        paths = _indexed_paths(update)
-        stage_patients(update, documents)
+        paths = indexed_paths(update)
+        stage_patients(update, source)
         stage_indexes(update, paths)
     return update
 
@@ -74,42 +50,61 @@ def ensure_patients(
 ) -> Snapshot:
     """The target with a patients collection indexed on ``paths``. Builds only what it lacks."""
     with Store(spark, target).update() as update:
-        if PATIENTS.name not in update:
-            tables = read_tables(spark, source, PATIENTS.tables)
-            stage_patients(update, build_documents(PATIENTS, tables))
-        stage_indexes(update, [path for path in paths if index_name(path) not in update])
+        stage_missing_patients(update, source, paths)
     return update
 
 
 def ensure_dictionary(spark: SparkSession, source: Source, target: str | None = None) -> Snapshot:
     """The target with a dictionary. If it has none, the source's is stored, repeats and all."""
     with Store(spark, target).update() as update:
-        if DICTIONARY.name not in update:
-            rows = read_table(spark, source, DICTIONARY.table)
-            stage_dictionary(update, project(DICTIONARY, rows))
+        stage_missing_dictionary(update, source)
     return update
 
 
+def stage_missing_patients(update: Update, source: Source, paths: Sequence[str] = ()) -> None:
+    if PATIENTS.name not in update:
+        _write_patients(update, source)
+    stage_indexes(update, [path for path in paths if index_name(path) not in update])
+
+
+def stage_missing_dictionary(update: Update, source: Source) -> None:
+    if DICTIONARY.name not in update:
+        rows = read_table(update.spark, source, DICTIONARY.table)
+        stage_dictionary(update, project(DICTIONARY, rows))
+
+
 def stage_collections(update: Update, tables: Tables) -> None:
     """Replace the dictionary and the patients, side by side."""
     concurrently(
         update.spark,
         lambda: stage_dictionary(update, project(DICTIONARY, tables[DICTIONARY.table])),
-        lambda: stage_patients(update, build_documents(PATIENTS, tables)),
+        lambda: stage_patients(update, tables),
     )
 
 
-def stage_patients(update: Update, documents: DataFrame) -> None:
-    """Start afresh with these patients, without the earlier ones' indexes and increments."""
-    for name in (MERGED_ADMISSIONS, ADDED_NOTES, *map(index_name, PATIENT_PATHS)):
-        update.withdraw(name)
-    rewrite_patients(update, documents)
+def stage_patients(update: Update, source: Source) -> None:
+    """Start afresh with the source's patients, without the earlier ones' indexes and increments."""
+    withdraw_increments(update)
+    _write_patients(update, source)
 
 
-def rewrite_patients(update: Update, documents: DataFrame) -> None:
-    """Replace the patients and rebuild the indexes that the target has."""
-    update.replace(PATIENTS.name, documents, options=_PATIENT_FILE_OPTIONS)
-    stage_indexes(update, _indexed_paths(update))
+def withdraw_increments(update: Update) -> None:
+    for name in list(update.datasets):
+        if name.startswith(INCREMENT_PREFIX):
+            update.withdraw(name)
+
+
+def _write_patients(update: Update, source: Source) -> None:
+    documents = nest(PATIENTS, read_tables(update.spark, source, PATIENTS.tables))
+    update.replace(
+        PATIENTS.name,
+        documents,
+        options=_PATIENT_FILE_OPTIONS,
+        bucket_by=PATIENT_ID,
+        clustered=True,
+    )
+    for path in PATIENT_PATHS:
+        update.withdraw(index_name(path))
 
 
 def has_unique_keys(dictionary: DataFrame) -> bool:
@@ -129,7 +124,7 @@ def index_name(path: str) -> str:
     return f"{PATIENTS.name}_by_{path}"
 
 
-def _indexed_paths(snapshot: Snapshot) -> list[str]:
+def indexed_paths(snapshot: Snapshot) -> list[str]:
     return [path for path in PATIENT_PATHS if index_name(path) in snapshot]
 
 
@@ -143,63 +138,43 @@ def stage_indexes(update: Update, paths: Iterable[str]) -> None:
     for_each(update.spark, paths, rebuild)
 
 
-def upsert_patients(update: Update, documents: DataFrame) -> None:
-    """Replace the documents of some patients, and keep every stored index in step."""
-    paths = _indexed_paths(update)
-    if paths:
-        documents = materialize(documents)
+def exchange_patients(update: Update, old: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
+    """Put ``new`` in place of ``old``, which is all stored documents of some patient ids.
 
-    def patch(path: str) -> None:
-        patch_index(update, path, documents, index_entries(documents, path, PATIENT_ID))
-
-    for_each(update.spark, paths, patch)
-    update.upsert(PATIENTS.name, documents, [PATIENT_ID])
+    Every stored index is patched with the difference between the two, without being read. Returns
+    those differences by path.
+    """
 
+    def patch(path: str) -> DataFrame:
+        sides = (index_entries(documents, path, PATIENT_ID) for documents in (old, new))
+        changes = materialize(index_changes(*sides))
+        added, removed = changes.where("kind = 'add'").drop("kind"), changes.where(
+            "kind = 'remove'"
+        )
+        update.upsert(index_name(path), added, [VALUE, PATIENT_ID], removed)
+        return changes
 
-def patch_index(update: Update, path: str, patients: DataFrame, entries: DataFrame) -> DataFrame:
-    """Make ``entries`` the index entries of ``patients``. Writes and returns the difference."""
-    stored = having_key(update.read(index_name(path)), patients, [PATIENT_ID])
-    changes = materialize(index_changes(stored, entries))
-    added, removed = changes.where("kind = 'add'").drop("kind"), changes.where("kind = 'remove'")
-    update.upsert(index_name(path), added, [VALUE, PATIENT_ID], removed)
-    return changes
+    differences, _ = concurrently(
+        update.spark,
+        lambda: for_each(update.spark, indexed_paths(update), patch),
+        lambda: update.upsert(PATIENTS.name, new, [PATIENT_ID], removed=old),
+    )
+    return differences
 
 
 def stored_rows(snapshot: Snapshot, level: str, tree: Node = PATIENTS) -> DataFrame:
     """One level of the stored documents as source rows, reading no other level's fields."""
-    paths = unnest_paths(tree, snapshot.read(tree.name), level)
-    return unnest(tree, snapshot.read(tree.name, paths), level)
+    return unnest(tree, snapshot.read(tree.name, unnest_paths(tree, level)), level)
 
 
 def read_for_counting(snapshot: Snapshot, *paths: str, name: str = PATIENTS.name) -> DataFrame:
     """The stored patients with just enough fields to count their elements, and ``paths``."""
-    return snapshot.read(name, [*counting_paths(PATIENTS, snapshot.read(name)), *paths])
-
-
-# A value of a stored row, and the aggregate that combines it over the parts of a document.
-Measure = tuple[Column, Callable[[str], Column]]
+    return snapshot.read(name, [*counting_paths(PATIENTS), *paths])
 
 
-def element_counts(documents: DataFrame) -> dict[str, Measure]:
+def element_counts() -> list[Column]:
     """How many elements a patient document has at each nested level."""
-    return {
-        name: (element_count(PATIENTS, documents, level), F.sum)
-        for level, name in COUNT_NAMES.items()
-    }
-
-
-def per_document(
-    documents: DataFrame, fields: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """One row of root ``fields`` and ``measures`` per patient document, whole or in parts."""
-    values = [value.alias(name) for name, (value, _) in measures.items()]
-    if not has_parts(documents):
-        return documents.select(PATIENT_ID, *fields, *values)
-    # Documents that share an id have the same parts.
-    parts = documents.select(PATIENT_ID, PART, *values).distinct()
-    totals = parts.groupBy(PATIENT_ID).agg(*(add(n).alias(n) for n, (_, add) in measures.items()))
-    heads = documents.where(~F.col(CONTINUED)).select(PATIENT_ID, *fields)
-    return join_on(heads, totals, [PATIENT_ID])
+    return [element_count(PATIENTS, level).alias(name) for level, name in COUNT_NAMES.items()]
 
 
 def as_json(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Hand the documents to other systems: as files, as tables again, or to a document database."""
 
 import json
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +15,15 @@ from chartfold.operators.keys import union_all
 from chartfold.operators.nesting import nest, project
 from chartfold.operators.ordering import number_rows
 from chartfold.operators.parts import PART, nest_in_parts, oversized_keys
+from chartfold.operators.sizing import with_stored_bytes
 from chartfold.operators.tree import Field, conform
-from chartfold.plans.collection import (
-    as_json,
-    build_documents,
-    ensure_patients,
-    has_unique_keys,
-    stored_rows,
-)
+from chartfold.plans.collection import as_json, ensure_patients, has_unique_keys, stored_rows
 from chartfold.plans.records import (
     DICTIONARY,
     DICTIONARY_KEY,
-    PATIENTS,
     PATIENT_ID,
     PATIENT_PATHS,
+    PATIENTS,
     SOURCE_TABLES,
 )
 from chartfold.sinks.document_database import (
@@ -41,8 +38,14 @@ from chartfold.sinks.store import Store, Update
 from chartfold.sources.files import Source, Tables, read_table, read_tables
 from chartfold.workspace import for_each
 
-# Room for the ``_id``, which is added to a document after it was measured.
+# Room for the ``_id``, which is added to a part after it was measured.
 _ID_BYTES = 64
+_URI_SETTING = "spark.mongodb.write.connection.uri"
+_DATABASE_SETTING = "spark.mongodb.write.database"
+
+
+class OversizedDocumentError(ValueError):
+    """A whole document is larger than the document database accepts."""
 
 
 def write_flat_documents(
@@ -66,7 +69,7 @@ def write_nested_documents(
     ``documents_per_file`` bounds the files for consumers that load one at a time; 0 does not.
     """
     name = f"{PATIENTS.name}_{file_format}"
-    documents = build_documents(PATIENTS, read_tables(spark, source, PATIENTS.tables))
+    documents = nest(PATIENTS, read_tables(spark, source, PATIENTS.tables))
     with Store(spark, target).update() as update:
         options = {"maxRecordsPerFile": str(documents_per_file)}
         update.replace(name, documents, file_format, options=options)
@@ -78,7 +81,7 @@ def documents_to_json(spark: SparkSession, source: Source, target: str | None =
     tables = read_tables(spark, source, SOURCE_TABLES)
     collections = {
         DICTIONARY.name: project(DICTIONARY, tables[DICTIONARY.table]),
-        PATIENTS.name: build_documents(PATIENTS, tables),
+        PATIENTS.name: nest(PATIENTS, tables),
     }
 
     def export(name: str) -> DataFrame:
@@ -96,7 +99,7 @@ def export_extended_json(
 ) -> DataFrame:
     """Write the patient documents as import files, with times marked as millisecond dates."""
     name = f"{PATIENTS.name}_extended_json"
-    documents = build_documents(PATIENTS, read_tables(spark, source, PATIENTS.tables))
+    documents = nest(PATIENTS, read_tables(spark, source, PATIENTS.tables))
     with Store(spark, target).update() as update:
         stage_extended_json(update, name, documents)
     patient_id = F.from_json("value", documents.select(PATIENT_ID).schema)[PATIENT_ID]
@@ -131,35 +134,54 @@ def unnest_documents(spark: SparkSession, source: Source, target: str | None = N
 def migrate_to_document_store(
     spark: SparkSession,
     source: Source,
-    target: str | None = None,
     database: DocumentDatabase | None = None,
+    layout: str = "whole",
 ) -> DataFrame:
-    """Replace both collections in a document database and declare their six indexes.
+    """Replace both collections in a live document database and declare their six indexes.
 
-    The database is ``database``, or the one in the connector's session settings. With neither,
-    the same load is written to ``target`` as import files and index commands. Documents above the
-    database's 16 MiB limit go in parts. Returns one row per index, with the load's
-    ``destination``; ``published`` is false if a repeated dictionary key refused it.
+    The database is ``database``, or the one in the connector's session settings; without either,
+    the job fails. With the ``layout`` "whole", a document above the database's 16 MiB fails the
+    job before anything is loaded. With "parts", all documents are loaded as ``split_documents``
+    makes them. Returns one row per index; ``published`` is false if a repeated dictionary key
+    refused the load.
     """
-    tables = conform(PATIENTS, read_tables(spark, source, SOURCE_TABLES))
-    dictionary = _dictionary_to_load(tables)
-    collections = [dictionary, _patients_to_load(tables)]
     database = database or _configured_database(spark)
-    if not has_unique_keys(dictionary.documents):
-        loaded = {}
-    elif database:
-        loaded = replace_collections(database, collections)
-    else:
+    return _load(spark, source, layout, "database", partial(replace_collections, database))
+
+
+def write_import_files(
+    spark: SparkSession, source: Source, target: str | None = None, layout: str = "whole"
+) -> DataFrame:
+    """Write the load of ``migrate_to_document_store`` as import files and index commands.
+
+    This is for a database that the cluster cannot reach. No database is changed.
+    """
+
+    def write(collections: Sequence[Collection]) -> dict[str, int]:
         with Store(spark, target).update() as update:
-            loaded = {each.name: _stage_import_files(update, each) for each in collections}
+            return {each.name: _stage_import_files(update, each) for each in collections}
+
+    return _load(spark, source, layout, "import files", write)
+
 
+def _load(
+    spark: SparkSession,
+    source: Source,
+    layout: str,
+    destination: str,
+    deliver: Callable[[Sequence[Collection]], Mapping[str, int]],
+) -> DataFrame:
+    tables = conform(PATIENTS, read_tables(spark, source, SOURCE_TABLES))
+    dictionary = _dictionary_to_load(tables)
+    collections = [dictionary, _patients_to_load(tables, layout)]
+    loaded = deliver(collections) if has_unique_keys(dictionary.documents) else {}
     report = [
         {
             "collection": collection.name,
             "documents": loaded.get(collection.name, 0),
             "index_name": index.name,
             "is_unique": index.unique,
-            "destination": "database" if database else "import files",
+            "destination": destination,
             "published": bool(loaded),
         }
         for collection in collections
@@ -168,9 +190,11 @@ def migrate_to_document_store(
     return spark.createDataFrame(pa.Table.from_pylist(report))
 
 
-def _configured_database(spark: SparkSession) -> DocumentDatabase | None:
-    uri = spark.conf.get("spark.mongodb.write.connection.uri", None)
-    return DocumentDatabase(uri, spark.conf.get("spark.mongodb.write.database")) if uri else None
+def _configured_database(spark: SparkSession) -> DocumentDatabase:
+    uri, name = (spark.conf.get(setting, None) for setting in (_URI_SETTING, _DATABASE_SETTING))
+    if not (uri and name):
+        raise ValueError(f"set {_URI_SETTING} and {_DATABASE_SETTING}, or use write_import_files")
+    return DocumentDatabase(uri, name)
 
 
 def _dictionary_to_load(tables: Tables) -> Collection:
@@ -179,18 +203,23 @@ def _dictionary_to_load(tables: Tables) -> Collection:
     return Collection(DICTIONARY.name, identified, [Index(DICTIONARY_KEY, unique=True)])
 
 
-def _patients_to_load(tables: Tables) -> Collection:
-    """Patient ids may repeat, so a document's ``_id`` is the number of its source row."""
-    tree = PATIENTS.with_field(PATIENTS.name, Field("row", "_row"))
+def _patients_to_load(tables: Tables, layout: str) -> Collection:
+    """Patient ids may repeat, so an ``_id`` is the number of a source row, with that of a part."""
+    if layout not in ("whole", "parts"):
+        raise ValueError(f'the layout is "whole" or "parts", not "{layout}"')
+    tree = PATIENTS.with_field(PATIENTS.name, Field("_id", "_row"))
     tables = {**tables, "patients": number_rows(tables["patients"], "_row")}
-    max_bytes = MAX_DOCUMENT_BYTES - _ID_BYTES
-    oversized = oversized_keys(tree, tables, max_bytes)
-    if oversized.isEmpty():
-        documents, identity = nest(tree, tables), F.col("row")
+    if layout == "whole":
+        sized = with_stored_bytes(tree, tables).select(tree.key, "stored_bytes")
+        if oversized := sized.where(F.col("stored_bytes") > MAX_DOCUMENT_BYTES).first():
+            message = 'the document of patient {} takes {} bytes; use the layout "parts"'
+            raise OversizedDocumentError(message.format(*oversized))
+        documents, identity = nest(tree, tables), F.col("_id")
     else:
-        documents = nest_in_parts(tree, tables, oversized, max_bytes)
-        identity = F.struct("row", PART)
-    identified = documents.select(identity.alias("_id"), "*").drop("row")
+        max_bytes = MAX_DOCUMENT_BYTES - _ID_BYTES
+        documents = nest_in_parts(tree, tables, oversized_keys(tree, tables, max_bytes), max_bytes)
+        identity = F.struct(F.col("_id").alias("row"), PART)
+    identified = documents.select(identity.alias("_id"), *documents.drop("_id").columns)
     return Collection(PATIENTS.name, identified, [Index([path]) for path in PATIENT_PATHS])
 
 

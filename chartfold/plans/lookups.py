@@ -1,8 +1,9 @@
 """Find stored documents by a root or nested value.
 
 ``find_where`` and ``find_among`` answer from any published snapshot. A match always brings the
-whole document, once, however many of its elements match. The jobs below are self-contained: they
-use the collection and index in ``target`` if those are there, and first store them if not.
+whole document, once, however many of its elements match. The index names the patients, and only
+the buckets of the collection that hold those are read. The jobs below are self-contained: they use
+the collection and index in ``target`` if those are there, and first store them if not.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,19 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from chartfold.functions.nested import values_at
 from chartfold.functions.times import iso_time, within
-from chartfold.operators.indexes import VALUE, fetch
+from chartfold.operators.indexes import VALUE
 from chartfold.operators.keys import filled, having_key, union_all
 from chartfold.operators.nesting import project
-from chartfold.operators.parts import has_parts
 from chartfold.plans.collection import (
     as_json,
     ensure_dictionary,
     ensure_patients,
     index_name,
-    stage_collections,
     stage_indexes,
+    stage_missing_dictionary,
+    stage_missing_patients,
 )
 from chartfold.plans.records import (
     ADMISSION_ID,
@@ -33,28 +33,25 @@ from chartfold.plans.records import (
     DICTIONARY_KEY,
     ICD_CODE,
     NOTE_TIME,
-    PATIENTS,
     PATIENT_ID,
     PATIENT_PATHS,
-    SOURCE_TABLES,
+    PATIENTS,
 )
 from chartfold.sinks.store import Snapshot, Store
-from chartfold.sources.files import Source, read_table, read_tables
+from chartfold.sources.files import Source, read_table
+from chartfold.workspace import concurrently, materialize
 
 
 def find_where(snapshot: Snapshot, path: str, condition: Callable[[Column], Column]) -> DataFrame:
     """The patient documents in which a single non-null value at ``path`` meets the condition."""
-    documents = snapshot.read(PATIENTS.name)
     hits = snapshot.read(index_name(path)).where(condition(F.col(VALUE)))
-    # Testing each row would miss the other parts of a document that matches in one.
-    scan = None if has_parts(documents) else F.exists(F.array_compact(values_at(path)), condition)
-    return fetch(documents, hits, PATIENT_ID, or_scan=scan)
+    return snapshot.fetch(PATIENTS.name, hits, PATIENT_ID)
 
 
 def find_among(snapshot: Snapshot, path: str, values: DataFrame) -> DataFrame:
     """The patient documents that have any of ``values``, a table of one column, at ``path``."""
     hits = having_key(snapshot.read(index_name(path)), values.toDF(VALUE), [VALUE])
-    return fetch(snapshot.read(PATIENTS.name), hits, PATIENT_ID)
+    return snapshot.fetch(PATIENTS.name, materialize(hits), PATIENT_ID)
 
 
 def entries_as_text(indexes: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,14 +69,18 @@ def entries_as_text(indexes: Mapping[str, DataFrame]) -> DataFrame:
 def build_lookup_indexes(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Store both collections with all six access paths, and list the patients' index entries.
+    """Build the six access paths over the stored collections, and list the patients' entries.
 
     The entries are derived from the stored documents, and replace all earlier ones. Null values and
-    empty arrays give none.
+    empty arrays give none. No stored document changes: a collection is loaded from the source only
+    if the target lacks it.
     """
-    tables = read_tables(spark, source, SOURCE_TABLES)
     with Store(spark, target).update() as update:
-        stage_collections(update, tables)
+        concurrently(
+            spark,
+            lambda: stage_missing_dictionary(update, source),
+            lambda: stage_missing_patients(update, source),
+        )
         stage_indexes(update, PATIENT_PATHS)
     return entries_as_text({path: update.read(index_name(path)) for path in PATIENT_PATHS})
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartfold.operators.nesting import nest
 from chartfold.operators.tree import Field, Node
-from chartfold.plans.collection import arrays_as_json, build_documents
+from chartfold.plans.collection import arrays_as_json
 from chartfold.sources.files import Source, read_tables
 
 LINES = Node(
@@ -42,4 +43,4 @@ CUSTOMERS = Node(
 def customer_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Nest each customer's orders and their lines, from a declared tree and nothing else."""
     tables = read_tables(spark, source, CUSTOMERS.tables)
-    return arrays_as_json(CUSTOMERS, build_documents(CUSTOMERS, tables))
+    return arrays_as_json(CUSTOMERS, nest(CUSTOMERS, tables))

@@ -1,6 +1,6 @@
 """Searches beyond a single indexed value: cohorts, words in notes and paged patient lists."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from chartfold.functions.text import word_count
 from chartfold.functions.times import within
 from chartfold.operators.duplicates import with_fingerprints
-from chartfold.operators.keys import filled, having_key, join_on
+from chartfold.operators.keys import filled, join_on
 from chartfold.operators.ordering import OrderedGroups, preceding
-from chartfold.operators.parts import CONTINUED, PART, has_parts
 from chartfold.plans.collection import as_json, ensure_patients
 from chartfold.plans.links import admission_owners
-from chartfold.plans.records import PATIENT_ID, PATIENTS
+from chartfold.plans.records import PATIENTS
 from chartfold.sinks.store import Store
 from chartfold.sources.files import Source, read_tables
 
@@ -33,54 +32,25 @@ def lookup_cohort(
     """Store a study cohort: the patients with a qualifying admission, and only those admissions.
 
     One and the same admission must begin in the period, include an ICU stay and have
-    ``with_code`` but not ``without_code``. On whole documents this is one scan with no shuffle.
+    ``with_code`` but not ``without_code``. This is one scan with no shuffle.
     """
 
-    def facts(admission: Column) -> dict[str, Column]:
+    def qualifies(admission: Column) -> Column:
         codes = F.array_compact(admission["diagnoses"]["icdCode"])
-        return {
-            "in_period": within(admission["admitTime"], start, end),
-            "in_icu": F.size(admission["icuStays"]) > 0,
-            "included": F.array_contains(codes, with_code),
-            "excluded": F.array_contains(codes, without_code),
-        }
+        return (
+            within(admission["admitTime"], start, end)
+            & (F.size(admission["icuStays"]) > 0)
+            & F.array_contains(codes, with_code)
+            & ~F.array_contains(codes, without_code)
+        )
 
     snapshot = ensure_patients(spark, source, target)
     documents = snapshot.read(PATIENTS.name)
-    if has_parts(documents):
-        cohort = _cohort_in_parts(documents, facts)
-    else:
-        kept = F.filter("admissions", lambda admission: _qualifies(**facts(admission)))
-        cohort = documents.withColumn("admissions", kept).where("size(admissions) > 0")
+    cohort = documents.withColumn("admissions", F.filter("admissions", qualifies))
+    cohort = cohort.where("size(admissions) > 0")
     return as_json(Store(spark, snapshot.root).publish({COHORT: cohort}).read(COHORT))
 
 
-def _qualifies(in_period: Column, in_icu: Column, included: Column, excluded: Column) -> Column:
-    return in_period & in_icu & included & ~excluded
-
-
-def _cohort_in_parts(
-    documents: DataFrame, facts: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """An admission may span parts, so its facts are combined before any part is filtered."""
-
-    def identity(admission: Column) -> Column:
-        return F.struct(*(admission[name].alias(name) for name in ("admissionId", "admitTime")))
-
-    piece, whole = F.col("piece"), [PATIENT_ID, "admission"]
-    pieces = documents.select(PATIENT_ID, PART, F.explode("admissions").alias("piece"))
-    pieces = pieces.withColumn("admission", identity(piece))
-    combined = {name: F.bool_or(fact) for name, fact in facts(piece).items()}
-    qualified = pieces.groupBy(*whole).agg(_qualifies(**combined).alias("ok")).where("ok")
-    chosen = having_key(pieces, qualified, whole).groupBy(PATIENT_ID, PART)
-    chosen = chosen.agg(F.collect_set("admission").alias("chosen"))
-
-    members = having_key(documents, qualified, [PATIENT_ID])
-    kept = F.filter("admissions", lambda each: F.array_contains("chosen", identity(each)))
-    cohort = join_on(members, chosen, [PATIENT_ID, PART], "left").withColumn("admissions", kept)
-    return cohort.drop("chosen").where((F.size("admissions") > 0) | ~F.col(CONTINUED))
-
-
 def note_text_search(
     spark: SparkSession, source: Source, terms: Sequence[str] = ("fever", "rash")
 ) -> DataFrame:

@@ -10,9 +10,9 @@ from chartfold.functions.json_text import to_json
 from chartfold.functions.nested import or_empty
 from chartfold.functions.times import epoch_micros, floor_time
 from chartfold.operators.keys import join_on, union_all
-from chartfold.operators.nesting import group_to_array, project
+from chartfold.operators.nesting import group_to_array, nest, project
 from chartfold.operators.tree import Node, conform
-from chartfold.plans.collection import arrays_as_json, build_documents
+from chartfold.plans.collection import arrays_as_json
 from chartfold.plans.records import (
     ADMISSIONS,
     DIAGNOSES,
@@ -148,4 +148,4 @@ def _projected(spark: SparkSession, source: Source, node: Node) -> DataFrame:
 
 
 def _nested(spark: SparkSession, source: Source, tree: Node) -> DataFrame:
-    return arrays_as_json(tree, build_documents(tree, read_tables(spark, source, tree.tables)))
+    return arrays_as_json(tree, nest(tree, read_tables(spark, source, tree.tables)))

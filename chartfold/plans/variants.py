@@ -7,16 +7,11 @@ from chartfold.functions.bson_size import value_bytes
 from chartfold.functions.text import text_bytes
 from chartfold.operators.duplicates import losing_rows, winning_rows
 from chartfold.operators.keys import having_key, join_on, union_all
+from chartfold.operators.nesting import nest
 from chartfold.operators.packing import pack
-from chartfold.operators.parts import PART, nest_in_parts, oversized_keys
+from chartfold.operators.parts import PART, begun_count, nest_in_parts, oversized_keys
 from chartfold.operators.tree import Field, conform
-from chartfold.plans.collection import (
-    arrays_as_json,
-    as_json,
-    build_documents,
-    element_counts,
-    ensure_patients,
-)
+from chartfold.plans.collection import arrays_as_json, as_json, ensure_patients
 from chartfold.plans.links import with_title
 from chartfold.plans.records import (
     ADMISSIONS,
@@ -44,7 +39,7 @@ def admission_documents(
 ) -> DataFrame:
     """Store smaller documents rooted at the admission, whether or not its patient is known."""
     tree = STANDALONE_ADMISSIONS
-    documents = build_documents(tree, read_tables(spark, source, tree.tables))
+    documents = nest(tree, read_tables(spark, source, tree.tables))
     stored = Store(spark, target).publish({tree.name: documents}).read(tree.name)
     shown = stored.drop("visitType", "insurancePlan", "maritalStatus", "arrivalSource")
     return arrays_as_json(tree, shown)
@@ -62,7 +57,7 @@ def deduplicated_documents(
     ids = {node.table: node.id_column for node in PATIENTS.walk()}
     winners = {name: winning_rows(tables[name], key) for name, key in ids.items()}
     losers = {f"duplicates_{name}": losing_rows(tables[name], key) for name, key in ids.items()}
-    documents = build_documents(PATIENTS, winners)
+    documents = nest(PATIENTS, winners)
     published = Store(spark, target).publish({DEDUPLICATED: documents, **losers})
     return as_json(published.read(DEDUPLICATED))
 
@@ -72,7 +67,7 @@ def titled_documents(spark: SparkSession, source: Source, target: str | None = N
     tables = read_tables(spark, source, SOURCE_TABLES)
     tables[DIAGNOSES.table] = with_title(tables[DIAGNOSES.table], tables[DICTIONARY.table])
     tree = PATIENTS.with_field(DIAGNOSES.name, Field("longTitle", "long_title"))
-    published = Store(spark, target).publish({TITLED: build_documents(tree, tables)})
+    published = Store(spark, target).publish({TITLED: nest(tree, tables)})
     return as_json(published.read(TITLED))
 
 
@@ -113,7 +108,7 @@ def split_documents(
         PATIENT_ID,
         PART,
         value_bytes(F.struct(*parts.columns), parts.schema).alias("stored_bytes"),
-        *(count.alias(name) for name, (count, _) in element_counts(parts).items()),
+        *(begun_count(PATIENTS, level).alias(name) for level, name in COUNT_NAMES.items()),
     )
 
 

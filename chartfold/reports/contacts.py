@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from chartfold.operators.graph import connected_components
 from chartfold.operators.intervals import MUST_OVERLAP, number_runs
-from chartfold.operators.keys import filled, having_key, join_on, union_all
+from chartfold.operators.keys import filled, having_key, join_on
 from chartfold.operators.overlaps import overlap_counts
 from chartfold.plans.links import with_patient
 from chartfold.reports.intensive_care import OCCUPIES_A_WARD
+from chartfold.sinks.store import Snapshot, Update
 from chartfold.sources.files import Source, Tables, read_tables
-from chartfold.workspace import concurrently, materialize
+from chartfold.workspace import concurrently, materialize, new_folder
 
 _PATIENT = ["patient_id"]
 _RUN = ["ward", "run"]
@@ -42,30 +43,28 @@ def ward_contact_tracing(spark: SparkSession, source: Source, code: str = "C201"
     """Trace forward in time who could have been exposed to the patients diagnosed with ``code``.
 
     Those index patients count as exposed from the admission with that diagnosis. Each step follows
-    only the patients whose exposure has just moved earlier, until none has.
+    only the patients whose exposure has just moved earlier, until none has. It reads just the
+    buckets with their stays and runs, and writes just the exposures that move.
     """
     tables = read_tables(spark, source, ["admission", "icu_stays", "diagnosis_icd"])
-    spells = materialize(_with_runs(_spells(tables)))
+    spells = materialize(_with_runs(_spells(tables)).withColumn("run_hash", F.xxhash64(*_RUN)))
     admissions = filled(tables["admission"], "patient_id", "admission_id", "admit_time")
     diagnosed = tables["diagnosis_icd"].where(F.col("icd_code") == code)
-    exposed = materialize(
+    moved = materialize(
         having_key(admissions, diagnosed, ["admission_id"])
         .groupBy("patient_id")
-        .agg(F.min("admit_time").alias("exposed_at"))
-        .withColumns({"is_index": F.lit(True), "moved": F.lit(True)})
+        .agg(F.min("admit_time").alias("exposed_at"), F.lit(True).alias("is_index"))
     )
-    while not exposed.where("moved").isEmpty():
-        known, reached = F.min("exposed_at"), F.min("reached_at")
-        exposed = materialize(
-            union_all([exposed, _reached_by(exposed.where("moved"), spells)])
-            .groupBy("patient_id")
-            .agg(
-                F.least(known, reached).alias("exposed_at"),
-                F.bool_or("is_index").eqNullSafe(True).alias("is_index"),
-                (known.isNull() | (reached < known)).alias("moved"),
-            )
-        )
-    return exposed.drop("moved")
+    work = Update(spark, new_folder(spark, "tracing"))
+    concurrently(
+        spark,
+        lambda: work.replace("spells_by_patient", spells, bucket_by="patient_id"),
+        lambda: work.replace("spells_by_run", spells, bucket_by="run_hash"),
+        lambda: work.replace("exposed", moved, bucket_by="patient_id"),
+    )
+    while not (moved := materialize(_exposed_earlier_by(moved, work))).isEmpty():
+        work.upsert("exposed", moved, _PATIENT)
+    return work.read("exposed")
 
 
 def _spells(tables: Tables) -> DataFrame:
@@ -93,13 +92,22 @@ def _contact_counts(spells: DataFrame) -> DataFrame:
     return materialize(counts.toDF("patient_id", "contacts"))
 
 
-def _reached_by(carriers: DataFrame, spells: DataFrame) -> DataFrame:
-    """Whom the carriers expose through the runs that they are part of, and when."""
-    onsets = (
-        join_on(spells, carriers, _PATIENT)
+def _exposed_earlier_by(carriers: DataFrame, work: Snapshot) -> DataFrame:
+    """Whom the carriers expose earlier than was known, through the runs that they are part of."""
+    onsets = materialize(
+        join_on(work.fetch("spells_by_patient", carriers, "patient_id"), carriers, _PATIENT)
         .where("exposed_at < exited")
-        .groupBy(*_RUN)
+        .groupBy(*_RUN, "run_hash")
         .agg(F.min(F.greatest("exposed_at", "entered")).alias("onset"))
     )
-    present = join_on(spells, onsets, _RUN).where("onset < exited")
-    return present.select("patient_id", F.greatest("onset", "entered").alias("reached_at"))
+    reached = materialize(
+        join_on(work.fetch("spells_by_run", onsets, "run_hash"), onsets, [*_RUN, "run_hash"])
+        .where("onset < exited")
+        .groupBy("patient_id")
+        .agg(F.min(F.greatest("onset", "entered")).alias("reached_at"))
+    )
+    return (
+        join_on(reached, work.fetch("exposed", reached, "patient_id"), _PATIENT, "left")
+        .where("exposed_at IS NULL OR reached_at < exposed_at")
+        .selectExpr("patient_id", "reached_at AS exposed_at", "is_index IS TRUE AS is_index")
+    )

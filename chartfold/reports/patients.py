@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.nested import values_at
 from chartfold.functions.times import micros_between
-from chartfold.operators.indexes import index_entries
-from chartfold.operators.keys import join_on, union_all
+from chartfold.operators.keys import union_all
 from chartfold.operators.nesting import address, key_column
 from chartfold.operators.ordering import OrderedGroups, preceding
-from chartfold.operators.parts import has_parts
 from chartfold.operators.similarity import similar_sets
 from chartfold.operators.tree import Node
-from chartfold.plans.collection import (
-    element_counts,
-    ensure_patients,
-    per_document,
-    read_for_counting,
-)
+from chartfold.plans.collection import element_counts, ensure_patients, read_for_counting
 from chartfold.plans.links import patient_codes
 from chartfold.plans.records import (
     ADMISSIONS,
@@ -36,27 +29,22 @@ from chartfold.sources.files import Source, read_tables
 def patient_summary(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Flatten each stored patient document into one row of totals and latest values.
 
-    On whole documents this is one scan of a few nested fields, with no shuffle.
+    This is one scan of a few nested fields, with no shuffle.
     """
     snapshot = ensure_patients(spark, source, target)
     paths = ADMIT_TIME, ICD_CODE, NOTE_TIME, "admissions.insurancePlan"
     documents = read_for_counting(snapshot, *paths)
     codes = F.array_distinct(F.array_compact(values_at(ICD_CODE)))
     ranked = F.expr("transform(admissions, a -> (a.admitTime, a.admissionId, a.insurancePlan))")
-    measures = {
-        **element_counts(documents),
-        "distinct_codes": (F.size(codes).cast("long"), F.max),
-        "first_admit": (F.array_min(values_at(ADMIT_TIME)), F.min),
-        "last_admit": (F.array_max(values_at(ADMIT_TIME)), F.max),
-        "last_note_time": (F.array_max(values_at(NOTE_TIME)), F.max),
-        "latest": (F.array_max(ranked), F.max),
-    }
-    summary = per_document(documents, [], measures)
-    if has_parts(documents):
-        # The parts' numbers of distinct codes do not combine, so count across them.
-        entries = index_entries(documents, ICD_CODE, PATIENT_ID).distinct()
-        summary = join_on(summary, entries.groupBy(PATIENT_ID).count(), [PATIENT_ID], "left")
-        summary = summary.withColumn("distinct_codes", F.coalesce("count", F.lit(0))).drop("count")
+    summary = documents.select(
+        PATIENT_ID,
+        *element_counts(),
+        F.size(codes).cast("long").alias("distinct_codes"),
+        F.array_min(values_at(ADMIT_TIME)).alias("first_admit"),
+        F.array_max(values_at(ADMIT_TIME)).alias("last_admit"),
+        F.array_max(values_at(NOTE_TIME)).alias("last_note_time"),
+        F.array_max(ranked).alias("latest"),
+    )
     plan = F.when(F.col("last_admit").isNotNull(), F.col("latest.insurancePlan"))
     return summary.withColumn("latest_plan", plan).drop("latest")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartfold.filesystem import FileSystem
-from chartfold.operators.indexes import fetch
+from chartfold.sinks.buckets import is_among
 
 
 @dataclass(frozen=True)
@@ -28,4 +28,5 @@ class PartitionedTable:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The rows of just those folders in which ``rows`` belong."""
-        return fetch(self.read(), rows, self.column)
+        values = {value for (value,) in rows.select(self.column).distinct().collect()}
+        return self.read().where(is_among(self.column, values))

@@ -4,16 +4,17 @@ Spark's overwrite mode deletes the old files first, so a failed job leaves nothi
 every write goes to a new folder, and a small numbered manifest says which folders are current::
 
     <root>/_versions/0000000002.json
-    <root>/patients/2-<random>/part-*.parquet
+    <root>/patients/2-<random>/_bucket=7/part-*.parquet
 
 Writing that manifest is the only step that readers notice. A stopped run leaves folders that no
-manifest names, so it needs no clean-up before the next. Nothing is ever deleted from a target;
-``Store.unused_folders`` lists what a retention job may remove.
+manifest names, so it needs no clean-up before the next. A run deletes only on request, and only
+folders that it wrote itself; ``Store.unused_folders`` lists what a retention job may remove.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,15 +27,17 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chartfold.filesystem import FileSystem
 from chartfold.functions.nested import narrow_schema
-from chartfold.operators.keys import join_on, union_all
+from chartfold.operators.keys import having_key, join_on, union_all
+from chartfold.sinks.buckets import BUCKET, MAX_BROADCAST_KEYS, Wanted, in_buckets
 from chartfold.workspace import for_each, new_folder
 
-# Readers open every patch of a dataset, so at this many they are merged into one.
+# Readers open every patch of a dataset, so at this many the newest are merged.
 MAX_PATCHES = 8
-# Up to this many patched keys are broadcast, so that a read does not shuffle the full load.
-MAX_BROADCAST_KEYS = 2_000_000
 
 _REMOVED = "_removed"
+_FOLDER_NAME = re.compile(r"(\d+)-[0-9a-f]{32}")
+
+_written_by_this_run: set[str] = set()
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -43,15 +46,21 @@ class ConcurrentUpdateError(RuntimeError):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where a dataset's rows lie: a full load and its appends, and the patches of upserts."""
+    """Where a dataset's rows lie: a full load, and the patches of upserts with their row counts.
+
+    ``loaded`` is the version that last replaced the content. Patching and compacting keep it.
+    """
 
     folders: list[str]
     file_format: str
     schema: dict | None = None
     options: dict[str, str] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
+    buckets: int = 0
+    loaded: int = 0
     key: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    patch_rows: int = 0
+    patches: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -73,29 +82,48 @@ class Snapshot:
 
     def read(self, name: str, paths: Iterable[str] | None = None) -> DataFrame:
         """A dataset's rows; with ``paths``, only those nested fields are read from the files."""
+        return self._read(self._dataset(name), paths, lambda folder: [folder])
+
+    def fetch(self, name: str, wanted: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` occurs in ``wanted``, each once; null matches null.
+
+        If the dataset is bucketed by that key, no file of any other bucket is listed or opened.
+        """
         dataset = self._dataset(name)
+        if dataset.bucket_by != key:
+            return having_key(self.read(name), wanted, [key])
+        keys = Wanted.of(wanted, StructType.fromJson(dataset.schema)[key], dataset.buckets)
+        return keys.among(self._read(dataset, None, keys.subfolders))
+
+    def _dataset(self, name: str) -> Dataset:
+        if name not in self:
+            raise KeyError(f"no dataset {name} is published in {self.root}")
+        return self.datasets[name]
+
+    def _read(
+        self, dataset: Dataset, paths: Iterable[str] | None, parts_of: Callable[[str], list[str]]
+    ) -> DataFrame:
         schema = StructType.fromJson(dataset.schema)
         if paths is not None:
             schema = narrow_schema(schema, [*paths, *dataset.key])
-        folders = [f"{self.root}/{folder}" for folder in dataset.folders]
-        rows = self.spark.read.load(folders, dataset.file_format, schema)
-        if not dataset.patches:
+        folders = [part for folder in dataset.folders for part in parts_of(f"{self.root}/{folder}")]
+        rows = self._scan(dataset, folders, schema)
+        patched = [
+            parts for folder in dataset.patches if (parts := parts_of(f"{self.root}/{folder}"))
+        ]
+        if not patched:
             return rows
-        patches, are_few = self._patches(dataset, schema), dataset.patch_rows <= MAX_BROADCAST_KEYS
+        patches = [self._scan(dataset, parts, _with_removal_mark(schema)) for parts in patched]
+        are_few = sum(dataset.patches.values()) <= MAX_BROADCAST_KEYS
         keys = union_all(patches).select(*dataset.key)
         keys = F.broadcast(keys) if are_few else keys.distinct()
         merged = _merge_patches(patches, dataset.key, are_few)
         current = merged.where(~F.col(_REMOVED)).drop(_REMOVED)
         return join_on(rows, keys, dataset.key, "left_anti").unionByName(current)
 
-    def _dataset(self, name: str) -> Dataset:
-        if name not in self:
-            raise KeyError(f"no dataset {name} is published in {self.root}")
-        return self.datasets[name]
-
-    def _patches(self, dataset: Dataset, schema: StructType) -> list[DataFrame]:
-        reader = self.spark.read.schema(StructType([*schema, StructField(_REMOVED, BooleanType())]))
-        return [reader.parquet(f"{self.root}/{folder}") for folder in dataset.patches]
+    def _scan(self, dataset: Dataset, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", bool(dataset.bucket_by))
+        return reader.load(folders, dataset.file_format, schema)
 
 
 class Update(Snapshot):
@@ -108,40 +136,38 @@ class Update(Snapshot):
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        bucket_by: str | None = None,
+        clustered: bool = False,
     ) -> None:
-        """Make ``rows`` the whole content of a dataset."""
-        folder, options = self._new_folder(name), dict(options or {})
-        writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
-        writer.save(f"{self.root}/{folder}")
-        self.datasets[name] = Dataset([folder], file_format, rows.schema.jsonValue(), options)
+        """Make ``rows`` the whole content of a dataset.
+
+        ``bucket_by`` names the key for ``fetch``; there is one bucket per shuffle partition. Rows
+        that are ``clustered`` by that key already, as ``nest`` leaves them, need no shuffle.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if bucket_by else 0
+        layout = dict(options or {}), list(partition_by), bucket_by, buckets
+        dataset = Dataset([], file_format, rows.schema.jsonValue(), *layout, loaded=self.version)
+        self.datasets[name] = replace(
+            dataset, folders=[self._write(name, dataset, rows, clustered)]
+        )
 
     def replace_files(self, name: str, file_format: str, write: Callable[[str], None]) -> None:
         """Replace something that is not a table, such as a model. ``write`` gets a new path."""
         folder = self._new_folder(name)
         write(f"{self.root}/{folder}")
-        self.datasets[name] = Dataset([folder], file_format)
+        self.datasets[name] = Dataset([folder], file_format, loaded=self.version)
 
     def replace_all(self, datasets: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace several datasets, writing them side by side."""
         for_each(self.spark, datasets, lambda name: self.replace(name, datasets[name], file_format))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a dataset, which is created if it does not exist yet."""
-        earlier = self.datasets.get(name)
-        if earlier and earlier.patches:
-            raise ValueError(f"{name} has upserts; compact it before appending")
-        self.replace(name, rows)
-        if earlier:
-            folders = earlier.folders + self.datasets[name].folders
-            self.datasets[name] = replace(earlier, folders=folders)
-
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> None:
         """Let ``rows`` replace all stored rows with their keys, and drop the keys in ``removed``.
 
-        Only these rows and keys are written, however large the dataset. Repeating an upsert
-        changes nothing. A dataset that does not exist yet is created.
+        Only these rows and keys are written, however large the dataset. A key in both keeps its new
+        rows. Repeating an upsert changes nothing. A dataset that does not exist yet is created.
         """
         if name not in self:
             self.replace(name, rows)
@@ -153,36 +179,51 @@ class Update(Snapshot):
         if dataset.patches and dataset.key != list(key):
             raise ValueError(f"{name} is already keyed by {', '.join(dataset.key)}")
 
+        def read_patch(folder: str) -> DataFrame:
+            return self._scan(dataset, [f"{self.root}/{folder}"], _with_removal_mark(schema))
+
         patch = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             patch = union_all([patch, removed.select(*key, F.lit(True).alias(_REMOVED))])
-        if len(dataset.patches) >= MAX_PATCHES:
-            patch = _merge_patches([*self._patches(dataset, schema), patch], key)
-            dataset = replace(dataset, patches=[], patch_rows=0)
-        folder = self._new_folder(name)
-        patch.write.parquet(f"{self.root}/{folder}")
-        written = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").count()
+        absorbed = _patches_to_merge(dataset.patches)
+        folder = self._write(
+            name, dataset, _merge_patches([*map(read_patch, absorbed), patch], key)
+        )
+        patches = {each: size for each, size in dataset.patches.items() if each not in absorbed}
+        patches[folder] = read_patch(folder).count()
+        self.datasets[name] = replace(dataset, key=list(key), patches=patches)
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of a dataset's folders and patches, in the same layout."""
+        dataset = self._dataset(name)
         self.datasets[name] = replace(
-            dataset,
-            key=list(key),
-            patches=[*dataset.patches, folder],
-            patch_rows=dataset.patch_rows + written,
+            dataset, folders=[self._write(name, dataset, rows)], patches={}
         )
 
     def compact(self, name: str) -> None:
-        """Rewrite a dataset into one folder with its patches applied, so reads need no join."""
+        """Fold a dataset's patches in, so that reads need no join. Rows end up in key order."""
         dataset, rows = self._dataset(name), self.read(name)
         if dataset.patches:
-            self.replace(name, rows.sortWithinPartitions(*dataset.key), options=dataset.options)
-        elif len(dataset.folders) > 1:
-            self.replace(name, rows)
+            self.rewrite(name, rows if dataset.bucket_by else rows.orderBy(*dataset.key))
 
     def withdraw(self, name: str) -> None:
         """Leave a dataset out of the new version, if there is one by that name."""
         self.datasets.pop(name, None)
 
+    def _write(self, name: str, dataset: Dataset, rows: DataFrame, clustered: bool = False) -> str:
+        folder, subfolders = self._new_folder(name), dataset.partition_by
+        if dataset.bucket_by:
+            rows, subfolders = in_buckets(
+                rows, dataset.bucket_by, dataset.buckets, clustered
+            ), [BUCKET]
+        writer = rows.write.format(dataset.file_format).options(**dataset.options)
+        writer.partitionBy(*subfolders).save(f"{self.root}/{folder}")
+        return folder
+
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{self.version}-{uuid.uuid4().hex}"
+        folder = f"{name}/{self.version}-{uuid.uuid4().hex}"
+        _written_by_this_run.add(f"{self.root}/{folder}")
+        return folder
 
 
 class Store:
@@ -236,24 +277,43 @@ class Store:
             update.replace_all(datasets, file_format)
         return update
 
+    def folders_of(self, name: str) -> dict[str, int]:
+        """All folders of a dataset that still exist, with the version each was written for."""
+        matches = map(_FOLDER_NAME.fullmatch, self._files.names_in(f"{self.root}/{name}"))
+        return {f"{self.root}/{name}/{match[0]}": int(match[1]) for match in matches if match}
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that neither the last ``keep_versions`` nor a run under way can need."""
+        """The folders that neither the last ``keep_versions`` nor a run under way can need.
+
+        That includes those of datasets that were withdrawn, or never published.
+        """
         if keep_versions < 1:
             raise ValueError("the newest version is always kept")
-        newest = self.snapshot()
+        newest = self.latest_version()
         used = {
-            folder
-            for version in range(newest.version + 1)[-keep_versions:]
+            f"{self.root}/{folder}"
+            for version in range(newest + 1)[-keep_versions:]
             for dataset in self.snapshot(version).datasets.values()
-            for folder in dataset.folders + dataset.patches
+            for folder in (*dataset.folders, *dataset.patches)
         }
         return [
-            f"{self.root}/{name}/{folder}"
-            for name in newest.datasets
-            for folder in self._files.names_in(f"{self.root}/{name}")
-            if f"{name}/{folder}" not in used and int(folder.partition("-")[0]) <= newest.version
+            folder
+            for name in self._files.names_in(self.root)
+            if not name.startswith("_")
+            for folder, version in self.folders_of(name).items()
+            if folder not in used and version <= newest
         ]
 
+    def remove_own_unused_folders(self) -> list[str]:
+        """Delete the unused folders that this very run wrote, and return those that it did not.
+
+        Earlier versions cannot be read afterwards.
+        """
+        unused = self.unused_folders()
+        for folder in _written_by_this_run.intersection(unused):
+            self._files.delete_folder(folder)
+        return [folder for folder in unused if folder not in _written_by_this_run]
+
     def _publish(self, update: Update) -> None:
         datasets = {name: asdict(dataset) for name, dataset in sorted(update.datasets.items())}
         draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
@@ -265,6 +325,21 @@ class Store:
         return f"{self.root}/_versions/{version:010d}.json"
 
 
+def _with_removal_mark(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(_REMOVED, BooleanType())])
+
+
+def _patches_to_merge(patches: Mapping[str, int]) -> list[str]:
+    """The newest patches, back to one that outweighs them. So a large patch is rarely rewritten."""
+    if len(patches) < MAX_PATCHES:
+        return []
+    folders, sizes = list(patches), list(patches.values())
+    first = len(sizes) - 1
+    while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return folders[first:]
+
+
 def _merge_patches(
     patches: Sequence[DataFrame], key: Sequence[str], keys_are_few: bool = False
 ) -> DataFrame:

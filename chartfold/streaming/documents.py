@@ -1,49 +1,63 @@
 """Streams that keep the patients collection, and tables on the way to it, current."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartfold.operators.indexes import VALUE, sorted_index
 from chartfold.operators.keys import having_key, join_on, union_all
-from chartfold.plans.changes import add_notes, refresh_patients
+from chartfold.plans.collection import index_name, stage_indexes
+from chartfold.plans.increments import add_notes, apply_changes
 from chartfold.plans.links import admission_owners
-from chartfold.plans.records import PATIENT_ID
+from chartfold.plans.records import ICD_CODE, PATIENT_ID, PATIENTS
 from chartfold.sinks.store import Store, Update
 from chartfold.sources.files import Tables
 from chartfold.streaming.runner import CATCH_UP, Trigger, start_updates, start_upserts
-from chartfold.workspace import materialize
+from chartfold.workspace import concurrently, materialize
 
 ASSEMBLED_ADMISSIONS = "assembled_admissions"
-CODE_INDEX = "diagnoses_by_code_and_patient"
+CODE_TOTALS = "diagnoses_by_code_and_patient"
 
 
 def follow_admission_changes(
-    changes: DataFrame, tables: Tables, store: Store, trigger: Trigger = CATCH_UP
+    changes: DataFrame, store: Store, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Keep the stored patients current from changes that come late, out of order or twice.
 
-    ``tables`` is the source from which the collection in ``store`` was built.
+    ``store`` comes from ``prepare_increments``. After a full load, the feed is read anew.
     """
+    return _follow(changes, store, "admission_changes", apply_changes, trigger)
 
-    def apply(update: Update, batch: DataFrame) -> None:
-        refresh_patients(update, tables, batch)
-
-    return start_updates(changes, store, "admission_changes", apply, trigger)
 
-
-def follow_notes(
-    notes: DataFrame, tables: Tables, store: Store, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
+def follow_notes(notes: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Add each arriving note, exactly once, to its admission in the stored patient documents.
 
-    ``tables`` is the source from which the collection in ``store`` was built. A batch rewrites
-    only the documents that gain a note.
+    ``store`` comes from ``prepare_increments``. After a full load, the feed is read anew, so it
+    must hold just the notes that the loaded source lacks: give a newer extract a new feed.
     """
+    return _follow(notes, store, "notes_into_documents", add_notes, trigger)
 
-    def apply(update: Update, batch: DataFrame) -> None:
-        add_notes(update, tables, batch)
 
-    return start_updates(notes, store, "notes_into_documents", apply, trigger)
+def _follow(
+    rows: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[Update, DataFrame], object],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """A full load discards what a stream has added, so its progress belongs to one load."""
+    loaded = store.snapshot().datasets[PATIENTS.name].loaded
+
+    def apply_to_that_load(update: Update, batch: DataFrame) -> None:
+        if update.datasets[PATIENTS.name].loaded != loaded:
+            raise RuntimeError(
+                f"the patients in {store.root} were reloaded; start the stream again"
+            )
+        apply(update, batch)
+
+    return start_updates(rows, store, f"{name}_since_{loaded}", apply_to_that_load, trigger)
 
 
 def assemble_admissions(
@@ -79,24 +93,37 @@ def index_diagnoses(
 ) -> StreamingQuery:
     """Maintain the entries from code to patient, with how often and when it was assigned.
 
-    ``tables`` holds the static patients and admissions. The stored entries are the only state: a
-    batch's totals are added to those it touches.
+    ``tables`` holds the static patients and admissions. The stored totals are the only state: a
+    batch adds to those it touches. Its entries also go into the index that lookups by code read.
     """
     key = ["icdCode", PATIENT_ID]
-    owners = materialize(admission_owners(tables))
-
-    def apply(update: Update, batch: DataFrame) -> None:
-        owned = join_on(batch.where("icd_code IS NOT NULL"), owners, ["admission_id"])
-        entries = owned.selectExpr("icd_code", "patient_id", "1L", "assigned_time", "assigned_time")
-        entries = entries.toDF(*key, "n", "first_assigned", "last_assigned")
-        if CODE_INDEX in update:
-            entries = materialize(entries)
-            entries = union_all([entries, having_key(update.read(CODE_INDEX), entries, key)])
-        totals = entries.groupBy(*key).agg(
+    with Store(store.spark).update() as static:
+        static.replace("owners", admission_owners(tables), bucket_by="admission_id")
+
+    def add_totals(update: Update, entries: DataFrame) -> None:
+        if CODE_TOTALS not in update:
+            update.replace(CODE_TOTALS, entries.limit(0), bucket_by=PATIENT_ID)
+        earlier = having_key(update.fetch(CODE_TOTALS, entries, PATIENT_ID), entries, key)
+        totals = union_all([entries, earlier]).groupBy(*key).agg(
             F.sum("n").alias("n"),
             F.min("first_assigned").alias("first_assigned"),
             F.max("last_assigned").alias("last_assigned"),
         )
-        update.upsert(CODE_INDEX, totals.sortWithinPartitions(*key), key)
+        update.upsert(CODE_TOTALS, totals, key)
+
+    def add_to_index(update: Update, entries: DataFrame) -> None:
+        if PATIENTS.name in update and index_name(ICD_CODE) not in update:
+            stage_indexes(update, [ICD_CODE])
+        added = sorted_index(entries.select(*key).toDF(VALUE, PATIENT_ID))
+        update.upsert(index_name(ICD_CODE), added, [VALUE, PATIENT_ID])
+
+    def apply(update: Update, batch: DataFrame) -> None:
+        coded = batch.where("icd_code IS NOT NULL")
+        owned = join_on(coded, static.fetch("owners", coded, "admission_id"), ["admission_id"])
+        entries = owned.selectExpr("icd_code", "patient_id", "1L", "assigned_time", "assigned_time")
+        entries = materialize(entries.toDF(*key, "n", "first_assigned", "last_assigned"))
+        concurrently(
+            store.spark, lambda: add_totals(update, entries), lambda: add_to_index(update, entries)
+        )
 
-    return start_updates(diagnoses, store, CODE_INDEX, apply, trigger)
+    return start_updates(diagnoses, store, CODE_TOTALS, apply, trigger)

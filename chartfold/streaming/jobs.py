@@ -5,7 +5,8 @@ Running a job again with the same ``target`` resumes it. ``source`` supplies the
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartfold.plans.collection import as_json, ensure_patients
+from chartfold.plans.collection import as_json
+from chartfold.plans.increments import prepare_increments
 from chartfold.plans.records import PATIENTS
 from chartfold.sinks.store import Store
 from chartfold.sources.files import Source, read_table, read_tables
@@ -17,10 +18,9 @@ def stream_admission_changes(
     spark: SparkSession, feeds: Feeds, target: str, source: Source
 ) -> DataFrame:
     """Keep the patients collection current from admission changes that arrive in any order."""
-    tables, store = read_tables(spark, source, PATIENTS.tables), Store(spark, target)
-    ensure_patients(spark, tables, target)
+    store = prepare_increments(spark, source, target)
     changes = feeds.read(spark, "admission_changes")
-    documents.follow_admission_changes(changes, tables, store, feeds.trigger).awaitTermination()
+    documents.follow_admission_changes(changes, store, feeds.trigger).awaitTermination()
     return as_json(store.read(PATIENTS.name))
 
 
@@ -28,10 +28,9 @@ def stream_notes_into_documents(
     spark: SparkSession, feeds: Feeds, target: str, source: Source
 ) -> DataFrame:
     """Add the notes that have arrived since the load to their admissions in the collection."""
-    tables, store = read_tables(spark, source, PATIENTS.tables), Store(spark, target)
-    ensure_patients(spark, tables, target)
+    store = prepare_increments(spark, source, target)
     arrivals = feeds.read(spark, "note_events")
-    documents.follow_notes(arrivals, tables, store, feeds.trigger).awaitTermination()
+    documents.follow_notes(arrivals, store, feeds.trigger).awaitTermination()
     return as_json(store.read(PATIENTS.name))
 
 
@@ -48,7 +47,7 @@ def stream_icd_index(spark: SparkSession, feeds: Feeds, target: str, source: Sou
     tables, store = read_tables(spark, source, ["patients", "admission"]), Store(spark, target)
     diagnoses = feeds.read(spark, "diagnosis_icd")
     documents.index_diagnoses(diagnoses, tables, store, feeds.trigger).awaitTermination()
-    return store.read(documents.CODE_INDEX)
+    return store.read(documents.CODE_TOTALS)
 
 
 def stream_note_ingest(spark: SparkSession, feeds: Feeds, target: str, source: Source) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartfold.functions.json_text import to_json
 from chartfold.functions.text import fingerprint, label_or_unknown, text_bytes
-from chartfold.functions.times import duration_micros, iso_month, micros_between, period_number
+from chartfold.functions.times import (
+    duration_micros,
+    iso_month,
+    micros_between,
+    period_number,
+    time_literal,
+)
 from chartfold.operators.keys import filled, having_key, join_on, lacking_key, union_all
 from chartfold.plans.records import SCHEMAS
 from chartfold.sinks.partitioned import PartitionedTable
@@ -21,17 +27,18 @@ AUTHOR_SESSIONS = "author_sessions"
 
 SESSION_BREAK = timedelta(hours=4)
 
+_LANDED = f"{SCHEMAS['note_events']}, digest BINARY, status STRING, note_month STRING"
+_SESSION_KEY = ["author", "session_start"]
+
 
 def accepted_notes(store: Store) -> PartitionedTable:
     """The notes that ``land_notes`` accepted, in one folder per month."""
-    schema = f"{SCHEMAS['note_events']}, digest BINARY, status STRING, note_month STRING"
-    return PartitionedTable(store.spark, f"{store.root}/accepted_notes", schema, "note_month")
+    return PartitionedTable(store.spark, f"{store.root}/accepted_notes", _LANDED, "note_month")
 
 
 def quarantined_notes(store: Store) -> PartitionedTable:
-    """The notes that ``land_notes`` set aside, in one folder per reason."""
-    schema = f"{SCHEMAS['note_events']}, digest BINARY, status STRING"
-    return PartitionedTable(store.spark, f"{store.root}/quarantined_notes", schema, "status")
+    """The notes that ``land_notes`` set aside, in one folder per month and one for no time."""
+    return PartitionedTable(store.spark, f"{store.root}/quarantined_notes", _LANDED, "note_month")
 
 
 def land_notes(
@@ -40,7 +47,7 @@ def land_notes(
     """Land each distinct note once, setting aside those that could not be embedded.
 
     A landed row carries the SHA-256 of all its columns. A batch appends only the rows whose digest
-    is neither in the folders of its months nor in the quarantine. That drops a redelivery however
+    is in neither table's folders for its months. That drops a redelivery however
     late it comes, and also makes a batch that crashed halfway safe to run again.
     """
     accepted, quarantined = accepted_notes(store), quarantined_notes(store)
@@ -56,7 +63,7 @@ def land_notes(
         month = iso_month(F.col("note_time"))
         digest = fingerprint(to_json(F.struct(*batch.columns)))
         batch = batch.withColumns({"digest": digest, "note_month": month})
-        landed = union_all([accepted.read_beside(batch), quarantined.read()])
+        landed = union_all([accepted.read_beside(batch), quarantined.read_beside(batch)])
         repeats = having_key(landed, batch, ["digest"])
         fresh = lacking_key(batch.distinct(), repeats, ["digest"])
         fresh = join_on(fresh, known.withColumn("is_known", F.lit(True)), ["admission_id"], "left")
@@ -64,7 +71,7 @@ def land_notes(
         concurrently(
             store.spark,
             lambda: accepted.append(fresh.where("status = 'accepted'")),
-            lambda: quarantined.append(fresh.where("status != 'accepted'").drop("note_month")),
+            lambda: quarantined.append(fresh.where("status != 'accepted'")),
         )
 
     return start_updates(notes, store, "note_ingest", apply, trigger)
@@ -78,7 +85,7 @@ def landing_report(store: Store) -> DataFrame:
         "note_time",
         F.octet_length("note_text").cast("long").alias("text_bytes"),
         "status",
-        "note_month",
+        F.when(F.col("status") == "accepted", F.col("note_month")).alias("note_month"),
     )
 
 
@@ -109,7 +116,8 @@ def track_author_sessions(
 
     Notes in the same four-hour period always share a session, so a batch is first reduced to one
     span per author and period. Merging those with the author's stored sessions then handles at
-    most a dozen rows per day, even for a device that writes a third of all notes.
+    most a dozen rows per day, even for a device that writes a third of all notes. A batch reads
+    only its authors' sessions in its own period, and writes only those that gain a note.
     """
     stamps = notes.where("author IS NOT NULL AND note_time IS NOT NULL")
     stamps = stamps.select("author", "note_id", "note_time").dropDuplicates()
@@ -119,20 +127,32 @@ def track_author_sessions(
             "author", "note_time AS session_start", "note_time AS session_end", "1L AS notes"
         )
         period = period_number(F.col("session_start"), SESSION_BREAK)
-        spans = _combine_spans(spans.withColumn("together", period))
-        if AUTHOR_SESSIONS in update:
-            spans = union_all([spans, having_key(update.read(AUTHOR_SESSIONS), batch, ["author"])])
-        update.upsert(AUTHOR_SESSIONS, _merge_into_sessions(spans), ["author"])
+        spans = materialize(_combine_spans(spans.withColumn("together", period)))
+        if AUTHOR_SESSIONS not in update:
+            update.replace(AUTHOR_SESSIONS, spans.limit(0), bucket_by="author")
+        first, last = spans.agg(F.min("session_start"), F.max("session_end")).first()
+        if first is None:
+            return
+        stored = update.fetch(AUTHOR_SESSIONS, spans, "author").where(
+            (F.col("session_end") > time_literal(first) - F.lit(SESSION_BREAK))
+            & (F.col("session_start") < time_literal(last) + F.lit(SESSION_BREAK))
+        )
+        numbered = _number_sessions(union_all([spans.withColumn("is_new", F.lit(True)), stored]))
+        gains = F.bool_or("is_new").over(Window.partitionBy("author", "together"))
+        touched = materialize(numbered.withColumn("gains", gains).where("gains"))
+        absorbed = touched.where("is_new IS NULL")
+        update.upsert(AUTHOR_SESSIONS, _combine_spans(touched), _SESSION_KEY, removed=absorbed)
 
     return start_updates(stamps, store, AUTHOR_SESSIONS, apply, trigger)
 
 
-def _merge_into_sessions(spans: DataFrame) -> DataFrame:
+def _number_sessions(spans: DataFrame) -> DataFrame:
+    """Add ``together``, which is equal for an author's spans that form one session."""
     by_start = Window.partitionBy("author").orderBy("session_start")
     reach = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = micros_between(reach, F.col("session_start")) >= duration_micros(SESSION_BREAK)
     marked = spans.withColumn("opens", opens)
-    return _combine_spans(marked.withColumn("together", F.count_if("opens").over(by_start)))
+    return marked.withColumn("together", F.count_if("opens").over(by_start))
 
 
 def _combine_spans(spans: DataFrame) -> DataFrame:

@@ -71,12 +71,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             FileSystem(spark, path).delete_folder(path)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are read from; huge for inputs of unknown size."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-
-
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows over all shuffle partitions. Spark would coalesce small rows that cost much."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

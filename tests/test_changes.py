@@ -1,17 +1,21 @@
+import re
+
 import pytest
 
 from chartfold.plans import sql
 from chartfold.plans.changes import (
-    add_notes,
+    document_diff,
     incremental_patient_documents,
     merge_admission_changes,
+    update_lookup_indexes,
     upsert_dictionary,
 )
-from chartfold.plans.collection import index_name, load_patients
+from chartfold.plans.collection import as_json, index_name, load_patients
+from chartfold.plans.increments import add_notes, apply_changes, prepare_increments
 from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.migration import migrate
-from chartfold.plans.records import PATIENT_PATHS
-from chartfold.sinks.store import Store
+from chartfold.plans.records import ADMIT_TIME, PATIENT_PATHS
+from chartfold.sinks.store import Snapshot, Store
 from tests.support import assert_matches_sql, bag, query
 
 
@@ -30,7 +34,8 @@ def test_a_refresh_rewrites_only_touched_documents_and_entries(spark, sample_sou
     migrate(spark, sample_source, target)
     for _ in range(2):
         documents = incremental_patient_documents(spark, sample_source, target)
-    assert store.latest_version() == 2
+    # The load, its preparation and one batch; the replay published nothing.
+    assert store.latest_version() == 3
     assert_matches_sql(documents, sample_source, sql.DOCUMENTS_AFTER_CHANGES)
 
     (patch,) = store.snapshot().datasets["patients"].patches
@@ -48,10 +53,10 @@ def test_a_refresh_rewrites_only_touched_documents_and_entries(spark, sample_sou
 def test_a_refresh_keeps_the_notes_added_since_the_load(spark, odd_source, odd_tables, target):
     notes, store = odd_tables["note_events"], Store(spark, target)
     loaded = {**odd_tables, "note_events": notes.where("has_error IS NULL")}
-    load_patients(spark, loaded, target)
+    prepare_increments(spark, loaded, target)
     for later in ("has_error", "NOT has_error"):
         with store.update() as update:
-            add_notes(update, loaded, notes.where(later))
+            add_notes(update, notes.where(later))
     documents = incremental_patient_documents(spark, loaded, target)
     assert_matches_sql(documents, odd_source, sql.DOCUMENTS_AFTER_CHANGES)
 
@@ -72,3 +77,51 @@ def test_a_dictionary_release_can_be_applied_again(spark, odd_source, target):
     first, second = (upsert_dictionary(spark, odd_source, target) for _ in range(2))
     assert bag(first.drop("outcome")) == bag(second.drop("outcome"))
     assert set(bag(second.select("outcome"))) == {("kept",), ("unchanged",)}
+
+
+def test_notes_wait_for_an_admission_that_comes_back(spark, odd_source, odd_tables, target):
+    notes, changes = odd_tables["note_events"], odd_tables["admission_changes"]
+    store = prepare_increments(
+        spark, {**odd_tables, "note_events": notes.where("has_error")}, target
+    )
+    deletes = changes.withColumn("change_id", -changes.change_id).replace(["I", "U"], "D", "op")
+    with store.update() as update:
+        apply_changes(update, deletes)
+        add_notes(update, notes.where("has_error IS NOT TRUE"))
+        apply_changes(update, changes)
+    assert_matches_sql(as_json(store.read("patients")), odd_source, sql.DOCUMENTS_AFTER_CHANGES)
+
+
+def test_a_one_row_batch_reads_one_bucket_of_each_table_and_no_index(
+    spark, odd_source, odd_tables, target, monkeypatch
+):
+    changes = odd_tables["admission_changes"]
+    with prepare_increments(spark, odd_source, target, [ADMIT_TIME]).update() as update:
+        apply_changes(update, changes)
+    scan, opened = Snapshot._scan, set()
+
+    def recording(snapshot: Snapshot, dataset, folders: list[str], schema):
+        opened.update(folder for folder in folders if f"/{snapshot.version}-" not in folder)
+        return scan(snapshot, dataset, folders, schema)
+
+    monkeypatch.setattr(Snapshot, "_scan", recording)
+    with Store(spark, target).update() as update:
+        apply_changes(
+            update, spark.createDataFrame([(1000, None, "D", 100, *[None] * 7)], changes.schema)
+        )
+    places = {re.fullmatch(f"{target}/(.*)/.*/_bucket=(.*)", folder).groups() for folder in opened}
+    assert len(places) == len(dict(places)) and "patients" in dict(places)
+
+
+def test_index_updates_and_previews_work_on_a_given_target(spark, odd_source, target):
+    loaded = load_patients(spark, odd_source, target)
+    assert_matches_sql(
+        document_diff(spark, odd_source, target), odd_source, sql.ADMISSION_DIFFERENCES
+    )
+    assert Store(spark, target).snapshot().datasets["patients"] == loaded.datasets["patients"]
+
+    assert_matches_sql(
+        update_lookup_indexes(spark, odd_source, target), odd_source, sql.INDEX_CHANGES
+    )
+    assert update_lookup_indexes(spark, odd_source, target).isEmpty()
+    assert document_diff(spark, odd_source, target).isEmpty()

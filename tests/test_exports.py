@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from chartfold.functions import json_text
 from chartfold.plans.exports import (
+    OversizedDocumentError,
     documents_to_json,
     migrate_to_document_store,
+    write_import_files,
     write_nested_documents,
 )
+from chartfold.plans.records import PATIENTS
 from chartfold.sinks.json_lines import LossyExportError
 from chartfold.sinks.store import Store
 from tests import bson
@@ -74,7 +77,10 @@ def test_collections_are_swapped_in_only_after_all_are_indexed(spark, odd_tables
     notes = notes.withColumn("note_text", F.repeat("note_text", 160))
     tables = {**odd_tables, "note_events": notes}
     database = RecordingDatabase()
-    report = migrate_to_document_store(spark, tables, database=database)
+    with pytest.raises(OversizedDocumentError, match="patient 1 takes"):
+        migrate_to_document_store(spark, tables, database)
+    assert database.commands == []
+    report = migrate_to_document_store(spark, tables, database, layout="parts")
 
     assert set(bag(report.select("collection", "index_name", "is_unique"))) == INDEXES
     assert database.commands[1:5] == ["createIndexes"] * 2 + ["renameCollection"] * 2
@@ -101,8 +107,21 @@ def test_repeated_dictionary_keys_reach_no_database(spark, odd_tables):
     assert database.commands == []
 
 
-def test_without_a_database_the_load_is_written_as_import_files(spark, odd_source, target):
-    report = migrate_to_document_store(spark, odd_source, target).where("collection = 'patients'")
+def test_a_load_without_a_database_fails(spark, odd_source):
+    with pytest.raises(ValueError, match="spark.mongodb.write.connection.uri"):
+        migrate_to_document_store(spark, odd_source)
+
+
+def test_whole_documents_are_numbered_and_gain_no_other_field(spark, odd_source):
+    database = RecordingDatabase()
+    migrate_to_document_store(spark, odd_source, database)
+    loaded = database.collections["patients"]
+    assert sorted(row["_id"] for row in loaded) == list(range(31))
+    assert list(loaded[0].asDict()) == ["_id", *(f.name for f in PATIENTS.fields), "admissions"]
+
+
+def test_the_load_can_be_written_as_import_files(spark, odd_source, target):
+    report = write_import_files(spark, odd_source, target).where("collection = 'patients'")
     assert set(bag(report.select("documents", "destination"))) == {(31, "import files")}
     folder = Store(spark, target).snapshot().folder("diagnosis_dictionary_index_command")
     assert json.loads(Path(folder, "command.json").read_text()) == {

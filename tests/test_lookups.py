@@ -1,12 +1,14 @@
 import pytest
 
-from chartfold.operators import indexes
 from chartfold.plans import sql
 from chartfold.plans.collection import as_json, ensure_patients, index_name, read_for_counting
-from chartfold.plans.lookups import find_among, find_where
+from chartfold.plans.increments import add_notes, apply_changes, prepare_increments
+from chartfold.plans.lookups import build_lookup_indexes, find_among, find_where
+from chartfold.plans.migration import migrate
 from chartfold.plans.records import ADMISSION_ID, ICD_CODE, NOTE_TIME, PATIENT_ID
 from chartfold.plans.search import code_posting_buckets, note_text_search
-from chartfold.sinks.store import Snapshot
+from chartfold.sinks import buckets
+from chartfold.sinks.store import Snapshot, Store
 from tests.support import assert_matches_sql, bag, plan_of, write_source
 
 
@@ -21,15 +23,52 @@ def test_a_narrow_lookup_is_one_filtered_scan(stored):
     assert "Exchange" not in plan
 
 
-def test_a_wide_lookup_scans_without_a_shuffle(stored, odd_source, monkeypatch):
-    monkeypatch.setattr(indexes, "MAX_LISTED_KEYS", 1)
+def test_a_wide_lookup_does_not_shuffle_the_documents(stored, odd_source, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_LISTED_KEYS", 1)
     found = find_where(stored, ICD_CODE, lambda code: code == "C201")
-    assert "Exchange" not in plan_of(found)
+    assert "Exchange hash" not in plan_of(found) and "exists" not in plan_of(found)
     assert_matches_sql(as_json(found), odd_source, sql.DOCUMENTS_BY_ICD_CODE)
 
 
+def test_files_without_a_hit_are_skipped_however_many_hits_there_are(spark, tmp_path):
+    ids = spark.range(3000)
+    coded = [row.id for row in ids.where(buckets.bucket_of(ids, "id", 8).isin(2, 5)).collect()]
+    tables = {
+        "patients": [(n, None, None, None, None) for n in range(3000)],
+        "admission": [(n, n, *[None] * 6) for n in range(3000)],
+        "diagnosis_icd": [(n, n, "C201", *[None] * 4) for n in coded],
+    }
+    snapshot = ensure_patients(spark, write_source(tmp_path, tables), paths=[ICD_CODE])
+    found = find_where(snapshot, ICD_CODE, lambda code: code == "C201")
+    assert sorted(row.patientId for row in found.collect()) == coded
+    assert len(coded) > buckets.MAX_LISTED_KEYS
+    opened = [file for file in found.inputFiles() if "/patients/" in file]
+    assert (len(opened), len(snapshot.read("patients").inputFiles())) == (2, 8)
+
+
+def test_building_indexes_changes_no_stored_document(spark, odd_source, odd_tables, target):
+    notes, entries = odd_tables["note_events"], odd_tables["d_diagnosis_icd"]
+    loaded = {**odd_tables, "note_events": notes.where("false")}
+    migrate(spark, loaded, target)
+    with prepare_increments(spark, loaded, target).update() as update:
+        apply_changes(update, odd_tables["admission_changes"])
+        add_notes(update, notes)
+
+    result = build_lookup_indexes(
+        spark, {**loaded, "d_diagnosis_icd": entries.union(entries)}, target
+    )
+    indexed = Store(spark, target).snapshot()
+    assert all(
+        indexed.datasets[n] == update.datasets[n] for n in ("patients", "diagnosis_dictionary")
+    )
+    changed = f"SELECT * EXCLUDE (kind) FROM ({sql.INDEX_CHANGES}) WHERE kind ="
+    rebuilt = f"({sql.INDEX_ENTRIES}) UNION ({changed} 'add') EXCEPT ({changed} 'remove')"
+    assert_matches_sql(result, odd_source, rebuilt)
+
+
 def test_a_long_list_of_values_is_joined(stored, odd_source, odd_tables, monkeypatch):
-    monkeypatch.setattr(indexes, "MAX_LISTED_KEYS", 1)
+    monkeypatch.setattr(buckets, "MAX_LISTED_KEYS", 1)
+    monkeypatch.setattr(buckets, "MAX_BROADCAST_KEYS", 1)
     wanted = odd_tables["admission_changes"].where("op = 'D'").select("admission_id")
     found = find_among(stored, ADMISSION_ID, wanted)
     assert_matches_sql(as_json(found), odd_source, sql.DOCUMENTS_BY_ADMISSION_ID)

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -6,12 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chartfold.operators import nesting
 from chartfold.operators.nesting import nest, project
 from chartfold.operators.tree import Field, Node, SchemaError, conform
 from chartfold.operators.unnesting import unnest
 from chartfold.plans import sql
-from chartfold.plans.collection import as_json
+from chartfold.plans.collection import as_json, load_patients
 from chartfold.plans.records import DICTIONARY, ICU_STAYS, PATIENTS
+from chartfold.sinks.store import Store
 from chartfold.sources.files import read_tables
 from tests.support import assert_matches_sql, bag, plan_of, write_source
 
@@ -139,10 +142,49 @@ def test_unsound_trees_are_refused():
         replace(BRANCHING, key=None)
 
 
-def test_documents_are_assembled_behind_one_shuffle(cluster, odd_tables):
+def test_the_whole_plan_has_six_shuffles_and_reads_note_text_once(cluster, odd_tables):
     plan = plan_of(nest(PATIENTS, odd_tables))
-    assembly, routing = plan.split("Union", 1)
-    # One exchange brings the bare patient rows, and one all their descendants.
-    assert assembly.count("Exchange") == 2
-    assert "collect_list" not in routing
+    # Admissions are assembled on their own key, so those of one patient spread over all tasks.
+    assert len(re.findall(r"Exchange hashpartitioning\(_key", plan)) == plan.count("Exchange") == 6
+    assert len(re.findall("ReadSchema.*note_text", plan)) == 1
     assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop"))
+
+
+def test_sizes_change_neither_schema_nor_rows(spark, tmp_path, empty_source):
+    # The notes are made up for the test: one patient has most stays, and some notes take 5 MB.
+    tables = {
+        "patients": [(n, None, None, None, None) for n in range(300)],
+        "admission": [(n, n if n < 300 else 1, *[None] * 6) for n in range(5000)],
+        "note_events": [
+            (n, n, *[None] * 5, "stable " * (1 if n % 900 else 720_000)) for n in range(5000)
+        ],
+    }
+    source = write_source(tmp_path, tables)
+    documents = load_patients(spark, source).read("patients")
+    assert documents.schema == load_patients(spark, empty_source).read("patients").schema
+    assert assert_matches_sql(as_json(documents), source, sql.WHOLE_DOCUMENTS) == 300
+
+
+@pytest.mark.parametrize(("limit", "key"), [(2500, "admission_id 70"), (3500, "patient_id 7")])
+def test_what_no_row_can_hold_fails_by_name_and_is_not_published(
+    spark, tmp_path, target, monkeypatch, limit, key
+):
+    monkeypatch.setattr(nesting, "MAX_ROW_BYTES", limit)
+    links = [70, 70, 70, 71, *[None] * 9, *[99] * 9]
+    tables = {
+        "patients": [(7, None, None, None, None)],
+        "admission": [(n, 7, *[None] * 6) for n in (70, 71)],
+        "note_events": [(n, link, *[None] * 5, "x" * 1000) for n, link in enumerate(links)],
+    }
+    with pytest.raises(Exception, match=f"{key} in .* is too large for one row"):
+        load_patients(spark, write_source(tmp_path, tables), target)
+    assert Store(spark, target).latest_version() == 0
+
+
+@pytest.mark.parametrize("key", ["string(id)", "date_add(DATE '2020-01-01', int(id))", "id"])
+def test_a_null_key_of_any_type_is_not_zero(spark, key):
+    rows = spark.createDataFrame([(0,), (None,)], "id LONG").selectExpr(
+        f"{key} AS id", f"{key} AS parent"
+    )
+    documents = nest(level("a", level("b")), {"a": rows, "b": rows}).collect()
+    assert [document.b for document in documents] == [[(document.id,)] for document in documents]

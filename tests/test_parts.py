@@ -1,4 +1,4 @@
-"""Sizes of documents, and collections in which the oversized ones are stored in parts."""
+"""Sizes of documents, and the layout in parts that callers can ask for."""
 
 import json
 from collections import Counter, defaultdict
@@ -7,46 +7,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.audits import sql as audits_sql
-from chartfold.audits.reconciliation import reconcile_documents
 from chartfold.audits.sizes import document_size_audit, shard_ranges
 from chartfold.functions.bson_size import array_bytes
 from chartfold.operators.nesting import nest
-from chartfold.operators.parts import has_parts
-from chartfold.operators.salting import nest_salted
 from chartfold.plans import sql
-from chartfold.plans.changes import add_notes, incremental_patient_documents
-from chartfold.plans.collection import MAX_BYTES_SETTING, as_json, load_patients
-from chartfold.plans.exports import unnest_documents
-from chartfold.plans.lookups import lookup_icd_code
-from chartfold.plans.migration import migrate
+from chartfold.plans.collection import as_json
 from chartfold.plans.records import PATIENTS
-from chartfold.plans.search import lookup_cohort
-from chartfold.plans.variants import SPLIT, release_documents, split_documents
-from chartfold.reports import sql as reports_sql
-from chartfold.reports.patients import patient_summary
+from chartfold.plans.variants import SPLIT, split_documents
 from chartfold.sinks.store import Store
-from chartfold.sources.files import read_tables
 from tests import bson
 from tests.odd_rows import HOT_PATIENT
-from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, bag, query, settings, write_source
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, bag, query, settings
 
 LIMIT = 300_000
 
 
-@pytest.fixture(scope="module")
-def in_parts(spark, odd_source) -> Store:
-    store = Store(spark)
-    with settings(spark, {**AS_ON_A_CLUSTER, MAX_BYTES_SETTING: str(LIMIT)}):
-        assert_matches_sql(migrate(spark, odd_source, store.root), odd_source, sql.MIGRATION_REPORT)
-    return store
-
-
-@pytest.fixture(scope="module")
-def salted(in_parts) -> DataFrame:
-    return in_parts.read("patients")
-
-
 @pytest.fixture(scope="module")
 def packed(spark, odd_source) -> DataFrame:
     store = Store(spark)
@@ -55,13 +30,6 @@ def packed(spark, odd_source) -> DataFrame:
     return store.read(SPLIT)
 
 
-@pytest.fixture
-def own_copy(spark, in_parts) -> Store:
-    store = Store(spark)
-    store.publish({"patients": in_parts.read("patients")})
-    return store
-
-
 def contents(documents: list[tuple]) -> Counter:
     """Every element of JSON documents with its ancestors. Parts give the same as whole ones."""
     found = Counter()
@@ -121,46 +89,11 @@ def test_no_packed_part_exceeds_the_limit(packed):
     assert max(len(bson.encode(row.asDict(recursive=True))) for row in packed.collect()) <= LIMIT
 
 
-def test_salting_spreads_a_group_of_copies_evenly(spark, tmp_path):
-    # The note is made up for the test.
-    tables = {
-        "patients": [(n, None, None, None, None) for n in (1, 2)],
-        "admission": [(n, n, *[None] * 6) for n in (1, 2)],
-        "note_events": [(n, n, *[None] * 5, "stable") for n in [1] * 20_000 + [2] + [3] * 20_000],
-    }
-    source = read_tables(spark, write_source(tmp_path, tables), PATIENTS.tables)
-    parts = nest_salted(PATIENTS, source, limit=1_000_000)
-    sizes = parts.selectExpr("patientId", "size(flatten(admissions.notes)) AS notes").toPandas()
-    assert sizes.groupby("patientId").notes.sum().to_dict() == {1: 20_000, 2: 1}
-    assert sizes.notes.max() < 150
-
-    orphaned = {**source, "patients": source["patients"].where("patient_id = 2")}
-    assert not has_parts(nest_salted(PATIENTS, orphaned, limit=1_000_000))
-
-
-def test_salting_spreads_copies_of_a_parent_each_with_all_its_children(cluster, tmp_path):
-    admission_ids = [7] * 3000 + [None] * 2000 + [8]
-    tables = {
-        "patients": [(n, None, None, None, None) for n in (1, 2)],
-        "admission": [(key, 1, *[None] * 6) for key in admission_ids] + [(7, 2, *[None] * 6)],
-        "note_events": [(n, key, *[None] * 6) for n, key in enumerate([7, 7, None, 8])],
-        "diagnosis_icd": [(n, 8, *[None] * 5) for n in range(2000)],
-    }
-    source = write_source(tmp_path, tables)
-    parts = nest_salted(PATIENTS, read_tables(cluster, source, PATIENTS.tables), limit=500_000)
-    found = as_json(parts).collect()
-    assert contents(found) == contents(query(source, sql.WHOLE_DOCUMENTS).fetchall())
-    sizes = [len(row.document) for row in found]
-    assert max(sizes) < sum(sizes) / 15
-
-
-@pytest.mark.parametrize("layout", ["packed", "salted"])
-def test_parts_are_numbered_and_lose_nothing(request, odd_source, layout):
-    documents = request.getfixturevalue(layout)
+def test_parts_are_numbered_and_lose_nothing(packed, odd_source):
     whole = query(odd_source, sql.WHOLE_DOCUMENTS).fetchall()
-    assert contents(as_json(documents).collect()) == contents(whole)
+    assert contents(as_json(packed).collect()) == contents(whole)
 
-    parts = [row.asDict(recursive=True) for row in documents.collect()]
+    parts = [row.asDict(recursive=True) for row in packed.collect()]
     assert any(admission["continued"] for part in parts for admission in part["admissions"])
 
     numbers = defaultdict(set)
@@ -182,48 +115,6 @@ def test_split_documents_add_up_to_the_whole_ones(spark, sample_source):
     assert_matches_sql(totals, sample_source, whole)
 
 
-@pytest.mark.parametrize(
-    ("job", "expected"),
-    [
-        (unnest_documents, sql.UNNESTED_ROWS),
-        (reconcile_documents, audits_sql.RECONCILIATION),
-        (patient_summary, reports_sql.PATIENT_SUMMARY),
-    ],
-    ids=["unnest", "reconcile", "summary"],
-)
-def test_flat_results_do_not_depend_on_the_layout(spark, odd_source, in_parts, job, expected):
-    assert_matches_sql(job(spark, odd_source, in_parts.root), odd_source, expected)
-
-
-@pytest.mark.parametrize(
-    ("job", "expected"),
-    [
-        (lookup_icd_code, sql.DOCUMENTS_BY_ICD_CODE),
-        (lookup_cohort, sql.COHORT),
-        (release_documents, sql.RELEASED_DOCUMENTS),
-        (incremental_patient_documents, sql.DOCUMENTS_AFTER_CHANGES),
-    ],
-    ids=["lookup", "cohort", "release", "incremental"],
-)
-def test_parts_hold_what_whole_documents_do(spark, odd_source, own_copy, job, expected):
-    parts = job(spark, odd_source, own_copy.root).collect()
-    assert contents(parts) == contents(query(odd_source, expected).fetchall())
-
-
-def test_a_note_is_added_to_one_part_of_its_admission(odd_source, odd_tables, own_copy):
-    with own_copy.update() as update:
-        add_notes(update, odd_tables, odd_tables["note_events"])
-    doubled = sql.nested_sql(note_events="(FROM note_events UNION ALL FROM note_events)")
-    expected = query(odd_source, doubled + sql.CHARTS_AS_JSON).fetchall()
-    assert contents(as_json(own_copy.read("patients")).collect()) == contents(expected)
-
-
-def test_a_document_that_outgrows_the_limit_is_split(spark, odd_source, odd_tables, target):
-    notes, store = odd_tables["note_events"], Store(spark, target)
-    loaded = {**odd_tables, "note_events": notes.where("false")}
-    assert not has_parts(load_patients(spark, loaded, target).read("patients"))
-    with settings(spark, {MAX_BYTES_SETTING: str(LIMIT)}), store.update() as update:
-        add_notes(update, loaded, notes)
-    assert has_parts(store.read("patients"))
-    expected = query(odd_source, sql.WHOLE_DOCUMENTS).fetchall()
-    assert contents(as_json(store.read("patients")).collect()) == contents(expected)
+def test_the_schema_of_parts_does_not_depend_on_the_data(spark, packed, empty_source, target):
+    split_documents(spark, empty_source, target)
+    assert Store(spark, target).read(SPLIT).schema == packed.schema

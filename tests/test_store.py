@@ -65,14 +65,29 @@ def test_upserts_replace_remove_and_revive_keys(cluster, store, rows, monkeypatc
     assert "Join" not in plan_of(store.read("notes"))
 
 
-def test_appends_keep_repeated_rows(store, rows):
-    for _ in range(3):
-        with store.update() as update:
-            update.append("notes", rows((1, "a")))
-    assert bag(store.read("notes")) == {(1, "a"): 3}
+def test_small_upserts_do_not_rewrite_a_large_patch(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
     with store.update() as update:
-        update.compact("notes")
-    assert bag(store.spark.read.parquet(update.folder("notes"))) == {(1, "a"): 3}
+        update.replace("notes", rows((0, "a")))
+        update.upsert("notes", rows(*((n, "large") for n in range(100))), ["id"])
+        (large,) = update.datasets["notes"].patches
+        for n in range(6):
+            update.upsert("notes", rows((n, "small")), ["id"])
+    assert large in store.snapshot().datasets["notes"].patches
+    assert bag(store.read("notes").select("text")) == {("small",): 6, ("large",): 94}
+
+
+def test_a_fetch_sees_patches_and_null_keys_before_and_after_compaction(store, rows):
+    wanted = rows((None, ""), (1, ""), (1, ""), (2, ""), (3, ""), (99, "")).selectExpr("bigint(id)")
+    with store.update() as update:
+        update.replace("notes", rows((None, "a"), *((n, "a") for n in range(50))), bucket_by="id")
+        update.upsert("notes", rows((1, "b"), (4, "b")), ["id"], removed=rows((1, ""), (2, "")))
+        for _ in range(2):
+            assert bag(update.fetch("notes", wanted, "id")) == {
+                (None, "a"): 1, (1, "b"): 1, (3, "a"): 1
+            }
+            assert update.fetch("notes", wanted.limit(0), "id").collect() == []
+            update.compact("notes")
 
 
 def test_an_upsert_must_keep_schema_and_key(store, rows):
@@ -94,6 +109,18 @@ def test_unused_folders_are_listed_but_never_deleted(store, rows):
     assert Path(first).exists()
 
 
+def test_only_folders_that_this_run_wrote_are_ever_removed(store, rows):
+    own = store.publish({"withdrawn": rows((1, "a"))}).folder("withdrawn")
+    earlier, foreign = (Path(store.root, "withdrawn", name) for name in (f"1-{'0' * 32}", "backup"))
+    earlier.mkdir()
+    foreign.mkdir()
+    with store.update() as update:
+        update.withdraw("withdrawn")
+    assert store.unused_folders() == [str(earlier), own]
+    assert store.remove_own_unused_folders() == [str(earlier)]
+    assert earlier.exists() and foreign.exists() and not Path(own).exists()
+
+
 def test_the_latest_version_is_found_in_a_long_history(store):
     for number in range(20):
         assert store.latest_version() == number

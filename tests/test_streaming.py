@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chartfold.plans import sql
-from chartfold.plans.collection import as_json, ensure_patients, index_name, load_patients
+from chartfold.plans.collection import as_json, index_name, load_patients
+from chartfold.plans.increments import prepare_increments
 from chartfold.plans.lookups import entries_as_text
-from chartfold.plans.records import NOTE_TIME
+from chartfold.plans.records import ICD_CODE, NOTE_TIME
 from chartfold.sinks.store import Store
-from chartfold.streaming import documents, first_notes, notes
+from chartfold.streaming import documents, first_notes, jobs, notes
 from chartfold.streaming.runner import Feeds
 from tests.odd_rows import odd_rows
 from tests.support import assert_matches_sql, bag, write_table
@@ -60,22 +61,48 @@ def replay(cluster, tmp_path, monkeypatch) -> Callable:
 
 
 def test_admission_changes_end_in_a_full_build(replay, store, odd_source, odd_tables):
-    load_patients(store.spark, odd_tables, store.root)
-    job = partial(documents.follow_admission_changes, tables=odd_tables, store=store)
+    prepare_increments(store.spark, odd_tables, store.root)
+    job = partial(documents.follow_admission_changes, store=store)
     replay(job, "admission_changes")
     assert_matches_sql(as_json(store.read("patients")), odd_source, sql.DOCUMENTS_AFTER_CHANGES)
 
 
 def test_notes_enter_documents_and_their_index_once(replay, store, odd_source, odd_tables):
     without_notes = {**odd_tables, "note_events": odd_tables["note_events"].where("false")}
-    ensure_patients(store.spark, without_notes, store.root, [NOTE_TIME])
-    replay(partial(documents.follow_notes, tables=without_notes, store=store), "note_events")
+    prepare_increments(store.spark, without_notes, store.root, [NOTE_TIME])
+    replay(partial(documents.follow_notes, store=store), "note_events")
     assert_matches_sql(as_json(store.read("patients")), odd_source, sql.WHOLE_DOCUMENTS)
     entries = entries_as_text({NOTE_TIME: store.read(index_name(NOTE_TIME))})
     expected = f"FROM ({sql.INDEX_ENTRIES}) WHERE index_path = '{NOTE_TIME}'"
     assert_matches_sql(entries, odd_source, expected)
 
 
+def test_a_stream_resumed_after_a_reload_adds_its_notes_again(
+    spark, odd_source, odd_tables, tmp_path, target
+):
+    without_notes = {**odd_tables, "note_events": odd_tables["note_events"].where("false")}
+    write_table(tmp_path / "note_events" / "0.parquet", "note_events", ROWS["note_events"])
+    for _ in range(2):
+        load_patients(spark, without_notes, target)
+        result = jobs.stream_notes_into_documents(
+            spark, Feeds(str(tmp_path)), target, without_notes
+        )
+        assert_matches_sql(result, odd_source, sql.WHOLE_DOCUMENTS)
+
+
+def test_a_batch_writes_only_the_sessions_that_gain_a_note(spark, tmp_path, target):
+    for number, hours in enumerate([range(0, 600, 6), [3, 598]]):
+        rows = [
+            (n, None, None, "n1", None, datetime(2024, 1, 1) + n * HOUR, None, None) for n in hours
+        ]
+        write_table(tmp_path / "note_events" / f"{number}.parquet", "note_events", rows)
+        sessions = jobs.stream_author_sessions(spark, Feeds(str(tmp_path)), target)
+    assert bag(sessions.select("notes")) == {(1,): 99, (3,): 1}
+    # Two sessions are written, and the two that one of them joins are removed.
+    patches = Store(spark, target).snapshot().datasets[notes.AUTHOR_SESSIONS].patches
+    assert list(patches.values()) == [100, 4]
+
+
 def test_admissions_are_assembled_in_any_order(replay, store):
     job = partial(documents.assemble_admissions, store=store)
     replay(job, "admission", "icu_stays", "diagnosis_icd")
@@ -104,7 +131,8 @@ def test_the_code_index_counts_every_diagnosis_once(replay, store, odd_tables):
         (*key, len(found), *(edge(filter(None, found), default=None) for edge in (min, max)))
         for key, found in times.items()
     )
-    assert bag(store.read(documents.CODE_INDEX)) == expected
+    assert bag(store.read(documents.CODE_TOTALS)) == expected
+    assert bag(store.read(index_name(ICD_CODE))) == Counter(entry[:2] for entry in expected)
 
 
 def test_each_distinct_note_lands_once(replay, store, odd_tables):
@@ -116,7 +144,7 @@ def test_each_distinct_note_lands_once(replay, store, odd_tables):
         note_id, link, time = row[0], row[1], row[5]
         faults = {"no_id": not note_id, "no_time": not time, "no_admission": link not in known}
         if any(faults.values()):
-            quarantined[*row, max(faults, key=faults.get)] = 1
+            quarantined[*row, max(faults, key=faults.get), time and f"{time:%Y-%m}"] = 1
         else:
             accepted[*row, "accepted", f"{time:%Y-%m}"] = 1
     assert bag(notes.accepted_notes(store).read().drop("digest")) == accepted

@@ -170,3 +170,27 @@ FROM (
 )
 GROUP BY birth_precision
 """
+
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source_table, name, value
+    FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*))"""
+    for table in (
+        "patients", "admission", "icu_stays", "note_events", "diagnosis_icd", "d_diagnosis_icd"
+    )
+)
+DISCOVERED_LINKS = f"""
+WITH counted AS (
+  SELECT source_table, name, data_type = 'VARCHAR' AS is_text, value, count(*) AS n FROM ({_CELLS})
+  JOIN information_schema.columns ON table_name = source_table AND column_name = name
+  WHERE data_type IN ('VARCHAR', 'BIGINT', 'INTEGER') GROUP BY ALL
+), sized AS (
+  SELECT *, sum(n) OVER own AS total, count(*) OVER own AS keys FROM counted
+  WINDOW own AS (PARTITION BY source_table, name)
+)
+SELECT c.source_table AS child_table, c.name AS child_column, p.source_table AS parent_table,
+  p.name AS parent_column, c.total::BIGINT AS child_rows, sum(c.n)::BIGINT AS matched_rows,
+  p.total::BIGINT AS parent_rows, p.keys AS parent_keys
+FROM sized c JOIN sized p USING (is_text, value)
+WHERE c.source_table != p.source_table AND 10 * p.keys >= 9 * p.total
+GROUP BY ALL HAVING 10 * matched_rows >= 9 * child_rows
+"""

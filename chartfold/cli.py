@@ -8,14 +8,25 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from fractions import Fraction
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartfold.audits import integrity, privacy, profiles, reconciliation, sizes
+from chartfold.audits import discovery, integrity, privacy, profiles, reconciliation, sizes
 from chartfold.models import notes as note_models
 from chartfold.models import segments
 from chartfold.models import stays as stay_models
-from chartfold.plans import changes, exports, lookups, migration, orders, search, steps, variants
+from chartfold.plans import (
+    changes,
+    exports,
+    lookups,
+    maintenance,
+    migration,
+    orders,
+    search,
+    steps,
+    variants,
+)
 from chartfold.plans.records import SOURCE_TABLES
 from chartfold.reports import contacts, diagnoses, intensive_care, patients, stays
 from chartfold.session import build_session
@@ -29,8 +40,8 @@ Job = Callable[..., DataFrame]
 REFUSED = 3
 
 _JOB_MODULES = (
-    *(migration, steps, orders, exports, lookups, search, variants, changes, streams),
-    *(profiles, sizes, integrity, privacy, reconciliation),
+    *(migration, steps, orders, exports, lookups, search, variants, changes, maintenance, streams),
+    *(discovery, profiles, sizes, integrity, privacy, reconciliation),
     *(patients, stays, intensive_care, contacts, diagnoses),
     *(stay_models, note_models, segments),
 )
@@ -38,24 +49,24 @@ _JOB_MODULES = (
 _PARSERS = {str: str, int: int, float: float, Fraction: Fraction, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules that takes a session and returns a DataFrame."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
     """Run one job. The exit status is ``REFUSED`` if it reports that it published nothing."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs(modules)).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chartfold").setLevel(logging.INFO)
     spark = build_session(f"chartfold {arguments.job}")
 
-    job = jobs()[arguments.job]
+    job = jobs(modules)[arguments.job]
     parameters = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in parameters}
     if "source" in parameters:
@@ -81,10 +92,10 @@ def _is_job(function: Job) -> bool:
     )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartfold", description="Run a chartfold job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -38,6 +38,7 @@ SCHEMAS = {
         f"change_id BIGINT, changed_at TIMESTAMP_NTZ, op STRING, {_ADMISSION_COLUMNS}"
     ),
     "icd_revisions": f"revision_id BIGINT, {_DICTIONARY_COLUMNS}",
+    "erasure_requests": "patient_id BIGINT, requested_at TIMESTAMP_NTZ",
 }
 
 # The stored document layout: collection, array and field names, in the order readers expect.

@@ -451,3 +451,46 @@ WITH winners AS (
 )
 SELECT {_DICTIONARY_FIELDS}, outcome FROM merged
 """
+
+# Maintenance
+
+COMPACTED_DOCUMENTS = f"""
+SELECT *, count(*) OVER (PARTITION BY patientId) AS stored_copies FROM ({DOCUMENTS_AFTER_CHANGES})
+"""
+RECORDS_AROUND_ERASURE = f"""
+WITH records(dataset, owner_id) AS (
+  SELECT unnest(['patients', 'release']), patient_id FROM patients
+  UNION ALL SELECT 'admissions', patient_id FROM admission
+  UNION ALL SELECT 'indexes', patientId FROM ({INDEX_ENTRIES})
+  UNION ALL SELECT 'overflow', admission_id FROM note_events WHERE admission_id IS NOT NULL
+), erased_admissions AS (
+  SELECT admission_id FROM admission GROUP BY 1
+  HAVING bool_and((patient_id IN (SELECT patient_id FROM erasure_requests)) IS TRUE)
+)
+SELECT dataset, owner_id, count(*) AS records_before,
+  count(*) FILTER (erased IS NOT TRUE) AS records_after
+FROM (
+  SELECT *, if(dataset = 'overflow', owner_id IN (FROM erased_admissions),
+    owner_id IN (SELECT patient_id FROM erasure_requests)) AS erased FROM records
+) GROUP BY ALL
+"""
+
+
+def sync_actions_sql(old_charts: str, new_charts: str) -> str:
+    """What leads from one result of ``nested_sql`` to another, per patient id."""
+
+    def per_patient(charts: str) -> str:
+        return f"""({charts} SELECT patientId, list(document ORDER BY document) AS contents,
+          count(*) AS documents, sum(COLUMNS(* EXCLUDE (patientId, document)))::BIGINT
+        FROM (SELECT patientId, to_json(charts)::VARCHAR AS document, {ELEMENT_COUNTS} FROM charts)
+        GROUP BY patientId)"""
+
+    counts = "documents", "admissions", "icu_stays", "notes", "diagnoses"
+    return f"""
+SELECT coalesce(a.patientId, b.patientId) AS patientId,
+  CASE WHEN a.documents IS NULL THEN 'inserted' WHEN b.documents IS NULL THEN 'deleted'
+    WHEN a.contents = b.contents THEN 'unchanged' ELSE 'replaced' END AS action,
+  {", ".join(f"coalesce(b.{name}, 0) AS {name}" for name in counts)}
+FROM {per_patient(old_charts)} a FULL JOIN {per_patient(new_charts)} b
+  ON a.patientId IS NOT DISTINCT FROM b.patientId
+"""

@@ -118,4 +118,5 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
             (rng.randint(1, 16), *holes(rng.randint(1, 2), 5, 6, label("R"), time()))
             for _ in range(40)
         ],
+        "erasure_requests": table(9, lambda: (rng.randint(2, 30), time())),
     }

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from chartfold.llm.parity_sketch import Similarity, narrow_sketch
 from chartfold.llm.shared_keys import entries_marked_shared
+from chartfold.llm.sieve import join_few
 from chartfold.llm.tasks import (
     bytes_and_offsets,
     flat_map_batches,
@@ -69,9 +70,9 @@ def drop_near_duplicates(
     """
     groups = _groups(docs.select(F.col(key).alias("doc_id"), utf8(text).alias("bytes")), similarity)
     rows = docs.select(whole_row(docs), _digest(utf8(text)))
-    firsts = join_on(rows, groups.where("digest = first.digest"), ["digest"])
+    firsts = join_few(rows, groups.where("digest = first.digest"), "digest")
     kept = firsts.where(F.col("row")[key].eqNullSafe(F.col("first.doc_id")))
-    alone = join_on(rows, groups, ["digest"], "left_anti")
+    alone = join_few(rows, groups, "digest", "left_anti")
     return unpack_row(alone).unionByName(settle(unpack_row(kept.dropDuplicates(["digest"]))))
 
 
@@ -107,7 +108,7 @@ def _key_entries(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatc
 
 
 def _candidate_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, digest, doc_id, bytes)`` for the distinct texts that share enough keys for a link."""
+    """``(node, digest, doc_id, bytes)`` for the distinct texts with enough shared keys to link."""
     entries = entries_marked_shared(
         docs.withColumnRenamed("doc_id", "owner"),
         f"owner {docs.schema['doc_id'].dataType.simpleString()}, key BIGINT, needed INT",
@@ -117,7 +118,7 @@ def _candidate_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     shared = entries.where("shared").groupBy(F.col("owner").alias("doc_id"), "needed").count()
     ids = settle(shared.where("count >= needed").select("doc_id"))
 
-    candidates = join_on(docs, ids, ["doc_id"], "left_semi")
+    candidates = join_few(docs, ids, "doc_id", "left_semi")
     has_words = F.col("bytes").cast("string").rlike(r"[^\x20\x09-\x0D]")
     distinct = candidates.groupBy(_digest(F.col("bytes"))).agg(
         F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes")
@@ -139,7 +140,9 @@ def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.row_number().over(sketch.orderBy(F.desc("count"), "key")).alias("commonness"),
         F.sum("count").over(sketch).alias("centrality"),
     )
-    return settle(ranked.where("commonness >= needed").selectExpr("key", "owner AS node", "centrality"))
+    return settle(
+        ranked.where("commonness >= needed").selectExpr("key", "owner AS node", "centrality")
+    )
 
 
 def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -203,7 +206,9 @@ def _close_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -
         join_on(members, sketches.select("node", "set.*"), ["node"])
         .withColumn("block", own)
         .withColumn("opposite", F.explode(F.sequence(F.lit(0), faces - 1)))
-        .groupBy("key", F.least(block, opposite).alias("low"), F.greatest(block, opposite).alias("high"))
+        .groupBy(
+            "key", F.least(block, opposite).alias("low"), F.greatest(block, opposite).alias("high")
+        )
         .agg(F.collect_list(F.struct("node", "component", "block", "size", "sketch")).alias("tile"))
     )
     schema = "node BIGINT, component BIGINT, other BIGINT, other_component BIGINT"
@@ -216,11 +221,15 @@ def _compare_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa
     sketches = bytes_and_offsets(sketches)[0].view(np.uint64).reshape(len(nodes), -1)
     starts = offsets_of(tiles["tile"].value_lengths())
 
-    for start, stop, low, high in zip(starts, starts[1:], *(tiles[n].to_numpy() for n in ("low", "high"))):
+    for start, stop, low, high in zip(
+        starts, starts[1:], *(tiles[n].to_numpy() for n in ("low", "high"))
+    ):
         lefts, rights = (start + np.flatnonzero(blocks[start:stop] == n) for n in (low, high))
         found, right_sizes, right_sketches = [], sizes[rights], sketches[rights]
         for left in lefts:
-            close = rights[similarity.may_link(sizes[left], sketches[left], right_sizes, right_sketches)]
+            close = rights[
+                similarity.may_link(sizes[left], sketches[left], right_sizes, right_sketches)
+            ]
             close = close[(components[close] != components[left]) & ((low < high) | (close > left))]
             if len(close):
                 found.append(np.stack([np.full(len(close), left), close]))

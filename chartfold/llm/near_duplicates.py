@@ -140,9 +140,8 @@ def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.row_number().over(sketch.orderBy(F.desc("count"), "key")).alias("commonness"),
         F.sum("count").over(sketch).alias("centrality"),
     )
-    return settle(
-        ranked.where("commonness >= needed").selectExpr("key", "owner AS node", "centrality")
-    )
+    rarest = ranked.where("commonness >= needed")
+    return settle(rarest.selectExpr("key", "owner AS node", "centrality"))
 
 
 def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -220,16 +219,14 @@ def _compare_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa
     nodes, components, blocks, sizes = (column.to_numpy() for column in numbers)
     sketches = bytes_and_offsets(sketches)[0].view(np.uint64).reshape(len(nodes), -1)
     starts = offsets_of(tiles["tile"].value_lengths())
+    lows, highs = tiles["low"].to_numpy(), tiles["high"].to_numpy()
 
-    for start, stop, low, high in zip(
-        starts, starts[1:], *(tiles[n].to_numpy() for n in ("low", "high"))
-    ):
+    for start, stop, low, high in zip(starts, starts[1:], lows, highs):
         lefts, rights = (start + np.flatnonzero(blocks[start:stop] == n) for n in (low, high))
         found, right_sizes, right_sketches = [], sizes[rights], sketches[rights]
         for left in lefts:
-            close = rights[
-                similarity.may_link(sizes[left], sketches[left], right_sizes, right_sketches)
-            ]
+            is_close = similarity.may_link(sizes[left], sketches[left], right_sizes, right_sketches)
+            close = rights[is_close]
             close = close[(components[close] != components[left]) & ((low < high) | (close > left))]
             if len(close):
                 found.append(np.stack([np.full(len(close), left), close]))

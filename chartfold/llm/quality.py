@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chartfold.llm.quality_features import FEATURES, measure
 from chartfold.llm.sampling import draw_examples
 from chartfold.llm.tasks import flat_map_batches, settle, unpack_row, whole_row, with_text_result
-from chartfold.operators.keys import having_key
+from chartfold.operators.keys import join_on
 
 ACCEPTED_SCORE = 0.7
 
@@ -76,18 +76,21 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from all ``docs``, of which those with a key in ``trusted`` are known to be good.
 
-    At most ``max_trusted`` trusted documents are used as such, drawn by a hash of their measures.
-    Texts without words teach nothing. With no trusted text, the model accepts all that has words.
+    At most ``max_trusted`` trusted documents are used as such, drawn by a hash of their texts.
+    Copies count once, so that a text does not look like junk for being common. Texts without words
+    teach nothing, and a null key is never trusted. With no trusted text, the model accepts all that
+    has words.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(key, text, F.xxhash64(text)).toDF("key", "text", "draw")
     measured = with_text_result(texts, "measures", "ARRAY<FLOAT>", measure, "text").drop("text")
+    good = trusted.select(F.col(key).alias("key"), F.lit(True).alias("good")).dropna().distinct()
+    marked = join_on(measured.where("measures IS NOT NULL"), good, ["key"], "left")
     # Dealt and ordered by hash, every batch is a fair sample of the corpus.
-    draw = F.xxhash64("key", "measures")
-    corpus = measured.where("measures IS NOT NULL").withColumn("draw", draw)
-    corpus = settle(corpus.hint("rebalance", "draw").sortWithinPartitions("draw"))
+    corpus = marked.groupBy("draw", "measures").agg(F.bool_or("good").alias("good"))
+    corpus = settle(corpus.sortWithinPartitions("draw"))
 
-    known = having_key(corpus, trusted.select(F.col(key).alias("key")).dropna(), ["key"])
-    positives = np.array(draw_examples(known, F.col("measures"), F.col("measures"), max_trusted))
+    known = corpus.where("good")
+    positives = np.array(draw_examples(known, F.col("draw"), F.col("measures"), max_trusted))
     if not len(positives):
         return QualityModel.accepting_all()
 
@@ -138,8 +141,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _each(aggregate, name: str, length: int = len(FEATURES)) -> Column:
-    """Aggregate a column of arrays element by element."""
-    return F.array(*(aggregate(F.col(name)[index]) for index in range(length)))
+    """Aggregate arrays element by element, rounded so that the order of the sum does not show."""
+    return F.array(*(F.round(aggregate(F.col(name)[index]), 5) for index in range(length)))
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:

@@ -58,6 +58,13 @@ def test_prior_and_junk_are_found_without_a_bad_example(spark, junk):
     assert kept.dtypes == docs.dtypes and corpus.clashing_columns_survive(kept)
 
 
+def test_a_good_text_is_not_junk_for_having_many_unlabelled_copies(spark):
+    rows = [(n, corpus.prose(min(n, 600), 60)) for n in range(1200)]
+    docs = corpus.frame(spark, rows + [(-n, SPOILERS[1](rows[n][1])) for n in range(1, 80)])
+    kept = drop_rejected(docs, fit_quality_model(docs, docs.where("doc_id BETWEEN 0 AND 299")))
+    assert bag(kept) == Counter(rows)
+
+
 @pytest.mark.parametrize("trusted", ["doc_id >= 50 OR doc_id IS NULL", "text IS NULL", "false"])
 def test_every_odd_row_gets_a_score(spark, trusted):
     docs = corpus.frame(spark, corpus.odd_documents())

@@ -22,7 +22,7 @@ from chartfold.plans.records import (
 )
 from chartfold.sinks.store import Snapshot, Store, Update
 from chartfold.sources.files import Source, Tables, read_table, read_tables
-from chartfold.workspace import concurrently, for_each, materialize
+from chartfold.workspace import concurrently, for_each
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +147,7 @@ def exchange_patients(update: Update, old: DataFrame, new: DataFrame) -> dict[st
 
     def patch(path: str) -> DataFrame:
         sides = (index_entries(documents, path, PATIENT_ID) for documents in (old, new))
-        changes = materialize(index_changes(*sides))
+        changes = index_changes(*sides)
         added, removed = changes.where("kind = 'add'").drop("kind"), changes.where(
             "kind = 'remove'"
         )

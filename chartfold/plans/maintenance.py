@@ -15,15 +15,14 @@ from chartfold.operators.keys import filled, having_key, join_on, lacking_key, u
 from chartfold.operators.nesting import nest
 from chartfold.plans.collection import (
     as_json,
-    element_counts,
     exchange_patients,
     index_name,
     indexed_paths,
-    read_for_counting,
     stored_rows,
     withdraw_increments,
 )
 from chartfold.plans.increments import CURRENT_ADMISSIONS
+from chartfold.plans.migration import document_counts
 from chartfold.plans.records import (
     ADMISSIONS,
     COUNT_NAMES,
@@ -32,8 +31,8 @@ from chartfold.plans.records import (
     STANDALONE_ADMISSIONS,
 )
 from chartfold.plans.variants import NOTE_OVERFLOW, RELEASED
-from chartfold.sinks.store import Snapshot, Store
-from chartfold.sources.files import Source, read_table, read_tables
+from chartfold.sinks.store import Snapshot, Store, Update
+from chartfold.sources.files import Source, Tables, read_table, read_tables
 from chartfold.workspace import concurrently, for_each, materialize
 
 log = logging.getLogger(__name__)
@@ -50,15 +49,12 @@ def compact_collection(spark: SparkSession, target: str) -> DataFrame:
     """
     store = Store(spark, target)
     with store.update() as update:
-        for_each(
-            spark, [name for name, each in update.datasets.items() if each.patches], update.compact
-        )
+        patched = [name for name, dataset in update.datasets.items() if dataset.patches]
+        for_each(spark, patched, update.compact)
     _free_space(store)
 
-    ids = update.read(PATIENTS.name, [PATIENT_ID]).schema
-    files = spark.read.schema(ids).parquet(
-        *store.folders_of(PATIENTS.name), recursiveFileLookup=True
-    )
+    reader = spark.read.schema(update.read(PATIENTS.name, [PATIENT_ID]).schema)
+    files = reader.parquet(*store.folders_of(PATIENTS.name), recursiveFileLookup=True)
     copies = files.groupBy(PATIENT_ID).agg(F.count("*").alias("stored_copies"))
     return join_on(as_json(update.read(PATIENTS.name)), copies, [PATIENT_ID])
 
@@ -88,16 +84,15 @@ def erase_patients(spark: SparkSession, source: Source, target: str) -> DataFram
 
     def erase(name: str) -> None:
         rows = update.read(name)
-        for owner, gone in ((_patient_of(rows), erased), (_admission_of(rows), admissions)):
-            if owner is not None:
-                kept = lacking_key(
-                    rows.withColumn("_owner", owner), gone.toDF("_owner"), ["_owner"]
-                )
-                is_index = name in map(index_name, indexed_paths(before))
-                update.rewrite(
-                    name, (kept.orderBy(*rows.columns) if is_index else kept).drop("_owner")
-                )
-                return
+        owner, gone = _patient_of(rows), erased
+        if owner is None:
+            owner, gone = _admission_of(rows), admissions
+        if owner is None:
+            return
+        kept = lacking_key(rows.withColumn("_owner", owner), gone.toDF("_owner"), ["_owner"])
+        if name in map(index_name, indexed_paths(before)):
+            kept = kept.orderBy(*rows.columns)
+        update.rewrite(name, kept.drop("_owner"))
 
     with store.update() as update:
         for_each(spark, [name for name, each in update.datasets.items() if each.schema], erase)
@@ -118,29 +113,30 @@ def sync_from_extract(spark: SparkSession, source: Source, target: str) -> DataF
         actions = materialize(_actions(update.read(PATIENTS.name), nest(PATIENTS, tables)))
         differing = materialize(actions.where("action != 'unchanged'").select(PATIENT_ID))
         if not differing.isEmpty():
-
-            def cut_down(name: str) -> DataFrame:
-                return materialize(
-                    having_key(tables[name], differing.toDF("patient_id"), ["patient_id"])
-                )
-
-            affected = tables | for_each(spark, [PATIENTS.table, ADMISSIONS.table], cut_down)
-            old, new = concurrently(
-                spark,
-                lambda: materialize(update.fetch(PATIENTS.name, differing, PATIENT_ID)),
-                lambda: materialize(nest(PATIENTS, affected)),
-            )
-            exchange_patients(update, old, new)
+            _rebuild(update, tables, differing)
         withdraw_increments(update)
 
     names = ["documents", *COUNT_NAMES.values()]
-    counts = read_for_counting(update).select(
-        PATIENT_ID, F.lit(1).alias("documents"), *element_counts()
-    )
+    counts = document_counts(update).withColumn("documents", F.lit(1))
     totals = counts.groupBy(PATIENT_ID).agg(*(F.sum(name).alias(name) for name in names))
     return join_on(actions, totals, [PATIENT_ID], "left").fillna(0, names)
 
 
+def _rebuild(update: Update, tables: Tables, ids: DataFrame) -> None:
+    """Give some patient ids the documents that the tables make, which may be none."""
+
+    def cut_down(name: str) -> DataFrame:
+        return materialize(having_key(tables[name], ids.toDF("patient_id"), ["patient_id"]))
+
+    affected = {**tables, **for_each(update.spark, [PATIENTS.table, ADMISSIONS.table], cut_down)}
+    old, new = concurrently(
+        update.spark,
+        lambda: materialize(update.fetch(PATIENTS.name, ids, PATIENT_ID)),
+        lambda: materialize(nest(PATIENTS, affected)),
+    )
+    exchange_patients(update, old, new)
+
+
 def _free_space(store: Store) -> None:
     if others := store.remove_own_unused_folders():
         log.warning(

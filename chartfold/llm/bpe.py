@@ -128,10 +128,8 @@ class BatchEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._reachable = vocabulary, vocabulary.reachable_tokens()
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[
-            [*_SPACE_STARTS, *(text.encode()[0] for text in vocabulary.added)]
-        ] = False
+        added_starts = [text.encode()[0] for text in vocabulary.added]
+        self._starts_word = ~np.isin(np.arange(256), [*_SPACE_STARTS, *added_starts])
         self._words = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:

@@ -77,9 +77,8 @@ def nearest_neighbours(
         )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(
-        F.col("rank") <= search.k
-    )
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= search.k)
 
 
 class ProjectedIndex:

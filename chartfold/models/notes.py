@@ -176,8 +176,7 @@ def _leading_words(model: PipelineModel, notes: DataFrame) -> list[str]:
     """Per topic, the most common word of each of the slots that weigh most in it."""
     weights = model.stages[-1].topicsMatrix().toArray()
     leading = np.argsort(-weights, axis=0)[:_WORDS_SHOWN_PER_TOPIC].T
-    counted = _mentions(notes).where(
-        F.col("slot").isin(leading.ravel().tolist())
-    ).groupBy("slot", "word").count()
+    mentions = _mentions(notes).where(F.col("slot").isin(leading.ravel().tolist()))
+    counted = mentions.groupBy("slot", "word").count()
     words = dict(counted.groupBy("slot").agg(F.max(F.struct("count", "word"))["word"]).collect())
     return [" ".join(words[slot] for slot in slots if slot in words) for slots in leading]

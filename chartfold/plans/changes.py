@@ -22,6 +22,7 @@ from chartfold.plans.increments import (
     merge_changes,
     prepare_increments,
     stage_admissions,
+    unseen_changes,
 )
 from chartfold.plans.links import CODE
 from chartfold.plans.lookups import entries_as_text
@@ -67,7 +68,9 @@ def merge_admission_changes(
     with store.update() as update:
         stage_admissions(update, tables["admission"], ADMISSION_TABLE)
     with store.update() as update:
-        merge_changes(update, tables["admission_changes"], ADMISSION_TABLE)
+        unseen = unseen_changes(update, tables["admission_changes"], ADMISSION_TABLE)
+        if unseen is not None:
+            merge_changes(update, unseen, ADMISSION_TABLE)
     return store.read(ADMISSION_TABLE)
 
 

@@ -22,7 +22,7 @@ from chartfold.plans.records import (
 )
 from chartfold.sinks.store import Snapshot, Store, Update
 from chartfold.sources.files import Source, Tables, read_table, read_tables
-from chartfold.workspace import concurrently, for_each
+from chartfold.workspace import concurrently, for_each, materialize
 
 log = logging.getLogger(__name__)
 
@@ -144,19 +144,21 @@ def exchange_patients(update: Update, old: DataFrame, new: DataFrame) -> dict[st
     Every stored index is patched with the difference between the two, without being read. Returns
     those differences by path.
     """
+    paths = indexed_paths(update)
+    if paths:
+        new = materialize(new)
 
     def patch(path: str) -> DataFrame:
         sides = (index_entries(documents, path, PATIENT_ID) for documents in (old, new))
         changes = index_changes(*sides)
-        added, removed = changes.where("kind = 'add'").drop("kind"), changes.where(
-            "kind = 'remove'"
-        )
+        added = changes.where("kind = 'add'").drop("kind")
+        removed = changes.where("kind = 'remove'")
         update.upsert(index_name(path), added, [VALUE, PATIENT_ID], removed)
         return changes
 
     differences, _ = concurrently(
         update.spark,
-        lambda: for_each(update.spark, indexed_paths(update), patch),
+        lambda: for_each(update.spark, paths, patch),
         lambda: update.upsert(PATIENTS.name, new, [PATIENT_ID], removed=old),
     )
     return differences

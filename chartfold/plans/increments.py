@@ -12,8 +12,7 @@ An admission's change with the highest ``change_id`` wins: a delete removes all
 other operation replaces them with the change's one row.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from chartfold.operators.tree import conform
 from chartfold.operators.unnesting import source_tables
 from chartfold.plans.collection import INCREMENT_PREFIX, exchange_patients, stage_missing_patients
 from chartfold.plans.records import ADMISSIONS, NOTES, PATIENT_ID, PATIENTS, STANDALONE_ADMISSIONS
-from chartfold.sinks.store import Store, Update
+from chartfold.sinks.store import Snapshot, Store, Update
 from chartfold.sources.files import Source, Tables, read_tables
 from chartfold.workspace import concurrently, materialize
 
@@ -37,15 +36,6 @@ IS_DELETE = "op = 'D'"
 _ID = "admission_id"
 
 
-@dataclass(frozen=True)
-class Merge:
-    """The admission ``ids`` that changes have touched, and their rows before and after."""
-
-    ids: DataFrame
-    before: DataFrame
-    after: DataFrame
-
-
 def prepare_increments(
     spark: SparkSession, source: Source, target: str | None = None, paths: Sequence[str] = ()
 ) -> Store:
@@ -80,30 +70,31 @@ def ledger_of(name: str) -> str:
     return f"{name}_applied_changes"
 
 
-def merge_changes(update: Update, changes: DataFrame, name: str) -> Merge | None:
-    """Merge changes into stored admissions. Returns None if none of them was new."""
-    fresh, ledger = first_per_key(changes, [_ID], F.desc("change_id")), ledger_of(name)
-    if ledger in update:
-        applied = update.fetch(ledger, changes, _ID).toDF(_ID, "applied")
-        fresh = join_on(fresh, applied, [_ID], "left").where(
-            "applied IS NULL OR change_id > applied"
-        )
+def unseen_changes(snapshot: Snapshot, changes: DataFrame, name: str) -> DataFrame | None:
+    """Each admission's winning change, unless the table ``name`` has it; None if there is none."""
+    fresh = first_per_key(changes, [_ID], F.desc("change_id"))
+    if ledger_of(name) in snapshot:
+        applied = snapshot.fetch(ledger_of(name), changes, _ID).toDF(_ID, "applied")
+        fresh = join_on(fresh, applied, [_ID], "left").where("(change_id <= applied) IS NOT TRUE")
     fresh = materialize(fresh)
-    if fresh.isEmpty():
-        return None
+    return None if fresh.isEmpty() else fresh
+
+
+def merge_changes(update: Update, unseen: DataFrame, name: str) -> None:
+    """Merge ``unseen_changes`` into the stored admissions ``name``, and remember them."""
 
     def remember() -> None:
+        ledger, applied = ledger_of(name), unseen.select(_ID, "change_id")
         if ledger in update:
-            update.upsert(ledger, fresh.select(_ID, "change_id"), [_ID])
+            update.upsert(ledger, applied, [_ID])
         else:
-            update.replace(ledger, fresh.select(_ID, "change_id"), bucket_by=_ID)
+            update.replace(ledger, applied, bucket_by=_ID)
 
-    before = update.fetch(name, fresh, _ID)
-    after = fresh.where(f"NOT {IS_DELETE}").select(*ADMISSION_COLUMNS, "change_id")
     concurrently(
-        update.spark, remember, lambda: update.upsert(name, after, [_ID], fresh.where(IS_DELETE))
+        update.spark,
+        remember,
+        lambda: update.upsert(name, _written_by(unseen), [_ID], removed=unseen.where(IS_DELETE)),
     )
-    return Merge(fresh.select(_ID), before, after)
 
 
 def apply_changes(update: Update, changes: DataFrame) -> dict[str, DataFrame]:
@@ -111,46 +102,56 @@ def apply_changes(update: Update, changes: DataFrame) -> dict[str, DataFrame]:
 
     Returns the entries that each stored index gained and lost; nothing if no change was new.
     """
-    merge = merge_changes(update, changes, CURRENT_ADMISSIONS)
-    if merge is None:
+    unseen = unseen_changes(update, changes, CURRENT_ADMISSIONS)
+    if unseen is None:
         return {}
-    old, tables = _take_apart(update, union_all([merge.before, merge.after]), merge.ids)
-    kept = lacking_key(tables[ADMISSIONS.table], merge.ids, [_ID])
-    tables[ADMISSIONS.table] = materialize(union_all([kept, merge.after]))
-    return _put_together(update, old, tables, merge.ids)
+    before, after = update.fetch(CURRENT_ADMISSIONS, unseen, _ID), _written_by(unseen)
+
+    def change(tables: Tables) -> Tables:
+        kept = lacking_key(tables[ADMISSIONS.table], unseen, [_ID])
+        return {**tables, ADMISSIONS.table: materialize(union_all([kept, after]))}
+
+    differences, _ = concurrently(
+        update.spark,
+        lambda: _rework(update, union_all([before, after]), unseen, change),
+        lambda: merge_changes(update, unseen, CURRENT_ADMISSIONS),
+    )
+    return differences
 
 
 def add_notes(update: Update, notes: DataFrame) -> None:
     """Add notes to the documents that hold their admission. The others wait for theirs."""
-    old, tables = _take_apart(update, update.fetch(CURRENT_ADMISSIONS, notes, _ID), notes)
-    tables[NOTES.table] = union_all([tables[NOTES.table], notes])
-    _put_together(update, old, tables, notes.select(_ID).distinct())
 
+    def add(tables: Tables) -> Tables:
+        return {**tables, NOTES.table: union_all([tables[NOTES.table], notes])}
+
+    _rework(update, update.fetch(CURRENT_ADMISSIONS, notes, _ID), notes.select(_ID).distinct(), add)
+
+
+def _written_by(changes: DataFrame) -> DataFrame:
+    return changes.where(f"NOT {IS_DELETE}").select(*ADMISSION_COLUMNS, "change_id")
 
-def _take_apart(
-    update: Update, patients: DataFrame, admissions: DataFrame
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The documents of ``patients``, and their rows with those that wait for ``admissions``."""
+
+def _rework(
+    update: Update, patients: DataFrame, admissions: DataFrame, edit: Callable[[Tables], Tables]
+) -> dict[str, DataFrame]:
+    """Edit the rows of the documents of ``patients``, and those that wait for ``admissions``."""
     wanted = patients.select(F.col("patient_id").alias(PATIENT_ID))
-    documents, waiting = concurrently(
+    old, waiting = concurrently(
         update.spark,
         lambda: materialize(update.fetch(PATIENTS.name, wanted, PATIENT_ID)),
         lambda: materialize(update.fetch(WAITING_ROWS, admissions, _ID)),
     )
-    tables = source_tables(PATIENTS, documents)
+    tables = source_tables(PATIENTS, old)
     for node in ADMISSIONS.children:
         rows = waiting.where(F.col(node.table).isNotNull()).select(_ID, f"{node.table}.*")
         tables[node.table] = tables[node.table].unionByName(rows)
-    return documents, tables
 
-
-def _put_together(
-    update: Update, old: DataFrame, tables: Tables, admission_ids: DataFrame
-) -> dict[str, DataFrame]:
+    edited = edit(tables)
     differences, _ = concurrently(
         update.spark,
-        lambda: exchange_patients(update, old, materialize(nest(PATIENTS, tables))),
-        lambda: update.upsert(WAITING_ROWS, _waiting_rows(tables), [_ID], removed=admission_ids),
+        lambda: exchange_patients(update, old, nest(PATIENTS, edited)),
+        lambda: update.upsert(WAITING_ROWS, _waiting_rows(edited), [_ID], removed=admissions),
     )
     return differences
 
@@ -165,4 +166,7 @@ def _waiting_rows(tables: Tables) -> DataFrame:
         for node in ADMISSIONS.children
     )
     held = having_key(tables[ADMISSIONS.table], tables[PATIENTS.table], ["patient_id"])
-    return lacking_key(rows.where(F.col(_ID).isNotNull()), held, [_ID])
+    # Spark would repeat an anti join for each of the tables.
+    marks = held.select(_ID, F.lit(True).alias("is_held")).distinct()
+    marked = join_on(rows.where(F.col(_ID).isNotNull()), marks, [_ID], "left")
+    return marked.where("is_held IS NULL").drop("is_held")

@@ -129,12 +129,8 @@ def _rebuild(update: Update, tables: Tables, ids: DataFrame) -> None:
         return materialize(having_key(tables[name], ids.toDF("patient_id"), ["patient_id"]))
 
     affected = {**tables, **for_each(update.spark, [PATIENTS.table, ADMISSIONS.table], cut_down)}
-    old, new = concurrently(
-        update.spark,
-        lambda: materialize(update.fetch(PATIENTS.name, ids, PATIENT_ID)),
-        lambda: materialize(nest(PATIENTS, affected)),
-    )
-    exchange_patients(update, old, new)
+    old = materialize(update.fetch(PATIENTS.name, ids, PATIENT_ID))
+    exchange_patients(update, old, nest(PATIENTS, affected))
 
 
 def _free_space(store: Store) -> None:

@@ -14,6 +14,7 @@ again by longer minimizers. The last level hashes whole suffixes, so every bucke
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -54,7 +55,7 @@ _PIECES = (
     "key BIGINT, segment BINARY, size INT, id BINARY, offset INT, copies BIGINT, recurs BOOLEAN"
 )
 _SEGMENTS = "key BIGINT, id BINARY, size INT, copies BIGINT, bytes BINARY"
-_RUNS = "id BINARY, start INT, stop INT"
+_RUNS = "id BINARY, starts ARRAY<INT>, stops ARRAY<INT>"
 _REMOVAL = "STRUCT<removed_spans: ARRAY<STRUCT<start: INT, stop: INT>>, kept_bytes: BINARY>"
 
 
@@ -78,14 +79,12 @@ def remove_repeated_spans(
     )
     width = max(length - _SHORTEST_MINIMIZER, length // 2) + 1
     runs = _repeated_suffixes(texts, length, width, bucket_bytes)
-    covered = F.struct("start", (F.col("stop") + length - 1).alias("stop"))
-    spans = settle(runs.groupBy("id").agg(F.sort_array(F.collect_set(covered)).alias("spans")))
 
     content = utf8(F.col("row")[text])
     rows = docs.select(whole_row(docs)).withColumn("id", _digest(content))
-    rows = join_few(rows, spans, "id", "left")
-    cut = partial(_cut_out, kind=arrow_type(_REMOVAL))
-    rows = with_batch_result(rows, "removal", _REMOVAL, cut, content, "spans.start", "spans.stop")
+    rows = join_few(rows, runs, "id", "left")
+    cut = partial(_cut_out, length=length, kind=arrow_type(_REMOVAL))
+    rows = with_batch_result(rows, "removal", _REMOVAL, cut, content, "starts", "stops")
     return unpack_row(rows.select("row", "removal.*"), "removed_spans", "kept_bytes")
 
 
@@ -94,7 +93,7 @@ def _digest(content: Column) -> Column:
 
 
 def _repeated_suffixes(texts: DataFrame, length: int, width: int, bucket_bytes: int) -> DataFrame:
-    """``(id, start, stop)``: the runs of suffixes that repeat, in texts ``(id, copies, bytes)``."""
+    """``(id, starts, stops)``: the runs of repeated suffixes in texts ``(id, copies, bytes)``."""
     cut = partial(_pieces, length=length, width=width, make=batch_maker(_PIECES))
     pieces = entries_marked_shared(texts.select("id", "copies", "bytes"), _PIECES, cut)
     pieces = settle(pieces.where("shared OR recurs OR copies > 1"))
@@ -110,7 +109,18 @@ def _repeated_suffixes(texts: DataFrame, length: int, width: int, bucket_bytes:
             _repeated_suffixes(in_crowds, length, max(width // _NARROWING, 1), bucket_bytes)
         )
     placed = join_on(pieces, runs.withColumnRenamed("id", "segment"), ["segment"])
-    return placed.selectExpr("id", "offset + start AS start", "offset + stop AS stop")
+    borders = placed.groupBy("id").agg(
+        *(
+            F.expr(f"flatten(collect_set(transform({side}, at -> offset + at))) AS {side}")
+            for side in ("starts", "stops")
+        )
+    )
+    # Runs never overlap, so two become one wherever the start of one is the stop of the other.
+    merged = {
+        "starts": F.sort_array(F.array_except("starts", "stops")),
+        "stops": F.sort_array(F.array_except("stops", "starts")),
+    }
+    return settle(borders.withColumns(merged))
 
 
 def _pieces(texts: pa.RecordBatch, length: int, width: int, make: BatchMaker) -> pa.RecordBatch:
@@ -154,7 +164,7 @@ def _sort_buckets(segments: DataFrame, length: int) -> DataFrame:
         for block in _blocks_of_whole_buckets(rows):
             _, ids, copies, contents = zip(*block)
             runs = _repeats_in_block(contents, copies, length)
-            yield make((ids[segment], start, stop) for segment, start, stop in runs)
+            yield make((ids[segment], *borders) for segment, borders in runs.items())
 
     bucketed = segments.select("key", "id", "copies", "bytes").repartition("key")
     return bucketed.sortWithinPartitions("key").mapInArrow(sort_partition, _RUNS)
@@ -175,8 +185,8 @@ def _blocks_of_whole_buckets(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
 
 def _repeats_in_block(
     contents: tuple[bytes, ...], copies: tuple[int, ...], length: int
-) -> Iterator[tuple[int, int, int]]:
-    """``(segment, start, stop)`` for the runs of suffixes that occur twice, copies counted."""
+) -> dict[int, tuple[list[int], list[int]]]:
+    """Per segment, the starts and stops of the runs of suffixes that repeat, copies counted."""
     sizes = np.array([len(content) for content in contents])
     starts, counts = offsets_of(sizes), sizes - length + 1
     suffixes = np.arange(counts.sum()) + np.repeat(np.arange(len(sizes)) * (length - 1), counts)
@@ -192,19 +202,24 @@ def _repeats_in_block(
     firsts, lasts = (np.flatnonzero(repeats & ~side) for side in (continues[:-1], continues[1:]))
     segments = np.searchsorted(starts, firsts, side="right") - 1
     bounds = (firsts - starts[segments]).tolist(), (lasts + 1 - starts[segments]).tolist()
-    return zip(segments.tolist(), *bounds)
+    runs = defaultdict(lambda: ([], []))
+    for segment, start, stop in zip(segments.tolist(), *bounds):
+        runs[segment][0].append(start)
+        runs[segment][1].append(stop)
+    return runs
 
 
-def _cut_out(texts: pa.Array, starts: pa.Array, stops: pa.Array, kind: pa.DataType) -> pa.Array:
-    """Merge each text's ascending spans where they touch, and join what lies between them."""
+def _cut_out(
+    texts: pa.Array, starts: pa.Array, stops: pa.Array, length: int, kind: pa.DataType
+) -> pa.Array:
+    """Merge what each text's runs cover into spans, and join the bytes between those."""
     results = []
     for text, *bounds in zip(texts.to_pylist(), starts.to_pylist(), stops.to_pylist()):
         spans = []
         for start, stop in zip(*(side or () for side in bounds)):
             if spans and start <= spans[-1][1]:
-                spans[-1] = spans[-1][0], max(stop, spans[-1][1])
-            else:
-                spans.append((start, stop))
+                start, _ = spans.pop()
+            spans.append((start, stop + length - 1))
         borders = [0, *(border for span in spans for border in span), len(text)]
         results.append((spans, b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))))
     return pa.array(results, kind)

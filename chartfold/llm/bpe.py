@@ -1,33 +1,20 @@
 """Byte-pair encoding by dynamic programming over prefixes, and decoding.
 
-A sequence of tokens is the encoding of its bytes exactly when each two neighbours are the encoding
-of theirs (Berglund and van der Merwe, 2023). Every prefix of a piece therefore has one possible
-last token: of the tokens that end there, the one that is compatible with the last token of the
-prefix before it. Time is linear in the length of a piece, however long it is.
-
-Neither direction shuffles. The vocabulary, whose size is fixed, is all that executors receive.
+Texts are cut by ``bpe_pieces``, and ``bpe_prefixes`` finds the ids of the pieces. Neither direction
+shuffles. The vocabulary, whose size is fixed, is all that executors receive.
 """
 
-import re
-from array import array
-from functools import lru_cache
-
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartfold.llm.bpe_pieces import PieceSplitter
+from chartfold.llm.bpe_prefixes import PrefixEncoder
 from chartfold.llm.bpe_vocabulary import Vocabulary
 from chartfold.llm.tasks import bytes_and_offsets, cut_bytes, offsets_of, utf8, with_batch_result
 
-_CACHED_PIECES = 2**18
-_CACHED_PAIRS = 2**17
-_LONGEST_CACHED_PIECE = 64
-# The bytes with which a white space character can start in UTF-8.
-_SPACE_STARTS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
-
 
 def encode(
     rows: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids"
@@ -64,86 +51,19 @@ def decode(
     return with_batch_result(rows, output, "STRING", decode_batch, ids)
 
 
-class PrefixEncoder:
-    """Encodes the pieces that no token crosses."""
-
-    def __init__(self, vocabulary: Vocabulary, reachable: set[int]):
-        self._compatible = lru_cache(_CACHED_PAIRS)(vocabulary.stay_apart)
-        # Its suffix links list all tokens that end at a position, from the longest down.
-        self._automaton = ahocorasick.Automaton()
-        for token in reachable:
-            content = vocabulary.tokens[token]
-            self._automaton.add_word(content.decode("latin-1"), (token, len(content)))
-        self._automaton.make_automaton()
-
-    def encode(self, piece: bytes) -> list[int]:
-        compatible = self._compatible
-        # For the prefix that ends with each byte: its last token and that token's length.
-        last = [None] * len(piece)
-        for end, match in self._automaton.iter(piece.decode("latin-1")):
-            if last[end] is None:
-                before = end - match[1]
-                if before < 0 or compatible(last[before][0], match[0]):
-                    last[end] = match
-
-        ids, end = [], len(piece) - 1
-        while end >= 0:
-            token, length = last[end]
-            ids.append(token)
-            end -= length
-        return ids[::-1]
-
-
-class _TextEncoder:
-    """Cuts text into added tokens and pieces, and remembers the ids of short pieces."""
-
-    def __init__(self, vocabulary: Vocabulary, reachable: set[int]):
-        prefixes = PrefixEncoder(vocabulary, reachable)
-        self._encode = lambda piece: array("i", prefixes.encode(piece.encode())).tobytes()
-        self._recall = lru_cache(_CACHED_PIECES)(self._encode)
-        self._pieces = re.compile(vocabulary.piece_pattern).findall
-        self._added = {text: array("i", [token]) for text, token in vocabulary.added.items()}
-        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-
-    def packed_ids(self, text: str) -> bytes:
-        """The ids as 32-bit integers end to end."""
-        ids = []
-        for part in self._around_added(text):
-            if part in self._added:
-                ids.append(self._added[part])
-                continue
-            for piece in self._pieces(part):
-                is_short = len(piece) <= _LONGEST_CACHED_PIECE
-                ids.append(self._recall(piece) if is_short else self._encode(piece))
-        return b"".join(ids)
-
-
 class BatchEncoder:
-    """Encodes each distinct word of a batch once.
-
-    A space always starts a piece, unless more white space or an added token follows it. Cutting
-    the texts into words at those spaces therefore changes no id.
-    """
+    """Encodes each distinct piece of a batch once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, self._reachable = vocabulary, vocabulary.reachable_tokens()
-        added_starts = [text.encode()[0] for text in vocabulary.added]
-        self._starts_word = ~np.isin(np.arange(256), [*_SPACE_STARTS, *added_starts])
-        self._words = None
+        self._splitter, self._prefixes = PieceSplitter(vocabulary.added), PrefixEncoder(vocabulary)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._words is None:
-            self._words = _TextEncoder(self._vocabulary, self._reachable)
         data, text_starts = bytes_and_offsets(texts)
-        is_cut = np.zeros(len(data) + 2, bool)
-        is_cut[: len(data[1:])] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        packed = pa.array([self._words.packed_ids(word) for word in distinct], pa.large_binary())
-        ids, word_starts = bytes_and_offsets(packed.take(words.indices))
-        id_starts = word_starts[np.searchsorted(cuts, text_starts)] // 4
-        return pa.ListArray.from_arrays(pa.array(id_starts, pa.int32()), ids.view(np.int32))
+        cuts = self._splitter.cuts(data, text_starts)
+        pieces = cut_bytes(data, cuts).dictionary_encode()
+
+        order = pc.sort_indices(pieces.dictionary)
+        encoded = self._prefixes.encode(pieces.dictionary.take(order))
+        ids = encoded.take(pc.sort_indices(order)).take(pieces.indices)
+        id_starts = ids.offsets.take(np.searchsorted(cuts, text_starts))
+        return pa.ListArray.from_arrays(id_starts, ids.values)

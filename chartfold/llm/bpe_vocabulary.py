@@ -4,17 +4,11 @@ from __future__ import annotations
 
 import json
 import math
-import sys
 from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
-from tokenizers import Regex, decoders
-
 # The bytes that stand for themselves in a vocabulary file. Others take the code points from 256.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# How byte-level tokenizers cut text into pieces, with the letters, numbers and spaces left open.
-_PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
 
 @dataclass(frozen=True)
@@ -29,7 +23,6 @@ class Vocabulary:
     added: dict[str, int]
     ranks: dict[tuple[int, int], int]
     origins: list[tuple[int, int, int]]
-    piece_pattern: str
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -55,7 +48,7 @@ class Vocabulary:
                 raise ValueError(f"merge {rank} does not make a new token from earlier ones")
             made.add(merged)
             ranks[pair], origins[merged] = rank, (rank, *pair)
-        return cls(tokens, added, ranks, origins, _piece_pattern())
+        return cls(tokens, added, ranks, origins)
 
     def stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether merging the two tokens' bytes, up to the rank ``until``, gives just those two.
@@ -106,18 +99,3 @@ def _require_plain_byte_level(config: dict) -> None:
 def _byte_of_symbol() -> dict[int, int]:
     others = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
     return {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, start=256))
-
-
-def _piece_pattern() -> str:
-    """Spell out the Unicode classes as the tokenizers library knows them.
-
-    Regular expression engines follow different versions of Unicode, and would cut the newest
-    scripts differently.
-    """
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-
-    def ranges(name: str) -> str:
-        runs = decoders.Replace(Regex(f"[^{name}]+"), "\0").decode([characters]).split("\0")
-        return "".join(f"{run[0]}-{run[-1]}" for run in runs if run)
-
-    return _PIECE.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s"))

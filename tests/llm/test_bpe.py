@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from chartfold.llm import bpe
+from chartfold.llm.bpe_prefixes import LONGEST_IN_STEP
 from chartfold.llm.bpe_vocabulary import Vocabulary
 from chartfold.llm.jobs import standard_vocabulary, token_round_trip
 from tests.llm import corpus
@@ -61,6 +62,28 @@ def test_characters_of_all_planes_are_classed_as_by_the_library(encoder, library
     assert_encodes_alike(encoder, library, [f"a{c} {c}1{c}'s.{c}  {c}" for c in map(chr, points)])
 
 
+def test_every_short_mix_of_spaces_and_contractions_is_cut_as_by_the_library(encoder, library):
+    parts = [" ", "\n", "\u2003", "'", "s", "re", "l", "1", ".", "<|endoftext|>"]
+    texts = ["".join(mix) for size in range(5) for mix in product(parts, repeat=size)]
+    assert_encodes_alike(encoder, library, texts)
+
+
+def test_no_piece_reaches_into_the_next_text(encoder, library):
+    whole = "we've  'd it'll<|endoftext|> I'm\n don't"
+    halves = [half for cut in range(len(whole)) for half in (whole[:cut], whole[cut:])]
+    assert_encodes_alike(encoder, library, halves)
+
+
+def test_pieces_of_every_length_get_the_ids_of_the_library(encoder, library):
+    chance = random.Random(0)
+    texts = [
+        "".join(chance.choices(letters, k=size))
+        for letters in ("a", "etaoin", "0123", "-=*", " ", "é家")
+        for size in (*range(3 * LONGEST_IN_STEP), 20_000)
+    ]
+    assert_encodes_alike(encoder, library, texts)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_any_merge_order_is_followed_even_with_unreachable_tokens(path, tmp_path, seed):
     config, chance = json.loads(path.read_text()), random.Random(seed)

@@ -1,5 +1,7 @@
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartfold.plans import sql
@@ -10,15 +12,28 @@ from chartfold.plans.changes import (
     update_lookup_indexes,
     upsert_dictionary,
 )
-from chartfold.plans.collection import as_json, index_name, load_patients
+from chartfold.plans.collection import as_json, index_name, load_patients, stored_rows
 from chartfold.plans.increments import add_notes, apply_changes, prepare_increments
 from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.migration import migrate
-from chartfold.plans.records import ADMIT_TIME, PATIENT_PATHS
+from chartfold.plans.records import ADMIT_TIME, NOTES, PATIENT_PATHS
 from chartfold.sinks.store import Snapshot, Store
 from tests.support import assert_matches_sql, bag, query
 
 
+@pytest.fixture
+def opened(monkeypatch) -> set[str]:
+    """The folders of earlier versions that updates have scanned."""
+    scan, seen = Snapshot._scan, set()
+
+    def recording(snapshot: Snapshot, dataset, folders: list[str], schema):
+        seen.update(folder for folder in folders if f"/{snapshot.version}-" not in folder)
+        return scan(snapshot, dataset, folders, schema)
+
+    monkeypatch.setattr(Snapshot, "_scan", recording)
+    return seen
+
+
 def test_a_log_may_arrive_in_pieces_newest_first(spark, odd_source, odd_tables, target):
     for piece in ("change_id >= 500", "change_id < 600", "true"):
         changes = odd_tables["admission_changes"].where(piece)
@@ -93,18 +108,13 @@ def test_notes_wait_for_an_admission_that_comes_back(spark, odd_source, odd_tabl
 
 
 def test_a_one_row_batch_reads_one_bucket_of_each_table_and_no_index(
-    spark, odd_source, odd_tables, target, monkeypatch
+    spark, odd_source, odd_tables, target, opened
 ):
     changes = odd_tables["admission_changes"]
     with prepare_increments(spark, odd_source, target, [ADMIT_TIME]).update() as update:
         apply_changes(update, changes)
-    scan, opened = Snapshot._scan, set()
-
-    def recording(snapshot: Snapshot, dataset, folders: list[str], schema):
-        opened.update(folder for folder in folders if f"/{snapshot.version}-" not in folder)
-        return scan(snapshot, dataset, folders, schema)
 
-    monkeypatch.setattr(Snapshot, "_scan", recording)
+    opened.clear()
     with Store(spark, target).update() as update:
         apply_changes(
             update, spark.createDataFrame([(1000, None, "D", 100, *[None] * 7)], changes.schema)
@@ -113,6 +123,26 @@ def test_a_one_row_batch_reads_one_bucket_of_each_table_and_no_index(
     assert len(places) == len(dict(places)) and "patients" in dict(places)
 
 
+def test_the_twentieth_small_batch_reads_about_as_much_as_the_second(
+    spark, sample_source, target, opened
+):
+    store = prepare_increments(spark, sample_source, target)
+    loaded = stored_rows(store.snapshot(), NOTES.name)
+    held_once = loaded.dropna().groupBy(*loaded.columns).count().where("count = 1").drop("count")
+    note = spark.createDataFrame(held_once.orderBy("note_id").limit(1).toArrow(), loaded.schema)
+
+    rows_read = []
+    for _ in range(20):
+        opened.clear()
+        with store.update() as update:
+            add_notes(update, note)
+        files = {file for folder in opened for file in Path(folder).rglob("*.parquet")}
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in files))
+
+    assert 0 < max(rows_read) <= 1.2 * rows_read[1]
+    assert stored_rows(store.snapshot(), NOTES.name).count() == loaded.count() + 20
+
+
 def test_index_updates_and_previews_work_on_a_given_target(spark, odd_source, target):
     loaded = load_patients(spark, odd_source, target)
     assert_matches_sql(

@@ -23,10 +23,10 @@ FRAGMENTS = [
 ]
 
 
-def spans_by_hand(text: str) -> list[tuple]:
+def spans_by_hand(text: str, group: int = 2) -> list[tuple]:
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""(?ai)({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*m.span(2), "assign") for m in re.finditer(assign, text) if len(m[2]) >= 12]
+    spans = [(*m.span(group), "assign") for m in re.finditer(assign, text) if len(m[2]) >= 12]
     spans += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return [(kind, start, end) for start, end, kind in sorted(spans, key=lambda span: span[0])]
@@ -141,8 +141,23 @@ def test_the_job_lists_the_pattern_spans_and_adds_few(spark, sample_source):
     rows = secret_report(spark, sample_source).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
-        listed = ",".join("{}:{}:{}".format(*span) for span in spans_by_hand(texts[row.doc_id]))
+        whole_matches = spans_by_hand(texts[row.doc_id], group=0)
+        listed = ",".join("{}:{}:{}".format(*span) for span in whole_matches)
         assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert ",".join(span for span in row.spans.split(",") if "tagged" not in span) == listed
     assert sum("tagged" in row.spans for row in rows) <= 0.01 * len(rows)
+
+
+def test_the_job_reports_an_assignment_from_its_name_on(spark):
+    expected = {
+        "é🙂 API_KEY = '0123456789abcdef'": "assign:3:30,hex:14:30",
+        "Token:AKIAABCDEFGHIJKLMN": "assign:0:24,access:6:24",
+        "password = elevenchars": "",
+        None: "",
+    }
+    docs = corpus.frame(spark, list(enumerate(expected)))
+    rows = sorted(secret_report(spark, {"documents": docs}).collect())
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from chartfold.filesystem import FileSystem
-from chartfold.operators.keys import join_on, plain_key
+from chartfold.operators.keys import MAX_BROADCAST_KEYS, join_on, plain_key
 
 BUCKET = "_bucket"
 
 # Up to this many keys are handed to the scan as a filter, which also skips parts of files.
 MAX_LISTED_KEYS = 256
-# Up to this many keys are broadcast, so that matching rows against them needs no shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 def bucket_of(rows: DataFrame, key: str, buckets: int) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartfold.functions.json_text import LOSSLESS_OPTIONS, to_extended_json, to_json
+from chartfold.operators.keys import union_all
 from chartfold.sinks.store import Update
 
 
@@ -26,10 +27,13 @@ def stage_json_lines(update: Update, name: str, documents: DataFrame) -> None:
         raise LossyExportError(f"{name}: wrote {written.get} but read back {parsed}")
 
 
-def stage_extended_json(update: Update, name: str, documents: DataFrame) -> None:
+def stage_extended_json(update: Update, name: str, *documents: DataFrame) -> None:
     """Write Extended JSON, which a document database's import tool loads with times as dates."""
-    line = to_extended_json(F.struct(*documents.columns), documents.schema)
-    update.replace(name, documents.select(line.alias("value")), "text")
+    lines = union_all(
+        each.select(to_extended_json(F.struct(*each.columns), each.schema).alias("value"))
+        for each in documents
+    )
+    update.replace(name, lines, "text")
 
 
 def _hashed_lines(documents: DataFrame) -> DataFrame:

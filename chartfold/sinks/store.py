@@ -27,8 +27,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chartfold.filesystem import FileSystem
 from chartfold.functions.nested import narrow_schema
-from chartfold.operators.keys import having_key, join_on, union_all
-from chartfold.sinks.buckets import BUCKET, MAX_BROADCAST_KEYS, Wanted, in_buckets
+from chartfold.operators.keys import MAX_BROADCAST_KEYS, having_key, join_on, union_all
+from chartfold.sinks.buckets import BUCKET, Wanted, in_buckets
 from chartfold.workspace import for_each, new_folder
 
 # Readers open every patch of a dataset, so at this many the newest are merged.

@@ -18,7 +18,7 @@ from chartfold.plans.records import PATIENTS
 from chartfold.sinks.json_lines import LossyExportError
 from chartfold.sinks.store import Store
 from tests import bson
-from tests.support import bag
+from tests.support import bag, write_source
 
 INDEXES = {
     ("patients", "patientId_1", False),
@@ -42,7 +42,7 @@ class RecordingDatabase:
     def write(self, collection: str, documents: DataFrame) -> None:
         if self.fail_on and collection.startswith(self.fail_on):
             raise ConnectionError
-        self.collections[collection] = documents.collect()
+        self.collections.setdefault(collection, []).extend(documents.collect())
 
     def run(self, command: dict, database: str | None = None) -> dict:
         verb, subject = next(iter(command.items()))
@@ -78,7 +78,7 @@ def test_collections_are_swapped_in_only_after_all_are_indexed(spark, odd_tables
     tables = {**odd_tables, "note_events": notes}
     database = RecordingDatabase()
     with pytest.raises(OversizedDocumentError, match="patient 1 takes"):
-        migrate_to_document_store(spark, tables, database)
+        migrate_to_document_store(spark, tables, database, layout="whole")
     assert database.commands == []
     report = migrate_to_document_store(spark, tables, database, layout="parts")
 
@@ -134,3 +134,25 @@ def test_the_load_can_be_written_as_import_files(spark, odd_source, target):
             }
         ],
     }
+
+
+def test_only_a_document_above_the_limit_is_loaded_in_parts(spark, tmp_path):
+    # The notes are made up for the test: those of patient 1 take 20 MB.
+    tables = {
+        "patients": [(n, None, None, None, None) for n in (1, 2, None)],
+        "admission": [(10 * n, n, *[None] * 6) for n in (1, 2)],
+        "note_events": [(n, 10 if n else 20, *[None] * 5, "well " * 200_000) for n in range(21)],
+    }
+    database = RecordingDatabase()
+    migrate_to_document_store(spark, write_source(tmp_path, tables), database)
+
+    loaded = [row.asDict(recursive=True) for row in database.collections["patients"]]
+    assert {(d["patientId"], d.get("part")) for d in loaded} == {
+        (1, 1), (1, 2), (2, None), (None, None)
+    }
+    assert len({int(d["_id"]) for d in loaded}) == len(loaded) == 4
+    assert max(len(bson.encode(d)) for d in loaded) <= 2**24
+    notes = [note for d in loaded for stay in d["admissions"] for note in stay["notes"]]
+    assert sorted((n["noteId"], len(n["noteText"])) for n in notes) == [
+        (n, 10**6) for n in range(21)
+    ]

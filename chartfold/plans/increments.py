@@ -1,7 +1,8 @@
 """Apply admission changes and new notes to the stored patients, at a cost set by the batch.
 
-A batch never reads the source. It fetches the documents that it touches, takes them apart, and
-nests their rows again with its own. Three bucketed tables beside the collection make that possible:
+A batch never reads the source. It fetches the documents that it touches. Changes take them apart
+and nest their rows again; notes are merged into them as they are. Three bucketed tables beside the
+collection make that possible:
 
 * the current admissions, which lead from an admission id to its patients;
 * the last change applied to each admission, deletes included, so that a log can be replayed, or
@@ -14,15 +15,40 @@ other operation replaces them with the change's one row.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.operators.keys import first_per_key, having_key, join_on, lacking_key, union_all
-from chartfold.operators.nesting import nest
-from chartfold.operators.tree import conform
+from chartfold.functions.nested import values_at
+from chartfold.functions.text import text_bytes
+from chartfold.operators.keys import (
+    filled,
+    first_per_key,
+    having_key,
+    join_on,
+    key_set,
+    lacking_key,
+    union_all,
+)
+from chartfold.operators.nesting import MAX_ROW_BYTES, nest
+from chartfold.operators.tree import Field, Node, conform
 from chartfold.operators.unnesting import source_tables
-from chartfold.plans.collection import INCREMENT_PREFIX, exchange_patients, stage_missing_patients
-from chartfold.plans.records import ADMISSIONS, NOTES, PATIENT_ID, PATIENTS, STANDALONE_ADMISSIONS
+from chartfold.plans.collection import (
+    INCREMENT_PREFIX,
+    exchange_patients,
+    index_name,
+    stage_indexes,
+    stage_missing_patients,
+)
+from chartfold.plans.records import (
+    ADMISSION_ID,
+    ADMISSIONS,
+    NOTE_TIME,
+    NOTES,
+    PATIENT_ID,
+    PATIENTS,
+    STANDALONE_ADMISSIONS,
+)
+from chartfold.sinks.buckets import MAX_LISTED_KEYS
 from chartfold.sinks.store import Snapshot, Store, Update
 from chartfold.sources.files import Source, Tables, read_tables
 from chartfold.workspace import concurrently, materialize
@@ -35,6 +61,9 @@ IS_DELETE = "op = 'D'"
 
 _ID = "admission_id"
 
+# New notes, in one element for each admission of a document.
+_ARRIVALS = Node("arrivals", ADMISSIONS.table, ADMISSIONS.fields[:1], PATIENT_ID, _ID, (NOTES,))
+
 
 def prepare_increments(
     spark: SparkSession, source: Source, target: str | None = None, paths: Sequence[str] = ()
@@ -120,12 +149,64 @@ def apply_changes(update: Update, changes: DataFrame) -> dict[str, DataFrame]:
 
 
 def add_notes(update: Update, notes: DataFrame) -> None:
-    """Add notes to the documents that hold their admission. The others wait for theirs."""
+    """Add notes to the documents that hold their admission. The others wait for theirs.
+
+    A batch that touches most documents rewrites the collection: a patch would be almost as large,
+    and every later reader would have to merge it.
+    """
+    owners = update.fetch(CURRENT_ADMISSIONS, notes, _ID)
+    touched = materialize(owners.select(F.col("patient_id").alias(PATIENT_ID)).distinct())
+    count = touched.count()
+    rewrites = count > MAX_LISTED_KEYS and 2 * count > update.read(PATIENTS.name).count()
+    if rewrites:
+        old = update.read(PATIENTS.name)
+    else:
+        old = materialize(update.fetch(PATIENTS.name, touched, PATIENT_ID))
+    # Documents that share an id hold the same admissions; take those of just one.
+    lists = old.select(PATIENT_ID, F.col(ADMISSION_ID).alias("ids")).dropDuplicates([PATIENT_ID])
+    held = materialize(lists.select(PATIENT_ID, F.explode("ids").alias(_ID)))
+
+    def store_documents() -> None:
+        new = _with_notes(old, held, notes)
+        if not rewrites:
+            exchange_patients(update, old, new)
+            return
+        update.rewrite(PATIENTS.name, new, clustered=True)
+        if index_name(NOTE_TIME) in update:
+            stage_indexes(update, [NOTE_TIME])
+
+    def store_waiting() -> None:
+        arrived = materialize(_unheld(_as_waiting(NOTES, notes), held))
+        if not arrived.isEmpty():
+            earlier = update.fetch(WAITING_ROWS, arrived, _ID)
+            update.upsert(WAITING_ROWS, union_all([earlier, arrived]), [_ID])
+
+    concurrently(update.spark, store_documents, store_waiting)
+
+
+def _with_notes(documents: DataFrame, held: DataFrame, notes: DataFrame) -> DataFrame:
+    """The documents with ``notes`` merged into the admissions that ``held`` lists for them.
+
+    Admissions and arrivals both ascend by admission id, so they pair up by position.
+    """
+
+    def merged(admission: Column, arrival: Column) -> Column:
+        both = F.concat(admission[NOTES.name], arrival[NOTES.name])
+        return admission.withField(NOTES.name, F.sort_array(both))
 
-    def add(tables: Tables) -> Tables:
-        return {**tables, NOTES.table: union_all([tables[NOTES.table], notes])}
+    def text_in(level: Node) -> Column:
+        texts = values_at(f"{level.name}.{NOTES.name}.noteText")
+        return F.aggregate(texts, F.lit(0).cast("long"), lambda size, text: size + text_bytes(text))
 
-    _rework(update, update.fetch(CURRENT_ADMISSIONS, notes, _ID), notes.select(_ID).distinct(), add)
+    fields = tuple(Field(name, name) for name in documents.columns)
+    tree = Node(PATIENTS.name, PATIENTS.table, fields, key=PATIENT_ID, children=(_ARRIVALS,))
+    paired = nest(tree, {PATIENTS.table: documents, ADMISSIONS.table: held, NOTES.table: notes})
+    too_large = F.format_string("the notes of patient %s are too large for one row", PATIENT_ID)
+    admissions = F.when(
+        text_in(ADMISSIONS) + text_in(_ARRIVALS) <= MAX_ROW_BYTES,
+        F.zip_with(ADMISSIONS.name, _ARRIVALS.name, merged),
+    ).otherwise(F.raise_error(too_large))
+    return paired.withColumn(ADMISSIONS.name, admissions).drop(_ARRIVALS.name)
 
 
 def _written_by(changes: DataFrame) -> DataFrame:
@@ -157,16 +238,21 @@ def _rework(
 
 
 def _waiting_rows(tables: Tables) -> DataFrame:
-    """The child rows that reach no patient, each as a struct named for its table.
+    """The child rows that reach no patient, each as a struct named for its table."""
+    rows = union_all(_as_waiting(node, tables[node.table]) for node in ADMISSIONS.children)
+    held = having_key(tables[ADMISSIONS.table], tables[PATIENTS.table], ["patient_id"])
+    return _unheld(rows, held)
+
+
+def _as_waiting(node: Node, rows: DataFrame) -> DataFrame:
+    return rows.select(_ID, F.struct(*(field.column for field in node.fields)).alias(node.table))
+
+
+def _unheld(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows whose admission is not among those ``held``, found by comparing bare ids.
 
     No change names a null admission id, so rows with a null link have nothing to wait for.
     """
-    rows = union_all(
-        tables[node.table].select(_ID, F.struct(*(f.column for f in node.fields)).alias(node.table))
-        for node in ADMISSIONS.children
-    )
-    held = having_key(tables[ADMISSIONS.table], tables[PATIENTS.table], ["patient_id"])
-    # Spark would repeat an anti join for each of the tables.
-    marks = held.select(_ID, F.lit(True).alias("is_held")).distinct()
-    marked = join_on(rows.where(F.col(_ID).isNotNull()), marks, [_ID], "left")
-    return marked.where("is_held IS NULL").drop("is_held")
+    ids = union_all([filled(rows, _ID), held.select(_ID, F.lit(True).alias("is_held"))])
+    missing = ids.groupBy(_ID).agg(F.max("is_held").alias("is_held")).where("is_held IS NULL")
+    return having_key(rows.where(F.col(_ID).isNotNull()), key_set(missing, [_ID]), [_ID])

@@ -34,6 +34,8 @@ from chartfold.workspace import for_each, new_folder
 # Readers open every patch of a dataset, so at this many the newest are merged.
 MAX_PATCHES = 8
 
+# Documents take about a third less space with Zstandard than with Spark's default, Snappy.
+_DEFAULT_OPTIONS = {"parquet": {"compression": "zstd"}}
 _REMOVED = "_removed"
 _FOLDER_NAME = re.compile(r"(\d+)-[0-9a-f]{32}")
 
@@ -172,10 +174,7 @@ class Update(Snapshot):
         if name not in self:
             self.replace(name, rows)
             return
-        dataset = self.datasets[name]
-        schema = StructType.fromJson(dataset.schema)
-        if rows.schema.simpleString() != schema.simpleString():
-            raise ValueError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
+        dataset, schema = self.datasets[name], self._schema_for(name, rows)
         if dataset.patches and dataset.key != list(key):
             raise ValueError(f"{name} is already keyed by {', '.join(dataset.key)}")
 
@@ -193,11 +192,15 @@ class Update(Snapshot):
         patches[folder] = read_patch(folder).count()
         self.datasets[name] = replace(dataset, key=list(key), patches=patches)
 
-    def rewrite(self, name: str, rows: DataFrame) -> None:
-        """Put ``rows`` in place of a dataset's folders and patches, in the same layout."""
+    def rewrite(self, name: str, rows: DataFrame, clustered: bool = False) -> None:
+        """Put ``rows`` in place of a dataset's folders and patches, in the same layout.
+
+        Rows that are ``clustered`` by bucket, as ``nest`` or a scan leaves them, need no shuffle.
+        """
         dataset = self._dataset(name)
+        self._schema_for(name, rows)
         self.datasets[name] = replace(
-            dataset, folders=[self._write(name, dataset, rows)], patches={}
+            dataset, folders=[self._write(name, dataset, rows, clustered)], patches={}
         )
 
     def compact(self, name: str) -> None:
@@ -210,13 +213,21 @@ class Update(Snapshot):
         """Leave a dataset out of the new version, if there is one by that name."""
         self.datasets.pop(name, None)
 
+    def _schema_for(self, name: str, rows: DataFrame) -> StructType:
+        """A dataset's schema. Rows that have another are refused."""
+        schema = StructType.fromJson(self._dataset(name).schema)
+        if rows.schema.simpleString() != schema.simpleString():
+            raise ValueError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
+        return schema
+
     def _write(self, name: str, dataset: Dataset, rows: DataFrame, clustered: bool = False) -> str:
         folder, subfolders = self._new_folder(name), dataset.partition_by
         if dataset.bucket_by:
             rows, subfolders = in_buckets(
                 rows, dataset.bucket_by, dataset.buckets, clustered
             ), [BUCKET]
-        writer = rows.write.format(dataset.file_format).options(**dataset.options)
+        options = _DEFAULT_OPTIONS.get(dataset.file_format, {}) | dataset.options
+        writer = rows.write.format(dataset.file_format).options(**options)
         writer.partitionBy(*subfolders).save(f"{self.root}/{folder}")
         return folder
 

@@ -1,9 +1,11 @@
 """Helpers to write small sources and to compare results."""
 
 import math
+import random
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -59,6 +61,37 @@ def write_source(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def wordy_tables(ids: range = range(1000, 1400)) -> tuple[dict[str, list[tuple]], int]:
+    """Patients with one admission and one long note each, and the bytes of all those notes.
+
+    The notes are made up for the tests, at random, so that a shuffle cannot compress them.
+    """
+    texts = [random.Random(n).randbytes(5000).hex() for n in ids]
+    tables = {
+        "patients": [(n, *[None] * 4) for n in ids],
+        "admission": [(n, n, *[None] * 6) for n in ids],
+        "note_events": [(n, n, *[None] * 5, text) for n, text in zip(ids, texts)],
+    }
+    return tables, sum(map(len, texts))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes Spark writes to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages_newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList([], False, False, no_quantiles, []).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    before = next((stage.stageId() for stage in stages_newest_first()), -1)
+    action()
+    since = takewhile(lambda stage: stage.stageId() > before, stages_newest_first())
+    return sum(stage.shuffleWriteBytes() for stage in since)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -16,9 +16,10 @@ from chartfold.plans.collection import as_json, index_name, load_patients, store
 from chartfold.plans.increments import add_notes, apply_changes, prepare_increments
 from chartfold.plans.lookups import entries_as_text
 from chartfold.plans.migration import migrate
-from chartfold.plans.records import ADMIT_TIME, NOTES, PATIENT_PATHS
+from chartfold.plans.records import ADMIT_TIME, NOTE_TIME, NOTES, PATIENT_PATHS
 from chartfold.sinks.store import Snapshot, Store
-from tests.support import assert_matches_sql, bag, query
+from tests.odd_rows import odd_rows
+from tests.support import assert_matches_sql, bag, query, shuffled_bytes, wordy_tables, write_source
 
 
 @pytest.fixture
@@ -155,3 +156,20 @@ def test_index_updates_and_previews_work_on_a_given_target(spark, odd_source, ta
     )
     assert update_lookup_indexes(spark, odd_source, target).isEmpty()
     assert document_diff(spark, odd_source, target).isEmpty()
+
+
+def test_large_batches_move_new_notes_twice_and_stored_ones_once(cluster, tmp_path, target):
+    wordy, text_bytes = wordy_tables()
+    rows = {name: odd + wordy.get(name, []) for name, odd in odd_rows().items()}
+    batch = cluster.read.parquet(f"{write_source(tmp_path / 'batch', rows)}/note_events.parquet")
+    start = write_source(tmp_path / "start", rows | {"note_events": []})
+    end = write_source(tmp_path / "end", rows | {"note_events": rows["note_events"] * 2})
+
+    with prepare_increments(cluster, start, target, [NOTE_TIME]).update() as update:
+        for moves in (2, 3):
+            moved = shuffled_bytes(cluster, lambda: add_notes(update, batch))
+            assert text_bytes < moved < (moves + 0.5) * text_bytes
+    assert not update.datasets["patients"].patches
+    assert_matches_sql(as_json(update.read("patients")), end, sql.WHOLE_DOCUMENTS)
+    entries = entries_as_text({NOTE_TIME: update.read(index_name(NOTE_TIME))})
+    assert_matches_sql(entries, end, f"FROM ({sql.INDEX_ENTRIES}) WHERE index_path = '{NOTE_TIME}'")

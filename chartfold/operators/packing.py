@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.operators.keys import having_key, join_on, lacking_key
+from chartfold.operators.keys import having_key, join_on, key_set, lacking_key
 from chartfold.operators.ordering import SLICE, OrderedGroups, number_copies
-from chartfold.workspace import materialize, send_with_tasks
+from chartfold.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -33,7 +33,7 @@ def pack(
     current one would exceed ``capacity`` with it, so a row larger than that sits alone.
     """
     totals = rows.groupBy(*key).agg(F.sum(size).alias("_total"))
-    overflowing = materialize(totals.where(F.col("_total") > capacity).select(*key))
+    overflowing = key_set(totals.where(F.col("_total") > capacity), key)
     in_one_bucket = lacking_key(rows, overflowing, key).withColumn(name, F.lit(1).cast("long"))
 
     # Rows that tie are interchangeable; the last two columns only let slices cut between them.

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.functions.text import fingerprint
-from chartfold.operators.keys import filled, having_key, join_on, lacking_key, union_all
+from chartfold.operators.keys import (
+    are_few,
+    filled,
+    having_key,
+    join_on,
+    key_set,
+    lacking_key,
+    union_all,
+)
 from chartfold.operators.nesting import nest
 from chartfold.plans.collection import (
     as_json,
@@ -73,14 +81,16 @@ def erase_patients(spark: SparkSession, source: Source, target: str) -> DataFram
     ``stream_note_ingest`` has landed, are not covered. Returns how many records each owner had
     before and has after, in the collections, their indexes and the note overflow.
     """
-    erased = filled(read_table(spark, source, "erasure_requests"), "patient_id")
-    store = Store(spark, target)
+    requests = filled(read_table(spark, source, "erasure_requests"), "patient_id")
+    erased, store = key_set(requests, ["patient_id"]), Store(spark, target)
     before = store.snapshot()
     counted, admissions = concurrently(
         spark,
         lambda: materialize(_records_per_owner(before, "records_before")),
-        lambda: materialize(_admissions_only_of(erased, before)),
+        lambda: key_set(_admissions_only_of(erased, before), ["admission_id"]),
     )
+    # Few ids are matched during the scan, so the other rows stay in their buckets and ranges.
+    in_place = are_few(erased) and are_few(admissions)
 
     def erase(name: str) -> None:
         rows = update.read(name)
@@ -91,8 +101,8 @@ def erase_patients(spark: SparkSession, source: Source, target: str) -> DataFram
             return
         kept = lacking_key(rows.withColumn("_owner", owner), gone.toDF("_owner"), ["_owner"])
         if name in map(index_name, indexed_paths(before)):
-            kept = kept.orderBy(*rows.columns)
-        update.rewrite(name, kept.drop("_owner"))
+            kept = (kept.sortWithinPartitions if in_place else kept.orderBy)(*rows.columns)
+        update.rewrite(name, kept.drop("_owner"), clustered=in_place)
 
     with store.update() as update:
         for_each(spark, [name for name, each in update.datasets.items() if each.schema], erase)

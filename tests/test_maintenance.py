@@ -16,7 +16,7 @@ from chartfold.plans.maintenance import (
 )
 from chartfold.plans.records import ICD_CODE
 from chartfold.sinks.store import Store
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, shuffled_bytes, wordy_tables, write_source
 
 
 def test_compaction_changes_nothing_but_the_files(spark, odd_source, odd_tables, target):
@@ -105,3 +105,13 @@ def test_a_sync_writes_only_the_documents_that_differ(spark, odd_source, odd_tab
     assert written == set(bag(actions.where("action != 'unchanged'").select("patientId")))
     assert sync_from_extract(spark, later, target).where("action != 'unchanged'").isEmpty()
     assert store.latest_version() == 2
+
+
+def test_an_erasure_shuffles_no_document(cluster, tmp_path, target):
+    tables, text_bytes = wordy_tables()
+    source = write_source(tmp_path / "source", tables | {"erasure_requests": [(1007, None)]})
+    ensure_patients(cluster, source, target)
+    moved = shuffled_bytes(cluster, lambda: erase_patients(cluster, source, target))
+    assert moved < text_bytes / 10
+    remaining = Store(cluster, target).read("patients").select("patientId")
+    assert bag(remaining) == {(n,): 1 for n, *_ in tables["patients"] if n != 1007}

@@ -138,11 +138,13 @@ def stage_indexes(update: Update, paths: Iterable[str]) -> None:
     for_each(update.spark, paths, rebuild)
 
 
-def exchange_patients(update: Update, old: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
+def exchange_patients(
+    update: Update, old: DataFrame, new: DataFrame, same_ids: bool = False
+) -> dict[str, DataFrame]:
     """Put ``new`` in place of ``old``, which is all stored documents of some patient ids.
 
     Every stored index is patched with the difference between the two, without being read. Returns
-    those differences by path.
+    those differences by path. If both have the ``same_ids``, the patch need not name any removal.
     """
     paths = indexed_paths(update)
     if paths:
@@ -159,7 +161,7 @@ def exchange_patients(update: Update, old: DataFrame, new: DataFrame) -> dict[st
     differences, _ = concurrently(
         update.spark,
         lambda: for_each(update.spark, paths, patch),
-        lambda: update.upsert(PATIENTS.name, new, [PATIENT_ID], removed=old),
+        lambda: update.upsert(PATIENTS.name, new, [PATIENT_ID], removed=None if same_ids else old),
     )
     return differences
 

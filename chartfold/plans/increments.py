@@ -169,7 +169,7 @@ def add_notes(update: Update, notes: DataFrame) -> None:
     def store_documents() -> None:
         new = _with_notes(old, held, notes)
         if not rewrites:
-            exchange_patients(update, old, new)
+            exchange_patients(update, old, new, same_ids=True)
             return
         update.rewrite(PATIENTS.name, new, clustered=True)
         if index_name(NOTE_TIME) in update:
@@ -231,7 +231,7 @@ def _rework(
     edited = edit(tables)
     differences, _ = concurrently(
         update.spark,
-        lambda: exchange_patients(update, old, nest(PATIENTS, edited)),
+        lambda: exchange_patients(update, old, nest(PATIENTS, edited), same_ids=True),
         lambda: update.upsert(WAITING_ROWS, _waiting_rows(edited), [_ID], removed=admissions),
     )
     return differences

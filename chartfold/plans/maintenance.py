@@ -64,7 +64,10 @@ def compact_collection(spark: SparkSession, target: str) -> DataFrame:
     reader = spark.read.schema(update.read(PATIENTS.name, [PATIENT_ID]).schema)
     files = reader.parquet(*store.folders_of(PATIENTS.name), recursiveFileLookup=True)
     copies = files.groupBy(PATIENT_ID).agg(F.count("*").alias("stored_copies"))
-    return join_on(as_json(update.read(PATIENTS.name)), copies, [PATIENT_ID])
+    # Every document lies in the files at least once, so only repeated ids need to be looked up.
+    repeated = key_set(copies.where("stored_copies > 1"), copies.columns)
+    documents = as_json(update.read(PATIENTS.name))
+    return join_on(documents, repeated, [PATIENT_ID], "left").fillna({"stored_copies": 1})
 
 
 def superseded_folders(spark: SparkSession, target: str, keep_versions: int = 1) -> DataFrame:

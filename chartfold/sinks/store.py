@@ -33,6 +33,8 @@ from chartfold.workspace import for_each, new_folder
 
 # Readers open every patch of a dataset, so at this many the newest are merged.
 MAX_PATCHES = 8
+# Compaction gathers the rows of each bucket anew once they lie in more files than this.
+MAX_FILES_PER_BUCKET = 8
 
 # Documents take about a third less space with Zstandard than with Spark's default, Snappy.
 _DEFAULT_OPTIONS = {"parquet": {"compression": "zstd"}}
@@ -64,6 +66,10 @@ class Dataset:
     key: list[str] = field(default_factory=list)
     patches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def has_few_patched_keys(self) -> bool:
+        return sum(self.patches.values()) <= MAX_BROADCAST_KEYS
+
 
 @dataclass
 class Snapshot:
@@ -116,7 +122,7 @@ class Snapshot:
         if not patched:
             return rows
         patches = [self._scan(dataset, parts, _with_removal_mark(schema)) for parts in patched]
-        are_few = sum(dataset.patches.values()) <= MAX_BROADCAST_KEYS
+        are_few = dataset.has_few_patched_keys
         keys = union_all(patches).select(*dataset.key)
         keys = F.broadcast(keys) if are_few else keys.distinct()
         merged = _merge_patches(patches, dataset.key, are_few)
@@ -204,10 +210,17 @@ class Update(Snapshot):
         )
 
     def compact(self, name: str) -> None:
-        """Fold a dataset's patches in, so that reads need no join. Rows end up in key order."""
+        """Fold a dataset's patches in, so that reads need no join. Files end up in key order."""
         dataset, rows = self._dataset(name), self.read(name)
-        if dataset.patches:
-            self.rewrite(name, rows if dataset.bucket_by else rows.orderBy(*dataset.key))
+        if not dataset.patches:
+            return
+        if dataset.bucket_by:
+            # A read leaves rows in their buckets unless it must shuffle them by another key.
+            in_place = dataset.has_few_patched_keys or dataset.key == [dataset.bucket_by]
+            is_scattered = len(rows.inputFiles()) > MAX_FILES_PER_BUCKET * dataset.buckets
+            self.rewrite(name, rows, clustered=in_place and not is_scattered)
+        else:
+            self.rewrite(name, rows.orderBy(*dataset.key))
 
     def withdraw(self, name: str) -> None:
         """Leave a dataset out of the new version, if there is one by that name."""

@@ -115,3 +115,16 @@ def test_an_erasure_shuffles_no_document(cluster, tmp_path, target):
     assert moved < text_bytes / 10
     remaining = Store(cluster, target).read("patients").select("patientId")
     assert bag(remaining) == {(n,): 1 for n, *_ in tables["patients"] if n != 1007}
+
+
+def test_a_compaction_and_its_report_shuffle_no_document(cluster, tmp_path, target):
+    tables, text_bytes = wordy_tables()
+    tables["admission_changes"] = [(1, None, "U", 1007, 1008, *[None] * 6)]
+    source = write_source(tmp_path / "source", tables)
+    with prepare_increments(cluster, source, target).update() as update:
+        apply_changes(update, cluster.read.parquet(f"{source}/admission_changes.parquet"))
+
+    def compact() -> None:
+        assert_matches_sql(compact_collection(cluster, target), source, sql.COMPACTED_DOCUMENTS)
+
+    assert shuffled_bytes(cluster, compact) < text_bytes / 10

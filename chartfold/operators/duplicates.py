@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chartfold.functions.text import fingerprint
-from chartfold.operators.keys import first_per_key, having_key, join_on, repeated_keys, union_all
+from chartfold.operators.keys import (
+    filled,
+    first_per_key,
+    having_key,
+    join_on,
+    key_set,
+    lacking_key,
+    repeated_keys,
+    union_all,
+)
 
 
 def with_fingerprints(rows: DataFrame) -> DataFrame:
@@ -31,22 +40,37 @@ def _varies(column: str) -> Column:
     return is_sometimes_null | (F.min(column) != F.max(column))
 
 
-def winning_rows(rows: DataFrame, key: str) -> DataFrame:
-    """One row per non-null key: the one that sorts first by all columns in order, nulls last."""
+def contested_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null keys that several rows hold. Only the key column is read to find them."""
+    return key_set(repeated_keys(filled(rows, key), [key]), [key])
+
+
+def winning_rows(rows: DataFrame, key: str, contested: DataFrame | None = None) -> DataFrame:
+    """One row per non-null key: the one that sorts first by all columns in order, nulls last.
+
+    Only the rows of ``contested_keys`` are sorted. A caller that has those may pass them.
+    """
+    contested = contested_keys(rows, key) if contested is None else contested
     identified = rows.where(F.col(key).isNotNull())
-    return first_per_key(identified, [key], *map(F.asc_nulls_last, rows.columns))
+    winners = _first_rows(having_key(identified, contested, [key]), key)
+    return lacking_key(identified, contested, [key]).unionByName(winners)
+
+
+def _first_rows(rows: DataFrame, key: str) -> DataFrame:
+    return first_per_key(rows, [key], *map(F.asc_nulls_last, rows.columns))
 
 
-def losing_rows(rows: DataFrame, key: str) -> DataFrame:
+def losing_rows(rows: DataFrame, key: str, contested: DataFrame | None = None) -> DataFrame:
     """What ``winning_rows`` leaves out, with the ``reason`` 'null_id', 'exact_copy' or 'conflict'.
 
     Exact copies are counted before anything else is done with them, and ``copies`` says how many
     source rows a result row stands for.
     """
     has_key = F.col(key).isNotNull()
-    contested = having_key(rows, repeated_keys(rows.where(has_key), [key]), [key])
-    variants = contested.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    winners = winning_rows(variants, key).select(key, F.struct(*rows.columns).alias("_winner"))
+    contested = contested_keys(rows, key) if contested is None else contested
+    rivals = having_key(rows.where(has_key), contested, [key])
+    variants = rivals.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    winners = _first_rows(variants, key).select(key, F.struct(*rows.columns).alias("_winner"))
     wins = F.struct(*rows.columns) == F.col("_winner")
     losers = join_on(variants, winners, [key]).select(
         *rows.columns,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.bson_size import value_bytes
 from chartfold.functions.text import text_bytes
-from chartfold.operators.duplicates import losing_rows, winning_rows
+from chartfold.operators.duplicates import contested_keys, losing_rows, winning_rows
 from chartfold.operators.keys import having_key, join_on, union_all
 from chartfold.operators.nesting import nest
 from chartfold.operators.packing import pack
@@ -26,6 +26,7 @@ from chartfold.plans.records import (
 )
 from chartfold.sinks.store import Store
 from chartfold.sources.files import Source, read_table, read_tables
+from chartfold.workspace import for_each
 
 DEDUPLICATED = "patients_deduplicated"
 TITLED = "patients_titled"
@@ -55,8 +56,12 @@ def deduplicated_documents(
     """
     tables = conform(PATIENTS, read_tables(spark, source, PATIENTS.tables))
     ids = {node.table: node.id_column for node in PATIENTS.walk()}
-    winners = {name: winning_rows(tables[name], key) for name, key in ids.items()}
-    losers = {f"duplicates_{name}": losing_rows(tables[name], key) for name, key in ids.items()}
+    contested = for_each(spark, ids, lambda name: contested_keys(tables[name], ids[name]))
+    winners = {name: winning_rows(tables[name], key, contested[name]) for name, key in ids.items()}
+    losers = {
+        f"duplicates_{name}": losing_rows(tables[name], key, contested[name])
+        for name, key in ids.items()
+    }
     documents = nest(PATIENTS, winners)
     published = Store(spark, target).publish({DEDUPLICATED: documents, **losers})
     return as_json(published.read(DEDUPLICATED))

@@ -43,13 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text again. Null counts as empty."""
     vocabulary = standard_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary, output="decoded").select(
+    return bpe.encode_and_decode(docs.select("doc_id", "source", "text"), vocabulary).select(
         "doc_id",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 

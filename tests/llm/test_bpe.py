@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chartfold.llm import bpe
 from chartfold.llm.bpe_prefixes import LONGEST_IN_STEP
 from chartfold.llm.bpe_vocabulary import Vocabulary
@@ -149,3 +150,14 @@ def test_the_job_digests_ids_and_text_without_a_shuffle(spark, sample_source, li
     result = token_round_trip(spark, sample_source)
     assert sorted(result.collect()) == sorted(expected)
     assert "Exchange" not in plan_of(result)
+
+
+def test_the_tokenizing_stage_takes_one_python_process_for_a_task(spark, library):
+    texts = [*corpus.ODD_TEXTS, *(corpus.prose(n, 200) * 600 for n in range(3)), "last"]
+    docs = corpus.frame(spark, list(enumerate(texts))).selectExpr("*", "'web' AS source")
+    result = corpus_pipeline.tokenize(spark, docs.coalesce(1), "")
+    assert plan_of(result).count("ArrowEvalPython") == 1
+    encodings = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert sorted(result.collect()) == [
+        (n, "web", each.ids, len(each.ids), True) for n, each in enumerate(encodings)
+    ]
